@@ -1,15 +1,16 @@
 """Reading the listing cards and the result count of one search page.
 
-Spark has no HTML parser, and patterns cannot follow nesting, comments or entities, so this is the
-one place where pages pass through Python. It stays a function of a single page: choosing fetches,
-planning pages and resolving links are DataFrame work in ``flatlake.plans.crawl``.
+Spark's patterns cannot follow nesting or decode entities, so this is the one place where pages pass
+through Python. It stays a function of a single page: choosing fetches, planning pages and resolving
+links are DataFrame work in ``flatlake.plans.crawl``. One pattern cuts a page into tags and texts,
+and only the attributes and texts that a card needs are decoded.
 """
 
 import re
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
+from html.entities import html5
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -25,121 +26,134 @@ RESULT_COUNT_CLASS = "result-count"
 FACT_ICONS = {"size": "size-icon", "bedrooms": "bedroom-icon", "bathrooms": "bathroom-icon"}
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_CODE_TAGS = frozenset({"script", "style"})
 _HTML_SPACE = " \t\n\f\r"
-_CLASS_TOKEN = re.compile(f"[^{_HTML_SPACE}]+")
+_VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
+_ATTRIBUTES = rf"(?:[^>=]++|=\s*+{_VALUE})*+"
+_MARKUP = re.compile(
+    rf"""<(?: (script|style)(?=[\s/>]) .*? (?:</\1(?=[\s/>])[^>]*+>|\Z)   # code
+            | (/?[a-z][^\s/>]*+) ({_ATTRIBUTES}) >                        # a tag
+            | /?[a-z].*                                                   # a tag that is cut off
+            | !-- .*? (?:--!?>|\Z)                                        # a comment
+            | [!?/][^>]*+>? )                                             # a declaration
+    """,
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(rf"([^\s/=]++)(?:\s*+=\s*+({_VALUE}))?", re.ASCII)
+_CLASS_TOKEN = re.compile(r"\S+", re.ASCII)
+_REFERENCE = re.compile(r"&(#?[0-9A-Za-z]++(?:;|(?!=)))")
 
 _CARD_FIELDS = ("price", "title", *FACT_ICONS, "link")
-_PAGE_DDL = f"count_digits string, cards array<struct<{' string, '.join(_CARD_FIELDS)} string>>"
-_CARD_TYPE = pa.struct([(name, pa.string()) for name in _CARD_FIELDS])
-_PAGE_TYPE = pa.struct([("count_digits", pa.string()), ("cards", pa.list_(_CARD_TYPE))])
+_CARDS_DDL = f"array<struct<{' string, '.join(_CARD_FIELDS)} string>>"
+_CARDS_TYPE = pa.list_(pa.struct([(name, pa.string()) for name in _CARD_FIELDS]))
 
 
-@dataclass
-class _Element:
-    """An element whose content is the slice ``start:end`` of its page's nodes."""
+def _decoded(reference: re.Match) -> str:
+    """In an attribute only whole names are entities, so '&region=4' in a link stays as it is."""
+    is_entity = reference[1].startswith("#") or reference[1] in html5
+    return unescape(reference[0]) if is_entity else reference[0]
 
-    tag: str
-    attributes: list[tuple[str, str | None]]
-    list_item: "_Element | None"
-    start: int
-    end: int | None = None
 
-    def attribute(self, name: str) -> str | None:
-        return next((value or "" for key, value in self.attributes if key == name), None)
+class _Page:
+    """The tags of a page in document order. An element is the position of its start tag."""
 
-    def has_class(self, token: str) -> bool:
-        return token in _CLASS_TOKEN.findall(self.attribute("class") or "")
-
-
-class _Page(HTMLParser):
-    """The elements and texts of a page, in document order."""
+    WHOLE = -1
 
     def __init__(self, html: str):
-        super().__init__()
-        self.root = _Element("", [], None, 0)
-        self._nodes: list[_Element | str] = []
-        self._open = [self.root]
-        self._in_text = False
-        self.feed(html)
-        self.close()
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        parent = self._open[-1]
-        list_item = parent if parent.tag == "li" else parent.list_item
-        element = _Element(tag, attrs, list_item, len(self._nodes) + 1)
-        self._nodes.append(element)
-        self._in_text = False
-        if tag in _VOID_TAGS:
-            element.end = element.start
-        else:
-            self._open.append(element)
-
-    def handle_endtag(self, tag: str) -> None:
-        self._in_text = False
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag == tag:
-                while len(self._open) > depth:
-                    self._open.pop().end = len(self._nodes)
-                return
-
-    def handle_comment(self, data: str) -> None:
-        self._in_text = False
-
-    def handle_data(self, data: str) -> None:
-        if self._in_text:
-            self._nodes[-1] += data
-        elif self._open[-1].tag not in _CODE_TAGS:
-            self._nodes.append(data)
-            self._in_text = True
-
-    def find(self, within: _Element, tag: str, token: str | None = None) -> Iterator[_Element]:
-        for node in self._nodes[within.start : within.end]:
-            if type(node) is _Element and node.tag == tag and (not token or node.has_class(token)):
-                yield node
-
-    def text(self, element: _Element) -> str:
-        content = self._nodes[element.start : element.end]
-        return "".join(node.strip() for node in content if type(node) is str)
-
-
-def _first_attribute(page: _Page, card: _Element, tag: str, name: str) -> str | None:
-    element = next(page.find(card, tag), None)
-    return element and element.attribute(name)
-
-
-def _fact(page: _Page, card: _Element, icon_class: str) -> str | None:
+        pieces = _MARKUP.split(html)
+        self._text_before, self._attributes = pieces[0::4], pieces[3::4]
+        self._tags = [tag and tag.lower() for tag in pieces[2::4]]
+        self._ends: dict[int, int] = {}
+        self._parents: dict[int, int] = {}
+        open_tags, open_elements = [""], [self.WHOLE]
+        for at, tag in enumerate(self._tags):
+            if not tag or tag in _VOID_TAGS:
+                continue
+            if tag[0] != "/":
+                self._parents[at] = open_elements[-1]
+                open_tags.append(tag)
+                open_elements.append(at)
+            elif (name := tag[1:]) in open_tags:
+                self._ends[open_elements.pop()] = at
+                while open_tags.pop() != name:
+                    self._ends[open_elements.pop()] = at
+
+    def _end(self, element: int) -> int:
+        return self._ends.get(element, len(self._tags))
+
+    def find(self, within: int, tag: str, token: str | None = None) -> Iterator[int]:
+        for at, name in enumerate(self._tags[within + 1 : self._end(within)], within + 1):
+            if name == tag and (token is None or self._has_class(at, token)):
+                yield at
+
+    def enclosing(self, element: int, tag: str) -> int | None:
+        while (element := self._parents[element]) != self.WHOLE:
+            if self._tags[element] == tag:
+                return element
+        return None
+
+    def _has_class(self, element: int, token: str) -> bool:
+        if token not in self._attributes[element] and "&" not in self._attributes[element]:
+            return False
+        return token in _CLASS_TOKEN.findall(self.attribute(element, "class") or "")
+
+    def attribute(self, element: int, name: str) -> str | None:
+        for key, value in _ATTRIBUTE.findall(self._attributes[element]):
+            if key.lower() == name:
+                unquoted = value[1:-1] if value.startswith(("'", '"')) else value
+                return _REFERENCE.sub(_decoded, unquoted)
+        return None
+
+    def text(self, element: int) -> str:
+        pieces = self._text_before[element + 1 : self._end(element) + 1]
+        return "".join(unescape(piece).strip() for piece in pieces)
+
+
+def _fact(page: _Page, card: int, icon_class: str) -> str | None:
     icon = next(page.find(card, "i", icon_class), None)
-    span = icon and icon.list_item and next(page.find(icon.list_item, "span"), None)
-    return span and page.text(span)
+    item = None if icon is None else page.enclosing(icon, "li")
+    return None if item is None else next(map(page.text, page.find(item, "span")), None)
+
 
+def _card(page: _Page, card: int) -> dict[str, str | None]:
+    def values(tag: str, name: str) -> Iterator[str | None]:
+        return (page.attribute(element, name) for element in page.find(card, tag))
 
-def _card(page: _Page, card: _Element) -> dict[str, str | None]:
-    links = (anchor.attribute("href") for anchor in page.find(card, "a"))
+    links = (link.strip(_HTML_SPACE) for link in values("a", "href") if link is not None)
     return {
-        "price": _first_attribute(page, card, "data", "value"),
-        "title": _first_attribute(page, card, "h2", "title"),
+        "price": next(values("data", "value"), None),
+        "title": next(values("h2", "title"), None),
         **{name: _fact(page, card, icon) for name, icon in FACT_ICONS.items()},
-        "link": next((link.strip(_HTML_SPACE) for link in links if link is not None), None),
+        "link": next(links, None),
     }
 
 
-def _read_page(html: str | None) -> dict:
+def _cards(html: str | None) -> list[dict[str, str | None]]:
     page = _Page(html or "")
-    count = next(page.find(page.root, "p", RESULT_COUNT_CLASS), None)
-    digits = [str(unicodedata.decimal(c)) for c in page.text(count) if c.isdecimal()] if count else []
-    cards = [_card(page, card) for card in page.find(page.root, "article", CARD_CLASS)]
-    return {"count_digits": "".join(digits) or None, "cards": cards}
+    return [_card(page, card) for card in page.find(page.WHOLE, "article", CARD_CLASS)]
 
 
-def _read_pages(pages: pa.Array) -> pa.Array:
-    return pa.array([_read_page(html.as_py()) for html in pages], _PAGE_TYPE)
+def _count_digits(html: str | None) -> str | None:
+    page = _Page(html or "")
+    text = next(map(page.text, page.find(page.WHOLE, "p", RESULT_COUNT_CLASS)), "")
+    return "".join(str(unicodedata.decimal(c)) for c in text if c.isdecimal()) or None
 
 
-def read_page(html: Column) -> Column:
-    """A struct of the page's ``cards`` and the ``count_digits`` of its advertised result count.
+def read_cards(html: Column) -> Column:
+    """The page's cards, each a struct of price, title, size, bedrooms, bathrooms and link.
 
-    Each card holds price, title, size, bedrooms, bathrooms and its unresolved link, null where the
-    page lacks them. Digits of any script come back as ASCII. A null page has no cards.
+    The link is not yet resolved, and what a card lacks is null. A null page has no cards.
     """
-    return F.arrow_udf(_read_pages, _PAGE_DDL)(F.make_valid_utf8(html))
+
+    def cards(pages: pa.Array) -> pa.Array:
+        return pa.array([_cards(page.as_py()) for page in pages], _CARDS_TYPE)
+
+    return F.arrow_udf(cards, _CARDS_DDL)(F.make_valid_utf8(html))
+
+
+def result_count_digits(html: Column) -> Column:
+    """The digits, of any script, in the page's advertised result count as ASCII; null if none."""
+
+    def digits(pages: pa.Array) -> pa.Array:
+        return pa.array([_count_digits(page.as_py()) for page in pages], pa.string())
+
+    return F.arrow_udf(digits, "string")(F.make_valid_utf8(html))

@@ -6,7 +6,7 @@ Pages are parsed where they lie, before any join or de-duplication, so HTML is n
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.functions.html_cards import read_page
+from flatlake.functions.html_cards import read_cards, result_count_digits
 from flatlake.functions.urls import resolve_link
 from flatlake.operators.dedup import last_per_key
 from flatlake.operators.lookup import Lookup
@@ -30,13 +30,14 @@ def search_lookup(searches: DataFrame) -> Lookup:
 
 
 def parse_fetches(pages: DataFrame, searches: Lookup) -> DataFrame:
-    """The fetches of known searches, with the search's settings and the page read in place of html.
+    """The fetches of known searches, with their settings and with what the html holds in its place.
 
     ``cards`` is an array of the six card texts, empty for a failed fetch. ``result_count`` is the
-    number of results that the page advertises.
+    number of results that a landing page advertises.
     """
-    parsed = pages.withColumn("page", read_page(F.when(succeeded(), F.col("html")))).drop("html")
-    digits = F.col("page.count_digits")
+    html, digits = F.when(succeeded(), F.col("html")), F.col("result_count")
+    landing_html = F.when(F.col("page_no").isNull(), html)
+    read = {"cards": read_cards(html), "result_count": result_count_digits(landing_html)}
 
     def with_url(card: Column) -> Column:
         url = resolve_link(F.col("base_url"), card["link"])
@@ -44,9 +45,9 @@ def parse_fetches(pages: DataFrame, searches: Lookup) -> DataFrame:
 
     contents = {
         "result_count": F.when(F.length(digits) <= _MAX_COUNT_DIGITS, digits.cast("bigint")),
-        "cards": F.transform("page.cards", with_url),
+        "cards": F.transform("cards", with_url),
     }
-    return searches.join(parsed).withColumns(contents).drop("page")
+    return searches.join(pages.withColumns(read).drop("html")).withColumns(contents)
 
 
 def explode_cards(fetches: DataFrame, *kept: str) -> DataFrame:
@@ -98,6 +99,24 @@ def planned_cards(plan: DataFrame, fetches: DataFrame) -> DataFrame:
     return cards.select(*PAGE_KEY, "card_no", "listing_type", *CARD_TEXTS)
 
 
+def coverage(plan: DataFrame, cards: DataFrame) -> DataFrame:
+    """Per crawl, the results that the site advertised against the distinct urls that were saved.
+
+    ``is_cut_short`` marks a search with more pages than the crawl's limit; it should be split into
+    narrower ones. Promoted cards from other searches can lift the share above 1.
+    """
+    crawl = ["search_id", "scrape_date"]
+    planned = plan.groupBy(*crawl, "result_count").agg(
+        F.count("*").alias("planned_pages"),
+        (F.count("*") < F.max("total_pages")).alias("is_cut_short"),
+    )
+    saved = cards.groupBy(*crawl).agg(
+        F.count("*").alias("cards"), F.count_distinct("url").alias("urls")
+    )
+    both = planned.join(saved, crawl, "left").fillna(0, ["cards", "urls"])
+    return both.withColumn("covered_share", F.col("urls") / F.col("result_count"))
+
+
 def daily_health(fetches: DataFrame) -> DataFrame:
     """Per listing type and day, the failed fetches, empty pages and missing card texts.
 

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from flatlake.jobs import ingest
 from flatlake.plans import crawl
 from flatlake.sources.lake import Lake, scratch_root
+from flatlake.sources.scratch import materialize
 from flatlake.sources.silver_store import read_silver
 from flatlake.sources.tables import read_table, spread
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "search_pages"), read_table(spark, data_dir, "crawl_searches")
+    pages = read_table(spark, data_dir, "search_pages")
+    return pages, read_table(spark, data_dir, "crawl_searches")
 
 
 def _parsed(pages: DataFrame, searches: DataFrame) -> DataFrame:
@@ -33,7 +35,8 @@ def page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned pages that were never fetched successfully, so that they can be tried again."""
-    return crawl.missing_pages(page_plan(spark, data_dir), read_table(spark, data_dir, "search_pages"))
+    pages = read_table(spark, data_dir, "search_pages")
+    return crawl.missing_pages(page_plan(spark, data_dir), pages)
 
 
 def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +44,13 @@ def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.daily_health(_parsed(*_tables(spark, data_dir)))
 
 
+def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its advertised results each crawl saved, and whether the page limit cut it."""
+    fetches = materialize(_parsed(*_tables(spark, data_dir)), "fetches")
+    plan = crawl.plan_pages(fetches)
+    return crawl.coverage(plan, crawl.planned_cards(plan, fetches))
+
+
 def crawl_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the cards of all planned pages as Bronze files, and return those cards."""
     return ingest.extract_cards(*_tables(spark, data_dir), Lake(scratch_root(spark)).bronze).cards
