@@ -17,3 +17,8 @@ def shown_text(amount: Column, decimals: int, unit: str) -> Column:
     """The amount with thousands commas and its unit, such as '1,234,568 EGP'; 'N/A' for null."""
     text = F.concat(F.format_number(amount, decimals), F.lit(unit))
     return F.coalesce(text, F.lit(NOT_AVAILABLE))
+
+
+def shown_percent(amount: Column, decimals: int) -> Column:
+    """The percentage without thousands commas, such as '-45.2%'; 'N/A' for null."""
+    return F.replace(shown_text(amount, decimals, "%"), F.lit(","))

@@ -8,10 +8,12 @@ SIZE_BINS = (("small", 100), ("medium", 150), ("large", 200), ("xlarge", 300))
 TOP_SIZE_BIN = "huge"
 
 
-def size_bin(size: Column) -> Column:
-    """The size class of a home. An unknown size falls into the top class."""
-    classes = (F.when(size < limit, name) for name, limit in SIZE_BINS)
-    return F.coalesce(*classes, F.lit(TOP_SIZE_BIN))
+def size_bin(size: Column, if_unknown: str = TOP_SIZE_BIN) -> Column:
+    """The size class of a home. By default an unknown size falls into the top class."""
+    classes = F.when(size.isNull(), if_unknown)
+    for name, limit in SIZE_BINS:
+        classes = classes.when(size < limit, name)
+    return classes.otherwise(TOP_SIZE_BIN)
 
 
 def price_per_m2(price: str = "price_numeric") -> Column:

@@ -2,6 +2,7 @@
 
 Each text is matched against a pattern before it is cast. That pins down what counts as a number
 (Spark's casts also take 'NaN' or '1d') and keeps dirty rows off the slow path of a failed cast.
+The pattern guards the value rather than extracting it, so a pushed-down filter runs it only once.
 """
 
 import math
@@ -9,10 +10,11 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DELETE = "\x7f"
 _PADDING = r"[\x00-\x20\x7f]*+"
 _INTEGER = r"[+-]?[0-9]++"
-_UNSIGNED_DECIMAL = r"(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
-_DECIMAL = rf"[+-]?{_UNSIGNED_DECIMAL}(?:[eE]{_INTEGER})?"
+_DECIMAL = rf"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE]{_INTEGER})?"
+_DIGITS_AND_ONE_DOT_AT_MOST = r"\A(?=[^0-9]*+[0-9])[^.]*+\.?+[^.]*+\z"
 _GROUPED_DECIMAL = r"[0-9]++(?:,[0-9]{3}(?![0-9]))*+(?:\.[0-9]++)?"
 _ARABIC_INDIC_DIGITS = "٠١٢٣٤٥٦٧٨٩"
 
@@ -21,36 +23,39 @@ def empty_as_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def _if_whole_text(text: Column, pattern: str) -> Column:
-    return empty_as_null(F.regexp_extract(text, rf"\A{_PADDING}({pattern}){_PADDING}\z", 1))
+def _spells(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{_PADDING}{pattern}{_PADDING}\z")
 
 
-def _finite_double(text: Column) -> Column:
-    return F.nullif(F.nullif(text.try_cast("double"), F.lit(math.inf)), F.lit(-math.inf))
+def _finite_double(text: Column, is_number: Column) -> Column:
+    value = text.try_cast("double")
+    return F.when(is_number & (F.abs(value) < math.inf), value)
 
 
 def joined_digits(text: Column) -> Column:
     """All ASCII digits as one int: '1,200 m²' gives 1200, but '120.5 m²' gives 1205."""
-    return empty_as_null(F.regexp_replace(text, "[^0-9]+", "")).try_cast("int")
+    return F.when(text.rlike("[0-9]"), F.regexp_replace(text, "[^0-9]+", "").try_cast("int"))
 
 
 def whole_number(text: Column) -> Column:
     """The int that the whole text spells: ' 3 ' gives 3, while '3+' and '2.5' give null."""
-    return _if_whole_text(text, _INTEGER).try_cast("int")
+    return F.when(_spells(text, _INTEGER), text.try_cast("int"))
 
 
 def decimal_number(text: Column) -> Column:
     """The double that the whole text spells: '3450.0e3' is read, '3,450 EGP' is not."""
-    return _finite_double(_if_whole_text(text, _DECIMAL))
+    # The cast to double skips every kind of padding but the delete character.
+    return _finite_double(F.replace(text, F.lit(_DELETE)), _spells(text, _DECIMAL))
 
 
 def stripped_number(text: Column) -> Column:
     """The double left once all but digits and dots is removed: '3,450 EGP' gives 3450."""
-    return _finite_double(_if_whole_text(F.regexp_replace(text, "[^0-9.]+", ""), _UNSIGNED_DECIMAL))
+    stripped = F.regexp_replace(text, "[^0-9.]+", "")
+    return _finite_double(stripped, text.rlike(_DIGITS_AND_ONE_DOT_AT_MOST))
 
 
 def first_number(text: Column) -> Column:
     """The first number as a person reads it: '120.5 m²' gives 120.5 and '١٢٠ - 160' gives 120."""
     western = F.translate(text, _ARABIC_INDIC_DIGITS, "0123456789")
-    number = F.regexp_substr(western, F.lit(_GROUPED_DECIMAL))
-    return _finite_double(F.translate(number, ",", ""))
+    number = F.replace(F.regexp_extract(western, _GROUPED_DECIMAL, 0), F.lit(","))
+    return _finite_double(number, text.rlike(f"[0-9{_ARABIC_INDIC_DIGITS}]"))

@@ -30,8 +30,8 @@ _EXPORT_SCHEMAS = {
     SALE_TABLE: SALE_GOLD,
     YIELD_TABLE: RENTAL_YIELD,
     FAIR_VALUE_TABLE: FAIR_VALUE_EXPORT,
-    LISTINGS_EXPORT: """row_id bigint, listing_type string, scrape_date date, title string, url string,
-        area string, size_numeric int, price_numeric double""",
+    LISTINGS_EXPORT: """row_id bigint, listing_type string, scrape_date date, title string,
+        url string, area string, size_numeric int, price_numeric double""",
 }
 
 
@@ -94,7 +94,7 @@ def daily_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_listings(silver: DataFrame, root: str) -> DataFrame:
-    """Replace the CSV export of cleaned listings, written in parallel, and return it as read back."""
+    """Replace the CSV export of cleaned listings, written in parallel; return it as read back."""
     columns = column_names(_EXPORT_SCHEMAS[LISTINGS_EXPORT])
     write_csv(silver.select(*columns), Lake(root).export(LISTINGS_EXPORT))
     return read_export(silver.sparkSession, root, LISTINGS_EXPORT)

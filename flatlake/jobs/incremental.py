@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from flatlake.jobs import gold
 from flatlake.plans import history, market, silver
-from flatlake.schemas import LISTING_KEY, SALE, SALE_GOLD, SILVER
+from flatlake.plans.silver import DEFAULT_RULES, CleaningRules
+from flatlake.schemas import LISTING_KEY, SALE, SALE_GOLD
 from flatlake.sources import files
 from flatlake.sources.keyed_table import KeyedTable
 from flatlake.sources.lake import Lake
 from flatlake.sources.partitions import replace_partitions, replace_table
 from flatlake.sources.run_log import Load, LoadLog, StageLog
 from flatlake.sources.scratch import materialize
-from flatlake.sources.silver_store import Day, days_of, on_days, read_silver, write_silver
+from flatlake.sources.silver_store import create_silver, days_of, on_days, read_silver, write_silver
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ SALE_SNAPSHOTS = "sale_by_area_snapshots"
 
 
 def month_ends(bronze: DataFrame) -> list[datetime]:
-    """The end of each calendar month in which rows landed, oldest first: the steps of a backfill."""
+    """The end of each calendar month in which rows landed, oldest first: a backfill's steps."""
     next_month = F.add_months(F.trunc(F.col("landed_at").cast("date"), "month"), 1)
     months = bronze.select(next_month).distinct().collect()
     return sorted(datetime.combine(first_day, time()) for (first_day,) in months)
@@ -38,47 +39,52 @@ def _silver_loads(spark: SparkSession, root: str) -> LoadLog:
     return LoadLog(spark, Lake(root).state("silver_catch_up", "loads"))
 
 
-def catch_up_silver(bronze: DataFrame, root: str, until: datetime) -> None:
-    """Merge newly landed rows into Silver, whatever their day, rewriting only the days that got any."""
+def catch_up_silver(
+    bronze: DataFrame, root: str, until: datetime, rules: CleaningRules = DEFAULT_RULES
+) -> None:
+    """Merge newly landed rows of any day into Silver, rewriting only the days that got some."""
+    create_silver(bronze.sparkSession, root)
     loads = _silver_loads(bronze.sparkSession, root)
     for load in loads.due(until):
-        days = _merge_load(load.select(bronze), root, loads, load)
-        log.info("load %d rewrote %d days of Silver", load.number, len(days))
+        _merge_load(load.select(bronze), root, loads, load, rules)
 
 
-def _merge_load(landed: DataFrame, root: str, loads: LoadLog, load: Load) -> list[Day]:
+def _merge_load(
+    landed: DataFrame, root: str, loads: LoadLog, load: Load, rules: CleaningRules
+) -> None:
     """Merge one load by way of a staged copy of the merged days.
 
     Replacing days is not atomic, and merging twice would count copies twice. So the merged days are
     first stored whole; a resumed run finds them there and only repeats the replacing.
     """
-    spark, lake = landed.sparkSession, Lake(root)
+    spark = landed.sparkSession
     days = days_of(landed)
-    note = lake.state("silver_catch_up", f"staged/{load.number}")
+    merged = silver.merge_into(on_days(read_silver(spark, root), days), landed, rules)
+    note = Lake(root).state("silver_catch_up", f"staged/{load.number}")
     own_copy = None
     if not files.exists(spark, note):
-        merged = silver.clean(landed)
-        if files.exists(spark, lake.silver):
-            merged = silver.merge_silver(on_days(read_silver(spark, root), days), merged)
         own_copy = files.OwnFolder.create(spark, note)
         merged.write.parquet(own_copy.path, mode="append")
         files.write_note(spark, note, {"path": own_copy.path})
 
-    write_silver(spark.read.schema(SILVER).parquet(files.read_note(spark, note)["path"]), root)
+    staged = spark.read.schema(merged.schema).parquet(files.read_note(spark, note)["path"])
+    write_silver(staged, root, owned=days)
     loads.finish(load, days=[(listing_type, day.isoformat()) for listing_type, day in days])
+    log.info("load %d rewrote %d days of Silver", load.number, len(days))
     if own_copy:
         own_copy.remove()
-    return days
 
 
-def refresh_sale_gold(bronze: DataFrame, root: str, until: datetime) -> None:
+def refresh_sale_gold(
+    bronze: DataFrame, root: str, until: datetime, rules: CleaningRules = DEFAULT_RULES
+) -> None:
     """Catch Silver up, then bring sale Gold in line by rereading only the days that changed.
 
     Gold is put together from stored sums per day and area, of which only the changed days' are
     computed again. Each refresh also leaves a snapshot; see ``read_sale_snapshots``.
     """
     spark, lake = bronze.sparkSession, Lake(root)
-    catch_up_silver(bronze, root, until)
+    catch_up_silver(bronze, root, until, rules)
 
     refreshes = StageLog(spark, lake.state("gold_refresh", "loads"))
     next_load = max(map(int, refreshes.finished()), default=-1) + 1
@@ -113,10 +119,13 @@ def read_sale_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_listings_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, Lake(root).gold("current_listings"), history.LISTING_STATE, LISTING_KEY)
+    path = Lake(root).gold("current_listings")
+    return KeyedTable(spark, path, history.LISTING_STATE, LISTING_KEY)
 
 
-def update_current_listings(bronze: DataFrame, root: str, until: datetime) -> None:
+def update_current_listings(
+    bronze: DataFrame, root: str, until: datetime, rules: CleaningRules = DEFAULT_RULES
+) -> None:
     """Upsert the latest state of every listing that has newly landed cards.
 
     A late card of an earlier day only adds to the sightings. Cards without a listing id are set
@@ -130,7 +139,7 @@ def update_current_listings(bronze: DataFrame, root: str, until: datetime) -> No
         without_id = history.with_listing_id(landed).where(F.col("listing_id").isNull())
         replace_table(without_id, f"{lake.quarantine('cards_without_id')}/load={load.number}")
         if not table.has_version(load.number):
-            seen = materialize(history.listing_states(landed), "states")
+            seen = materialize(history.listing_states(landed, rules), "states")
             known = table.read(matching=seen.select(*LISTING_KEY))
             table.upsert(load.number, history.merge_states(known, seen))
         loads.finish(load)

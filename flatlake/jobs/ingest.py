@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.plans import bronze, crawl, silver
-from flatlake.schemas import BRONZE_COLUMNS, SILVER_PARTITIONS, require_columns
+from flatlake.plans.silver import DEFAULT_RULES, CleaningRules
+from flatlake.schemas import BRONZE_COLUMNS, LISTING_TYPES, SILVER_PARTITIONS, require_columns
 from flatlake.sources import bronze_files
 from flatlake.sources.lake import Lake
 from flatlake.sources.partitions import replace_partitions, replace_table
@@ -36,6 +37,11 @@ class CrawlResult:
     failed_pages: DataFrame
 
 
+def _dates(days: Collection[Day]) -> set[tuple[date]]:
+    """The partitions that ``days`` take in a table that is partitioned by date alone."""
+    return {(day,) for _, day in days}
+
+
 def extract_cards(
     pages: DataFrame, searches: DataFrame, folder: str, dates: Collection[date] | None = None
 ) -> CrawlResult:
@@ -45,13 +51,13 @@ def extract_cards(
     """
     if dates is not None:
         pages = pages.where(F.col("scrape_date").isin(list(dates)))
-    fetches = materialize(crawl.parse_fetches(spread(pages), crawl.search_lookup(searches)), "fetches")
+    fetches = crawl.parse_fetches(spread(pages), crawl.search_lookup(searches))
+    fetches = materialize(fetches, "fetches")
     crawled = days_of(fetches)
     plan = crawl.plan_pages(fetches)
 
     failed = materialize(crawl.missing_pages(plan, fetches), "failed")
-    crawl_dates = {(day,) for _, day in crawled}
-    replace_partitions(failed, f"{folder}/{FAILED_PAGES}", ["scrape_date"], crawl_dates)
+    replace_partitions(failed, f"{folder}/{FAILED_PAGES}", ["scrape_date"], _dates(crawled))
     log.info("%d planned pages failed; see %s/%s", failed.count(), folder, FAILED_PAGES)
 
     cards = materialize(crawl.planned_cards(plan, fetches), "cards")
@@ -64,7 +70,10 @@ def extract_cards(
 
 
 def clean_files(
-    spark: SparkSession, root: str, dates: Collection[date] | None = None
+    spark: SparkSession,
+    root: str,
+    dates: Collection[date] | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> dict[str, int]:
     """Clean the Bronze files of ``dates`` (default: all) into Silver; return the lines by status.
 
@@ -77,8 +86,8 @@ def clean_files(
     days = set(found.values())
 
     rejected = bronze.rejected_lines(scanned)
-    replace_partitions(rejected, lake.quarantine("bronze_lines"), SILVER_PARTITIONS, days)
-    write_silver(silver.clean(bronze.usable_records(scanned)), root, owned=days)
+    replace_partitions(rejected, lake.quarantine("bronze_lines"), ["scrape_date"], _dates(days))
+    write_silver(silver.clean(bronze.usable_records(scanned), rules), root, owned=days)
 
     line_counts = dict(scanned.groupBy("status").count().collect())
     log.info("cleaned %d files; lines by status: %s", len(found), line_counts)
@@ -86,23 +95,30 @@ def clean_files(
 
 
 def screen_lines(lines: DataFrame, root: str) -> DataFrame:
-    """Scan a table of landed lines, and replace the quarantine table 'screened_lines' by its rejects."""
+    """Scan a table of landed lines; its rejects replace the quarantine table 'screened_lines'."""
     scanned = bronze.split_scan(lines)
     replace_table(bronze.rejected_lines(scanned), Lake(root).quarantine("screened_lines"))
     return scanned
 
 
 def build_silver(
-    bronze_rows: DataFrame, root: str, start: date | None = None, end: date | None = None
+    bronze_rows: DataFrame,
+    root: str,
+    start: date | None = None,
+    end: date | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> None:
     """Clean the rows of a Bronze table from ``start`` to ``end`` (default: all) into Silver."""
     require_columns(bronze_rows, BRONZE_COLUMNS, "Bronze input")
-    write_silver(silver.clean(between(bronze_rows, start, end)), root)
+    write_silver(silver.clean(between(bronze_rows, start, end), rules), root)
 
 
-def rerun_day(bronze_rows: DataFrame, root: str, day: date) -> None:
+def rerun_day(
+    bronze_rows: DataFrame, root: str, day: date, rules: CleaningRules = DEFAULT_RULES
+) -> None:
     """Clean one day again, for instance after late rows, leaving the files of other days alone."""
-    build_silver(bronze_rows, root, day, day)
+    cleaned = silver.clean(between(bronze_rows, day, day), rules)
+    write_silver(cleaned, root, owned=[(listing_type, day) for listing_type in LISTING_TYPES])
 
 
 def ingest_days(
@@ -111,6 +127,7 @@ def ingest_days(
     root: str,
     dates: Collection[date] | None = None,
     run_id: str | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> None:
     """The daily run: land the cards of ``dates`` (default: all) as Bronze files, then clean those.
 
@@ -120,4 +137,4 @@ def ingest_days(
     spark, lake = pages.sparkSession, Lake(root)
     stages = StageLog(spark, lake.state("daily_ingest", run_id or uuid.uuid4().hex))
     stages.run("bronze", lambda: extract_cards(pages, searches, lake.bronze, dates))
-    stages.run("silver", lambda: clean_files(spark, root, dates))
+    stages.run("silver", lambda: clean_files(spark, root, dates, rules))

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flatlake.jobs import gold, ingest
+from flatlake.plans.silver import DEFAULT_RULES, CleaningRules
 from flatlake.sources import bronze_files
 from flatlake.sources.lake import Lake
 from flatlake.sources.run_log import StageLog
 
 
-def rebuild_lake(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+def rebuild_lake(
+    spark: SparkSession, root: str, run_id: str | None = None, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """Rebuild Silver, Gold and the exports from all Bronze files; return the yield export.
 
     A restart under the same ``run_id`` skips the layers that had finished. By default the id is a
@@ -23,6 +26,6 @@ def rebuild_lake(spark: SparkSession, root: str, run_id: str | None = None) -> D
         gold.check_sale_gold(spark, root)
 
     stages = StageLog(spark, lake.state("rebuild", run_id))
-    stages.run("silver", lambda: ingest.clean_files(spark, root))
+    stages.run("silver", lambda: ingest.clean_files(spark, root, rules=rules))
     stages.run("gold", checked_gold)
     return gold.read_export(spark, root, gold.YIELD_TABLE)

@@ -10,7 +10,7 @@ from flatlake.jobs.gold import FAIR_VALUE_TABLE
 from flatlake.models.evaluation import held_out_metrics
 from flatlake.models.price import PriceModel
 from flatlake.models.valuer import Valuer
-from flatlake.plans.features import ModelInput, with_split
+from flatlake.plans.features import PRICE_FLOOR, ModelInput, with_split
 from flatlake.sources.csv_exports import write_csv
 from flatlake.sources.lake import Lake
 from flatlake.sources.partitions import replace_table
@@ -23,7 +23,7 @@ PRICE_MODEL = "price"
 
 @dataclass(frozen=True)
 class ModelReport:
-    """What went into a fit, and its errors on the test rows (None where there is nothing to test)."""
+    """What went into a fit, and its errors on the test rows (None with nothing to test)."""
 
     train_rows: int
     test_rows: int
@@ -32,23 +32,25 @@ class ModelReport:
     r2: float | None
 
 
-def prepare_model_input(silver: DataFrame) -> tuple[ModelInput, int]:
+def prepare_model_input(
+    silver: DataFrame, price_floor: float = PRICE_FLOOR
+) -> tuple[ModelInput, int]:
     """The model's input, and how many offers were skipped for a missing size or room count."""
-    model_input = ModelInput.from_silver(silver)
+    model_input = ModelInput.from_silver(silver, price_floor)
     skipped = model_input.skipped_rows()
     log.info("skipped %d rows for a missing input", skipped)
     return model_input, skipped
 
 
 def publish_fair_values(
-    spark: SparkSession, root: str, save_model: bool = False
+    spark: SparkSession, root: str, save_model: bool = False, price_floor: float = PRICE_FLOOR
 ) -> tuple[DataFrame, ModelReport]:
     """Fit the price model on all of sale Silver, score every listing and replace the export.
 
     With ``save_model`` the fitted model also becomes the one that valuations and streams load.
     """
     lake = Lake(root)
-    model_input, skipped = prepare_model_input(read_silver(spark, root))
+    model_input, skipped = prepare_model_input(read_silver(spark, root), price_floor)
     model = PriceModel.fit_on_split(model_input.rows)
     if save_model:
         Valuer(model_input.preparation, model).save(spark, lake.model(PRICE_MODEL))

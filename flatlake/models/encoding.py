@@ -21,6 +21,10 @@ INPUTS = (
 )
 FEATURES = "features"
 
+# The dictionaries are part of the model, which every task holds. Place names stay far below this
+# many; more means that urls are being misread, and fitting stops before it gathers them.
+MAX_LABELS = 1_000_000
+
 _INDEXES = [f"{name}_index" for name in CATEGORIES]
 _ONE_HOT = {name: f"{name}_one_hot" for name in CATEGORIES}
 
@@ -36,8 +40,11 @@ class FeatureEncoder:
 
     @classmethod
     def fit(cls, model_rows: DataFrame) -> "FeatureEncoder":
-        if model_rows.isEmpty():
+        labels = sum(model_rows.agg(*map(F.approx_count_distinct, CATEGORIES)).first())
+        if labels == 0:
             return cls(None)
+        if labels > MAX_LABELS:
+            raise ValueError(f"about {labels} areas and compounds are too many for one slot each")
         # Unseen labels get the last index, which the one-hot encoder drops: they set no slot.
         stages = [
             StringIndexer(inputCols=list(CATEGORIES), outputCols=_INDEXES, handleInvalid="keep"),
@@ -60,7 +67,7 @@ class FeatureEncoder:
         return self.stages.transform(rows).select(*rows.columns, FEATURES)
 
     def with_known_flags(self, rows: DataFrame) -> DataFrame:
-        """Add area_known and compound_final_known: whether the dictionaries have the row's labels."""
+        """Add area_known and compound_final_known: whether the dictionaries have those labels."""
         if self.stages is None:
             return rows.withColumns({f"{name}_known": F.lit(False) for name in CATEGORIES})
         flags = (
@@ -70,17 +77,19 @@ class FeatureEncoder:
         return self.stages.stages[0].transform(rows).select(*rows.columns, *flags)
 
     def with_slots(self, rows: DataFrame) -> DataFrame:
-        """Add the feature vector as plain columns: vector_size, its non-zero slots, their values."""
+        """Add the feature vector as plain columns: vector_size, non-zero slots, their values."""
         size = F.lit(sum(self.slot_counts.values())).alias("vector_size")
         if self.stages is None:
             no_slots = F.array().cast("array<int>").alias("slots")
-            return rows.select("*", size, no_slots, F.array().cast("array<double>").alias("slot_values"))
+            no_values = F.array().cast("array<double>").alias("slot_values")
+            return rows.select("*", size, no_slots, no_values)
         # Spark stores a vector without indices when the dense form is the smaller one.
         vector = F.unwrap_udt(FEATURES)
         slots = F.coalesce(vector["indices"], F.sequence(F.lit(0), size - 1))
         entries = F.arrays_zip(slots.alias("slot"), vector["values"].alias("value"))
-        filled = self.encode(rows).withColumn("filled", F.filter(entries, lambda e: e["value"] != 0))
-        return filled.select(
+        filled = F.filter(entries, lambda entry: entry["value"] != 0)
+        encoded = self.encode(rows).withColumn("filled", filled)
+        return encoded.select(
             *rows.columns,
             size,
             F.col("filled.slot").alias("slots"),

@@ -13,7 +13,7 @@ from flatlake.functions.splits import FOLDS
 from flatlake.models.concurrent import fit_each
 from flatlake.models.encoding import FeatureEncoder
 from flatlake.models.price import PriceModel, TrainingSet
-from flatlake.operators.dedup import without_keys_of
+from flatlake.operators.lookup import join_lookup
 from flatlake.plans.features import with_split
 
 log = logging.getLogger(__name__)
@@ -133,14 +133,16 @@ def tune_depth(model_rows: DataFrame, depths: tuple[int, ...] = TUNING_DEPTHS) -
 
 
 def backtest(model_rows: DataFrame, last_crawl: Column, days: int = BACKTEST_DAYS) -> DataFrame:
-    """Fit on all but the last ``days`` days; per later day, the errors on listings new to the model."""
+    """Fit on all but the last ``days`` days; per later day, the errors on unseen listings."""
     is_past = F.col("scrape_date") <= F.date_sub(last_crawl, days)
     past = model_rows.where(is_past)
     model = PriceModel.fit(FeatureEncoder.fit(model_rows), TrainingSet.of(past))
     mean_price = past.agg(F.avg("price")).first()[0]
 
-    known = past.select("listing_id").distinct()
-    unseen = without_keys_of(model_rows.where(~is_past), known, ["listing_id"])
+    # Inside a struct, null ids equal each other.
+    listing = F.struct("listing_id").alias("listing")
+    later = model_rows.where(~is_past).select("*", listing)
+    unseen = join_lookup(later, past.select(listing).distinct(), ["listing"], "left_anti")
     price = F.col("price")
     errors = model.predict(unseen).groupBy("scrape_date").agg(
         F.count("*").alias("test_rows"),

@@ -19,8 +19,14 @@ SEED = 42
 
 # Rows with equal inputs are merged into at most this many weighted examples.
 _EXAMPLES_PER_INPUT = 2
-_EXAMPLES_PER_TASK = 50_000
-_MIN_TASKS = 8
+_MIN_EXAMPLES_PER_TASK = 1_000
+_MAX_EXAMPLES_PER_TASK = 50_000
+
+
+def _task_count(examples: int) -> int:
+    """Every task shuffles statistics for every open node, so tasks grow slower than examples."""
+    balanced = math.sqrt(examples / _MIN_EXAMPLES_PER_TASK)
+    return math.ceil(max(1, balanced, examples / _MAX_EXAMPLES_PER_TASK))
 
 
 @dataclass(frozen=True)
@@ -44,9 +50,8 @@ class TrainingSet:
         examples = materialize(examples, "examples")
         count, low, high = examples.agg(F.count("*"), F.min("price"), F.max("price")).first()
         # The bootstrap is seeded per partition, so the layout must follow from the data alone.
-        tasks = max(_MIN_TASKS, math.ceil(count / _EXAMPLES_PER_TASK))
         key = [*INPUTS, "part"]
-        laid_out = examples.repartition(tasks, *key).sortWithinPartitions(*key)
+        laid_out = examples.repartition(_task_count(count), *key).sortWithinPartitions(*key)
         return cls(laid_out, (low, high) if count else None)
 
 
@@ -87,7 +92,7 @@ class PriceModel:
         if self.forest is None:
             return rows.withColumn("prediction", F.lit(None).cast("double"))
         numeric = ("size_numeric", "bedrooms_numeric", "bathrooms_numeric")
-        # The assembler rejects nulls, so incomplete rows are scored as zeros and blanked afterwards.
+        # The assembler rejects nulls, so incomplete rows are scored as zeros and then blanked.
         inputs = rows.withColumns(
             {"original": F.struct(*rows.columns), "is_complete": has_all_inputs()}
         ).fillna(0, numeric)

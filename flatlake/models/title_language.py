@@ -26,7 +26,7 @@ def _with_triples(rows: DataFrame) -> DataFrame:
 
 
 def labelled_examples(title_labels: DataFrame) -> DataFrame:
-    """The usable labels, with is_train. Equal titles share a side, so none is tested on its twin."""
+    """The usable labels, with is_train. Equal titles share a side, so none leaks to the test."""
     usable = title_labels.where(F.col("lang").isNotNull() & _has_letter())
     return usable.withColumn("is_train", is_train(F.col("title")))
 
@@ -64,4 +64,6 @@ class TitleClassifier:
 def accuracy_by_language(labelled: DataFrame) -> DataFrame:
     """Per given ``lang``, the number of titles and the share whose title_language agrees."""
     agrees = F.col("title_language").eqNullSafe(F.col("lang")).cast("double")
-    return labelled.groupBy("lang").agg(F.count("*").alias("titles"), F.avg(agrees).alias("accuracy"))
+    return labelled.groupBy("lang").agg(
+        F.count("*").alias("titles"), F.avg(agrees).alias("accuracy")
+    )

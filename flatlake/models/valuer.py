@@ -14,7 +14,7 @@ from flatlake.models.price import PriceModel
 from flatlake.operators.lookup import Lookup
 from flatlake.plans import features
 from flatlake.plans.reports import is_deal
-from flatlake.plans.silver import parse_cards
+from flatlake.plans.silver import DEFAULT_RULES, CleaningRules, parse_cards
 from flatlake.sources import files
 
 
@@ -29,13 +29,18 @@ class Valuer:
         """Store a new version beside the older ones. It becomes loadable only once it is whole."""
         version = len(files.list_names(spark, f"{folder}/_versions"))
         path = f"{folder}/version={version}"
-        self.preparation.bin_means.write.parquet(f"{path}/bin_means", mode="overwrite")
-        self.preparation.frequent_compounds.table.write.parquet(f"{path}/compounds", mode="overwrite")
+        learnt = self.preparation
+        learnt.bin_means.write.parquet(f"{path}/bin_means", mode="overwrite")
+        learnt.frequent_compounds.table.write.parquet(f"{path}/compounds", mode="overwrite")
         parts = {"encoder": self.model.encoder.stages, "forest": self.model.forest}
         parts = {name: part for name, part in parts.items() if part is not None}
         for name, part in parts.items():
             part.write().overwrite().save(f"{path}/{name}")
-        note = {"parts": list(parts), "price_range": self.model.price_range}
+        note = {
+            "parts": list(parts),
+            "price_floor": learnt.price_floor,
+            "price_range": self.model.price_range,
+        }
         files.write_note(spark, f"{folder}/_versions/{version}", note)
         return version
 
@@ -52,8 +57,9 @@ class Valuer:
             return kind.load(f"{path}/{name}") if name in note["parts"] else None
 
         compounds = Lookup(spark.read.parquet(f"{path}/compounds"), ["compound_raw"])
+        bin_means = spark.read.parquet(f"{path}/bin_means")
         return cls(
-            features.Preparation(spark.read.parquet(f"{path}/bin_means"), compounds),
+            features.Preparation(note["price_floor"], bin_means, compounds),
             PriceModel(
                 FeatureEncoder(part("encoder", PipelineModel)),
                 part("forest", RandomForestRegressionModel),
@@ -87,9 +93,13 @@ class Valuer:
             "prediction",
         )
 
-    def score_cards(self, bronze: DataFrame) -> DataFrame:
-        """Score every sale card that has a price above the floor and all inputs; flag the deals."""
-        prepared = self.preparation.apply(features.priced_sales(parse_cards(bronze)))
+    def score_cards(self, bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+        """Score every sale card that has a price above the floor and all inputs; flag the deals.
+
+        ``rules`` should be those that made the Silver rows on which the model was fitted.
+        """
+        priced = features.priced_sales(parse_cards(bronze, rules), self.preparation.price_floor)
+        prepared = self.preparation.apply(priced)
         scored = self.model.score(prepared.where(features.has_all_inputs())).select(
             "row_id", "area", "price", "prediction", "fair_value_score", is_deal().alias("is_deal")
         )

@@ -46,9 +46,10 @@ def clipped_log_means(
     reach = deviations * deviation + _SLACK
     centre = F.first("centre") + shift
 
+    is_within = log.between(F.col("low"), F.col("high"))
     bounds, finished = Lookup(start, group), []
     for rounds in count():
-        kept = bounds.join(values).where(F.col("dropping") & log.between(F.col("low"), F.col("high")))
+        kept = bounds.join(values).where(F.col("dropping") & is_within)
         state = kept.groupBy(*group, "row_count").agg(
             F.sum("weight").alias("kept_rows"),
             _weighted_mean(F.col(value)).alias("mean"),

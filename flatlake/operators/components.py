@@ -15,7 +15,7 @@ from flatlake.sources.scratch import materialize
 
 
 def _neighbourhoods(edges: DataFrame) -> Lookup:
-    """Per node the least of itself and its neighbours, and whether it is part of a finished star."""
+    """Per node the least of itself and its neighbours, and whether it is in a finished star."""
     ends = edges.select(
         F.inline(
             F.array(
@@ -46,7 +46,7 @@ def _small_star(edges: DataFrame, nodes: Lookup) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges of ``high`` > ``low``, each node as ``member`` with its group's least as ``root``."""
+    """For edges of ``high`` > ``low``, each ``member`` with its group's least as ``root``."""
     for step in cycle((_large_star, _small_star)):
         edges = materialize(edges.distinct(), "edges")
         nodes = _neighbourhoods(edges)

@@ -41,7 +41,7 @@ def least_squares_effects(
         normal[at, -1] += margin.total
 
     # Each absorbed level takes away the outer product of its sums [X'1 | y'1], over its row count.
-    counts = [F.sum(F.when(F.col(name) == level, F.col("n")).otherwise(0.0)) for name, level in levels]
+    counts = [F.sum(F.col("n") * (F.col(name) == level).cast("int")) for name, level in levels]
     sums = cells.groupBy(absorbed).agg(
         F.array(*counts, F.sum("total")).alias("sums"), F.sum("n").alias("n")
     )

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.sources.scratch import materialize_sized
+from flatlake.sources.files import stored_bytes
+from flatlake.sources.scratch import scratch_path, store
 
 BROADCAST_LIMIT_SETTING = "spark.flatlake.lookup.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
@@ -25,15 +26,20 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, key: Sequence[str]):
-        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        self.table, stored_bytes = materialize_sized(table, "lookup")
+        spark = table.sparkSession
+        limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        path = scratch_path(spark, "lookup")
+        self.table = store(table, path)
         self.key = list(key)
-        self._fits_broadcast = stored_bytes <= int(limit)
+        self._fits_broadcast = stored_bytes(spark, path) <= limit
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` with the table's columns. Both sides must have the same key types."""
         if self._fits_broadcast:
             return rows.join(F.broadcast(self.table), self.key, how)
+        if rows.isStreaming:
+            # A stream's hot keys cannot be known ahead; the size of its batches bounds them.
+            return rows.join(self.table, self.key, how)
 
         is_hot = F.xxhash64(*self.key).isin(self._hot_key_hashes(rows))
         # Hashing the whole row, unlike a random number, gives a retried task the same salts.
@@ -46,7 +52,7 @@ class Lookup:
         frequent = F.expr(f"approx_top_k(key_hash, {round(1 / HOT_SHARE)})")
         hashes = rows.select(F.xxhash64(*self.key).alias("key_hash"))
         total, top = hashes.agg(F.count("*"), frequent).first()
-        return [key_hash for key_hash, count in top if count > max(1, total * HOT_SHARE)]
+        return [key_hash for key_hash, count in top or () if count > max(1, total * HOT_SHARE)]
 
 
 def join_lookup(

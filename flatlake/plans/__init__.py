@@ -1 +1 @@
-"""The listing logic itself, as functions from DataFrames to DataFrames. Nothing here knows a path."""
+"""The listing logic itself, as functions from DataFrames to DataFrames, free of any path."""

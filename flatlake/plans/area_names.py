@@ -47,7 +47,8 @@ def _cuts(slugs: DataFrame) -> DataFrame:
     def word(offset: int) -> Column:
         return F.coalesce(F.get(words, at - 1 + offset), F.lit(""))
 
-    return slugs.withColumn("name_words", F.explode(F.sequence(F.lit(1), F.size(words)))).withColumns(
+    cuts = slugs.withColumn("name_words", F.explode(F.sequence(F.lit(1), F.size(words))))
+    return cuts.withColumns(
         {
             "area_name": F.array_join(F.slice(words, 1, at), "-"),
             "last_word": word(0),
@@ -82,7 +83,9 @@ def _clue_weights(clues: DataFrame) -> DataFrame:
     return taught.groupBy("clue").agg(weight.alias("weight"))
 
 
-def discover_area_names(bronze: DataFrame, cities: Sequence[str] = location.ALL_CITIES) -> DataFrame:
+def discover_area_names(
+    bronze: DataFrame, cities: Sequence[str] = location.ALL_CITIES
+) -> DataFrame:
     """One row per city and lower-cased slug, with the area name that was learnt for it.
 
     ``evidence`` is 'attested' if the name occurs as a slug of its own and 'inferred' if the cut was

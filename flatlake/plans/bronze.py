@@ -102,14 +102,16 @@ def schema_drift(scanned: DataFrame) -> DataFrame:
         for name in CARD_TEXTS
     ]
     names = F.col("fields.field_name")
-    last_of_each = F.filter(
-        "fields",
-        lambda field, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), field["field_name"]),
-    )
+
+    def is_last_of_its_name(field: Column, at: Column) -> Column:
+        return ~F.array_contains(F.slice(names, at + 2, F.size(names)), field["field_name"])
+
+    last_of_each = F.filter("fields", is_last_of_its_name)
+    is_expected = F.col("field_name").isin(*CARD_TEXTS)
     return (
         shapes.withColumn("fields", F.concat(F.array(*defaults), "fields"))
         .select(F.inline(last_of_each), "line_count", "first_date", "last_date")
-        .groupBy("field_name", "json_type", F.col("field_name").isin(*CARD_TEXTS).alias("is_expected"))
+        .groupBy("field_name", "json_type", is_expected.alias("is_expected"))
         .agg(
             F.sum("line_count").alias("line_count"),
             F.min("first_date").alias("first_date"),

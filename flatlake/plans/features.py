@@ -1,4 +1,4 @@
-"""Preparing listings for the price model: filled room counts, compound classes, one row per offer."""
+"""Preparing listings for the price model: filled rooms, compound classes, one row per offer."""
 
 from dataclasses import dataclass
 from functools import reduce
@@ -64,11 +64,11 @@ def fill_rooms(rows: DataFrame, means: DataFrame) -> DataFrame:
     return joined.drop(*(f"avg_{room}_for_bin" for room in ROOMS))
 
 
-def priced_sales(listings: DataFrame) -> DataFrame:
+def priced_sales(listings: DataFrame, price_floor: float = PRICE_FLOOR) -> DataFrame:
     """The sale rows above the price floor, with a numeric price, size class and compound."""
     sales = of_type(listings, SALE).withColumn("price", numbers.stripped_number(F.col("price")))
-    priced = with_compound(with_size_bin(with_named_area(sales.where(F.col("price") > PRICE_FLOOR))))
-    return priced.select(*MODEL_ROW_COLUMNS[:-1], "compound_raw")
+    priced = with_size_bin(with_named_area(sales.where(F.col("price") > price_floor)))
+    return with_compound(priced).select(*MODEL_ROW_COLUMNS[:-1], "compound_raw")
 
 
 def compound_class(keeps_name: Column) -> Column:
@@ -76,17 +76,13 @@ def compound_class(keeps_name: Column) -> Column:
     return F.when(name.isNull(), NO_COMPOUND).when(keeps_name, name).otherwise(OTHER_COMPOUND)
 
 
-def _is_frequent() -> Column:
-    return F.col("row_count") >= MIN_COMPOUND_ROWS
-
-
-def compound_sizes(priced: DataFrame) -> DataFrame:
+def compound_sizes(priced: DataFrame, min_rows: int = MIN_COMPOUND_ROWS) -> DataFrame:
     """Per compound its rows, its distinct listings and the class that the model gives it."""
     counts = priced.groupBy("compound_raw").agg(
         F.count("*").alias("row_count"),
         F.count_distinct(numbers.empty_as_null(F.col("listing_id"))).alias("listing_count"),
     )
-    return counts.withColumn("compound_final", compound_class(_is_frequent()))
+    return counts.withColumn("compound_final", compound_class(F.col("row_count") >= min_rows))
 
 
 def has_all_inputs() -> Column:
@@ -99,20 +95,21 @@ def has_all_inputs() -> Column:
 class Preparation:
     """What preparing learns from the priced rows. It is saved with a model and never relearnt."""
 
+    price_floor: float
     bin_means: DataFrame
     frequent_compounds: Lookup
 
     @classmethod
-    def learn(cls, priced: DataFrame) -> "Preparation":
+    def learn(cls, priced: DataFrame, price_floor: float, min_compound_rows: int) -> "Preparation":
         counts = priced.groupBy("compound_raw").agg(F.count("*").alias("row_count"))
-        frequent = counts.where(F.col("compound_raw").isNotNull() & _is_frequent())
-        return cls(materialize(bin_means(priced), "bins"), Lookup(frequent, ["compound_raw"]))
+        frequent = counts.where(F.col("row_count") >= min_compound_rows).dropna()
+        return cls(price_floor, bin_means(priced), Lookup(frequent, ["compound_raw"]))
 
     def apply(self, priced: DataFrame) -> DataFrame:
         """Fill the room counts and add compound_final."""
         counted = self.frequent_compounds.join(fill_rooms(priced, self.bin_means), "left")
-        classed = counted.withColumn("compound_final", compound_class(F.col("row_count").isNotNull()))
-        return classed.select(*MODEL_ROW_COLUMNS)
+        compound_final = compound_class(F.col("row_count").isNotNull())
+        return counted.withColumn("compound_final", compound_final).select(*MODEL_ROW_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -126,9 +123,14 @@ class ModelInput:
     offers: DataFrame
 
     @classmethod
-    def from_silver(cls, silver: DataFrame) -> "ModelInput":
-        priced = materialize(priced_sales(silver), "priced")
-        preparation = Preparation.learn(priced)
+    def from_silver(
+        cls,
+        silver: DataFrame,
+        price_floor: float = PRICE_FLOOR,
+        min_compound_rows: int = MIN_COMPOUND_ROWS,
+    ) -> "ModelInput":
+        priced = materialize(priced_sales(silver, price_floor), "priced")
+        preparation = Preparation.learn(priced, price_floor, min_compound_rows)
         offers = preparation.apply(first_per_key(priced, ["listing_id", "price"], ["row_id"]))
         return cls(preparation, materialize(offers, "offers"))
 

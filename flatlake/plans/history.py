@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flatlake.functions import location
 from flatlake.operators.dedup import last_per_key
 from flatlake.plans.market import with_named_area
-from flatlake.plans.silver import parse_cards
+from flatlake.plans.silver import DEFAULT_RULES, CleaningRules, parse_cards
 from flatlake.schemas import LISTING_KEY, column_names
 
 # A listing that stays unseen for longer than this many days has left the market.
@@ -37,9 +37,9 @@ def has_id() -> Column:
     return F.col("listing_id") != ""
 
 
-def listing_states(bronze: DataFrame) -> DataFrame:
+def listing_states(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Each listing as its latest card describes it, with when and how often it was seen."""
-    cards = with_listing_id(bronze).where(has_id())
+    cards = bronze.withColumn("listing_id", location.listing_id(F.col("url"))).where(has_id())
     latest = last_per_key(
         cards,
         LISTING_KEY,
@@ -48,7 +48,7 @@ def listing_states(bronze: DataFrame) -> DataFrame:
         last_seen=F.max("scrape_date"),
         sightings=F.count("*"),
     )
-    return parse_cards(latest).select(*column_names(LISTING_STATE))
+    return parse_cards(latest, rules).select(*column_names(LISTING_STATE))
 
 
 def merge_states(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -66,12 +66,11 @@ def last_price_of_day(prices: DataFrame) -> DataFrame:
     return last_per_key(prices, [*LISTING_KEY, "scrape_date"], ["row_id"])
 
 
-def daily_prices(bronze: DataFrame) -> DataFrame:
+def daily_prices(bronze: DataFrame, *kept: str) -> DataFrame:
     """Each listing's price on each day: that of the day's last card with a price above zero."""
     priced = parse_cards(bronze).where(has_id() & (F.col("price_numeric") > 0))
-    return last_price_of_day(
-        priced.select(*LISTING_KEY, "scrape_date", "row_id", F.col("price_numeric").alias("price"))
-    )
+    price = F.col("price_numeric").alias("price")
+    return last_price_of_day(priced.select(*LISTING_KEY, "scrape_date", "row_id", price, *kept))
 
 
 def with_previous_price(prices: DataFrame) -> DataFrame:
@@ -97,18 +96,38 @@ def price_versions(prices: DataFrame) -> DataFrame:
     )
 
 
-def price_cuts(steps: DataFrame) -> DataFrame:
-    """Of the rows of ``with_previous_price``, those on which the price fell by 5% or more."""
+def _cut_percent() -> Column:
+    """By how many percent a step lowers the price; null unless that is 5% or more."""
     price, previous = F.col("price"), F.col("previous_price")
     # Compared through small whole factors, so that a cut of exactly 5% is not lost to rounding.
     parts = 100 // MIN_CUT_PERCENT
-    return steps.where(price * parts <= previous * (parts - 1)).select(
-        *LISTING_KEY,
-        "scrape_date",
-        "price",
-        "previous_date",
-        "previous_price",
-        ((previous - price) / previous * 100).alias("cut_percent"),
+    return F.when(price * parts <= previous * (parts - 1), (previous - price) / previous * 100)
+
+
+def price_cuts(steps: DataFrame) -> DataFrame:
+    """Of the rows of ``with_previous_price``, those on which the price fell by 5% or more."""
+    prices = steps.select(*LISTING_KEY, "scrape_date", "price", "previous_date", "previous_price")
+    return prices.withColumn("cut_percent", _cut_percent()).where(F.col("cut_percent").isNotNull())
+
+
+def cuts_by_market(bronze: DataFrame) -> DataFrame:
+    """Per listing type and area, how many listings ever cut their price, how soon and by how much.
+
+    A listing counts in the area of its latest priced card.
+    """
+    steps = with_previous_price(daily_prices(bronze, "area")).withColumn("cut", _cut_percent())
+    cut_date = F.when(F.col("cut").isNotNull(), F.col("scrape_date"))
+    listings = steps.groupBy(*LISTING_KEY).agg(
+        F.max_by("area", "scrape_date").alias("area"),
+        F.min_by("cut", cut_date).alias("first_cut"),
+        F.datediff(F.min(cut_date), F.min("scrape_date")).alias("days_to_cut"),
+    )
+    markets = with_named_area(listings).groupBy("listing_type", "area")
+    return markets.agg(
+        F.count("*").alias("listing_count"),
+        F.count("first_cut").alias("cut_listings"),
+        F.avg("first_cut").alias("avg_first_cut_percent"),
+        F.avg("days_to_cut").alias("avg_days_to_first_cut"),
     )
 
 
@@ -193,6 +212,25 @@ def time_on_market(states: DataFrame, last_crawl: Column) -> DataFrame:
     )
 
 
+def survival_curves(states: DataFrame, last_crawl: Column) -> DataFrame:
+    """Per market and number of days, the Kaplan-Meier share of listings that stay up for longer.
+
+    A mean over closed listings flatters a market, because the slow ones are still open. Here an
+    open listing counts as ``at_risk`` for the days that it has been up, and never as closed.
+    """
+    days = (F.datediff("last_seen", "first_seen") + 1).alias("days")
+    endings = (
+        with_named_area(states)
+        .withColumn("is_closed", is_delisted(last_crawl))
+        .groupBy("listing_type", "area", days)
+        .agg(F.count("*").alias("at_risk"), F.count_if("is_closed").alias("closed_listings"))
+    )
+    market = Window.partitionBy("listing_type", "area")
+    curves = endings.withColumn("at_risk", F.sum("at_risk").over(market.orderBy(F.desc("days"))))
+    stays = 1 - F.col("closed_listings") / F.col("at_risk")
+    return curves.withColumn("still_listed_share", F.product(stays).over(market.orderBy("days")))
+
+
 def last_crawl_date(bronze: DataFrame) -> Column:
     """The greatest scrape_date, as a scalar subquery."""
     return bronze.agg(F.max("scrape_date")).scalar()

@@ -82,8 +82,8 @@ def has_both_sides(min_listings: int = 1) -> Column:
 
 def like_for_like_yield(listings: DataFrame, min_listings: int = MIN_LISTINGS) -> DataFrame:
     """The yield per area and size class, so that small rentals are not set against large sales."""
-    sized = listings.where(has_price_and_size())
-    markets = both_markets(sized.withColumn("size_bin", size_bin(F.col("size_numeric"))), "size_bin")
+    classed = listings.withColumn("size_bin", size_bin(F.col("size_numeric")))
+    markets = both_markets(classed.where(has_price_and_size()), "size_bin")
     return markets.where(has_both_sides(min_listings)).drop("avg_price_per_m2")
 
 
@@ -94,8 +94,9 @@ def city_rollup(listings: DataFrame, cities: Sequence[str] = location.ALL_CITIES
         "city": location.or_unknown(location.city(url, cities)),
         "area": location.or_unknown(location.area(location.slug(url, cities))),
     }
-    grain = F.when(F.col("city").isNull(), "all").when(F.col("area").isNull(), "city").otherwise("area")
-    figures = of_type(listings, SALE).withColumns(places).rollup("city", "area").agg(*sale_figures())
+    grain = F.when(F.isnull("city"), "all").when(F.isnull("area"), "city").otherwise("area")
+    sales = of_type(listings, SALE).withColumns(places)
+    figures = sales.rollup("city", "area").agg(*sale_figures())
     return figures.where(F.col("listing_count") > 0).select(grain.alias("grain"), "*")
 
 

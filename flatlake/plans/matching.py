@@ -81,3 +81,10 @@ def spelling_groups(silver: DataFrame) -> DataFrame:
     return join_lookup(areas, groups, ["root"]).select(
         name.alias("area"), "row_count", "canonical_area", "group_size", "group_rows"
     )
+
+
+def with_usual_spelling(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Replace each area by its ``canonical_area`` in the result of ``spelling_groups``."""
+    typos = groups.where(F.col("area") != F.col("canonical_area")).select("area", "canonical_area")
+    corrected = join_lookup(rows, typos, ["area"], "left")
+    return corrected.withColumn("area", F.coalesce("canonical_area", "area")).select(*rows.columns)

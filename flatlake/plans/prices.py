@@ -1,4 +1,4 @@
-"""Price levels that a few absurd listings cannot distort, and the listings that depart from them."""
+"""Price levels that a few absurd listings cannot distort, and the listings far from them."""
 
 import math
 
@@ -95,7 +95,8 @@ def comparable_values(
         in_band(F.sum(price_per_m2())).alias("band_total"),
     )
     mean_of_others = (F.col("band_total") - price_per_m2()) / F.col("comparables")
-    estimate = F.when(F.col("comparables") >= min_comparables, mean_of_others * F.col("size_numeric"))
+    has_enough = F.col("comparables") >= min_comparables
+    estimate = F.when(has_enough, mean_of_others * F.col("size_numeric"))
     return (
         join_lookup(homes, bands, ["area", "size_numeric"])
         .select(*homes.columns, "comparables", estimate.alias("estimate"))

@@ -7,7 +7,7 @@ no new query.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatlake.functions.display import shown_text, shown_whole
+from flatlake.functions.display import NOT_AVAILABLE, shown_percent, shown_text, shown_whole
 from flatlake.functions.location import UNKNOWN
 from flatlake.operators.ranking import number_rows, top_rows
 from flatlake.plans.market import MIN_LISTINGS
@@ -76,7 +76,8 @@ def _total(column: str) -> Column:
 
 def overview_table(sale_gold: DataFrame, min_listings: int = MIN_LISTINGS) -> DataFrame:
     """The known areas with enough listings, ranked busiest first, with whole-number prices."""
-    ranked = number_rows(_areas_shown(sale_gold, min_listings), _highest("listing_count"), "rank_no")
+    shown = _areas_shown(sale_gold, min_listings)
+    ranked = number_rows(shown, _highest("listing_count"), "rank_no")
     prices = (shown_whole(F.col(name)).alias(name) for name in ("avg_price", "avg_price_per_m2"))
     return ranked.select("area", "rank_no", "listing_count", *prices).orderBy("rank_no")
 
@@ -88,7 +89,10 @@ def dearest_areas(sale_gold: DataFrame, min_listings: int = MIN_LISTINGS) -> Dat
 
 
 def overview_headlines(sale_gold: DataFrame) -> DataFrame:
-    """Listings, areas, the mean of the areas' mean prices and the dearest area, per minimum."""
+    """Listings, areas, the mean price and the dearest area, per minimum number of listings.
+
+    In ``avg_price`` each area counts once; in ``avg_price_weighted`` it counts by its listings.
+    """
     per_m2 = F.col("avg_price_per_m2")
     dearest_first = F.when(per_m2.isNotNull(), F.struct((-per_m2).alias("negated"), "area"))
     partials = _per_setting(
@@ -100,6 +104,8 @@ def overview_headlines(sale_gold: DataFrame) -> DataFrame:
         areas=F.count("*"),
         price_sum=F.sum("avg_price"),
         priced_areas=F.count("avg_price"),
+        weighted_sum=F.sum(F.col("avg_price") * F.col("listing_count")),
+        weight=F.sum(F.when(F.col("avg_price").isNotNull(), F.col("listing_count"))),
         dearest=F.min(dearest_first),
     )
     avg_price = F.try_divide(F.sum("price_sum"), F.sum("priced_areas"))
@@ -110,6 +116,7 @@ def overview_headlines(sale_gold: DataFrame) -> DataFrame:
         shown_text(avg_price, 0, CURRENCY).alias("avg_price_text"),
         F.min("dearest")["area"].alias("priciest_area"),
         (-F.min("dearest")["negated"]).alias("priciest_price_per_m2"),
+        F.try_divide(F.sum("weighted_sum"), F.sum("weight")).alias("avg_price_weighted"),
     )
 
 
@@ -125,7 +132,9 @@ def yield_table(yields: DataFrame, min_listings: int = MIN_LISTINGS) -> DataFram
 def best_yield_areas(yields: DataFrame, min_listings: int = MIN_LISTINGS) -> DataFrame:
     shown = _areas_shown(yields, min_listings)
     top = top_rows(shown, _highest("rental_yield_percent"), CHART_ROWS, "rank_no")
-    return top.select("area", "rank_no", "listing_count", "rent_listing_count", "rental_yield_percent")
+    return top.select(
+        "area", "rank_no", "listing_count", "rent_listing_count", "rental_yield_percent"
+    )
 
 
 def yield_headlines(yields: DataFrame) -> DataFrame:
@@ -147,6 +156,21 @@ def yield_headlines(yields: DataFrame) -> DataFrame:
     )
 
 
+def headline_texts(sale_gold: DataFrame, yields: DataFrame) -> DataFrame:
+    """The headline figures of the overview and yield pages as shown, per minimum of listings."""
+    figures = overview_headlines(sale_gold).join(yield_headlines(yields), "min_listings")
+    texts = {
+        "total_listings": shown_text(F.col("total_listings"), 0, ""),
+        "avg_price": F.col("avg_price_text"),
+        "avg_price_weighted": shown_text(F.col("avg_price_weighted"), 0, CURRENCY),
+        "priciest_area": F.coalesce("priciest_area", F.lit(NOT_AVAILABLE)),
+        "priciest_price_per_m2": shown_text(F.col("priciest_price_per_m2"), 0, f"{CURRENCY}/m²"),
+        "best_yield": shown_percent(F.col("best_yield_percent"), 2),
+        "avg_yield": shown_percent(F.col("avg_yield_percent"), 2),
+    }
+    return figures.select("min_listings", *(text.alias(name) for name, text in texts.items()))
+
+
 def deal_table(scores: DataFrame, min_discount: int = MIN_DISCOUNT) -> DataFrame:
     """All deals, best first, with whole-number prices for display."""
     deals = scores.where(is_deal(min_discount)).select(
@@ -180,7 +204,7 @@ def deal_headlines(scores: DataFrame) -> DataFrame:
         F.coalesce(known.agg(F.count("*")).scalar(), F.lit(0)).alias("scored_rows"),
         "deals_found",
         "best_score",
-        shown_text(F.col("best_score"), 1, "%").alias("best_deal_text"),
+        shown_percent(F.col("best_score"), 1).alias("best_deal_text"),
     )
 
 

@@ -1,4 +1,6 @@
-"""Cleaning: typed numbers, places and languages for scraped cards, and one row per offer and day."""
+"""Cleaning: numbers, places and languages for scraped cards, and one row per offer and day."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,18 +10,51 @@ from flatlake.functions.language import detect_language
 from flatlake.operators.dedup import first_per_key
 from flatlake.schemas import BRONZE_COLUMNS, OFFER_KEY, SILVER_COLUMNS, require_columns
 
+_TEXT_COLUMNS = ("title", "title_language", "size", "bedrooms", "bathrooms")
 
-def with_numbers(cards: DataFrame) -> DataFrame:
-    """Add size_numeric, bedrooms_numeric, bathrooms_numeric and the two readings of the price.
 
-    Market figures use the strict ``price_numeric``. The price model uses ``price_stripped``, which
-    also reads '1,200 EGP', and guards itself with a price floor.
+@dataclass(frozen=True)
+class CleaningRules:
+    """The choices that cleaning leaves open.
+
+    ``cities`` are the names after which a url's place starts, and ``area_words`` is how many words
+    of that place name the area. With ``decimal_sizes``, '120.5 m²' is read as 121 rather than 1205.
+    Without ``keep_texts``, Silver leaves out the title, its language and the raw size and room
+    texts, which neither Gold nor the price model reads.
     """
+
+    cities: tuple[str, ...] = location.HOME_CITY
+    area_words: int = location.AREA_WORDS
+    decimal_sizes: bool = False
+    keep_texts: bool = True
+
+
+DEFAULT_RULES = CleaningRules()
+
+
+def with_measures(cards: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Add size_numeric, bedrooms_numeric and bathrooms_numeric."""
+    if rules.decimal_sizes:
+        size = F.round(numbers.first_number(F.col("size"))).try_cast("int")
+    else:
+        size = numbers.joined_digits(F.col("size"))
     return cards.withColumns(
         {
-            "size_numeric": numbers.joined_digits(F.col("size")),
+            "size_numeric": size,
             "bedrooms_numeric": numbers.whole_number(F.col("bedrooms")),
             "bathrooms_numeric": numbers.whole_number(F.col("bathrooms")),
+        }
+    )
+
+
+def with_prices(cards: DataFrame) -> DataFrame:
+    """Add the two readings of the price.
+
+    Market figures use the strict ``price_numeric``. The price model uses ``price_stripped``, which
+    also reads '1,200 EGP', and guards itself with a price floor.
+    """
+    return cards.withColumns(
+        {
             "price_numeric": numbers.decimal_number(F.col("price")),
             "price_stripped": numbers.stripped_number(F.col("price")),
         }
@@ -30,48 +65,73 @@ def with_compound(rows: DataFrame) -> DataFrame:
     """Add is_compound and compound_raw, from location_detail."""
     detail = F.col("location_detail")
     return rows.withColumns(
-        {"is_compound": location.is_compound(detail), "compound_raw": location.compound_name(detail)}
+        {
+            "is_compound": location.is_compound(detail),
+            "compound_raw": location.compound_name(detail),
+        }
     )
 
 
-def with_location(cards: DataFrame) -> DataFrame:
+def with_location(cards: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Add area, location_detail, listing_id, is_compound and compound_raw, all from the url."""
     url, slug = F.col("url"), F.col("slug")
     return (
-        cards.withColumns({"slug": location.slug(url), "listing_id": location.listing_id(url)})
-        .withColumn("area", location.area(slug))
+        cards.withColumn("slug", location.slug(url, rules.cities))
+        .withColumn("area", location.area(slug, rules.area_words))
         .withColumn("location_detail", location.location_detail(slug, F.col("area")))
+        .withColumn("listing_id", location.listing_id(url))
         .drop("slug")
         .transform(with_compound)
     )
 
 
-def parse_cards(cards: DataFrame) -> DataFrame:
+def parse_cards(cards: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Add all numbers and places. Spark computes only those that a query goes on to use."""
-    return with_location(with_numbers(cards))
+    return with_location(with_prices(with_measures(cards, rules)), rules)
 
 
-def distinct_offers(bronze: DataFrame) -> DataFrame:
-    """Of the cards with one type, day, url and price the first loaded; ``copies`` counts them."""
+def _single_offers(bronze: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Each card as an offer with one copy and no language yet.
+
+    Sizes and rooms are read before repeats are dropped. A query that needs no text of the survivor
+    then keeps only numbers per offer, which Spark aggregates in a hash table without sorting.
+    """
     require_columns(bronze, BRONZE_COLUMNS, "Bronze input")
-    return first_per_key(bronze.select(*BRONZE_COLUMNS), OFFER_KEY, ["row_id"], copies=F.count("*"))
+    return with_measures(bronze.select(*BRONZE_COLUMNS), rules).withColumns(
+        {"title_language": F.lit(None).cast("string"), "copies": F.lit(1).cast("bigint")}
+    )
+
+
+def _first_loaded(offers: DataFrame) -> DataFrame:
+    return first_per_key(offers, OFFER_KEY, ["row_id"], copies=F.sum("copies"))
+
+
+def distinct_offers(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Of the cards with one type, day, url and price the first loaded; ``copies`` counts them."""
+    return _first_loaded(_single_offers(bronze, rules))
 
 
-def describe_offers(offers: DataFrame) -> DataFrame:
+def describe_offers(offers: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Distinct offers as Silver rows. An unreadable value becomes null and drops no row."""
-    labelled = offers.withColumn("title_language", detect_language(F.col("title")))
-    return parse_cards(labelled).select(*SILVER_COLUMNS)
+    described = with_location(with_prices(offers), rules).select(*SILVER_COLUMNS)
+    if not rules.keep_texts:
+        return described.drop(*_TEXT_COLUMNS)
+    known = F.col("title_language")
+    detected = detect_language(F.when(known.isNull(), F.col("title")))
+    return described.withColumn("title_language", F.coalesce(known, detected))
 
 
-def clean(bronze: DataFrame) -> DataFrame:
-    """Bronze rows to Silver rows. Repeats go first, so each offer is parsed only once."""
-    return describe_offers(distinct_offers(bronze))
+def clean(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Bronze rows to Silver rows."""
+    return describe_offers(distinct_offers(bronze, rules), rules)
 
 
-def merge_silver(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The Silver rows that cleaning the Bronze rows behind both inputs together would give."""
-    merged = first_per_key(stored.unionByName(new), OFFER_KEY, ["row_id"], copies=F.sum("copies"))
-    return merged.select(*SILVER_COLUMNS)
+def merge_into(
+    stored: DataFrame, bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """The Silver rows that cleaning ``bronze`` with the cards behind ``stored`` would give."""
+    new = _single_offers(bronze, rules)
+    return describe_offers(_first_loaded(new.unionByName(stored.select(*new.columns))), rules)
 
 
 def of_type(rows: DataFrame, listing_type: str) -> DataFrame:

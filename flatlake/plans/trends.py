@@ -1,4 +1,4 @@
-"""Market figures over time. Windows run over one row per area and day or week, never over listings."""
+"""Market figures over time. Windows run over an area's days or weeks, never over listings."""
 
 import math
 
@@ -66,9 +66,8 @@ def weekly_price_index(model_rows: DataFrame) -> DataFrame:
     does not: it is the week's effect in a regression that also has area and size class effects.
     """
     homes = located(model_rows).where(F.col("size_numeric") > 0)
-    homes = homes.select(
-        "area", "size_bin", week_start().alias("week_start"), F.log(price_per_m2("price")).alias("log")
-    )
+    log = F.log(price_per_m2("price")).alias("log")
+    homes = homes.select("area", "size_bin", week_start().alias("week_start"), log)
     effects = least_squares_effects(homes, "log", ["week_start", "size_bin"], "area")["week_start"]
     weeks = sorted(homes.groupBy("week_start").agg(F.count("*"), F.avg("log")).collect())
 

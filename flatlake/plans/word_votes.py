@@ -1,19 +1,42 @@
 """Telling a title's language from the common short words that it uses."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flatlake.operators.lookup import join_lookup
 
+# A word list of up to this many entries becomes part of the plan, so that no title is shuffled.
+INLINE_WORDS = 2_000
 
-def language_by_words(listings: DataFrame, language_words: DataFrame) -> DataFrame:
-    """Per row_id, the language that lists most of the title's words, and that number as ``hits``.
 
-    Ties go to the first language code. A title without a listed word gets null and 0.
-    """
+def _title_words() -> Column:
+    return F.regexp_extract_all(F.lower("title"), F.lit(r"\p{L}+"), 0)
+
+
+def _among(words: Column, listed: set[str]) -> Column:
+    return F.filter(words, lambda word: word.isin(sorted(listed)))
+
+
+def _vote_in_place(listings: DataFrame, entries: list[Row]) -> DataFrame:
+    langs = sorted({entry.lang for entry in entries})
+    points = [
+        F.size(_among(F.col("listed"), {entry.word for entry in entries if entry.lang == lang}))
+        for lang in langs
+    ]
+    listed = _among(_title_words(), {entry.word for entry in entries})
+    tallied = listings.withColumn("listed", listed).withColumn("points", F.array(*points))
+    hits = F.greatest(F.array_max("points"), F.lit(0))
+    winner = F.element_at(F.lit(langs), F.array_position("points", hits).cast("int"))
+    return tallied.select(
+        "row_id",
+        F.when(hits > 0, winner).alias("title_language"),
+        hits.cast("bigint").alias("hits"),
+    )
+
+
+def _vote_by_join(listings: DataFrame, language_words: DataFrame) -> DataFrame:
     dictionary = language_words.groupBy("word").agg(F.collect_set("lang").alias("langs"))
-    words = F.regexp_extract_all(F.lower("title"), F.lit(r"\p{L}+"), 0)
-    occurrences = listings.select("row_id", F.explode_outer(words).alias("word"))
+    occurrences = listings.select("row_id", F.explode_outer(_title_words()).alias("word"))
     # Unlisted words stay as votes for no language, which keeps every row without a join back.
     votes = (
         join_lookup(occurrences, dictionary, ["word"], "left")
@@ -23,3 +46,16 @@ def language_by_words(listings: DataFrame, language_words: DataFrame) -> DataFra
     )
     winner = F.min_by("lang", F.struct(-F.col("hits"), "lang"))
     return votes.groupBy("row_id").agg(winner.alias("title_language"), F.max("hits").alias("hits"))
+
+
+def language_by_words(
+    listings: DataFrame, language_words: DataFrame, inline_words: int = INLINE_WORDS
+) -> DataFrame:
+    """Per row_id, the language that lists most of the title's words, and that number as ``hits``.
+
+    Ties go to the first language code. A title without a listed word gets null and 0.
+    """
+    entries = language_words.take(inline_words + 1)
+    if 0 < len(entries) <= inline_words:
+        return _vote_in_place(listings, entries)
+    return _vote_by_join(listings, language_words)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.functions.language import detect_language
-from flatlake.jobs import gold, incremental
+from flatlake.jobs import gold, incremental, ingest
 from flatlake.plans import area_names, matching, quality, silver, word_votes
-from flatlake.queries.inputs import bronze_rows, lake_with_silver, silver_rows
+from flatlake.queries.inputs import bronze_rows, silver_rows
 from flatlake.schemas import OFFER_KEY
 from flatlake.sources.lake import scratch_root
 from flatlake.sources.silver_store import create_silver, read_silver
@@ -15,7 +15,7 @@ from flatlake.sources.tables import read_table, spread
 
 def listing_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's size, room counts and price as numbers; null where the text is unreadable."""
-    return silver.with_numbers(bronze_rows(spark, data_dir)).select(
+    return silver.parse_cards(bronze_rows(spark, data_dir)).select(
         "row_id",
         "size_numeric",
         "bedrooms_numeric",
@@ -51,7 +51,9 @@ def title_language_by_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sale and rent Silver tables from all of Bronze, and return them as stored."""
-    return read_silver(spark, lake_with_silver(spark, data_dir)).drop("copies")
+    root = scratch_root(spark)
+    ingest.build_silver(bronze_rows(spark, data_dir), root)
+    return read_silver(spark, root).drop("copies")
 
 
 def silver_late_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from flatlake.functions import splits
 from flatlake.jobs.valuation import prepare_model_input
 from flatlake.models.encoding import FeatureEncoder
-from flatlake.plans import features
+from flatlake.plans import features, monitoring
+from flatlake.plans.history import last_crawl_date
 from flatlake.plans.silver import of_type
-from flatlake.queries.inputs import prepared_rows, silver_rows
+from flatlake.queries.inputs import bronze_rows, prepared_rows, silver_rows
 from flatlake.schemas import SALE
 from flatlake.sources.scratch import materialize
 
@@ -30,6 +31,11 @@ def imputed_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select(*rooms.columns, "bedrooms_is_predicted", "bathrooms_is_predicted")
 
 
+def imputation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each size class's filled-in room count is right where the true one is known."""
+    return monitoring.fill_accuracy(_sale_rooms(spark, data_dir))
+
+
 def compound_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and listings per compound, and whether it is frequent enough to keep its name."""
     return features.compound_sizes(features.priced_sales(silver_rows(spark, data_dir)))
@@ -57,10 +63,19 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model row's side of the 80 to 20 split, which follows from its listing id alone."""
     key = F.col("listing_id")
     return prepared_rows(spark, data_dir).select(
-        "row_id", key, splits.split_number(key).alias("split_number"), splits.is_train(key).alias("is_train")
+        "row_id",
+        key,
+        splits.split_number(key).alias("split_number"),
+        splits.is_train(key).alias("is_train"),
     )
 
 
 def row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, where each scraped sale row ended on its way to the price model."""
     return features.sale_funnel(silver_rows(spark, data_dir))
+
+
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input of the last two weeks has moved from before: when to fit again."""
+    last_crawl = last_crawl_date(bronze_rows(spark, data_dir))
+    return monitoring.input_drift(prepared_rows(spark, data_dir), last_crawl)

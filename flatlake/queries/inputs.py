@@ -4,14 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatlake.jobs.ingest import build_silver
 from flatlake.plans import features, history, silver
+from flatlake.schemas import SALE
 from flatlake.sources.lake import scratch_root
 from flatlake.sources.tables import read_table
 
+WITHOUT_TEXTS = silver.CleaningRules(keep_texts=False)
+
 
 def bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bronze_listings")
 
 
+def sale_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver.of_type(bronze_rows(spark, data_dir), SALE)
+
+
 def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver without storing it, so that Spark prunes it to the columns that a query uses."""
     return silver.clean(bronze_rows(spark, data_dir))
@@ -26,8 +33,8 @@ def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.ModelInput.from_silver(silver_rows(spark, data_dir)).rows
 
 
-def lake_with_silver(spark: SparkSession, data_dir: str) -> str:
-    """The root of a scratch lake whose Silver holds the whole Bronze table."""
-    root = scratch_root(spark)
-    build_silver(bronze_rows(spark, data_dir), root)
+def lake_with_silver(bronze: DataFrame) -> str:
+    """The root of a scratch lake whose Silver holds all that Gold and the models read."""
+    root = scratch_root(bronze.sparkSession)
+    build_silver(bronze, root, rules=WITHOUT_TEXTS)
     return root

@@ -32,6 +32,17 @@ def days_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.time_on_market(history.listing_states(bronze), history.last_crawl_date(bronze))
 
 
+def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each market's listings that are still up after so many days, open ones too."""
+    bronze = bronze_rows(spark, data_dir)
+    return history.survival_curves(history.listing_states(bronze), history.last_crawl_date(bronze))
+
+
+def price_cuts_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where sellers give way: how many listings of each market were cut, how soon and how far."""
+    return history.cuts_by_market(bronze_rows(spark, data_dir))
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that are over four times off their market's median: deposits and typos."""
     return prices.implausible_prices(listing_states(spark, data_dir))

@@ -4,40 +4,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.jobs import gold, incremental
-from flatlake.plans import market, prices, trends
+from flatlake.plans import market, matching, prices, trends
+from flatlake.plans.silver import of_type
 from flatlake.queries.inputs import (
+    WITHOUT_TEXTS,
     bronze_rows,
     lake_with_silver,
     listing_states,
     prepared_rows,
+    sale_cards,
     silver_rows,
 )
-from flatlake.schemas import SALE_GOLD, column_names
+from flatlake.schemas import SALE, SALE_GOLD, column_names
 from flatlake.sources.lake import scratch_root
 
 
 def gold_sale_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build sale Gold from stored Silver: listings, mean price and price per m² of each area."""
-    return gold.build_sale_gold(spark, lake_with_silver(spark, data_dir))
+    return gold.build_sale_gold(spark, lake_with_silver(sale_cards(spark, data_dir)))
 
 
 def gold_rental_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both Gold tables from stored Silver, and return the gross rental yield per area."""
-    return gold.build_gold(spark, lake_with_silver(spark, data_dir))
+    return gold.build_gold(spark, lake_with_silver(bronze_rows(spark, data_dir)))
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale Gold as it stood after each monthly load, refreshed from the changed days alone."""
     bronze, root = bronze_rows(spark, data_dir), scratch_root(spark)
     for until in incremental.month_ends(bronze):
-        incremental.refresh_sale_gold(bronze, root, until)
+        incremental.refresh_sale_gold(of_type(bronze, SALE), root, until, WITHOUT_TEXTS)
     run_month = F.add_months(F.col("loaded_until").cast("date"), -1).alias("run_month")
     return incremental.read_sale_snapshots(spark, root).select(run_month, *column_names(SALE_GOLD))
 
 
 def gold_recent_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale figures per area over the last seven days of stored Silver."""
-    return gold.sale_market_between(spark, lake_with_silver(spark, data_dir))
+    return gold.sale_market_between(spark, lake_with_silver(bronze_rows(spark, data_dir)))
 
 
 def gold_rent_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +58,13 @@ def gold_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.city_rollup(silver_rows(spark, data_dir))
 
 
+def gold_by_canonical_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale figures per area, with misspelt names counted under their usual spelling."""
+    silver = silver_rows(spark, data_dir)
+    sums, groups = market.daily_sale_sums(silver), matching.spelling_groups(silver)
+    return market.sale_market_from_sums(matching.with_usual_spelling(sums, groups))
+
+
 def yield_by_size_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yield among homes of one size class in one area."""
     return market.like_for_like_yield(silver_rows(spark, data_dir))
@@ -67,7 +77,7 @@ def compound_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_area_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale figures per area and day, from stored Silver."""
-    return gold.daily_trend(spark, lake_with_silver(spark, data_dir))
+    return gold.daily_trend(spark, lake_with_silver(sale_cards(spark, data_dir)))
 
 
 def rolling_area_trend(spark: SparkSession, data_dir: str) -> DataFrame:

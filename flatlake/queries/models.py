@@ -15,6 +15,7 @@ from flatlake.queries.inputs import (
     lake_with_silver,
     listing_states,
     prepared_rows,
+    sale_cards,
     silver_rows,
 )
 from flatlake.sources.lake import scratch_root
@@ -26,7 +27,7 @@ log = logging.getLogger(__name__)
 
 def fair_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the model job on stored Silver: each listing's predicted price and fair value score."""
-    scores, _ = valuation.publish_fair_values(spark, lake_with_silver(spark, data_dir))
+    scores, _ = valuation.publish_fair_values(spark, lake_with_silver(sale_cards(spark, data_dir)))
     return scores
 
 
@@ -39,7 +40,8 @@ def fair_value_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size-class baseline's errors on the test rows, which the forest has to beat."""
-    return evaluation.held_out_metrics(fair_value_baseline(spark, data_dir)).drop("test_price_stddev")
+    metrics = evaluation.held_out_metrics(fair_value_baseline(spark, data_dir))
+    return metrics.drop("test_price_stddev")
 
 
 def price_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from flatlake.jobs import gold, valuation
 from flatlake.models.price import fair_values
 from flatlake.plans import market, reports
-from flatlake.queries.inputs import lake_with_silver, prepared_rows, silver_rows
+from flatlake.queries.inputs import (
+    bronze_rows,
+    lake_with_silver,
+    prepared_rows,
+    sale_cards,
+    silver_rows,
+)
+from flatlake.sources.scratch import materialize
 
 
 def _sale_market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,14 +29,14 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview page's table, read from the sale Gold export: areas, busiest first."""
-    root = lake_with_silver(spark, data_dir)
+    root = lake_with_silver(sale_cards(spark, data_dir))
     gold.build_sale_gold(spark, root)
     return reports.overview_table(gold.read_export(spark, root, gold.SALE_TABLE))
 
 
 def market_overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview page's headline figures for each minimum number of listings."""
-    return reports.overview_headlines(_sale_market(spark, data_dir))
+    return reports.overview_headlines(_sale_market(spark, data_dir)).drop("avg_price_weighted")
 
 
 def top_areas_by_price_per_m2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +46,7 @@ def top_areas_by_price_per_m2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rental_yield_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yield page's table, read from the yield export: areas, best yield first."""
-    root = lake_with_silver(spark, data_dir)
+    root = lake_with_silver(bronze_rows(spark, data_dir))
     gold.build_gold(spark, root)
     return reports.yield_table(gold.read_export(spark, root, gold.YIELD_TABLE))
 
@@ -54,9 +61,15 @@ def top_areas_by_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.best_yield_areas(_yields(spark, data_dir))
 
 
+def market_headline_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overview and yield pages' headline figures as display texts, for each minimum."""
+    markets = materialize(market.both_markets(silver_rows(spark, data_dir)), "markets")
+    return reports.headline_texts(markets, markets.where(market.has_both_sides()))
+
+
 def deal_finder_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deal page's table, read from the fair value export: listings 20% or more underpriced."""
-    root = lake_with_silver(spark, data_dir)
+    root = lake_with_silver(sale_cards(spark, data_dir))
     valuation.publish_fair_values(spark, root)
     return reports.deal_table(gold.read_export(spark, root, gold.FAIR_VALUE_TABLE))
 

@@ -17,15 +17,19 @@ def _feed(cards: DataFrame) -> DataFrame:
     return replay(cards, "landed_at", "row_id")
 
 
+def _without_titles(cards: DataFrame) -> DataFrame:
+    """Spare a feed its widest column where the job does not read it."""
+    return cards.drop("title")
+
+
 def _card_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    # No listing stream reads the title, which is the widest column.
-    return _feed(bronze_rows(spark, data_dir).drop("title"))
+    return _feed(_without_titles(bronze_rows(spark, data_dir)))
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after cleaning the landed lines as they arrive."""
-    root = scratch_root(spark)
-    ingest.clean_lines(replay(read_table(spark, data_dir, "bronze_lines"), "landed_at", "line_id"), root)
+    lines, root = read_table(spark, data_dir, "bronze_lines"), scratch_root(spark)
+    ingest.clean_lines(replay(lines, "landed_at", "line_id"), root)
     return read_silver(spark, root).drop("row_id", "copies")
 
 
@@ -48,7 +52,7 @@ def stream_daily_area_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rental_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yield per area and day, from separate sale and rent feeds."""
-    cards = bronze_rows(spark, data_dir).drop("title")
+    cards = _without_titles(bronze_rows(spark, data_dir))
     sales, rents = (_feed(of_type(cards, listing_type)) for listing_type in LISTING_TYPES)
     return daily_figures.track_daily_yield(sales, rents, scratch_root(spark))
 

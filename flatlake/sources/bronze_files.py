@@ -5,7 +5,7 @@ files, as Spark writes it so that no single task has to write a whole day. Reade
 """
 
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,7 +61,7 @@ def read_lines(spark: SparkSession, paths: Collection[str]) -> DataFrame:
 
 
 def fingerprint(spark: SparkSession, paths: Collection[str]) -> str:
-    """A text that changes when one of the files is added, extended or replaced. Reads no content."""
+    """A text that changes when a file is added, extended or replaced. Reads no content."""
     if not paths:
         return "empty"
     listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
@@ -69,7 +69,7 @@ def fingerprint(spark: SparkSession, paths: Collection[str]) -> str:
     return listing.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
 
 
-def write_cards(cards: DataFrame, folder: str, owned: Iterable[Day] = ()) -> None:
+def write_cards(cards: DataFrame, folder: str, owned: Collection[Day] = ()) -> None:
     """Replace the files of the cards' days by one JSON object per card, null texts included."""
     name = F.format_string(_NAME_FORMAT, "listing_type", F.col("scrape_date").cast("string"))
     replace_partitions(

@@ -1,32 +1,40 @@
 """Writing partitioned tables so that a rerun replaces its own partitions and no others."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from flatlake.sources import files
 
+# A task may split its rows over this many partitions before its files get too small.
+_PARTITIONS_PER_TASK = 4
 
-def partitioned_writer(rows: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
-    """A writer that makes few, evenly sized files per partition.
 
-    Rebalancing gathers each partition's rows but, unlike a repartition by the same columns, splits
-    an oversized day over as many tasks as it needs.
+def partitioned_writer(
+    rows: DataFrame, columns: Sequence[str], partitions: Collection[tuple] = ()
+) -> DataFrameWriter:
+    """A writer that makes few, evenly sized files for the ``partitions`` (default: not known).
+
+    A daily run has so few partitions that its rows are written where they are. Any other is
+    rebalanced, which gathers each partition's rows but, unlike a repartition by the same columns,
+    splits an oversized day over as many tasks as it needs.
     """
-    return rows.hint("rebalance", *columns).write.partitionBy(*columns)
+    if not partitions or len(partitions) > _PARTITIONS_PER_TASK:
+        rows = rows.hint("rebalance", *columns)
+    return rows.write.partitionBy(*columns)
 
 
 def replace_partitions(
     rows: DataFrame,
     path: str,
     columns: Sequence[str],
-    owned: Iterable[tuple] = (),
+    owned: Collection[tuple] = (),
     file_format: str = "parquet",
     **options: str,
 ) -> None:
     """Replace the partitions that ``rows`` has values for.
 
-    ``owned`` lists the values of the partitions that this run answers for. One that was stored
+    ``owned`` lists the values of all partitions that this run answers for. One that was stored
     before and gets no row now is replaced by an empty one, rather than left stale.
     """
     spark = rows.sparkSession
@@ -36,7 +44,7 @@ def replace_partitions(
     )
     files_before = {folder: files.list_names(spark, folder) for folder in folders}
 
-    writer = partitioned_writer(rows, columns).option("partitionOverwriteMode", "dynamic")
+    writer = partitioned_writer(rows, columns, owned).option("partitionOverwriteMode", "dynamic")
     writer.save(path, file_format, "overwrite", **options)
 
     for folder, names in files_before.items():

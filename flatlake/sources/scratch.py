@@ -39,14 +39,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_own_folders[owner]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize_sized(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """Compute ``rows`` now; return them as a stored table, with the bytes that it takes."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to the new folder ``path`` and return them as read from there."""
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), files.stored_bytes(spark, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now and return them as a stored table."""
-    return materialize_sized(rows, label)[0]
+    return store(rows, scratch_path(rows.sparkSession, label))

@@ -1,6 +1,6 @@
 """The stored Silver tables."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +19,13 @@ def create_silver(spark: SparkSession, root: str) -> None:
     files.make_folder(spark, Lake(root).silver)
 
 
-def write_silver(silver: DataFrame, root: str, owned: Iterable[Day] = ()) -> None:
+def write_silver(silver: DataFrame, root: str, owned: Collection[Day] = ()) -> None:
     """Replace the days that ``silver`` holds; ``owned`` days that it lacks become empty."""
     replace_partitions(silver, Lake(root).silver, SILVER_PARTITIONS, owned)
 
 
-def append_silver(silver: DataFrame, root: str) -> None:
-    partitioned_writer(silver, SILVER_PARTITIONS).parquet(Lake(root).silver, mode="append")
+def append_silver(silver: DataFrame, root: str, days: Collection[Day] = ()) -> None:
+    partitioned_writer(silver, SILVER_PARTITIONS, days).parquet(Lake(root).silver, mode="append")
 
 
 def read_silver(spark: SparkSession, root: str) -> DataFrame:

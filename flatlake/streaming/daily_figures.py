@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from flatlake.functions.measures import landing_delay_days
 from flatlake.operators.dedup import first_per_key
 from flatlake.plans import market, silver, trends
+from flatlake.plans.silver import DEFAULT_RULES, CleaningRules
 from flatlake.schemas import OFFER_KEY, RENT, SALE, column_names
 from flatlake.sources import files
 from flatlake.sources.lake import Lake
 from flatlake.sources.partitions import replace_partitions, replace_table
-from flatlake.sources.scratch import materialize
 from flatlake.streaming.runner import for_each_batch
 
 ALLOWED_DELAY_DAYS = 3
@@ -41,17 +41,20 @@ def _refresh_days(
     lake: Lake,
     job: str,
     figures: Callable[[DataFrame], DataFrame],
+    rules: CleaningRules,
 ) -> None:
     spark, filed_path = cards.sparkSession, lake.state(job, "offers")
-    offers = silver.parse_cards(first_per_key(cards, OFFER_KEY, ["row_id"]))
+    offers = first_per_key(silver.with_measures(cards, rules), OFFER_KEY, ["row_id"])
+    offers = silver.with_location(silver.with_prices(offers), rules)
     offers = offers.select(*column_names(_FILED), F.lit(batch_id).alias("batch"))
-    offers = materialize(offers, "offers")
     replace_partitions(offers, filed_path, ["scrape_date", "batch"])
 
-    days = [day for (day,) in offers.select("scrape_date").distinct().collect()]
-    filed = spark.read.schema(offers.schema).parquet(filed_path).where(F.col("scrape_date").isin(days))
-    distinct = first_per_key(filed, OFFER_KEY, ["row_id"])
-    replace_partitions(figures(distinct), lake.gold(job), ["scrape_date"])
+    days = [day for (day,) in cards.select("scrape_date").distinct().collect()]
+    if days:
+        folders = (f"{filed_path}/scrape_date={day}" for day in days)
+        filed = spark.read.schema(offers.schema).option("basePath", filed_path).parquet(*folders)
+        distinct = first_per_key(filed, [*OFFER_KEY, "area"], ["row_id"])
+        replace_partitions(figures(distinct), lake.gold(job), ["scrape_date"])
 
 
 def _stored_figures(stream: DataFrame, lake: Lake, job: str, schema: str) -> DataFrame:
@@ -60,7 +63,10 @@ def _stored_figures(stream: DataFrame, lake: Lake, job: str, schema: str) -> Dat
 
 
 def track_daily_trend(
-    bronze: DataFrame, root: str, allowed_delay_days: int = ALLOWED_DELAY_DAYS
+    bronze: DataFrame,
+    root: str,
+    allowed_delay_days: int = ALLOWED_DELAY_DAYS,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Keep the sale figures per area and day, and return them.
 
@@ -71,15 +77,18 @@ def track_daily_trend(
     too_late = landing_delay_days() > allowed_delay_days
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch.where(too_late), f"{lake.quarantine('too_late_cards')}/batch={batch_id}")
+        side_table = f"{lake.quarantine('too_late_cards')}/batch={batch_id}"
+        replace_table(batch.where(too_late), side_table)
         sales = silver.of_type(batch.where(~too_late), SALE)
-        _refresh_days(sales, batch_id, lake, job, trends.daily_sale_trend)
+        _refresh_days(sales, batch_id, lake, job, trends.daily_sale_trend, rules)
 
     for_each_batch(bronze, root, job, handle)
     return _stored_figures(bronze, lake, job, _TREND)
 
 
-def track_daily_yield(sales: DataFrame, rents: DataFrame, root: str) -> DataFrame:
+def track_daily_yield(
+    sales: DataFrame, rents: DataFrame, root: str, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """Keep the yield per area and day from a sale stream and a rent stream, and return it.
 
     Either stream may run ahead by any time: a day appears once both sides have rows for it.
@@ -91,7 +100,7 @@ def track_daily_yield(sales: DataFrame, rents: DataFrame, root: str) -> DataFram
         return markets.where(market.has_both_sides()).drop("avg_price_per_m2")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _refresh_days(batch, batch_id, lake, job, yields)
+        _refresh_days(batch, batch_id, lake, job, yields, rules)
 
     both = silver.of_type(sales, SALE).unionByName(silver.of_type(rents, RENT))
     for_each_batch(both, root, job, handle)

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from flatlake.operators.dedup import last_per_key, without_keys_of
 from flatlake.plans import bronze, crawl, silver
+from flatlake.plans.silver import DEFAULT_RULES, CleaningRules
 from flatlake.schemas import CARD, CARD_TEXTS, OFFER_KEY
-from flatlake.sources import files
+from flatlake.sources import silver_store
 from flatlake.sources.keyed_table import KeyedTable
 from flatlake.sources.lake import Lake
 from flatlake.sources.partitions import replace_table
 from flatlake.sources.scratch import materialize
-from flatlake.sources.silver_store import append_silver, days_of, on_days, read_silver
 from flatlake.sources.tables import spread
 from flatlake.streaming.runner import for_each_batch, upsert_each_batch
 
@@ -21,7 +21,7 @@ _PAGE = f"""
 """
 
 
-def clean_lines(lines: DataFrame, root: str) -> None:
+def clean_lines(lines: DataFrame, root: str, rules: CleaningRules = DEFAULT_RULES) -> None:
     """Add to Silver the offers of a stream of file_name and line_text that it does not hold yet.
 
     Silver itself is the memory of what was seen: a batch is checked against the stored days that it
@@ -29,19 +29,18 @@ def clean_lines(lines: DataFrame, root: str) -> None:
     quarantine table 'streamed_lines'.
     """
     lake = Lake(root)
+    silver_store.create_silver(lines.sparkSession, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         scanned = bronze.split_scan(batch)
         rejects = f"{lake.quarantine('streamed_lines')}/batch={batch_id}"
         replace_table(bronze.rejected_lines(scanned), rejects)
 
         records = bronze.usable_records(scanned)
-        offers = silver.distinct_offers(records)
-        if files.exists(spark, lake.silver):
-            stored = on_days(read_silver(spark, root), days_of(records))
-            offers = without_keys_of(offers, stored, OFFER_KEY)
-        append_silver(silver.describe_offers(offers), root)
+        days = silver_store.days_of(records)
+        stored = silver_store.on_days(silver_store.read_silver(batch.sparkSession, root), days)
+        offers = without_keys_of(silver.distinct_offers(records, rules), stored, OFFER_KEY)
+        silver_store.append_silver(silver.describe_offers(offers, rules), root, days)
 
     for_each_batch(lines, root, "silver_stream", handle)
 
@@ -58,7 +57,10 @@ def collect_cards(pages: DataFrame, searches: DataFrame, root: str) -> DataFrame
     def changes(batch: DataFrame) -> DataFrame:
         fetched = crawl.latest_successes(crawl.parse_fetches(spread(batch), known_searches))
         fetched = materialize(fetched.select(*table.columns), "pages")
+        # The bound lets Parquet skip the pages of all earlier crawls.
+        first_day = fetched.agg(F.min("scrape_date")).first()[0]
         stored = table.read(matching=fetched.select(*crawl.PAGE_KEY))
+        stored = silver_store.between(stored, first_day, None)
         return last_per_key(stored.unionByName(fetched), crawl.PAGE_KEY, crawl.FETCH_ORDER)
 
     result_pages = pages.where(crawl.succeeded() & F.col("page_no").isNotNull())

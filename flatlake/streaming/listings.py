@@ -1,4 +1,4 @@
-"""News about single listings, from a stream of Bronze rows: offers, spells, price cuts and deals."""
+"""News about listings, from a stream of Bronze rows: offers, spells, price cuts and deals."""
 
 from collections.abc import Iterator
 
@@ -84,7 +84,9 @@ def track_price_cuts(bronze: DataFrame, root: str) -> DataFrame:
     return history.price_cuts(table.read())
 
 
-def score_arrivals(bronze: DataFrame, root: str) -> DataFrame:
-    """Score sale cards with the lake's saved price model as they arrive; return all scored so far."""
+def score_arrivals(
+    bronze: DataFrame, root: str, rules: silver.CleaningRules = silver.DEFAULT_RULES
+) -> DataFrame:
+    """Score sale cards with the saved price model as they arrive; return all scored so far."""
     valuer = load_price_model(bronze.sparkSession, root)
-    return append_to_table(valuer.score_cards(bronze), root, "scored_cards")
+    return append_to_table(valuer.score_cards(bronze, rules), root, "scored_cards")

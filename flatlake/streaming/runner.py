@@ -20,7 +20,7 @@ _STATE_ON_DISK = {
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State without a watermark outgrows the heap, so use RocksDB unless the session chose a store."""
+    """State without a watermark outgrows the heap, so use RocksDB unless a store was chosen."""
     unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, _STATE_ON_DISK[name])
