@@ -7,6 +7,10 @@ from flatlake.schemas import CARD, CARD_TEXTS
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_UNQUOTED_DECIMAL = (
+    rf'("(?:{"|".join(CARD_TEXTS)})"\s*+:\s*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
+)
 _STRING_MARK = "s"
 _TYPE_BY_FIRST_CHARACTER = {
     _STRING_MARK: "string",
@@ -30,7 +34,9 @@ def parse_card(line: Column) -> Column:
     """
     field = CARD_TEXTS[0]
     seal = F.xxhash64(line).cast("string")
-    sealed = F.concat(F.lit("["), line, F.lit(f',{{"{field}":"'), seal, F.lit('"}]'))
+    # Spark would respell an unquoted 12500000.50 as 1.25000005E7.
+    as_written = F.regexp_replace(line, _UNQUOTED_DECIMAL, '$1"$2"')
+    sealed = F.concat(F.lit("["), as_written, F.lit(f',{{"{field}":"'), seal, F.lit('"}]'))
     parsed = F.from_json(sealed, f"array<struct<{CARD}>>", _STANDARD_JSON)
 
     def card_if_sealed(values: Column) -> Column:

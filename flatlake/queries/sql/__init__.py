@@ -16,6 +16,11 @@ def _statements() -> dict[str, str]:
     return {entry.name.removesuffix(".sql"): entry.read_text("utf-8") for entry in found}
 
 
+def names() -> list[str]:
+    """All statements: those named for a query, and the steps that several of them share."""
+    return sorted(_statements())
+
+
 def statement(name: str) -> str:
     """The statement ``name``, with the statements that it builds on as common table expressions."""
     statements, ordered = _statements(), {}
