@@ -17,8 +17,6 @@ TREES = 50
 MAX_DEPTH = 15
 SEED = 42
 
-# Rows with equal inputs are merged into at most this many weighted examples.
-_EXAMPLES_PER_INPUT = 2
 _MIN_EXAMPLES_PER_TASK = 1_000
 _MAX_EXAMPLES_PER_TASK = 50_000
 
@@ -31,11 +29,12 @@ def _task_count(examples: int) -> int:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Model rows, condensed so that fitting costs no more than their distinct inputs do.
+    """Model rows, condensed so that fitting costs little more than their distinct inputs do.
 
     No split can separate rows with equal inputs, so their mean price, weighted by their number,
-    gives a tree the same gains and leaf values as the rows themselves. Keeping more than one
-    example per input leaves the bootstrap something to vary within it. Every row contributes.
+    gives a tree the same gains and leaf values as the rows themselves. Every row contributes.
+    The bootstrap draws whole examples, so n equal inputs become about log2(n) of them: a rare home
+    is then left out of some trees and a common one of almost none, as with single rows.
     """
 
     examples: DataFrame
@@ -43,12 +42,17 @@ class TrainingSet:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "TrainingSet":
-        part = F.pmod(F.xxhash64("row_id"), F.lit(_EXAMPLES_PER_INPUT)).alias("part")
+        # The place of a hash's lowest set bit: 1 for half of the rows, 2 for a quarter, and so on.
+        bits = F.hash("row_id").cast("bigint")
+        part = F.bit_count(bits.bitwiseXOR(bits - 1)).alias("part")
         examples = rows.groupBy(*INPUTS, part).agg(
             F.avg("price").alias("price"), F.count("*").alias("weight")
         )
         examples = materialize(examples, "examples")
         count, low, high = examples.agg(F.count("*"), F.min("price"), F.max("price")).first()
+        if count == 1:
+            # MLlib needs two examples to set up its bins.
+            examples = examples.union(examples)
         # The bootstrap is seeded per partition, so the layout must follow from the data alone.
         key = [*INPUTS, "part"]
         laid_out = examples.repartition(_task_count(count), *key).sortWithinPartitions(*key)

@@ -59,7 +59,7 @@ def estimate_yields(states: DataFrame) -> YieldEstimates:
         )
 
     level = F.log(price_per_m2())
-    overall = training.agg(F.avg(level)).first()[0]
+    overall, lowest_rent = training.agg(F.avg(level), F.min("price_numeric")).first()
     if overall is None:
         nothing = for_sale.withColumn("prediction", F.lit(None).cast("double")).limit(0)
         return YieldEstimates(with_yields(nothing), None)
@@ -86,6 +86,11 @@ def estimate_yields(states: DataFrame) -> YieldEstimates:
     assembler = VectorAssembler(inputCols=_INPUTS, outputCol="features")
     model = Pipeline(stages=[assembler, forest]).fit(with_inputs(training))
 
-    held_out = held_out_metrics(model.transform(with_inputs(rents)), "price_numeric").first()
+    def predict(rows: DataFrame) -> DataFrame:
+        # With very few rents, a tree's bootstrap can draw none, and that tree predicts zero.
+        floored = F.greatest("prediction", F.lit(lowest_rent))
+        return model.transform(with_inputs(rows)).withColumn("prediction", floored)
+
+    held_out = held_out_metrics(predict(rents), "price_numeric").first()
     log.info("rent model: RMSE %s and R² %s on the held-out rents", held_out.rmse, held_out.r2)
-    return YieldEstimates(with_yields(model.transform(with_inputs(for_sale))), held_out)
+    return YieldEstimates(with_yields(predict(for_sale)), held_out)

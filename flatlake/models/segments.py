@@ -20,11 +20,14 @@ _TOLERANCE = 1e-3
 _STARTS = (("k-means||", SEED), ("k-means||", SEED + 1), ("random", SEED))
 
 
-def _standardised_point(homes: DataFrame) -> Column:
+def _standardised_point(homes: DataFrame) -> Column | None:
+    """Each home's place on the standardised axes; None if there are no two different places."""
     logs = [F.log(axis) for axis in _AXES]
     moments = homes.agg(
         *(F.struct(F.avg(log), F.when(F.min(log) < F.max(log), F.stddev_pop(log))) for log in logs)
     ).first()
+    if not any(deviation for _, deviation in moments):
+        return None
     coordinates = [
         (log - mean) / deviation if deviation else F.lit(0.0)
         for log, (mean, deviation) in zip(logs, moments)
@@ -37,9 +40,9 @@ def market_segments(model_rows: DataFrame, segments: int = SEGMENTS) -> DataFram
     homes = model_rows.where(F.col("size_numeric") > 0).select(
         "row_id", "size_numeric", "price", price_per_m2("price").alias("price_per_m2")
     )
-    if homes.isEmpty():
-        return homes.withColumn("segment", F.lit(1))
     point = _standardised_point(homes)
+    if point is None:
+        return homes.withColumn("segment", F.lit(1))
 
     # Sizes and prices are round numbers, so distinct points are far fewer than rows.
     points = homes.groupBy(*_AXES).agg(F.count("*").alias("weight"), F.sum("price").alias("total"))
