@@ -25,6 +25,12 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"\A[ \t\r\n]*+\z")
 
 
+def _quote_decimals(line: Column) -> Column:
+    """Quote the card's bare decimals, since Spark would respell 12500000.50 as 1.25000005E7."""
+    has_any = line.rlike(r":\s*+-?[0-9]++[.eE]")
+    return F.when(has_any, F.regexp_replace(line, _UNQUOTED_DECIMAL, '$1"$2"')).otherwise(line)
+
+
 def parse_card(line: Column) -> Column:
     """The line's six card texts as a struct, or null unless it is exactly one JSON object.
 
@@ -34,9 +40,7 @@ def parse_card(line: Column) -> Column:
     """
     field = CARD_TEXTS[0]
     seal = F.xxhash64(line).cast("string")
-    # Spark would respell an unquoted 12500000.50 as 1.25000005E7.
-    as_written = F.regexp_replace(line, _UNQUOTED_DECIMAL, '$1"$2"')
-    sealed = F.concat(F.lit("["), as_written, F.lit(f',{{"{field}":"'), seal, F.lit('"}]'))
+    sealed = F.concat(F.lit("["), _quote_decimals(line), F.lit(f',{{"{field}":"'), seal, F.lit('"}]'))
     parsed = F.from_json(sealed, f"array<struct<{CARD}>>", _STANDARD_JSON)
 
     def card_if_sealed(values: Column) -> Column:

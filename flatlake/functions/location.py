@@ -17,7 +17,9 @@ UNKNOWN = "unknown"
 
 
 def _any_of(cities: Sequence[str]) -> str:
-    return "|".join(re.escape(name) for name in cities)
+    """A single name stays ungrouped, because Java finds a literal start several times faster."""
+    names = "|".join(re.escape(name) for name in cities)
+    return names if len(cities) == 1 else f"(?:{names})"
 
 
 def listing_id(url: Column) -> Column:
@@ -32,7 +34,7 @@ def city(url: Column, cities: Sequence[str]) -> Column:
 
 def slug(url: Column, cities: Sequence[str] = HOME_CITY) -> Column:
     """The text between the first city name and the url's last slash; empty if there is none."""
-    return F.regexp_extract(url, f"(?s)(?:{_any_of(cities)})-(.*)/", 1)
+    return F.regexp_extract(url, f"(?s){_any_of(cities)}-(.*)/", 1)
 
 
 def area(location_slug: Column, words: int = AREA_WORDS) -> Column:

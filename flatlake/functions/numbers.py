@@ -32,6 +32,12 @@ def _finite_double(text: Column, is_number: Column) -> Column:
     return F.when(is_number & (F.abs(value) < math.inf), value)
 
 
+def _plain_or(text: Column, otherwise: Column) -> Column:
+    """Most prices are nothing but a few digits, which are far cheaper to read than the rest."""
+    is_plain = text.rlike(r"\A[0-9]{1,15}+\z")
+    return F.when(is_plain, text.try_cast("bigint").cast("double")).otherwise(otherwise)
+
+
 def joined_digits(text: Column) -> Column:
     """All ASCII digits as one int: '1,200 m²' gives 1200, but '120.5 m²' gives 1205."""
     return F.when(text.rlike("[0-9]"), F.regexp_replace(text, "[^0-9]+", "").try_cast("int"))
@@ -45,13 +51,14 @@ def whole_number(text: Column) -> Column:
 def decimal_number(text: Column) -> Column:
     """The double that the whole text spells: '3450.0e3' is read, '3,450 EGP' is not."""
     # The cast to double skips every kind of padding but the delete character.
-    return _finite_double(F.replace(text, F.lit(_DELETE)), _spells(text, _DECIMAL))
+    padded = F.replace(text, F.lit(_DELETE))
+    return _plain_or(text, _finite_double(padded, _spells(text, _DECIMAL)))
 
 
 def stripped_number(text: Column) -> Column:
     """The double left once all but digits and dots is removed: '3,450 EGP' gives 3450."""
     stripped = F.regexp_replace(text, "[^0-9.]+", "")
-    return _finite_double(stripped, text.rlike(_DIGITS_AND_ONE_DOT_AT_MOST))
+    return _plain_or(text, _finite_double(stripped, text.rlike(_DIGITS_AND_ONE_DOT_AT_MOST)))
 
 
 def first_number(text: Column) -> Column:

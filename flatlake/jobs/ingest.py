@@ -116,7 +116,10 @@ def build_silver(
 def rerun_day(
     bronze_rows: DataFrame, root: str, day: date, rules: CleaningRules = DEFAULT_RULES
 ) -> None:
-    """Clean one day again, for instance after late rows, leaving the files of other days alone."""
+    """Clean one day again, for instance after late rows, leaving the files of other days alone.
+
+    The day is replaced for all listing types, so ``bronze_rows`` must hold all of its cards.
+    """
     cleaned = silver.clean(between(bronze_rows, day, day), rules)
     write_silver(cleaned, root, owned=[(listing_type, day) for listing_type in LISTING_TYPES])
 

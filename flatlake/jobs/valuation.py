@@ -19,6 +19,7 @@ from flatlake.sources.silver_store import read_silver
 log = logging.getLogger(__name__)
 
 PRICE_MODEL = "price"
+REPORT_TABLE = "price_model_report"
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,8 @@ def publish_fair_values(
 ) -> tuple[DataFrame, ModelReport]:
     """Fit the price model on all of sale Silver, score every listing and replace the export.
 
-    With ``save_model`` the fitted model also becomes the one that valuations and streams load.
+    The report is also kept as the Gold table 'price_model_report'. With ``save_model`` the fitted
+    model becomes the one that valuations and streams load.
     """
     lake = Lake(root)
     model_input, skipped = prepare_model_input(read_silver(spark, root), price_floor)
@@ -61,7 +63,9 @@ def publish_fair_values(
     scores = replace_table(scored if model.forest else scored.limit(0), lake.gold(FAIR_VALUE_TABLE))
     write_csv(scores.drop("row_id", "is_train"), lake.export(FAIR_VALUE_TABLE))
 
-    metrics = held_out_metrics(scores if model.forest else scored).first()
+    errors = held_out_metrics(scores if model.forest else scored)
+    errors = errors.withColumn("skipped_rows", F.lit(skipped).cast("bigint"))
+    metrics = replace_table(errors, lake.gold(REPORT_TABLE)).first()
     report = ModelReport(metrics.train_rows, metrics.test_rows, skipped, metrics.rmse, metrics.r2)
     log.info("%s", report)
     return scores, report

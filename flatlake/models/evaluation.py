@@ -15,6 +15,7 @@ from flatlake.models.encoding import FeatureEncoder
 from flatlake.models.price import PriceModel, TrainingSet
 from flatlake.operators.lookup import join_lookup
 from flatlake.plans.features import with_split
+from flatlake.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
@@ -106,7 +107,7 @@ def tune_depth(model_rows: DataFrame, depths: tuple[int, ...] = TUNING_DEPTHS) -
         max_rmse double, is_best boolean"""
     fold_rows = dict(training.groupBy("fold").count().collect())
     if len(fold_rows) < FOLDS:
-        return Tuning(spark.createDataFrame([], schema), None, None)
+        return Tuning(literal_table(spark, [], schema), None, None)
 
     encoder = FeatureEncoder.fit(model_rows)
     others = [TrainingSet.of(training.where(F.col("fold") != fold)) for fold in range(FOLDS)]
@@ -129,7 +130,7 @@ def tune_depth(model_rows: DataFrame, depths: tuple[int, ...] = TUNING_DEPTHS) -
     model = PriceModel.fit(encoder, TrainingSet.of(training), best)
     metrics = held_out_metrics(model.predict(rows.where("not is_train"))).first()
     log.info("best depth %d: RMSE %s and R² %s on the test rows", best, metrics.rmse, metrics.r2)
-    return Tuning(spark.createDataFrame(results, schema), model, metrics)
+    return Tuning(literal_table(spark, results, schema), model, metrics)
 
 
 def backtest(model_rows: DataFrame, last_crawl: Column, days: int = BACKTEST_DAYS) -> DataFrame:

@@ -12,6 +12,7 @@ from flatlake.functions.measures import fair_value_score
 from flatlake.models.encoding import FEATURES, INPUTS, FeatureEncoder
 from flatlake.plans.features import has_all_inputs, with_split
 from flatlake.sources.scratch import materialize
+from flatlake.sources.tables import literal_table
 
 TREES = 50
 MAX_DEPTH = 15
@@ -120,7 +121,8 @@ class PriceModel:
             for (name, slots), end in zip(slot_counts.items(), accumulate(slot_counts.values()))
         ]
         ranked = sorted(shares, key=lambda share: (-share[2], share[0]))
-        return spark.createDataFrame(
+        return literal_table(
+            spark,
             [(*share, rank_no) for rank_no, share in enumerate(ranked, 1)],
             "feature string, slot_count int, importance double, rank_no int",
         )

@@ -1,4 +1,4 @@
-"""Learning the language of titles from hand-labelled ones: naive Bayes on letter triples."""
+"""Learning the language of titles from hand-labelled ones: naive Bayes on pieces of words."""
 
 from dataclasses import dataclass
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flatlake.functions.splits import is_train
 
+_PIECE = r"\p{L}{1,4}+"
 _HASH_SLOTS = 1 << 16
 # Light smoothing, so that a language with few examples is not drowned by the empty slots.
 _SMOOTHING = 0.05
@@ -19,10 +20,9 @@ def _has_letter() -> Column:
     return F.col("title").rlike(r"\p{L}")
 
 
-def _with_triples(rows: DataFrame) -> DataFrame:
-    padded = F.concat_ws(" ", F.lit(""), F.lower("title"), F.lit(""))
-    letters = F.regexp_replace(padded, r"\P{L}+", " ")
-    return rows.withColumn("triples", F.regexp_extract_all(letters, F.lit("(?=(...))."), 1))
+def _with_pieces(rows: DataFrame) -> DataFrame:
+    """Short words stay whole, and long ones are cut into stems and endings that others share."""
+    return rows.withColumn("pieces", F.regexp_extract_all(F.lower("title"), F.lit(_PIECE), 0))
 
 
 def labelled_examples(title_labels: DataFrame) -> DataFrame:
@@ -45,10 +45,12 @@ class TitleClassifier:
         weighted = examples.groupBy("title", "lang").agg(F.count("*").alias("weight"))
         indexer = StringIndexer(inputCol="lang", outputCol="label").fit(examples)
         stages = [
-            HashingTF(inputCol="triples", outputCol="features", numFeatures=_HASH_SLOTS),
-            NaiveBayes(smoothing=_SMOOTHING, weightCol="weight"),
+            HashingTF(inputCol="pieces", outputCol="features", numFeatures=_HASH_SLOTS),
+            NaiveBayes(
+                smoothing=_SMOOTHING, weightCol="weight", rawPredictionCol="", probabilityCol=""
+            ),
         ]
-        fitted = Pipeline(stages=stages).fit(_with_triples(indexer.transform(weighted)))
+        fitted = Pipeline(stages=stages).fit(_with_pieces(indexer.transform(weighted)))
         return cls(fitted, indexer.labels)
 
     def label(self, rows: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ class TitleClassifier:
         if self.stages is None:
             return rows.withColumn("title_language", F.lit(None).cast("string"))
         language = F.get(F.lit(self.languages), F.col("prediction").cast("int"))
-        return self.stages.transform(_with_triples(rows)).select(
+        return self.stages.transform(_with_pieces(rows)).select(
             *rows.columns, F.when(_has_letter(), language).alias("title_language")
         )
 

@@ -1,7 +1,7 @@
 """Groups of things that are connected by chains of links, of any length.
 
-The rounds follow Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Large-star
-and small-star steps alternate until every member points straight at the least member of its group.
+The steps follow Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Large-star
+and small-star alternate until every member points straight at the least member of its group.
 That takes a number of steps polylogarithmic in the longest chain, and the edges never multiply.
 """
 

@@ -18,7 +18,7 @@ def least_squares_effects(
 
     The ``absorbed`` factor may have any number of levels: it is eliminated from the normal
     equations group by group (the Frisch-Waugh-Lovell theorem) and its effects are not returned.
-    Only a square matrix over the levels of ``factors`` reaches the driver, so those must be few,
+    Only a square matrix over the levels of ``factors`` is collected, so those must be few,
     like weeks and size classes. Differences between one factor's effects are meaningful; their
     common offset is not. No column may hold nulls.
     """

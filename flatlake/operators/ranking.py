@@ -15,7 +15,7 @@ _ROW_BITS = 33
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str, first: int = 1) -> DataFrame:
     """Add each row's place in ``order``, which must have no ties, as the int column ``name``.
 
-    Rows are sorted into ranges and numbered within each. Only the ranges' sizes reach the driver.
+    Rows are sorted into ranges and numbered within each. Only the ranges' sizes are collected.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(ranged.withColumn(name, F.monotonically_increasing_id()), "ranked")

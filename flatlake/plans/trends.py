@@ -10,6 +10,7 @@ from flatlake.operators.effects import least_squares_effects
 from flatlake.plans.market import both_markets, located, sale_figures, with_yield
 from flatlake.plans.silver import of_type
 from flatlake.schemas import SALE
+from flatlake.sources.tables import literal_table
 
 _WEEK_DAYS = 7
 
@@ -79,4 +80,4 @@ def weekly_price_index(model_rows: DataFrame) -> DataFrame:
         for week, count, mean in weeks
     ]
     schema = "week_start date, row_count bigint, raw_index double, price_index double"
-    return model_rows.sparkSession.createDataFrame(rows, schema)
+    return literal_table(model_rows.sparkSession, rows, schema)

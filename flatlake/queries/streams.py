@@ -3,39 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flatlake.jobs.valuation import save_price_model
-from flatlake.plans.silver import of_type
-from flatlake.queries.inputs import bronze_rows, silver_rows
-from flatlake.schemas import LISTING_TYPES
+from flatlake.queries.inputs import silver_rows
 from flatlake.sources.lake import scratch_root
 from flatlake.sources.silver_store import read_silver
-from flatlake.sources.tables import read_table
+from flatlake.sources.tables import read_table, table_path
 from flatlake.streaming import daily_figures, ingest, listings
 from flatlake.streaming.feeds import replay
 
 
-def _feed(cards: DataFrame) -> DataFrame:
-    return replay(cards, "landed_at", "row_id")
-
+def _card_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return replay(spark, table_path(data_dir, "bronze_listings"), "landed_at", "row_id")
 
-def _without_titles(cards: DataFrame) -> DataFrame:
-    """Spare a feed its widest column where the job does not read it."""
-    return cards.drop("title")
 
-
-def _card_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _feed(_without_titles(bronze_rows(spark, data_dir)))
+def _untitled_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A batch is read with all of its columns, so jobs that need no title are spared it."""
+    return _card_feed(spark, data_dir).drop("title")
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after cleaning the landed lines as they arrive."""
-    lines, root = read_table(spark, data_dir, "bronze_lines"), scratch_root(spark)
-    ingest.clean_lines(replay(lines, "landed_at", "line_id"), root)
+    lines = replay(spark, table_path(data_dir, "bronze_lines"), "landed_at", "line_id")
+    root = scratch_root(spark)
+    ingest.clean_lines(lines, root)
     return read_silver(spark, root).drop("row_id", "copies")
 
 
 def stream_page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards of each result page's latest fetch, after extracting pages as they arrive."""
-    pages = replay(read_table(spark, data_dir, "search_pages"), "fetched_at", "fetch_id")
+    pages = replay(spark, table_path(data_dir, "search_pages"), "fetched_at", "fetch_id")
     searches = read_table(spark, data_dir, "crawl_searches")
     return ingest.collect_cards(pages, searches, scratch_root(spark))
 
@@ -47,19 +42,18 @@ def stream_new_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_area_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale figures per area and day, from the rows that landed at most three days late."""
-    return daily_figures.track_daily_trend(_feed(bronze_rows(spark, data_dir)), scratch_root(spark))
+    return daily_figures.track_daily_trend(_card_feed(spark, data_dir), scratch_root(spark))
 
 
 def stream_rental_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yield per area and day, from separate sale and rent feeds."""
-    cards = _without_titles(bronze_rows(spark, data_dir))
-    sales, rents = (_feed(of_type(cards, listing_type)) for listing_type in LISTING_TYPES)
+    sales, rents = _untitled_feed(spark, data_dir), _untitled_feed(spark, data_dir)
     return daily_figures.track_daily_yield(sales, rents, scratch_root(spark))
 
 
 def stream_price_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a listing's price fell by 5% or more, corrected for late rows."""
-    return listings.track_price_cuts(_card_feed(spark, data_dir), scratch_root(spark))
+    return listings.track_price_cuts(_untitled_feed(spark, data_dir), scratch_root(spark))
 
 
 def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:

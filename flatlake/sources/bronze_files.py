@@ -15,6 +15,7 @@ from flatlake.schemas import CARD_TEXTS, LISTING_TYPES
 from flatlake.sources import files
 from flatlake.sources.partitions import replace_partitions
 from flatlake.sources.silver_store import Day
+from flatlake.sources.tables import literal_table
 
 _NAME_FORMAT = "listings_%s_%s.jsonl"
 _NAME = rf"listings_({'|'.join(LISTING_TYPES)})_((?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})\.jsonl"
@@ -54,7 +55,7 @@ def _real_date(text: str) -> date | None:
 def read_lines(spark: SparkSession, paths: Collection[str]) -> DataFrame:
     """One row of file_name and line_text per line of the files that ``find_files`` found."""
     if not paths:
-        return spark.createDataFrame([], "file_name string, line_text string")
+        return literal_table(spark, [], "file_name string, line_text string")
     lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
     name = F.regexp_extract("_metadata.file_path", rf"({_NAME})(?:/[^/]*)?\z", 1)
     return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))

@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flatlake.sources.tables import literal_table
+
 
 def _open(spark: SparkSession, path: str) -> tuple[Any, Any]:
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -63,7 +65,7 @@ def read_note(spark: SparkSession, path: str) -> dict:
 def read_parquet_if_any(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table that is empty until some job first writes it."""
     if not exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return literal_table(spark, [], schema)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from flatlake.operators.dedup import last_per_key
 from flatlake.schemas import column_names
 from flatlake.sources import files
+from flatlake.sources.tables import literal_table
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ class KeyedTable:
         """The current rows, or only those that agree with a row of ``matching`` in its columns."""
         folders = [f"{self.path}/version={version}" for version in self._live_versions()]
         if not folders:
-            return self.spark.createDataFrame([], self.schema)
+            return literal_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(f"{self.schema}, version bigint")
         rows = reader.option("basePath", self.path).parquet(*folders)
         if matching is not None:

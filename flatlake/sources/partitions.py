@@ -1,6 +1,7 @@
 """Writing partitioned tables so that a rerun replaces its own partitions and no others."""
 
 from collections.abc import Collection, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -24,6 +25,12 @@ def partitioned_writer(
     return rows.write.partitionBy(*columns)
 
 
+def _partition_folder(path: str, columns: Sequence[str], values: tuple) -> str:
+    """Values are escaped, so that none can name a folder outside the table."""
+    levels = (f"{column}={quote(str(value), safe='')}" for column, value in zip(columns, values))
+    return "/".join((path, *levels))
+
+
 def replace_partitions(
     rows: DataFrame,
     path: str,
@@ -38,10 +45,8 @@ def replace_partitions(
     before and gets no row now is replaced by an empty one, rather than left stale.
     """
     spark = rows.sparkSession
-    folders = (
-        "/".join((path, *(f"{column}={value}" for column, value in zip(columns, values))))
-        for values in (owned if files.exists(spark, path) else ())
-    )
+    stored = owned if files.exists(spark, path) else ()
+    folders = (_partition_folder(path, columns, values) for values in stored)
     files_before = {folder: files.list_names(spark, folder) for folder in folders}
 
     writer = partitioned_writer(rows, columns, owned).option("partitionOverwriteMode", "dynamic")

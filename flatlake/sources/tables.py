@@ -1,10 +1,27 @@
-"""The raw input tables: one Parquet file or folder each, named ``<table>.parquet``."""
+"""The raw input tables, each a Parquet file or folder ``<table>.parquet``, and literal ones."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from flatlake.schemas import column_names
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows, or none, as part of the plan itself, so that reading them starts no Python."""
+    if not rows:
+        return spark.createDataFrame([], schema).limit(0)
+    columns = dict(zip(column_names(schema), map(list, zip(*rows))))
+    return spark.createDataFrame(pa.table(columns), schema)
 
 
 def spread(rows: DataFrame) -> DataFrame:

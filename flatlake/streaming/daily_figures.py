@@ -91,7 +91,8 @@ def track_daily_yield(
 ) -> DataFrame:
     """Keep the yield per area and day from a sale stream and a rent stream, and return it.
 
-    Either stream may run ahead by any time: a day appears once both sides have rows for it.
+    Each stream is read for its own listing type only. Either may run ahead by any time: a day
+    appears once both sides have rows for it.
     """
     lake, job = Lake(root), "daily_yield"
 

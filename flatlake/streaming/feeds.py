@@ -20,13 +20,17 @@ def watch_folder(
     return reader.parquet(folder)
 
 
-def replay(table: DataFrame, *arrival_order: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All rows of a stored table as a stream of about ``batches`` batches, to backfill a job.
+def replay(
+    spark: SparkSession, path: str, *arrival_order: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """All rows of a Parquet table as a stream of about ``batches`` batches, to backfill a job.
 
-    Each file of the stream holds one stretch of ``arrival_order``. The files come in no set order.
+    The table's own files are streamed where they lie, in no set order. Only a table with fewer
+    files than batches is first copied, into files that each hold a stretch of ``arrival_order``.
     """
-    spark = table.sparkSession
-    files_per_batch = max(1, math.ceil(table.rdd.getNumPartitions() / batches))
-    folder = scratch_path(spark, "feed")
-    table.repartitionByRange(batches * files_per_batch, *arrival_order).write.parquet(folder)
-    return watch_folder(spark, folder, table.schema, files_per_batch)
+    table = spark.read.parquet(path)
+    file_count = len(table.inputFiles())
+    if file_count < batches:
+        path, file_count = scratch_path(spark, "feed"), max(batches, table.rdd.getNumPartitions())
+        table.repartitionByRange(file_count, *arrival_order).write.parquet(path)
+    return watch_folder(spark, path, table.schema, math.ceil(file_count / batches))

@@ -43,9 +43,11 @@ def values(result, *names: str) -> list[tuple]:
     return sorted(map(tuple, result.select(*names).collect()))
 
 
-def test_a_replay_delivers_every_row_once_in_several_batches(spark, root):
-    batches = []
-    feed = replay(frame(spark, [card(n) for n in range(30)]), "row_id")
+@pytest.mark.parametrize("file_count", [1, 5])
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, root, tmp_path, file_count):
+    table, batches = str(tmp_path / "cards"), []
+    frame(spark, [card(n) for n in range(30)]).repartition(file_count).write.parquet(table)
+    feed = replay(spark, table, "row_id")
     for_each_batch(feed, root, "probe", lambda batch, _: batches.append(values(batch, "row_id")))
     assert len(batches) > 1
     assert sorted(row for batch in batches for row in batch) == [(n,) for n in range(30)]
