@@ -37,17 +37,22 @@ def parse_card(line: Column) -> Column:
     Spark's parser stops after the first value and ignores what follows, so two records glued
     together would pass as one. The line is therefore parsed as the first element of an array that
     must end with the line's own hash, which only happens if the parser consumed all of the line.
+    The parser also carries on after a broken value, and tells of that only in ``error``.
     """
     field = CARD_TEXTS[0]
     seal = F.xxhash64(line).cast("string")
-    sealed = F.concat(F.lit("["), _quote_decimals(line), F.lit(f',{{"{field}":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, f"array<struct<{CARD}>>", _STANDARD_JSON)
+    sealed = F.concat(
+        F.lit('{"cards":['), _quote_decimals(line), F.lit(f',{{"{field}":"'), seal, F.lit('"}]}')
+    )
+    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "error"}
+    parsed = F.from_json(sealed, f"cards array<struct<{CARD}>>, error string", options)
 
-    def card_if_sealed(values: Column) -> Column:
-        is_sealed = (F.size(values) == 2) & (F.get(values, 1)[field] == seal)
-        return F.when(is_sealed, F.get(values, 0))
+    def card_if_sealed(result: Column) -> Column:
+        cards = result["cards"]
+        is_sealed = (F.size(cards) == 2) & (F.get(cards, 1)[field] == seal)
+        return F.when(is_sealed & result["error"].isNull(), F.get(cards, 0))
 
-    # A lambda variable holds the parsed array, so that the line is parsed once, not once per use.
+    # A lambda variable holds the result, so that the line is parsed once, not once per use.
     return F.transform(F.array(parsed), card_if_sealed)[0]
 
 

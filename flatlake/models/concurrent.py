@@ -15,9 +15,12 @@ PARALLEL_FITS = 3
 
 
 def fit_each(
-    spark: SparkSession, fit: Callable[[Setting], Result], settings: Iterable[Setting]
+    spark: SparkSession,
+    fit: Callable[[Setting], Result],
+    settings: Iterable[Setting],
+    at_once: int = PARALLEL_FITS,
 ) -> list[Result]:
     """``fit`` of each setting, in order. The threads inherit the caller's job group and tags."""
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(fit), setting) for setting in settings]
         return [run.result() for run in runs]

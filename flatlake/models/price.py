@@ -4,11 +4,14 @@ import math
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.functions.measures import fair_value_score
+from flatlake.models.concurrent import fit_each
 from flatlake.models.encoding import FEATURES, INPUTS, FeatureEncoder
 from flatlake.plans.features import has_all_inputs, with_split
 from flatlake.sources.scratch import materialize
@@ -18,14 +21,9 @@ TREES = 50
 MAX_DEPTH = 15
 SEED = 42
 
-_MIN_EXAMPLES_PER_TASK = 1_000
-_MAX_EXAMPLES_PER_TASK = 50_000
-
-
-def _task_count(examples: int) -> int:
-    """Every task shuffles statistics for every open node, so tasks grow slower than examples."""
-    balanced = math.sqrt(examples / _MIN_EXAMPLES_PER_TASK)
-    return math.ceil(max(1, balanced, examples / _MAX_EXAMPLES_PER_TASK))
+_EXAMPLES_PER_TASK = 20_000
+_MIN_TASKS = 8
+_GROVE_COUNTS = (1, 2, 5)
 
 
 @dataclass(frozen=True)
@@ -39,6 +37,7 @@ class TrainingSet:
     """
 
     examples: DataFrame
+    tasks: int
     price_range: tuple[float, float] | None
 
     @classmethod
@@ -51,13 +50,40 @@ class TrainingSet:
         )
         examples = materialize(examples, "examples")
         count, low, high = examples.agg(F.count("*"), F.min("price"), F.max("price")).first()
-        if count == 1:
-            # MLlib needs two examples to set up its bins.
-            examples = examples.union(examples)
         # The bootstrap is seeded per partition, so the layout must follow from the data alone.
-        key = [*INPUTS, "part"]
-        laid_out = examples.repartition(_task_count(count), *key).sortWithinPartitions(*key)
-        return cls(laid_out, (low, high) if count else None)
+        key, tasks = [*INPUTS, "part"], count // _EXAMPLES_PER_TASK + 1
+        laid_out = examples.repartition(tasks, *key).sortWithinPartitions(*key)
+        return cls(laid_out, tasks, (low, high) if count else None)
+
+
+def _grow_forest(encoder: FeatureEncoder, training: TrainingSet, max_depth: int) -> PipelineModel:
+    """The forest, as one or more groves with the same number of trees.
+
+    A large training set is spread over tasks by rows and grown as one grove. But every task ships
+    statistics for every open node, which on few rows costs more than the rows do. A small set is
+    therefore spread by trees instead. Trees are independent, so the kind of model is the same.
+    """
+    enough = (count for count in _GROVE_COUNTS if count * training.tasks >= _MIN_TASKS)
+    groves = next(enough, _GROVE_COUNTS[-1])
+    # Left undescribed, a slot of 0 or 1 is split as a number, which is cheaper than as a category.
+    size_only = {"ml_attr": {"num_attrs": sum(encoder.slot_counts.values())}}
+    examples = encoder.encode(training.examples).withMetadata(FEATURES, size_only)
+
+    def grow(number: int) -> RandomForestRegressionModel:
+        learner = RandomForestRegressor(
+            featuresCol=FEATURES,
+            labelCol="price",
+            weightCol="weight",
+            predictionCol=f"grove_{number}",
+            numTrees=TREES // groves,
+            maxDepth=max_depth,
+            seed=SEED + number,
+            # Rows remember their node, so the growing trees are not sent out again for each level.
+            cacheNodeIds=True,
+        )
+        return learner.fit(examples)
+
+    return PipelineModel(fit_each(examples.sparkSession, grow, range(groves), at_once=groves))
 
 
 @dataclass(frozen=True)
@@ -65,7 +91,7 @@ class PriceModel:
     """A fitted forest with its encoder. Without training rows there is no forest."""
 
     encoder: FeatureEncoder
-    forest: RandomForestRegressionModel | None
+    forest: PipelineModel | None
     price_range: tuple[float, float] | None
 
     @classmethod
@@ -74,17 +100,7 @@ class PriceModel:
     ) -> "PriceModel":
         if training.price_range is None:
             return cls(encoder, None, None)
-        learner = RandomForestRegressor(
-            featuresCol=FEATURES,
-            labelCol="price",
-            weightCol="weight",
-            numTrees=TREES,
-            maxDepth=max_depth,
-            seed=SEED,
-            # Rows remember their node, so the growing trees are not sent out again for each level.
-            cacheNodeIds=True,
-        )
-        return cls(encoder, learner.fit(encoder.encode(training.examples)), training.price_range)
+        return cls(encoder, _grow_forest(encoder, training, max_depth), training.price_range)
 
     @classmethod
     def fit_on_split(cls, model_rows: DataFrame) -> "PriceModel":
@@ -101,9 +117,10 @@ class PriceModel:
         inputs = rows.withColumns(
             {"original": F.struct(*rows.columns), "is_complete": has_all_inputs()}
         ).fillna(0, numeric)
+        votes = [F.col(grove.getPredictionCol()) for grove in self.forest.stages]
         low, high = self.price_range
         # A mean of leaf values can leave the training range by a rounding error.
-        within_range = F.least(F.greatest("prediction", F.lit(low)), F.lit(high))
+        within_range = F.least(F.greatest(sum(votes) / len(votes), F.lit(low)), F.lit(high))
         return self.forest.transform(self.encoder.encode(inputs)).select(
             "original.*", F.when(F.col("is_complete"), within_range).alias("prediction")
         )
@@ -115,7 +132,10 @@ class PriceModel:
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each input's slots and its share of the trees' reduction in squared error, ranked."""
         slot_counts = self.encoder.slot_counts
-        by_slot = self.forest.featureImportances.toArray().tolist() if self.forest else []
+        by_slot = np.zeros(sum(slot_counts.values()))
+        for grove in self.forest.stages if self.forest else ():
+            by_slot += sum(tree.featureImportances.toArray() for tree in grove.trees)
+        by_slot /= by_slot.sum() or 1
         shares = [
             (name, slots, math.fsum(by_slot[end - slots : end]))
             for (name, slots), end in zip(slot_counts.items(), accumulate(slot_counts.values()))

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,16 +52,16 @@ class Valuer:
         note = files.read_note(spark, f"{folder}/_versions/{version}")
         path = f"{folder}/version={version}"
 
-        def part(name: str, kind: type):
-            return kind.load(f"{path}/{name}") if name in note["parts"] else None
+        def part(name: str) -> PipelineModel | None:
+            return PipelineModel.load(f"{path}/{name}") if name in note["parts"] else None
 
         compounds = Lookup(spark.read.parquet(f"{path}/compounds"), ["compound_raw"])
         bin_means = spark.read.parquet(f"{path}/bin_means")
         return cls(
             features.Preparation(note["price_floor"], bin_means, compounds),
             PriceModel(
-                FeatureEncoder(part("encoder", PipelineModel)),
-                part("forest", RandomForestRegressionModel),
+                FeatureEncoder(part("encoder")),
+                part("forest"),
                 note["price_range"] and tuple(note["price_range"]),
             ),
         )

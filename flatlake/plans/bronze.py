@@ -13,8 +13,10 @@ OK, BLANK, MALFORMED, STRAY = STATUSES = ("ok", "blank", "malformed", "stray")
 
 # Row ids of file records keep the day above this many bits of content hash.
 _HASH_BITS = 40
-# With this many counters the sketch of frequent urls errs by under 0.1% of a group's rows.
-_TRACKED_URLS = 4096
+# With this many counters the sketch of frequent urls errs by under 0.2% of a group's rows.
+_TRACKED_URLS = 1500
+# The tasks' sketches of one week are merged in this many bundles, and then the bundles into one.
+_SKETCH_BUNDLES = 512
 
 
 def _has_status(*statuses: str) -> Column:
@@ -152,12 +154,18 @@ def delivery_calendar(bronze: DataFrame) -> DataFrame:
 def promoted_urls(bronze: DataFrame, min_share: float = 0.015) -> DataFrame:
     """The urls that hold at least ``min_share`` of a week's rows, from a fixed-size sketch."""
     most_possible = int(1 / min_share) + 1
-    frequent = F.expr(f"approx_top_k(url, {most_possible}, {max(_TRACKED_URLS, most_possible)})")
+    tracked = max(_TRACKED_URLS, most_possible)
+    sketch = F.expr(f"approx_top_k_accumulate(url, {tracked})").alias("sketch")
+    merged = F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
+    frequent = F.expr(f"approx_top_k_estimate(sketch, {most_possible})")
     return (
         bronze.where(F.col("url").isNotNull())
-        .groupBy("listing_type", week_start().alias("week_start"))
-        .agg(F.count("*").alias("total_rows"), frequent.alias("frequent"))
-        .select("listing_type", "week_start", "total_rows", F.inline("frequent"))
+        .withColumn("bundle", F.spark_partition_id() % _SKETCH_BUNDLES)
+        .groupBy("listing_type", week_start().alias("week_start"), "bundle")
+        .agg(F.count("*").alias("rows"), sketch)
+        .groupBy("listing_type", "week_start")
+        .agg(F.sum("rows").alias("total_rows"), merged)
+        .select("listing_type", "week_start", "total_rows", F.inline(frequent))
         .where(F.col("count") >= F.col("total_rows") * min_share)
         .select(
             "listing_type",

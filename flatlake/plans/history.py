@@ -168,10 +168,10 @@ def is_delisted(last_crawl: Column) -> Column:
 
 def inventory_flow(bronze: DataFrame) -> DataFrame:
     """Per listing type and crawl day, the listings that are new, stayed, came back or went."""
-    sightings = with_listing_id(bronze).select(*LISTING_KEY, "scrape_date").distinct()
+    sightings = days_seen(bronze).select("*", F.posexplode("days").alias("at", "scrape_date"))
     # Counting by the day on which a listing was last seen before leaves a table of calendar size.
     returns = (
-        sightings.withColumn("seen_before", F.lag("scrape_date").over(_by_day()))
+        sightings.withColumn("seen_before", F.get("days", F.col("at") - 1))
         .groupBy("listing_type", "scrape_date", "seen_before")
         .agg(F.count("listing_id").alias("listings"))
     )

@@ -1,8 +1,9 @@
 """Cleaning: numbers, places and languages for scraped cards, and one row per offer and day."""
 
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.functions import location, numbers
@@ -32,57 +33,73 @@ class CleaningRules:
 DEFAULT_RULES = CleaningRules()
 
 
-def with_measures(cards: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Add size_numeric, bedrooms_numeric and bathrooms_numeric."""
+# Building an expression takes many calls into the JVM, and streams need the same ones for every
+# batch, so each is built once.
+@cache
+def _measures(rules: CleaningRules) -> dict[str, Column]:
     if rules.decimal_sizes:
         size = F.round(numbers.first_number(F.col("size"))).try_cast("int")
     else:
         size = numbers.joined_digits(F.col("size"))
-    return cards.withColumns(
-        {
-            "size_numeric": size,
-            "bedrooms_numeric": numbers.whole_number(F.col("bedrooms")),
-            "bathrooms_numeric": numbers.whole_number(F.col("bathrooms")),
-        }
+    return {
+        "size_numeric": size,
+        "bedrooms_numeric": numbers.whole_number(F.col("bedrooms")),
+        "bathrooms_numeric": numbers.whole_number(F.col("bathrooms")),
+    }
+
+
+@cache
+def _prices() -> dict[str, Column]:
+    return {
+        "price_numeric": numbers.decimal_number(F.col("price")),
+        "price_stripped": numbers.stripped_number(F.col("price")),
+    }
+
+
+@cache
+def _compound() -> dict[str, Column]:
+    detail = F.col("location_detail")
+    return {
+        "is_compound": location.is_compound(detail),
+        "compound_raw": location.compound_name(detail),
+    }
+
+
+@cache
+def _location_steps(rules: CleaningRules) -> tuple[dict[str, Column], ...]:
+    url, slug = F.col("url"), F.col("slug")
+    return (
+        {"slug": location.slug(url, rules.cities), "listing_id": location.listing_id(url)},
+        {"area": location.area(slug, rules.area_words)},
+        {"location_detail": location.location_detail(slug, F.col("area"))},
+        _compound(),
     )
 
 
+def with_measures(cards: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Add size_numeric, bedrooms_numeric and bathrooms_numeric."""
+    return cards.withColumns(_measures(rules))
+
+
 def with_prices(cards: DataFrame) -> DataFrame:
     """Add the two readings of the price.
 
     Market figures use the strict ``price_numeric``. The price model uses ``price_stripped``, which
     also reads '1,200 EGP', and guards itself with a price floor.
     """
-    return cards.withColumns(
-        {
-            "price_numeric": numbers.decimal_number(F.col("price")),
-            "price_stripped": numbers.stripped_number(F.col("price")),
-        }
-    )
+    return cards.withColumns(_prices())
 
 
 def with_compound(rows: DataFrame) -> DataFrame:
     """Add is_compound and compound_raw, from location_detail."""
-    detail = F.col("location_detail")
-    return rows.withColumns(
-        {
-            "is_compound": location.is_compound(detail),
-            "compound_raw": location.compound_name(detail),
-        }
-    )
+    return rows.withColumns(_compound())
 
 
 def with_location(cards: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Add area, location_detail, listing_id, is_compound and compound_raw, all from the url."""
-    url, slug = F.col("url"), F.col("slug")
-    return (
-        cards.withColumn("slug", location.slug(url, rules.cities))
-        .withColumn("area", location.area(slug, rules.area_words))
-        .withColumn("location_detail", location.location_detail(slug, F.col("area")))
-        .withColumn("listing_id", location.listing_id(url))
-        .drop("slug")
-        .transform(with_compound)
-    )
+    """Add listing_id, area, location_detail, is_compound and compound_raw, all from the url."""
+    for step in _location_steps(rules):
+        cards = cards.withColumns(step)
+    return cards.drop("slug")
 
 
 def parse_cards(cards: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -6,9 +6,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 
 from flatlake.jobs import valuation
 from flatlake.models import encoding
+from flatlake.models import price as price_model
 from flatlake.models.price import PriceModel, TrainingSet
 from flatlake.plans.features import ModelInput, with_split
 from flatlake.queries import cleaning, inputs, models, reports, sql, streams
@@ -146,6 +148,21 @@ def test_condensing_keeps_every_price_and_test_prices_never_reach_the_forest(
     assert_same_rows(predicted, only(scores, "row_id", "prediction"))
 
 
+def test_the_forest_is_as_good_as_a_plain_one_however_it_is_spread(spark, sample_dir, monkeypatch):
+    # On the made-up market, the seed alone moves a forest's error by a tenth; here by about 2%.
+    rows = with_split(inputs.prepared_rows(spark, str(sample_dir / "sf0.01")))
+    vectors = encoding.FeatureEncoder.fit(rows).encode(rows)
+    learner = RandomForestRegressor(labelCol="price", numTrees=50, maxDepth=15, seed=42)
+    plain = learner.fit(vectors.where("is_train")).transform(vectors)
+    expected = pytest.approx(rmse(held_out(rows_of(plain))), rel=0.05)
+
+    for examples_per_task, groves in ((300, 1), (10_000, 5)):
+        monkeypatch.setattr(price_model, "_EXAMPLES_PER_TASK", examples_per_task)
+        model = PriceModel.fit_on_split(rows)
+        assert [len(grove.trees) for grove in model.forest.stages] == [50 // groves] * groves
+        assert rmse(held_out(rows_of(model.predict(rows)))) == expected
+
+
 def test_the_floor_and_the_compound_threshold_are_parameters(spark, market_dir, stated):
     silver = inputs.silver_rows(spark, market_dir)
     rows = ModelInput.from_silver(silver, 5_000_000, min_compound_rows=10_000).rows.collect()
