@@ -40,17 +40,17 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(rf"([^\s/=]++)(?:\s*+=\s*+({_VALUE}))?", re.ASCII)
 _CLASS_TOKEN = re.compile(r"\S+", re.ASCII)
-_REFERENCE = re.compile(r"&(#?[0-9A-Za-z]++(?:;|(?!=)))")
+_ENTITY = re.compile(r"&(#?[0-9A-Za-z]++(?:;|(?!=)))")
 
 _CARD_FIELDS = ("price", "title", *FACT_ICONS, "link")
 _CARDS_DDL = f"array<struct<{' string, '.join(_CARD_FIELDS)} string>>"
 _CARDS_TYPE = pa.list_(pa.struct([(name, pa.string()) for name in _CARD_FIELDS]))
 
 
-def _decoded(reference: re.Match) -> str:
+def _decoded(found: re.Match) -> str:
     """In an attribute only whole names are entities, so '&region=4' in a link stays as it is."""
-    is_entity = reference[1].startswith("#") or reference[1] in html5
-    return unescape(reference[0]) if is_entity else reference[0]
+    is_entity = found[1].startswith("#") or found[1] in html5
+    return unescape(found[0]) if is_entity else found[0]
 
 
 class _Page:
@@ -100,7 +100,7 @@ class _Page:
         for key, value in _ATTRIBUTE.findall(self._attributes[element]):
             if key.lower() == name:
                 unquoted = value[1:-1] if value.startswith(("'", '"')) else value
-                return _REFERENCE.sub(_decoded, unquoted)
+                return _ENTITY.sub(_decoded, unquoted)
         return None
 
     def text(self, element: int) -> str:

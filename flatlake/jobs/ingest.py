@@ -138,6 +138,6 @@ def ingest_days(
     skips the stage that had finished; without one both run again, with the same outcome.
     """
     spark, lake = pages.sparkSession, Lake(root)
-    stages = StageLog(spark, lake.state("daily_ingest", run_id or uuid.uuid4().hex))
+    stages = StageLog(spark, lake.run("daily_ingest", run_id or uuid.uuid4().hex))
     stages.run("bronze", lambda: extract_cards(pages, searches, lake.bronze, dates))
     stages.run("silver", lambda: clean_files(spark, root, dates, rules))

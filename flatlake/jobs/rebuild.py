@@ -25,7 +25,7 @@ def rebuild_lake(
         gold.build_gold(spark, root)
         gold.check_sale_gold(spark, root)
 
-    stages = StageLog(spark, lake.state("rebuild", run_id))
+    stages = StageLog(spark, lake.run("rebuild", run_id))
     stages.run("silver", lambda: ingest.clean_files(spark, root, rules=rules))
     stages.run("gold", checked_gold)
     return gold.read_export(spark, root, gold.YIELD_TABLE)

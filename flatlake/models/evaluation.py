@@ -99,7 +99,7 @@ class Tuning:
 
 
 def tune_depth(model_rows: DataFrame, depths: tuple[int, ...] = TUNING_DEPTHS) -> Tuning:
-    """Cross-validate the depths on the training side; the test side only judges the winner."""
+    """Cross-validate the depths on the training side; the test side only measures the winner."""
     spark = model_rows.sparkSession
     rows = with_split(model_rows)
     training = rows.where("is_train")

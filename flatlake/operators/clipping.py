@@ -24,7 +24,7 @@ def clipped_log_means(
 ) -> DataFrame:
     """Per group: ``row_count``, ``kept_rows``, ``rounds`` and the ``mean`` of the kept values.
 
-    Values must be positive and are judged by their logarithms. What a group keeps is always an
+    Values must be positive and are compared by their logarithms. What a group keeps is always an
     interval, so a round is one aggregation over the distinct values, joined to the bounds of the
     groups that are still dropping. The values themselves are written once and never reshuffled.
     """

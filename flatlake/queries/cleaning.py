@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flatlake.functions.language import detect_language
 from flatlake.jobs import gold, incremental, ingest
 from flatlake.plans import area_names, matching, quality, silver, word_votes
-from flatlake.queries.inputs import bronze_rows, silver_rows
+from flatlake.queries.inputs import WITHOUT_TEXTS, bronze_rows, silver_rows
 from flatlake.schemas import OFFER_KEY
 from flatlake.sources.lake import scratch_root
 from flatlake.sources.silver_store import create_silver, read_silver
@@ -62,7 +62,7 @@ def silver_late_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     create_silver(spark, root)
     runs = incremental.month_ends(bronze)
     for until in runs + runs[-1:]:
-        incremental.catch_up_silver(bronze, root, until)
+        incremental.catch_up_silver(bronze, root, until, WITHOUT_TEXTS)
     return read_silver(spark, root).select("row_id", *OFFER_KEY, "size_numeric", "area", "copies")
 
 

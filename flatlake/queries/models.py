@@ -1,4 +1,4 @@
-"""Queries that fit, judge and apply the models."""
+"""Queries that fit, evaluate and apply the models."""
 
 import logging
 

@@ -2,7 +2,7 @@ WITH dated AS (
     SELECT line_id, file_name, line_text,
            try_cast(regexp_extract(file_name, '^listings_(?:sale|rent)_(\d{4}-\d\d-\d\d)\.jsonl$', 1) AS DATE) AS scrape_date
     FROM bronze_lines
-), judged AS (
+), classified AS (
     SELECT *,
            CASE WHEN scrape_date IS NULL THEN 'stray'
                 WHEN regexp_full_match(line_text, '[ \t\r\n]*') THEN 'blank'
@@ -16,4 +16,4 @@ SELECT line_id, status,
        scrape_date,
        record ->> 'price' AS price, record ->> 'title' AS title, record ->> 'size' AS size,
        record ->> 'bedrooms' AS bedrooms, record ->> 'bathrooms' AS bathrooms, record ->> 'url' AS url
-FROM judged
+FROM classified

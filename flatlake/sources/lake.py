@@ -1,6 +1,7 @@
 """Where everything lies under one storage root."""
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +44,10 @@ class Lake:
         """What a job must remember between its runs: logs, checkpoints and working tables."""
         return self._path("state", job, name)
 
+    def run(self, job: str, run_id: str) -> str:
+        """The log of one run. The id may be any text, such as a scheduler's timestamp."""
+        return self.state(job, f"run={quote(run_id, safe='')}")
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The root of an empty lake that lasts as long as the application."""

@@ -1,6 +1,6 @@
 """Streaming ingest: fetched pages into a card table, and landed lines into Silver."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.operators.dedup import last_per_key, without_keys_of
@@ -45,13 +45,24 @@ def clean_lines(lines: DataFrame, root: str, rules: CleaningRules = DEFAULT_RULE
     for_each_batch(lines, root, "silver_stream", handle)
 
 
+def _pages_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, Lake(root).gold("page_cards"), _PAGE, crawl.PAGE_KEY)
+
+
+def read_page_cards(spark: SparkSession, root: str) -> DataFrame:
+    """One row per card of the pages that ``collect_cards`` has stored."""
+    pages = _pages_table(spark, root).read()
+    cards = crawl.explode_cards(pages, *crawl.PAGE_KEY, "fetch_id", "listing_type")
+    return cards.select(*crawl.PAGE_KEY, "card_no", "fetch_id", "listing_type", *CARD_TEXTS)
+
+
 def collect_cards(pages: DataFrame, searches: DataFrame, root: str) -> DataFrame:
     """Keep the cards of each result page's latest successful fetch; return one row per card.
 
     A page is stored as one row that holds its cards, so a newer fetch replaces all of them at once,
     even with none.
     """
-    table = KeyedTable(pages.sparkSession, Lake(root).gold("page_cards"), _PAGE, crawl.PAGE_KEY)
+    table = _pages_table(pages.sparkSession, root)
     known_searches = crawl.search_lookup(searches)
 
     def changes(batch: DataFrame) -> DataFrame:
@@ -65,5 +76,4 @@ def collect_cards(pages: DataFrame, searches: DataFrame, root: str) -> DataFrame
 
     result_pages = pages.where(crawl.succeeded() & F.col("page_no").isNotNull())
     upsert_each_batch(result_pages, root, "page_cards", table, changes)
-    cards = crawl.explode_cards(table.read(), *crawl.PAGE_KEY, "fetch_id", "listing_type")
-    return cards.select(*crawl.PAGE_KEY, "card_no", "fetch_id", "listing_type", *CARD_TEXTS)
+    return read_page_cards(pages.sparkSession, root)

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.functions.shipping import ship_with_tasks
@@ -44,23 +44,40 @@ def announce_offers(bronze: DataFrame, root: str) -> DataFrame:
     return append_to_table(thinned.dropDuplicates(), root, "new_offers")
 
 
+def _spells_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, Lake(root).gold("listing_spells"), _SPELLS, LISTING_KEY)
+
+
+def read_spells(spark: SparkSession, root: str) -> DataFrame:
+    """One row per stored spell. Whether it has ended changes with every crawl, so is added here."""
+    spells = _spells_table(spark, root).read().select(*LISTING_KEY, F.inline("spells"))
+    last_crawl = spells.agg(F.max("last_seen")).scalar()
+    return spells.where(history.has_id()).withColumn("is_delisted", history.is_delisted(last_crawl))
+
+
 def track_spells(bronze: DataFrame, root: str) -> DataFrame:
     """Keep each listing's spells on the market; return one row per spell, flagged if delisted.
 
     Spark's state holds the days on which each listing was seen, and each batch stores the spells of
-    the listings that it saw, so a late day can join two spells. Whether a spell has ended changes
-    with every crawl, so that is worked out on reading.
+    the listings that it saw, so a late day can join two spells.
     """
-    job = "listing_spells"
-    table = KeyedTable(bronze.sparkSession, Lake(root).gold(job), _SPELLS, LISTING_KEY)
+    table = _spells_table(bronze.sparkSession, root)
 
     def changes(seen: DataFrame) -> DataFrame:
         return seen.withColumn("spells", history.spells(F.col("days")))
 
-    upsert_each_batch(history.days_seen(bronze), root, job, table, changes, "update")
-    spells = table.read().select(*LISTING_KEY, F.inline("spells"))
-    last_crawl = spells.agg(F.max("last_seen")).scalar()
-    return spells.where(history.has_id()).withColumn("is_delisted", history.is_delisted(last_crawl))
+    upsert_each_batch(history.days_seen(bronze), root, "listing_spells", table, changes, "update")
+    return read_spells(bronze.sparkSession, root)
+
+
+def _steps_table(spark: SparkSession, root: str) -> KeyedTable:
+    day_key = (*LISTING_KEY, "scrape_date")
+    return KeyedTable(spark, Lake(root).gold("price_steps"), _PRICE_STEPS, day_key)
+
+
+def read_price_cuts(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts as they stand: the stored steps on which a price fell by 5% or more."""
+    return history.price_cuts(_steps_table(spark, root).read())
 
 
 def track_price_cuts(bronze: DataFrame, root: str) -> DataFrame:
@@ -69,8 +86,7 @@ def track_price_cuts(bronze: DataFrame, root: str) -> DataFrame:
     A batch recomputes the listings that it priced and stores the steps that came out differently.
     A late row thus adds, changes or withdraws the alerts on its own day and the next.
     """
-    job, day_key = "price_steps", (*LISTING_KEY, "scrape_date")
-    table = KeyedTable(bronze.sparkSession, Lake(root).gold(job), _PRICE_STEPS, day_key)
+    table = _steps_table(bronze.sparkSession, root)
 
     def changes(batch: DataFrame) -> DataFrame:
         priced = materialize(history.daily_prices(batch), "prices")
@@ -80,8 +96,8 @@ def track_price_cuts(bronze: DataFrame, root: str) -> DataFrame:
         steps = history.with_previous_price(days)
         return steps.where(~F.col("stored").eqNullSafe(F.struct(*table.columns)))
 
-    upsert_each_batch(bronze, root, job, table, changes)
-    return history.price_cuts(table.read())
+    upsert_each_batch(bronze, root, "price_steps", table, changes)
+    return read_price_cuts(bronze.sparkSession, root)
 
 
 def score_arrivals(

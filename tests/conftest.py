@@ -17,8 +17,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.shuffle.partitions": "4",
     }
-    session = local_session(4, settings)
+    session = local_session(8, settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
@@ -154,6 +155,21 @@ def rows_of(result: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in result.collect()]
 
 
+@contextmanager
+def side_by_side(
+    spark: SparkSession, data_dir: str, queries: Iterable[Callable]
+) -> Iterator[Callable[[Callable], list[dict]]]:
+    """Start several queries, which on tiny tables mostly wait; yields a getter of their rows."""
+
+    def run(query: Callable) -> list[dict]:
+        return rows_of(query(spark, data_dir))
+
+    with ThreadPoolExecutor(4) as pool:
+        runs = {query: pool.submit(run, query) for query in queries}
+        yield lambda query: runs[query].result()
+        pool.shutdown(cancel_futures=True)
+
+
 def only(rows: Iterable[dict], *names: str) -> list[dict]:
     return [{name: row[name] for name in names} for row in rows]
 

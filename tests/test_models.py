@@ -23,6 +23,7 @@ from tests.support import (
     noon,
     only,
     rows_of,
+    side_by_side,
     sql_session,
     table_rows,
     url,
@@ -73,6 +74,26 @@ def market_dir(tmp_path_factory):
     return write_tables(folder, bronze_listings=cards, valuation_requests=REQUESTS)
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, market_dir):
+    queries = (
+        models.fair_value_scores,
+        models.price_model_metrics,
+        models.price_error_by_area,
+        models.fair_value_out_of_fold,
+        models.price_model_backtest,
+        reports.deal_finder_report,
+        reports.deal_finder_kpis,
+        reports.best_deals,
+        reports.investor_shortlist,
+        streams.stream_fair_value,
+        models.listing_segments,
+    )
+    with side_by_side(spark, market_dir, queries) as getter:
+        # All must have finished before a test patches a setting that they read.
+        return {query: getter(query) for query in queries}.get
+
+
 @pytest.fixture(scope="module")
 def stated(market_dir):
     """The rows of a statement over the made-up market."""
@@ -92,9 +113,9 @@ def model_rows(stated):
 
 
 @pytest.fixture(scope="module")
-def scores(spark, market_dir, model_rows):
+def scores(result_of, model_rows):
     """The model job's rows. Fitting is repeatable, so all other queries must agree with them."""
-    scored = rows_of(models.fair_value_scores(spark, market_dir))
+    scored = result_of(models.fair_value_scores)
     given = ("row_id", "url", "area", "price", "is_train")
     assert_same_rows(only(scored, *given), only(model_rows.values(), *given))
     return [model_rows[row["row_id"]] | row for row in scored]
@@ -180,7 +201,7 @@ def test_an_oversized_dictionary_is_refused_before_it_is_gathered(spark, monkeyp
         encoding.FeatureEncoder.fit(rows)
 
 
-def test_metrics(spark, market_dir, scores):
+def test_metrics(result_of, scores):
     tested = held_out(scores)
     deviation = float(np.std([row["price"] for row in tested]))
     expected = {
@@ -190,10 +211,10 @@ def test_metrics(spark, market_dir, scores):
         "rmse": rmse(tested),
         "r2": 1 - (rmse(tested) / deviation) ** 2,
     }
-    assert_same_rows(models.price_model_metrics(spark, market_dir), [expected])
+    assert_same_rows(result_of(models.price_model_metrics), [expected])
 
 
-def test_errors_by_area(spark, market_dir, scores):
+def test_errors_by_area(result_of, scores):
     expected = [
         {
             "area": area,
@@ -208,7 +229,7 @@ def test_errors_by_area(spark, market_dir, scores):
         for (area,), rows in grouped(scores, "area").items()
         if (tested := held_out(rows))
     ]
-    assert_same_rows(models.price_error_by_area(spark, market_dir), expected)
+    assert_same_rows(result_of(models.price_error_by_area), expected)
 
 
 def test_importance_finds_the_area_and_ignores_what_does_not_vary(spark, market_dir, stated):
@@ -231,14 +252,14 @@ def test_tuning_marks_the_depth_with_the_least_error(spark, market_dir, model_ro
         assert row.min_rmse < row.mean_rmse < row.max_rmse < np.std(prices) / 2
 
 
-def test_out_of_fold_scores_beat_the_baseline(spark, market_dir, model_rows):
-    scored = rows_of(models.fair_value_out_of_fold(spark, market_dir))
+def test_out_of_fold_scores_beat_the_baseline(result_of, model_rows):
+    scored = result_of(models.fair_value_out_of_fold)
     folds = [dict(row_id=n, fold=row["split_number"] % 3) for n, row in model_rows.items()]
     assert_same_rows(only(scored, "row_id", "fold"), folds)
     assert rmse(scored) < rmse(model_rows.values(), "baseline") / 2
 
 
-def test_the_backtest_scores_only_later_unseen_listings(spark, market_dir, model_rows):
+def test_the_backtest_scores_only_later_unseen_listings(result_of, model_rows):
     past = [row for row in model_rows.values() if row["scrape_date"] <= day(LAST_DAY - 14)]
     known, naive = {row["listing_id"] for row in past}, {"prediction": mean(past, "price")}
     later = [row | naive for row in model_rows.values() if row["listing_id"] not in known]
@@ -246,13 +267,13 @@ def test_the_backtest_scores_only_later_unseen_listings(spark, market_dir, model
         dict(scrape_date=on, test_rows=len(new), avg_price=mean(new, "price"), naive_rmse=rmse(new))
         for (on,), new in grouped(later, "scrape_date").items()
     ]
-    days = rows_of(models.price_model_backtest(spark, market_dir))
+    days = result_of(models.price_model_backtest)
     assert_same_rows(only(days, *expected[0]), expected)
     assert mean(days, "rmse") < mean(days, "naive_rmse") / 2
 
 
-def test_the_deal_table_lists_all_deals_in_order(spark, market_dir, scores):
-    table = rows_of(reports.deal_finder_report(spark, market_dir))
+def test_the_deal_table_lists_all_deals_in_order(result_of, scores):
+    table = result_of(reports.deal_finder_report)
     shown = [
         row | {"shown_price": round(row["price"]), "shown_prediction": round(row["prediction"])}
         for row in deals(scores)
@@ -262,7 +283,7 @@ def test_the_deal_table_lists_all_deals_in_order(spark, market_dir, scores):
     assert order == sorted(order)
 
 
-def test_deal_headlines(spark, market_dir, scores):
+def test_deal_headlines(result_of, scores):
     def headline(discount: int) -> dict:
         best = min((row["fair_value_score"] for row in deals(scores, discount)), default=None)
         return {
@@ -273,24 +294,24 @@ def test_deal_headlines(spark, market_dir, scores):
             "best_deal_text": "N/A" if best is None else f"{best:.1f}%",
         }
 
-    assert_same_rows(reports.deal_finder_kpis(spark, market_dir), [*map(headline, range(5, 91))])
+    assert_same_rows(result_of(reports.deal_finder_kpis), [*map(headline, range(5, 91))])
 
 
-def test_best_deals(spark, market_dir, scores):
-    result = reports.best_deals(spark, market_dir)
+def test_best_deals(result_of, scores):
+    result = result_of(reports.best_deals)
     expected = [row | {"rank_no": n} for n, row in enumerate(best_first(scores)[:15], 1)]
-    assert_same_rows(result, only(expected, *result.columns))
+    assert_same_rows(result, only(expected, *result[0]))
 
 
-def test_the_shortlist(spark, market_dir, scores, stated):
+def test_the_shortlist(result_of, scores, stated):
     by_area = grouped(best_first(deals(scores)), "area")
     expected = [
         row | top | {"area_rank": top["rank_no"], "deal_rank": n}
         for top in stated("top_areas_by_yield")
         for n, row in enumerate(by_area[(top["area"],)][:3], 1)
     ]
-    result = reports.investor_shortlist(spark, market_dir)
-    assert_same_rows(result, only(expected, *result.columns))
+    result = result_of(reports.investor_shortlist)
+    assert_same_rows(result, only(expected, *result[0]))
 
 
 def test_a_saved_model_prices_requests_as_the_fitted_one_prices_listings(spark, market_dir, scores):
@@ -308,8 +329,8 @@ def test_a_saved_model_prices_requests_as_the_fitted_one_prices_listings(spark,
     assert (sizeless.area, sizeless.prediction) == ("unknown", None)
 
 
-def test_the_stream_scores_every_card_as_the_batch_would(spark, market_dir, scores, stated):
-    streamed = rows_of(streams.stream_fair_value(spark, market_dir))
+def test_the_stream_scores_every_card_as_the_batch_would(result_of, scores, stated):
+    streamed = result_of(streams.stream_fair_value)
     sales = grouped(stated("parsed_cards"), "listing_type")[("sale",)]
     priced = [row for row in sales if (row["price_stripped"] or 0) > 200_000]
     sized = [row for row in priced if row["size_numeric"] is not None]
@@ -340,8 +361,8 @@ def test_estimated_rents_are_near_the_true_ones(spark, market_dir, stated):
     assert np.mean(errors) < 0.05
 
 
-def test_segments_are_tight_and_numbered_by_price(spark, market_dir, model_rows):
-    homes = rows_of(models.listing_segments(spark, market_dir))
+def test_segments_are_tight_and_numbered_by_price(result_of, model_rows):
+    homes = result_of(models.listing_segments)
     sized = [row for row in model_rows.values() if row["size_numeric"] > 0]
     assert_same_rows(only(homes, "row_id", "price"), only(sized, "row_id", "price"))
 

@@ -168,13 +168,13 @@ def test_the_daily_run_stops_at_a_failed_stage_and_resumes_after_it(spark, root)
     tables = frame(spark, fetches, "search_pages"), frame(spark, [search(1)], "crawl_searches")
 
     with stopped_at(ingest, "extract_cards"):
-        ingest.ingest_days(*tables, root, run_id="monday")
+        ingest.ingest_days(*tables, root, run_id="daily/06:00")
     assert not Path(Lake(root).silver).exists()
     with stopped_at(ingest, "clean_files"):
-        ingest.ingest_days(*tables, root, run_id="monday")
+        ingest.ingest_days(*tables, root, run_id="daily/06:00")
     landed = data_files(Lake(root).bronze)
 
-    ingest.ingest_days(*tables, root, run_id="monday")
+    ingest.ingest_days(*tables, root, run_id="daily/06:00")
     assert data_files(Lake(root).bronze) == landed
     assert sorted(row.listing_id for row in read_silver(spark, root).collect()) == ["1", "2"]
 
