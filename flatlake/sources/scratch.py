@@ -1,11 +1,15 @@
 """Intermediate tables in the cluster's shared folder.
 
 Writing a result there cuts its lineage, lets several consumers read it without recomputing it,
-tells the planner its real size, and survives the loss of any executor.
+tells the planner its real size, and survives the loss of any executor. A table lasts until the
+end of the ``scratch_scope`` in which it was made, or else until the application ends.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +18,7 @@ from flatlake.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,15 +33,58 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path inside a folder that this application makes, and removes when it ends."""
+def _current_folder(spark: SparkSession) -> str:
+    if scoped := _scope_folder.get():
+        return scoped
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _own_folders:
         folder = files.OwnFolder.create(spark, f"{shared}/flatlake")
         folder.remove_at_exit()
         _own_folders[owner] = folder.path
-    return f"{_own_folders[owner]}/{label}-{uuid.uuid4().hex[:12]}"
+    return _own_folders[owner]
+
+
+@contextmanager
+def _in_new_folder(spark: SparkSession) -> Iterator[files.OwnFolder]:
+    folder = files.OwnFolder.create(spark, f"{_current_folder(spark)}/scope")
+    outer = _scope_folder.set(folder.path)
+    try:
+        yield folder
+    finally:
+        _scope_folder.reset(outer)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes inside the block when the block ends."""
+    with _in_new_folder(spark) as folder:
+        try:
+            yield
+        finally:
+            folder.remove()
+
+
+class ScratchRelay:
+    """Scratch for an iteration whose steps read only what the step before them has stored."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._previous: files.OwnFolder | None = None
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """Keep the tables made inside the block, and then remove those of the previous step."""
+        with _in_new_folder(self._spark) as folder:
+            yield
+        if self._previous:
+            self._previous.remove()
+        self._previous = folder
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path inside a folder that this application has made and will remove."""
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
