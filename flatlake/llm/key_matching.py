@@ -83,7 +83,7 @@ class KeyMatcher:
         indexer = np.where(role == _INDEXED, owner, np.iinfo(np.int64).max)
         is_match = np.minimum.reduceat(indexer, starts) < np.maximum.reduceat(owner, starts)
         is_match |= np.maximum.reduceat(role, starts) == _WITNESS
-        matched = order[np.repeat(is_match, sizes)]
+        matched = order[np.repeat(is_match, sizes) & (role != _WITNESS)]
         found = np.append(keys[matched], self._toggle_salt(keys[settled], owners[settled]))
         holders = owners[np.append(matched, settled)]
         return pa.record_batch({"key": found.view(np.int64), "owner": holders})
