@@ -39,7 +39,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 @dataclass(eq=False, slots=True)
 class Element:
     tag: str
-    attributes: dict[str, str]  # lower-cased
+    attributes: dict[str, str]
     parent: int
     block: int  # the nearest block around the element's text, which may be the element itself
     in_link: bool
@@ -92,8 +92,8 @@ class Page:
             while (around := self.elements[self._open_block()].tag) == "p" or around in ended:
                 self._close_through(self._open_block())
         number, parent = len(self.elements), self.elements[self._open[-1]]
-        found = _ATTRIBUTE.findall(attributes.lower())
-        named = {name: "".join(value) for name, *value in reversed(found)}
+        found = _ATTRIBUTE.findall(attributes)
+        named = {name.lower(): "".join(value) for name, *value in reversed(found)}
         block = number if tag in BLOCKS else parent.block
         in_link = parent.in_link or (tag == "a" and "href" in named)
         self.elements.append(Element(tag, named, self._open[-1], block, in_link))

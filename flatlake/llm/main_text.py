@@ -34,10 +34,10 @@ _FURNITURE_WORDS = frozenset(
 _ARTICLE_WORDS = frozenset("article articlebody body content entry main post story text".split())
 # Class names such as ``has-sidebar`` or ``tag-social`` do not say what their element is.
 _ASIDE_REMARK = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A number of so many digits names no character, and Python refuses to read the longest ones.
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
-_WORD = re.compile(r"[a-z]+")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _COMMA = re.compile("[,،、，]")
 
 _PARAGRAPHS = HEADINGS | {"p", "pre", "li", "dt", "dd", "blockquote", "figcaption"}
@@ -58,7 +58,7 @@ def _names(element: Element) -> set[str]:
     if not element.attributes:
         return set()
     names = (element.attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
-    return set(_WORD.findall(_ASIDE_REMARK.sub("", " ".join(names))))
+    return set(map(str.lower, _WORD.findall(_ASIDE_REMARK.sub("", " ".join(names)))))
 
 
 def _is_hidden(element: Element) -> bool:
@@ -74,6 +74,7 @@ class _ScoredPage:
     def __init__(self, page: Page):
         self._elements = page.elements
         self._names = [_names(element) for element in page.elements]
+        self._paragraphs = self._count_below("p")
         self._blocks = list(self._read_blocks(page, self._furniture()))
         self._lengths = self._subtree_sums((each.element, len(each.text)) for each in self._blocks)
         self._links = self._subtree_sums((each.element, each.link_length) for each in self._blocks)
@@ -104,14 +105,14 @@ class _ScoredPage:
 
     def _furniture(self) -> list[bool]:
         """Per element, whether it is or lies in something that is no part of an article."""
-        mains, titles, paragraphs = map(self._count_below, ("main", "h1", "p"))
+        mains, titles = self._count_below("main"), self._count_below("h1")
         is_furniture, in_article, in_header = [False], [False], [False]
         for number, element in enumerate(self._elements[1:], start=1):
             names, parent = self._names[number], element.parent
             is_header = element.tag == "header" or "header" in names
             in_article.append(in_article[parent] or element.tag == "article")
             # A layout may wrap the whole article in a form, or in a box named after its sidebar.
-            wraps_article = mains[number] or (titles[number] and paragraphs[number] > 1)
+            wraps_article = mains[number] or (titles[number] and self._paragraphs[number] > 1)
             is_named = element.tag == "form" or not names.isdisjoint(_FURNITURE_WORDS)
             is_furniture.append(
                 is_furniture[parent]
@@ -184,8 +185,9 @@ class _ScoredPage:
                 return number < best and (sibling.tag == "h1" or own.tag != "article")
             if own.tag in ("article", "main"):
                 return is_alike and is_weighty
-            is_next_part = is_alike and (style is not None or own.tag == "section")
-            return is_weighty or is_next_part or sibling.tag in _PARAGRAPHS
+            are_boxed_paragraphs = self._paragraphs[best] == self._paragraphs[number] == 1
+            is_next_part = is_alike and (style or own.tag == "section" or are_boxed_paragraphs)
+            return is_weighty or bool(is_next_part) or sibling.tag in _PARAGRAPHS
 
         return {best} | {
             number
