@@ -1,8 +1,10 @@
 """A robust-pruned proximity graph over the vectors of one shard.
 
 The construction is Vamana (Subramanya et al., "DiskANN", 2019), with nodes inserted in batches so
-that NumPy can search and prune for many at once. Edges follow Euclidean distance, and a search may
-climb them by any linear score.
+that NumPy can search and prune for many at once. Edges follow the Euclidean distance between
+the vectors inverted at the unit sphere. That puts long vectors, which win most inner products, at
+the centre of the graph (Zhou et al., "Möbius Transformation for Fast Inner Product Search on
+Graph", 2019), and changes nothing for vectors of one length.
 """
 
 from dataclasses import dataclass
@@ -15,6 +17,7 @@ from flatlake.llm.arrays import ranges, runs
 SEARCHES_AT_ONCE = 256
 
 _NODE_MASK = 2**31 - 1
+_SHORTEST = 1e-12
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,13 @@ def scaled(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
     return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
 
 
+def _inverted(vectors: np.ndarray) -> np.ndarray:
+    directions = scaled(vectors, axis=1)
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+    lengths = np.linalg.norm(scaled(vectors), axis=1, keepdims=True)
+    return directions / np.maximum(lengths, _SHORTEST)
+
+
 def _beam_keys(scores: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """Integers that sort by falling score. They hold the node, and a last bit for 'expanded'."""
     bits = (-scores).view(np.int32).astype(np.int64)
@@ -132,7 +142,7 @@ def _entries_reaching_all(edges: np.ndarray, entries: np.ndarray) -> np.ndarray:
 
 def build_graph(vectors: np.ndarray, settings: GraphSettings) -> Graph:
     """The graph over distinct ``vectors``, which should come in random order."""
-    points = scaled(vectors)
+    points = _inverted(vectors)
     # With this bias the best score belongs to the nearest point.
     bias = -0.5 * np.einsum("nd,nd->n", points, points)
     edges = np.repeat(np.arange(len(points))[:, None], settings.degree, axis=1)
@@ -148,7 +158,7 @@ def build_graph(vectors: np.ndarray, settings: GraphSettings) -> Graph:
         _link_back(points, edges, nodes, settings)
         inserted += len(nodes)
 
-    # The first nodes lie all over the shard, and the longest vectors win most inner products.
-    first, longest = np.arange(len(points)), np.argsort(bias, kind="stable")
+    # Searches start from the first nodes, which lie all over the shard, and from its centre.
+    first, longest = np.arange(len(points)), np.argsort(-bias, kind="stable")
     entries = np.union1d(first[: settings.beam], longest[: settings.beam])
     return Graph(edges, _entries_reaching_all(edges, entries))
