@@ -1,6 +1,7 @@
 """A bidirectional gated recurrent network that gives every byte a probability per class.
 
-The cell is that of Cho et al. (2014). Inputs are lanes: rows of bytes of one length, filled up with
+The cell is that of Cho et al. (2014), with x / sqrt(1 + x²) in the place of tanh, which has the same
+shape and takes several times as long. Inputs are lanes: rows of bytes of one length, filled up with
 ``PADDING``. Both directions run in the same arrays, along an axis of length two.
 """
 
@@ -26,7 +27,7 @@ class Weights(NamedTuple):
     def random(cls, units: int, classes: int, random: np.random.Generator) -> "Weights":
         inputs = random.normal(0, 0.3, (3, 512, units))
         inputs[_KEEP] += np.linspace(-1, 2, units)
-        inputs[_KEEP, PADDING::256] = 1000
+        inputs[_KEEP, PADDING::256] = 1e9
         recurrent = random.normal(0, units**-0.5, (3, 2, units, units))
         outputs = random.normal(0, units**-0.5, (2, classes, units))
         parts = inputs, recurrent, outputs, np.zeros((classes, 1))
@@ -38,20 +39,30 @@ def _symbols(lanes: np.ndarray) -> np.ndarray:
     return np.stack([lanes.T, lanes.T[::-1]], axis=1) + _DIRECTION_OFFSETS
 
 
+def _squash(values: np.ndarray) -> None:
+    scale = np.square(values)
+    scale += 1
+    values /= np.sqrt(scale, out=scale)
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    """The derivative of ``_squash`` where it gave these values."""
+    rest = np.maximum(1 - np.square(squashed), 0)
+    return rest * np.sqrt(rest)
+
+
 def _step(weights: Weights, symbols: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
     """The next state, the gates, and what the old state offered to the candidate."""
     gates = weights.inputs.take(symbols, axis=1)
     carried = state @ weights.recurrent
-    # The logistic function by way of tanh, which is faster and cannot overflow.
-    logistic = gates[:_CANDIDATE]
-    logistic += carried[:_CANDIDATE]
-    logistic *= 0.5
-    np.tanh(logistic, out=logistic)
-    logistic += 1
-    logistic *= 0.5
+    shares = gates[:_CANDIDATE]
+    shares += carried[:_CANDIDATE]
+    _squash(shares)
+    shares += 1
+    shares *= 0.5
     candidate = gates[_CANDIDATE]
     candidate += gates[_RESET] * carried[_CANDIDATE]
-    np.tanh(candidate, out=candidate)
+    _squash(candidate)
     return candidate + gates[_KEEP] * (state - candidate), gates, carried[_CANDIDATE]
 
 
@@ -85,9 +96,9 @@ def gradients(weights: Weights, lanes: np.ndarray, labels: np.ndarray) -> Weight
     previous, states, gates, offered = (np.stack(each) for each in zip(*tape))
     reset, keep, candidate = gates.swapaxes(0, 1)
     # How a step's state moves with what the byte, and with what the old state, adds to each gate.
-    by_candidate = (1 - keep) * (1 - candidate**2)
-    by_reset = by_candidate * offered * reset * (1 - reset)
-    by_keep = (previous - candidate) * keep * (1 - keep)
+    by_candidate = (1 - keep) * _slope(candidate)
+    by_reset = by_candidate * offered * _slope(2 * reset - 1) / 2
+    by_keep = (previous - candidate) * _slope(2 * keep - 1) / 2
     fed = np.stack([by_reset, by_keep, by_candidate], axis=1)
     carried = np.stack([by_reset, by_keep, by_candidate * reset], axis=1)
 

@@ -121,7 +121,7 @@ def _balanced_batches(
 
 
 def fit_language_model(
-    docs: DataFrame, sample_lanes: int = 16_384, units: int = 16, steps: int = 250, seed: int = 42
+    docs: DataFrame, sample_lanes: int = 16_384, units: int = 8, steps: int = 250, seed: int = 42
 ) -> LanguageModel:
     """Learn the values of ``lang`` from ``text``, on a sample of at most ``sample_lanes`` lanes.
 
