@@ -14,6 +14,7 @@ from flatlake.llm.parcels import Buckets
 _RECORD_BYTES = 17
 _SPARE_BITS = 32
 _CROWD = 8
+_SIEVE = 2**20
 
 # What a record stands for. A witness tells a key's bucket that the key is crowded somewhere. The
 # records of such a key are settled as matches, and travel to buckets that their owners choose.
@@ -27,7 +28,20 @@ class Holdings(NamedTuple):
 
 
 def is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return pc.is_in(values, pa.array(others)).to_numpy(zero_copy_only=False)
+    """Which of the hashes ``values`` are among ``others``."""
+    # Most are not, and a look at a few of their bits tells so faster than a hash table.
+    has_bits = np.zeros(_SIEVE, bool)
+    has_bits[(others >> 8).view(np.int64) & (_SIEVE - 1)] = True
+    found = has_bits[(values >> 8).view(np.int64) & (_SIEVE - 1)]
+    maybe = np.flatnonzero(found)
+    found[maybe] = pc.is_in(values[maybe], pa.array(others)).to_numpy(zero_copy_only=False)
+    return found
+
+
+def _held_at_least(times: int, keys: np.ndarray) -> np.ndarray:
+    ordered = np.sort(keys)
+    later = ordered[times - 1 :]
+    return distinct(later[later == ordered[: len(later)]])
 
 
 class KeyMatcher:
@@ -62,9 +76,7 @@ class KeyMatcher:
 
     def _scatter_crowds(self, records: pa.Table) -> Iterator[pa.Table]:
         keys, owners = columns(records, "key", "owner")
-        ordered = np.sort(keys)
-        later = ordered[_CROWD - 1 :]
-        crowded = distinct(later[later == ordered[: len(later)]])
+        crowded = _held_at_least(_CROWD, keys)
         in_crowd = is_among(keys, crowded)
         salted = self._toggle_salt(keys[in_crowd], owners[in_crowd])
         for key, owner, role in (
@@ -77,6 +89,7 @@ class KeyMatcher:
     def _match(self, records: pa.Table) -> pa.RecordBatch:
         keys, owners, roles = columns(records, "key", "owner", "role")
         settled, undecided = np.flatnonzero(roles == _SETTLED), np.flatnonzero(roles != _SETTLED)
+        undecided = undecided[is_among(keys[undecided], _held_at_least(2, keys[undecided]))]
         order = undecided[np.argsort(keys[undecided])]
         starts, sizes = runs(keys[order])
         owner, role = owners[order], roles[order]

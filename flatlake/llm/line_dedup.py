@@ -31,17 +31,13 @@ from flatlake.llm.frames import (
     with_findings,
 )
 from flatlake.llm.linking import Similarity, candidate_pairs, similar_components
-from flatlake.llm.shingles import Banding, Shingling
-from flatlake.llm.units import Units, text_portions
+from flatlake.llm.shingles import Banding, CharacterShingling, Shingling
+from flatlake.llm.units import text_portions
 
 # About one in ten thousand pairs with a similarity of 0.8 shares no band, and far fewer above it.
 LINE_BANDING = Banding(bands=32, rows=6)
 
 
-def _characters(lines: pa.Array) -> Units:
-    return Units.characters(pc.utf8_lower(pc.ascii_trim_whitespace(lines)))
-
-
 def _band_hashes(shingling: Shingling, banding: Banding, lines: pa.Array) -> np.ndarray:
     parts = [shingling.minima(lines[part], banding.buckets) for part in text_portions(lines)]
     signatures = np.concatenate(parts)
@@ -100,7 +96,7 @@ def remove_repeated_lines(
     and get equal results; a hash orders different texts of one id. A row with a null id neither
     loses lines nor takes them from others.
     """
-    similarity = Similarity(Shingling(_characters, shingle_characters), percent)
+    similarity = Similarity(CharacterShingling(shingle_characters), percent)
 
     def cut(found: Column) -> Column:
         result = "n_lines long, n_removed_lines long, kept_text string"

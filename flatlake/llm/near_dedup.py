@@ -16,13 +16,12 @@ from flatlake.llm.arrays import struct_array
 from flatlake.llm.frames import keyed_texts, per_text, stored, stored_step, text_of, with_findings
 from flatlake.llm.hyperminhash import estimate_jaccard, registers_of
 from flatlake.llm.linking import Similarity, candidate_pairs, similar_components, with_both_sides
-from flatlake.llm.shingles import Banding, Shingling
-from flatlake.llm.units import WHITE_SPACE, Units, binary_array, utf8_buffer, word_alphabet
+from flatlake.llm.shingles import Banding, Shingling, WordShingling
+from flatlake.llm.units import binary_array, utf8_buffer
 
 # Fewer than one in a million pairs with a similarity of 0.75 share no band.
 DOCUMENT_BANDING = Banding(bands=64, rows=5)
 
-_ALPHABET = word_alphabet(WHITE_SPACE, lower_case=True)
 # An estimate may lie so many standard errors below the threshold and still be verified.
 _TOLERATED_ERRORS = 6
 
@@ -106,8 +105,7 @@ def find_near_duplicates(
     Rows that share an id are judged each by its own text, so repeated rows get equal results. A row
     with a null id links nothing, has a null component and is kept.
     """
-    shingling = Shingling(partial(Units.words, alphabet=_ALPHABET), shingle_words)
-    components = _components(docs, Similarity(shingling, percent), banding)
+    components = _components(docs, Similarity(WordShingling(shingle_words), percent), banding)
 
     def membership(found: Column) -> Column:
         own = F.col("doc_id").cast("long")

@@ -1,68 +1,72 @@
 """Texts as sets of shingles: their exact overlaps, and their MinHash signatures and bands."""
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from flatlake.llm.arrays import MAX_HASH, distinct, mix, owners_of, ranges
-from flatlake.llm.units import Units, text_portions
+from flatlake.llm.arrays import MAX_HASH, distinct, mix, offsets_of, owners_of, ranges, runs
+from flatlake.llm.units import WHITE_SPACE, Units, utf8_buffer, word_alphabet
 
+_ALPHABET = word_alphabet(WHITE_SPACE, lower_case=True)
+_HASH_BASE = 0xD6E8FEB86659FD93
 _MATRIX_CELLS = 2**21
 
 
 @dataclass(frozen=True)
-class Shingling:
+class Shingling(ABC):
     """A text's set holds every ``width`` consecutive units, or all of them as one if it has fewer."""
 
-    units: Callable[[pa.Array], Units]
     width: int
 
+    @abstractmethod
+    def _unit_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each unit a value that is the same in any call, and each text's number of units."""
+
+    @abstractmethod
+    def _unit_numbers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_unit_hashes``, but small positive numbers that only equal units share."""
+
     def hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The text and the hash of every shingle, repeats included."""
-        units = self.units(texts)
-        rows, positions, widths = self._places(units)
-        return rows, units.hashes(positions, widths)
-
-    def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The text and a number for each element of its set. Only equal shingles share a number."""
-        rows, shingles = [], []
-        for part in text_portions(texts):
-            units = self.units(texts[part])
-            owners, positions, widths = self._places(units)
-            rows.append(owners + part.start)
-            for start in range(0, len(positions) + 1, 2**15):
-                some = slice(start, start + 2**15)
-                shingles.append(units.cut(positions[some], widths[some]))
-        numbers = pa.concat_arrays(shingles).dictionary_encode().indices.to_numpy()
-        elements = distinct(np.concatenate(rows) << 32 | numbers)
-        return elements >> 32, elements & (2**32 - 1)
+        rows, places, is_shingle = self._shingles(*self._unit_hashes(texts))
+        hashes = np.zeros(len(is_shingle), np.uint64)
+        for units in places:
+            hashes += units
+            hashes *= _HASH_BASE
+        return rows, mix(hashes[is_shingle])
 
     def sizes(self, texts: pa.Array) -> np.ndarray:
-        return np.bincount(self.sets(texts)[0], minlength=len(texts))
+        rows, shingles, bits = self._numbered(texts)
+        return _per_row(distinct(rows << bits | shingles), bits, len(texts))
 
     def pair_overlaps(self, left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sizes of the intersection and of the union of the two sets in each row."""
-        rows, numbers = self.sets(pa.concat_arrays([left, right]))
-        pairs = rows % len(left)
-        unions = np.bincount(distinct(pairs << 32 | numbers) >> 32, minlength=len(left))
-        return np.bincount(pairs, minlength=len(left)) - unions, unions
+        rows, shingles, bits = self._numbered(pa.concat_arrays([left, right]))
+        is_right = rows >= len(left)
+        rows[is_right] -= len(left)
+        elements = distinct((rows << bits | shingles) << 1 | is_right) >> 1
+        common = _per_row(elements[1:][elements[1:] == elements[:-1]], bits, len(left))
+        return common, _per_row(elements, bits, len(left)) - common
 
     def all_overlaps(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same sizes for any two different rows of a few ``texts``, as square matrices."""
-        rows, numbers = self.sets(texts)
+        rows, shingles, _ = self._numbered(texts)
+        row_bits = len(texts).bit_length()
+        elements = distinct(shingles << row_bits | rows)
+        rows, (_, holders) = elements & (2**row_bits - 1), runs(elements >> row_bits)
         sizes = np.bincount(rows, minlength=len(texts))
-        is_shared = np.bincount(numbers) > 1
-        kept = is_shared[numbers]
-        rows, slots = rows[kept], (np.cumsum(is_shared) - 1)[numbers[kept]]
-        shared, step = int(is_shared.sum()), max(1, _MATRIX_CELLS // len(texts))
-        common = np.zeros((len(texts), len(texts)), np.int64)
-        for start in range(0, shared, step):
-            inside = (slots >= start) & (slots < start + step)
-            holds = np.zeros((len(texts), min(step, shared - start)), np.float32)
-            holds[rows[inside], slots[inside] - start] = 1
-            common += (holds @ holds.T).astype(np.int64)
+
+        rows, holders = rows[np.repeat(holders > 1, holders)], holders[holders > 1]
+        common, step = np.zeros((len(texts), len(texts))), max(1, _MATRIX_CELLS // len(texts))
+        for start in range(0, len(holders), step):
+            slots = owners_of(holders[start : start + step])
+            holds = np.zeros((slots[-1] + 1, len(texts)), np.float32)
+            holds[slots, rows[: len(slots)]] = 1
+            rows = rows[len(slots) :]
+            common += holds.T @ holds
         return common, sizes[:, None] + sizes - common
 
     def minima(self, texts: pa.Array, buckets: int) -> np.ndarray:
@@ -73,10 +77,68 @@ class Shingling:
         np.minimum.at(minima, cells, hashes)
         return minima.reshape(-1, buckets)
 
-    def _places(self, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        widths = np.clip(units.counts, 1, self.width)
-        counts = units.counts - widths + 1
-        return owners_of(counts), ranges(units.offsets[:-1], counts), np.repeat(widths, counts)
+    def _shingles(
+        self, units: np.ndarray, counts: np.ndarray
+    ) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+        """Each shingle's text, the units at each place of all windows, and which windows are
+        shingles. A short text is filled up with zeros."""
+        missing = np.maximum(self.width - counts, 0)
+        if missing.any():
+            units = np.insert(units, np.repeat(np.cumsum(counts), missing), 0)
+        shingles = np.where(counts > 0, counts + missing - self.width + 1, 0)
+        others = counts + missing - shingles
+        is_shingle = np.ones(len(units), bool)
+        is_shingle[ranges(offsets_of(counts + missing)[:-1] + shingles, others)] = False
+        windows = len(units) - self.width + 1
+        places = [units[place : place + windows] for place in range(self.width)]
+        return owners_of(shingles), places, is_shingle[:windows]
+
+    def _numbered(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
+        """Each shingle's text, a number that only equal shingles share, and the bits of those."""
+        units, counts = self._unit_numbers(texts)
+        rows, places, is_shingle = self._shingles(units, counts)
+        unit_bits, most_bits = int(units.max(initial=0)).bit_length(), 62 - len(texts).bit_length()
+        numbers, bits = np.zeros(len(is_shingle), np.int64), 0
+        for units in places:
+            if bits + unit_bits > most_bits:
+                dense = pa.array(numbers).dictionary_encode()
+                numbers = dense.indices.to_numpy().astype(np.int64)
+                bits = len(dense.dictionary).bit_length()
+            numbers <<= unit_bits
+            numbers |= units
+            bits += unit_bits
+        return rows, numbers[is_shingle], bits
+
+
+def _per_row(elements: np.ndarray, bits: int, rows: int) -> np.ndarray:
+    """Count sorted ``elements`` by the row that they hold above their lower ``bits``."""
+    return np.diff(np.searchsorted(elements, np.arange(rows + 1) << bits))
+
+
+class WordShingling(Shingling):
+    """Units are the words between ASCII white space, with A to Z lower-cased."""
+
+    def _unit_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Units.words(texts, _ALPHABET)
+        return words.rolling_hashes(1), words.counts
+
+    def _unit_numbers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Units.words(texts, _ALPHABET)
+        return words.values().dictionary_encode().indices.to_numpy() + np.int64(1), words.counts
+
+
+class CharacterShingling(Shingling):
+    """Units are the code points of the text, lower-cased and without white space around it."""
+
+    def _unit_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        plain = pc.utf8_lower(pc.ascii_trim_whitespace(texts))
+        code_points = np.frombuffer(str(utf8_buffer(plain)[0], "utf-8").encode("utf-32-le"), "<u4")
+        return code_points + np.uint64(1), pc.utf8_length(plain).to_numpy()
+
+    def _unit_numbers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        values, counts = self._unit_hashes(texts)
+        values = values.view(np.int64)
+        return np.cumsum(np.bincount(values) > 0)[values], counts
 
 
 @dataclass(frozen=True)

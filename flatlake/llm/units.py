@@ -1,4 +1,4 @@
-"""A batch of texts as one buffer of bytes, characters or words, and the windows over them."""
+"""A batch of texts as one buffer of units, such as bytes or words, and the windows over them."""
 
 import string
 from collections.abc import Iterator
@@ -14,7 +14,7 @@ SPACE = ord(" ")
 WHITE_SPACE = b" \t\n\v\f\r"
 
 # So much text is handled at once. Arrays with a number for each of its bytes then stay in cache.
-PORTION_BYTES = 256 * 1024
+PORTION_BYTES = 128 * 1024
 
 _HASH_BASE = 0x9E3779B97F4A7C15
 _LONGEST_STRETCH = 1024
@@ -22,6 +22,9 @@ _LONGEST_STRETCH = 1024
 
 def text_portions(texts: pa.Array, budget: int = PORTION_BYTES) -> Iterator[slice]:
     """Slices of whole texts with about ``budget`` bytes."""
+    # Once a block this large has been freed, the C allocator keeps the memory of one portion's
+    # arrays for the next. Otherwise, having fresh pages mapped takes as long as the work itself.
+    np.empty(2**24, np.uint8)
     return portions(pc.binary_length(texts).to_numpy(), budget)
 
 
@@ -59,11 +62,6 @@ class Units:
         data, offsets = utf8_buffer(texts)
         return cls(data, np.arange(len(data) + 1), offsets)
 
-    @classmethod
-    def characters(cls, texts: pa.Array) -> "Units":
-        data, offsets = utf8_buffer(texts)
-        return cls.starting_at(data & 0xC0 != 0x80, data, offsets)
-
     @classmethod
     def starting_at(cls, is_start: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> "Units":
         """Units that start at the marked bytes and at the first byte of each text."""
