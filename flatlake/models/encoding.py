@@ -8,17 +8,8 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.plans.features import CATEGORIES
+from flatlake.plans.features import CATEGORIES, INPUTS
 
-# The model's inputs in slot order. A category takes one slot per label, the others one each.
-INPUTS = (
-    "size_numeric",
-    "bedrooms_numeric",
-    "bathrooms_numeric",
-    "area",
-    "is_compound",
-    "compound_final",
-)
 FEATURES = "features"
 
 # The dictionaries are part of the model, which every task holds. Place names stay far below this
@@ -40,11 +31,11 @@ class FeatureEncoder:
 
     @classmethod
     def fit(cls, model_rows: DataFrame) -> "FeatureEncoder":
-        labels = sum(model_rows.agg(*map(F.approx_count_distinct, CATEGORIES)).first())
+        labels = sum(model_rows.agg(*map(F.count_distinct, CATEGORIES)).first())
         if labels == 0:
             return cls(None)
         if labels > MAX_LABELS:
-            raise ValueError(f"about {labels} areas and compounds are too many for one slot each")
+            raise ValueError(f"{labels} areas and compounds are too many for one slot each")
         # Unseen labels get the last index, which the one-hot encoder drops: they set no slot.
         stages = [
             StringIndexer(inputCols=list(CATEGORIES), outputCols=_INDEXES, handleInvalid="keep"),
@@ -75,23 +66,3 @@ class FeatureEncoder:
             for name, index in zip(CATEGORIES, _INDEXES)
         )
         return self.stages.stages[0].transform(rows).select(*rows.columns, *flags)
-
-    def with_slots(self, rows: DataFrame) -> DataFrame:
-        """Add the feature vector as plain columns: vector_size, non-zero slots, their values."""
-        size = F.lit(sum(self.slot_counts.values())).alias("vector_size")
-        if self.stages is None:
-            no_slots = F.array().cast("array<int>").alias("slots")
-            no_values = F.array().cast("array<double>").alias("slot_values")
-            return rows.select("*", size, no_slots, no_values)
-        # Spark stores a vector without indices when the dense form is the smaller one.
-        vector = F.unwrap_udt(FEATURES)
-        slots = F.coalesce(vector["indices"], F.sequence(F.lit(0), size - 1))
-        entries = F.arrays_zip(slots.alias("slot"), vector["values"].alias("value"))
-        filled = F.filter(entries, lambda entry: entry["value"] != 0)
-        encoded = self.encode(rows).withColumn("filled", filled)
-        return encoded.select(
-            *rows.columns,
-            size,
-            F.col("filled.slot").alias("slots"),
-            F.col("filled.value").alias("slot_values"),
-        )

@@ -5,15 +5,13 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.functions.measures import fair_value_score
-from flatlake.models.concurrent import fit_each
-from flatlake.models.encoding import FEATURES, INPUTS, FeatureEncoder
-from flatlake.plans.features import has_all_inputs, with_split
+from flatlake.models.encoding import FEATURES, FeatureEncoder
+from flatlake.plans.features import INPUTS, has_all_inputs, with_split
 from flatlake.sources.scratch import materialize
 from flatlake.sources.tables import literal_table
 
@@ -21,69 +19,34 @@ TREES = 50
 MAX_DEPTH = 15
 SEED = 42
 
-_EXAMPLES_PER_TASK = 20_000
-_MIN_TASKS = 8
-_GROVE_COUNTS = (1, 2, 5)
+# Every task ships statistics for every open node, which costs about as much as this many rows.
+_TASK_COST_IN_ROWS = 2_000
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Model rows, condensed so that fitting costs little more than their distinct inputs do.
+    """Model rows in a layout that follows from the rows alone.
 
-    No split can separate rows with equal inputs, so their mean price, weighted by their number,
-    gives a tree the same gains and leaf values as the rows themselves. Every row contributes.
-    The bootstrap draws whole examples, so n equal inputs become about log2(n) of them: a rare home
-    is then left out of some trees and a common one of almost none, as with single rows.
+    The bootstrap is seeded per partition, so only that makes a fit the same on every cluster.
     """
 
-    examples: DataFrame
-    tasks: int
+    rows: DataFrame
     price_range: tuple[float, float] | None
 
     @classmethod
     def of(cls, rows: DataFrame) -> "TrainingSet":
-        # The place of a hash's lowest set bit: 1 for half of the rows, 2 for a quarter, and so on.
-        bits = F.hash("row_id").cast("bigint")
-        part = F.bit_count(bits.bitwiseXOR(bits - 1)).alias("part")
-        examples = rows.groupBy(*INPUTS, part).agg(
-            F.avg("price").alias("price"), F.count("*").alias("weight")
-        )
-        examples = materialize(examples, "examples")
-        count, low, high = examples.agg(F.count("*"), F.min("price"), F.max("price")).first()
-        # The bootstrap is seeded per partition, so the layout must follow from the data alone.
-        key, tasks = [*INPUTS, "part"], count // _EXAMPLES_PER_TASK + 1
-        laid_out = examples.repartition(tasks, *key).sortWithinPartitions(*key)
-        return cls(laid_out, tasks, (low, high) if count else None)
-
+        count, low, high = rows.agg(F.count("*"), F.min("price"), F.max("price")).first()
+        if count == 1:
+            # MLlib needs as many rows as a category has values. Twice the row predicts the same.
+            rows = rows.union(rows)
+        examples = in_fixed_layout(rows.select("row_id", "price", *INPUTS), count)
+        return cls(examples, (low, high) if count else None)
 
-def _grow_forest(encoder: FeatureEncoder, training: TrainingSet, max_depth: int) -> PipelineModel:
-    """The forest, as one or more groves with the same number of trees.
 
-    A large training set is spread over tasks by rows and grown as one grove. But every task ships
-    statistics for every open node, which on few rows costs more than the rows do. A small set is
-    therefore spread by trees instead. Trees are independent, so the kind of model is the same.
-    """
-    enough = (count for count in _GROVE_COUNTS if count * training.tasks >= _MIN_TASKS)
-    groves = next(enough, _GROVE_COUNTS[-1])
-    # Left undescribed, a slot of 0 or 1 is split as a number, which is cheaper than as a category.
-    size_only = {"ml_attr": {"num_attrs": sum(encoder.slot_counts.values())}}
-    examples = encoder.encode(training.examples).withMetadata(FEATURES, size_only)
-
-    def grow(number: int) -> RandomForestRegressionModel:
-        learner = RandomForestRegressor(
-            featuresCol=FEATURES,
-            labelCol="price",
-            weightCol="weight",
-            predictionCol=f"grove_{number}",
-            numTrees=TREES // groves,
-            maxDepth=max_depth,
-            seed=SEED + number,
-            # Rows remember their node, so the growing trees are not sent out again for each level.
-            cacheNodeIds=True,
-        )
-        return learner.fit(examples)
-
-    return PipelineModel(fit_each(examples.sparkSession, grow, range(groves), at_once=groves))
+def in_fixed_layout(rows: DataFrame, count: int) -> DataFrame:
+    """``count`` rows by row_id, in the number of tasks that balances their rows and their cost."""
+    tasks = math.isqrt(count // _TASK_COST_IN_ROWS) + 1
+    return rows.repartition(tasks, "row_id").sortWithinPartitions("row_id")
 
 
 @dataclass(frozen=True)
@@ -91,7 +54,7 @@ class PriceModel:
     """A fitted forest with its encoder. Without training rows there is no forest."""
 
     encoder: FeatureEncoder
-    forest: PipelineModel | None
+    forest: RandomForestRegressionModel | None
     price_range: tuple[float, float] | None
 
     @classmethod
@@ -100,7 +63,17 @@ class PriceModel:
     ) -> "PriceModel":
         if training.price_range is None:
             return cls(encoder, None, None)
-        return cls(encoder, _grow_forest(encoder, training, max_depth), training.price_range)
+        learner = RandomForestRegressor(
+            featuresCol=FEATURES,
+            labelCol="price",
+            predictionCol="estimate",
+            numTrees=TREES,
+            maxDepth=max_depth,
+            seed=SEED,
+            # Rows remember their node, so the growing trees are not sent out again for each level.
+            cacheNodeIds=True,
+        )
+        return cls(encoder, learner.fit(encoder.encode(training.rows)), training.price_range)
 
     @classmethod
     def fit_on_split(cls, model_rows: DataFrame) -> "PriceModel":
@@ -117,10 +90,9 @@ class PriceModel:
         inputs = rows.withColumns(
             {"original": F.struct(*rows.columns), "is_complete": has_all_inputs()}
         ).fillna(0, numeric)
-        votes = [F.col(grove.getPredictionCol()) for grove in self.forest.stages]
         low, high = self.price_range
         # A mean of leaf values can leave the training range by a rounding error.
-        within_range = F.least(F.greatest(sum(votes) / len(votes), F.lit(low)), F.lit(high))
+        within_range = F.least(F.greatest("estimate", F.lit(low)), F.lit(high))
         return self.forest.transform(self.encoder.encode(inputs)).select(
             "original.*", F.when(F.col("is_complete"), within_range).alias("prediction")
         )
@@ -133,9 +105,8 @@ class PriceModel:
         """Each input's slots and its share of the trees' reduction in squared error, ranked."""
         slot_counts = self.encoder.slot_counts
         by_slot = np.zeros(sum(slot_counts.values()))
-        for grove in self.forest.stages if self.forest else ():
-            by_slot += sum(tree.featureImportances.toArray() for tree in grove.trees)
-        by_slot /= by_slot.sum() or 1
+        if self.forest:
+            by_slot = self.forest.featureImportances.toArray()
         shares = [
             (name, slots, math.fsum(by_slot[end - slots : end]))
             for (name, slots), end in zip(slot_counts.items(), accumulate(slot_counts.values()))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flatlake.functions.measures import price_per_m2, yield_percent
 from flatlake.models.evaluation import held_out_metrics
-from flatlake.models.price import SEED
+from flatlake.models.price import SEED, in_fixed_layout
 from flatlake.operators.lookup import Lookup
 from flatlake.plans.features import PRICE_FLOOR, with_split
 from flatlake.plans.market import with_named_area
@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 # An area's rent level starts as if this many listings had shown the overall level.
 _PRIOR_LISTINGS = 3
+_LEVEL_DIGITS = 6
 _UNKNOWN_BEDROOMS = -1
 _INPUTS = ["size_numeric", "bedrooms", "is_compound", "area_level", "area_rent"]
 
@@ -59,12 +60,15 @@ def estimate_yields(states: DataFrame) -> YieldEstimates:
         )
 
     level = F.log(price_per_m2())
-    overall, lowest_rent = training.agg(F.avg(level), F.min("price_numeric")).first()
+    summary = training.agg(F.count("*"), F.avg(level), F.min("price_numeric"))
+    count, overall, lowest_rent = summary.first()
     if overall is None:
         nothing = for_sale.withColumn("prediction", F.lit(None).cast("double")).limit(0)
         return YieldEstimates(with_yields(nothing), None)
     shrunk = (F.sum(level) + overall * _PRIOR_LISTINGS) / (F.count("*") + _PRIOR_LISTINGS)
-    levels = Lookup(training.groupBy("area").agg(shrunk.alias("area_level")), ["area"])
+    # Rounding keeps the order in which tasks add up from reaching the forest's splits.
+    area_level, overall = F.round(shrunk, _LEVEL_DIGITS), round(overall, _LEVEL_DIGITS)
+    levels = Lookup(training.groupBy("area").agg(area_level.alias("area_level")), ["area"])
 
     def with_inputs(rows: DataFrame) -> DataFrame:
         return levels.join(rows, "left").fillna(overall, ["area_level"]).withColumns(
@@ -84,7 +88,7 @@ def estimate_yields(states: DataFrame) -> YieldEstimates:
         seed=SEED,
     )
     assembler = VectorAssembler(inputCols=_INPUTS, outputCol="features")
-    model = Pipeline(stages=[assembler, forest]).fit(with_inputs(training))
+    model = Pipeline(stages=[assembler, forest]).fit(in_fixed_layout(with_inputs(training), count))
 
     def predict(rows: DataFrame) -> DataFrame:
         # With very few rents, a tree's bootstrap can draw none, and that tree predicts zero.

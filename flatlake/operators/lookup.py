@@ -1,8 +1,9 @@
 """Joining many rows to a table with one row per key, whatever its size and however hot a key is."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.sources.files import stored_bytes
@@ -11,6 +12,9 @@ from flatlake.sources.scratch import scratch_path, store
 BROADCAST_LIMIT_SETTING = "spark.flatlake.lookup.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 
+# Stored rows can compress to next to nothing, so each counts as at least this many bytes.
+_LEAST_ROW_BYTES = 32
+
 # A key is hot if it holds this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.001
 SALTS = 1024
@@ -23,31 +27,44 @@ class Lookup:
     Within the broadcast limit the joined rows are not shuffled at all. Beyond it both sides are
     shuffled, and the rows of hot keys are salted. Adaptive execution alone is not enough there: it
     leaves a skewed join as it is when an aggregate on the same key comes before or after it.
+
+    A stream cannot be counted ahead. Its hot keys are those that the table's column
+    ``rows_per_key`` names, if it has one.
     """
 
-    def __init__(self, table: DataFrame, key: Sequence[str]):
+    def __init__(self, table: DataFrame, key: Sequence[str], rows_per_key: str | None = None):
         spark = table.sparkSession
         limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         path = scratch_path(spark, "lookup")
         self.table = store(table, path)
         self.key = list(key)
-        self._fits_broadcast = stored_bytes(spark, path) <= limit
+        self._rows_per_key = rows_per_key
+        self._fits_broadcast = (
+            stored_bytes(spark, path) <= limit and self.table.count() * _LEAST_ROW_BYTES <= limit
+        )
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` with the table's columns. Both sides must have the same key types."""
         if self._fits_broadcast:
             return rows.join(F.broadcast(self.table), self.key, how)
-        if rows.isStreaming:
-            # A stream's hot keys cannot be known ahead; the size of its batches bounds them.
-            return rows.join(self.table, self.key, how)
 
-        is_hot = F.xxhash64(*self.key).isin(self._hot_key_hashes(rows))
+        hot = self._noted_hot_key_hashes() if rows.isStreaming else self._hot_key_hashes(rows)
+        is_hot = F.xxhash64(*self.key).isin(hot)
+        # A null key matches nothing, so its rows may go anywhere.
+        is_spread = reduce(Column.__or__, map(F.isnull, self.key), is_hot)
         # Hashing the whole row, unlike a random number, gives a retried task the same salts.
-        salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(SALTS))).otherwise(0)
+        salt = F.when(is_spread, F.pmod(F.hash(*rows.columns), F.lit(SALTS))).otherwise(0)
         every_salt = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
         copies = self.table.withColumn(_SALT, F.explode(every_salt))
         return rows.withColumn(_SALT, salt).join(copies, [*self.key, _SALT], how).drop(_SALT)
 
+    def _noted_hot_key_hashes(self) -> list[int]:
+        if self._rows_per_key is None:
+            return []
+        total = self.table.agg(F.sum(self._rows_per_key)).scalar()
+        hot = self.table.where(F.col(self._rows_per_key) > total * HOT_SHARE)
+        return [key_hash for (key_hash,) in hot.select(F.xxhash64(*self.key)).collect()]
+
     def _hot_key_hashes(self, rows: DataFrame) -> list[int]:
         frequent = F.expr(f"approx_top_k(key_hash, {round(1 / HOT_SHARE)})")
         hashes = rows.select(F.xxhash64(*self.key).alias("key_hash"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flatlake.functions import numbers, splits
 from flatlake.functions.measures import size_bin
 from flatlake.operators.dedup import first_per_key
-from flatlake.operators.lookup import Lookup
+from flatlake.operators.lookup import Lookup, join_lookup
 from flatlake.operators.ranking import number_rows
 from flatlake.plans.market import with_named_area
 from flatlake.plans.silver import of_type, with_compound
@@ -25,6 +25,15 @@ OTHER_COMPOUND = "other_compound"
 
 ROOMS = ("bedrooms", "bathrooms")
 CATEGORIES = ("area", "compound_final")
+# The model's inputs in slot order. A category takes one slot per label, the others one each.
+INPUTS = (
+    "size_numeric",
+    "bedrooms_numeric",
+    "bathrooms_numeric",
+    "area",
+    "is_compound",
+    "compound_final",
+)
 MODEL_ROW_COLUMNS = (
     "row_id",
     "listing_id",
@@ -103,7 +112,11 @@ class Preparation:
     def learn(cls, priced: DataFrame, price_floor: float, min_compound_rows: int) -> "Preparation":
         counts = priced.groupBy("compound_raw").agg(F.count("*").alias("row_count"))
         frequent = counts.where(F.col("row_count") >= min_compound_rows).dropna()
-        return cls(price_floor, bin_means(priced), Lookup(frequent, ["compound_raw"]))
+        return cls.from_tables(price_floor, bin_means(priced), frequent)
+
+    @classmethod
+    def from_tables(cls, price_floor: float, means: DataFrame, frequent: DataFrame) -> "Preparation":
+        return cls(price_floor, means, Lookup(frequent, ["compound_raw"], rows_per_key="row_count"))
 
     def apply(self, priced: DataFrame) -> DataFrame:
         """Fill the room counts and add compound_final."""
@@ -160,6 +173,33 @@ def category_labels(model_rows: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, map(numbered, CATEGORIES))
 
 
+def with_slots(model_rows: DataFrame) -> DataFrame:
+    """Add the vector that the price model reads, as vector_size, non-zero slots and slot_values.
+
+    The labels' slots are joined in, so there can be any number of them.
+    """
+    labels, rows = category_labels(model_rows), model_rows
+    label_counts = dict(labels.groupBy("feature").count().collect())
+    entries, size = [], 0
+    for name in INPUTS:
+        slot, value, width = F.lit(size), F.col(name), 1
+        if name in CATEGORIES:
+            slots = labels.where(F.col("feature") == name).select(
+                F.col("label").alias(name), (F.col("label_index") + size).alias(f"{name}_slot")
+            )
+            rows = join_lookup(rows, slots, [name])
+            slot, value, width = F.col(f"{name}_slot"), F.lit(1), label_counts.get(name, 0)
+        entries.append(F.struct(slot.alias("slot"), value.cast("double").alias("value")))
+        size += width
+    filled = F.filter(F.array(*entries), lambda entry: entry["value"] != 0)
+    return rows.select(
+        *model_rows.columns,
+        F.lit(size).alias("vector_size"),
+        filled["slot"].alias("slots"),
+        filled["value"].alias("slot_values"),
+    )
+
+
 def sale_funnel(silver: DataFrame) -> DataFrame:
     """Per day, how many scraped sale rows ended at each step on the way to the price model."""
     columns = ["row_id", "listing_type", "scrape_date", "price", "listing_id", "copies"]

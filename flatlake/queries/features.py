@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from flatlake.functions import splits
 from flatlake.jobs.valuation import prepare_model_input
-from flatlake.models.encoding import FeatureEncoder
 from flatlake.plans import features, monitoring
 from flatlake.plans.history import last_crawl_date
 from flatlake.plans.silver import of_type
@@ -54,8 +53,7 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector that the forest reads for each model row, as its non-zero slots."""
-    rows = prepared_rows(spark, data_dir)
-    vectors = FeatureEncoder.fit(rows).with_slots(rows)
+    vectors = features.with_slots(prepared_rows(spark, data_dir))
     return vectors.select("row_id", "price", "vector_size", "slots", "slot_values")
 
 
