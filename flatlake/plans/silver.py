@@ -11,8 +11,6 @@ from flatlake.functions.language import detect_language
 from flatlake.operators.dedup import first_per_key
 from flatlake.schemas import BRONZE_COLUMNS, OFFER_KEY, SILVER_COLUMNS, require_columns
 
-_TEXT_COLUMNS = ("title", "title_language", "size", "bedrooms", "bathrooms")
-
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -20,14 +18,16 @@ class CleaningRules:
 
     ``cities`` are the names after which a url's place starts, and ``area_words`` is how many words
     of that place name the area. With ``decimal_sizes``, '120.5 m²' is read as 121 rather than 1205.
-    Without ``keep_texts``, Silver leaves out the title, its language and the raw size and room
-    texts, which neither Gold nor the price model reads.
     """
 
     cities: tuple[str, ...] = location.HOME_CITY
     area_words: int = location.AREA_WORDS
     decimal_sizes: bool = False
-    keep_texts: bool = True
+
+    @classmethod
+    def from_note(cls, note: dict) -> "CleaningRules":
+        """The rules whose fields were stored as JSON."""
+        return cls(**note | {"cities": tuple(note["cities"])})
 
 
 DEFAULT_RULES = CleaningRules()
@@ -131,8 +131,6 @@ def distinct_offers(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
 def describe_offers(offers: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Distinct offers as Silver rows. An unreadable value becomes null and drops no row."""
     described = with_location(with_prices(offers), rules).select(*SILVER_COLUMNS)
-    if not rules.keep_texts:
-        return described.drop(*_TEXT_COLUMNS)
     known = F.col("title_language")
     detected = detect_language(F.when(known.isNull(), F.col("title")))
     return described.withColumn("title_language", F.coalesce(known, detected))

@@ -8,8 +8,6 @@ from flatlake.schemas import SALE
 from flatlake.sources.lake import scratch_root
 from flatlake.sources.tables import read_table
 
-WITHOUT_TEXTS = silver.CleaningRules(keep_texts=False)
-
 
 def bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bronze_listings")
@@ -34,7 +32,7 @@ def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_with_silver(bronze: DataFrame) -> str:
-    """The root of a scratch lake whose Silver holds all that Gold and the models read."""
+    """The root of a scratch lake with the Silver of ``bronze``."""
     root = scratch_root(bronze.sparkSession)
-    build_silver(bronze, root, rules=WITHOUT_TEXTS)
+    build_silver(bronze, root)
     return root

@@ -7,7 +7,6 @@ from flatlake.jobs import gold, incremental
 from flatlake.plans import market, matching, prices, trends
 from flatlake.plans.silver import of_type
 from flatlake.queries.inputs import (
-    WITHOUT_TEXTS,
     bronze_rows,
     lake_with_silver,
     listing_states,
@@ -33,7 +32,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale Gold as it stood after each monthly load, refreshed from the changed days alone."""
     bronze, root = bronze_rows(spark, data_dir), scratch_root(spark)
     for until in incremental.month_ends(bronze):
-        incremental.refresh_sale_gold(of_type(bronze, SALE), root, until, WITHOUT_TEXTS)
+        incremental.refresh_sale_gold(of_type(bronze, SALE), root, until)
     run_month = F.add_months(F.col("loaded_until").cast("date"), -1).alias("run_month")
     return incremental.read_sale_snapshots(spark, root).select(run_month, *column_names(SALE_GOLD))
 
