@@ -2,14 +2,13 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.operators.lookup import Lookup
-from flatlake.sources.scratch import materialize
+from flatlake.sources.scratch import ScratchRelay, materialize
 
 # Keeps rounding noise from dropping a value that lies exactly on the limit.
 _SLACK = 1e-9
@@ -47,7 +46,7 @@ def clipped_log_means(
     centre = F.first("centre") + shift
 
     is_within = log.between(F.col("low"), F.col("high"))
-    bounds, finished = Lookup(start, group), []
+    bounds, relay = Lookup(start, group), ScratchRelay(rows.sparkSession)
     for rounds in count():
         kept = bounds.join(values).where(F.col("dropping") & is_within)
         state = kept.groupBy(*group, "row_count").agg(
@@ -57,9 +56,10 @@ def clipped_log_means(
             F.greatest(centre - reach, F.first("low")).alias("low"),
             F.least(centre + reach, F.first("high")).alias("high"),
             ((F.min(log) < centre - reach) | (F.max(log) > centre + reach)).alias("dropping"),
+            F.lit(rounds).alias("rounds"),
         )
-        bounds = Lookup(state, group)
-        finished.append(bounds.table.where(~F.col("dropping")).withColumn("rounds", F.lit(rounds)))
+        finished = bounds.table.where(~F.col("dropping"))
+        with relay.step():
+            bounds = Lookup(state.unionByName(finished, allowMissingColumns=True), group)
         if bounds.table.where("dropping").isEmpty():
-            result = reduce(DataFrame.unionByName, finished)
-            return result.select(*group, "row_count", "kept_rows", "rounds", "mean")
+            return bounds.table.select(*group, "row_count", "kept_rows", "rounds", "mean")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.operators.lookup import Lookup, join_lookup
-from flatlake.sources.scratch import materialize
+from flatlake.sources.scratch import ScratchRelay, materialize
 
 
 def _neighbourhoods(edges: DataFrame) -> Lookup:
@@ -47,9 +47,11 @@ def _small_star(edges: DataFrame, nodes: Lookup) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges of ``high`` > ``low``, each ``member`` with its group's least as ``root``."""
+    relay = ScratchRelay(edges.sparkSession)
     for step in cycle((_large_star, _small_star)):
-        edges = materialize(edges.distinct(), "edges")
-        nodes = _neighbourhoods(edges)
+        with relay.step():
+            edges = materialize(edges.distinct(), "edges")
+            nodes = _neighbourhoods(edges)
         if nodes.table.where(~F.col("settled")).isEmpty():
             return nodes.table.select(F.col("node").alias("member"), F.col("least").alias("root"))
         edges = step(edges, nodes)

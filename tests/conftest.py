@@ -52,3 +52,17 @@ def duck(data_dir):
 def root(tmp_path) -> str:
     """The root of an empty lake."""
     return str(tmp_path / "lake")
+
+
+@pytest.fixture
+def settings(spark):
+    """Sets session settings for the length of one test."""
+    changed = []
+
+    def change(name: str, value: str) -> None:
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from flatlake.operators.components import connected_components, group_by_shared_
 from flatlake.operators.effects import least_squares_effects
 from flatlake.operators.medians import SKETCH_ACCURACY, exact_medians
 from flatlake.operators.ranking import number_rows, top_rows
+from flatlake.sources import scratch
 from tests.support import assert_same_rows, grouped, rows_of
 
 
@@ -21,20 +23,6 @@ def table(spark):
     return lambda rows: spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
-@pytest.fixture
-def settings(spark):
-    """Sets session settings for the length of one test."""
-    changed = []
-
-    def change(name: str, value: str) -> None:
-        changed.append(name)
-        spark.conf.set(name, value)
-
-    yield change
-    for name in changed:
-        spark.conf.unset(name)
-
-
 def skewed_rows(count: int) -> list[dict]:
     chance = random.Random(2)
     keys = [chance.choice(["hot", None, f"k{chance.randrange(50)}"]) for _ in range(count)]
@@ -84,6 +72,21 @@ def test_components_follow_a_long_shuffled_chain(table):
     assert dict(found.collect()) == dict.fromkeys(chain, 0) | dict.fromkeys([200, 201, 202], 200)
 
 
+def test_an_iteration_keeps_only_the_tables_of_its_last_step(spark, table):
+    with scratch.scratch_scope(spark):
+        folder = Path(scratch.scratch_path(spark, "probe")).parent
+        connected_components(table([{"high": n + 1, "low": n} for n in range(8)]))
+        assert len(list(folder.rglob("edges-*"))) == 1
+    assert not folder.exists()
+
+
+def test_a_lookup_of_many_small_rows_is_not_broadcast(spark, settings):
+    settings(lookup.BROADCAST_LIMIT_SETTING, "100000")
+    keys = spark.range(10_000)
+    joined = lookup.join_lookup(keys, keys, ["id"])
+    assert "_salt" in joined._jdf.queryExecution().analyzed().toString()
+
+
 def test_a_key_with_many_holders_links_them_all(table):
     holdings = [(member, "hot") for member in range(1, 5000)]
     holdings += [(4999, "bridge"), (7000, "bridge"), (8000, "alone")]
