@@ -33,7 +33,7 @@ _MARKUP = re.compile(
     rf"""<(?: (script|style)(?=[\s/>]) .*? (?:</\1(?=[\s/>])[^>]*+>|\Z)   # code
             | (/?[a-z][^\s/>]*+) ({_ATTRIBUTES}) >                        # a tag
             | /?[a-z].*                                                   # a tag that is cut off
-            | !-- .*? (?:--!?>|\Z)                                        # a comment
+            | !-- (?: -?> | .*? (?:--!?>|\Z) )                            # a comment
             | [!?/][^>]*+>? )                                             # a declaration
     """,
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,

@@ -7,10 +7,13 @@ from flatlake.schemas import CARD, CARD_TEXTS
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_UNQUOTED_DECIMAL = (
-    rf'("(?:{"|".join(CARD_TEXTS)})"\s*+:\s*+)'
-    r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
+# Spark reads decimals, -0, arrays and objects and then spells them anew: 12500000.50 comes out as
+# 1.25000005E7. This finds all lines with such a value under a card's key, escaped keys included.
+_RESPELT_VALUE = (
+    rf'(?:"(?:{"|".join(CARD_TEXTS)})|\\u00[0-9a-zA-Z]++)"\s*+:\s*+(?:[\[{{]|-0|-?[0-9]++[.eE])'
 )
+_BRACKET_OR_REST = r'[\[\]{}]|(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++)++'
+_NEXT_BARE_VALUE = r'\G((?:"(?:[^"\\]++|\\.)*+"|null|[\s,:]++)*+)([^\s,:"]++)'
 _STRING_MARK = "s"
 _TYPE_BY_FIRST_CHARACTER = {
     _STRING_MARK: "string",
@@ -25,15 +28,32 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"\A[ \t\r\n]*+\z")
 
 
-def _quote_decimals(line: Column) -> Column:
-    """Quote the card's bare decimals, since Spark would respell 12500000.50 as 1.25000005E7."""
-    has_any = line.rlike(r":\s*+-?[0-9]++[.eE]")
-    return F.when(has_any, F.regexp_replace(line, _UNQUOTED_DECIMAL, '$1"$2"')).otherwise(line)
+def _with_quoted_values(line: Column) -> Column:
+    """A valid JSON object with each top-level value, other than null, as a string of its text."""
+
+    def add(done: Column, piece: Column) -> Column:
+        depth, opens, closes = done["depth"], piece.isin("[", "{"), piece.isin("]", "}")
+        written = (
+            F.when(opens & (depth == 1), F.concat(F.lit('"'), piece))
+            .when(closes & (depth == 2), F.concat(piece, F.lit('"')))
+            .when(opens | closes, piece)
+            .when(depth == 1, F.regexp_replace(piece, _NEXT_BARE_VALUE, '$1"$2"'))
+            .otherwise(F.regexp_replace(piece, r'["\\]', r"\\$0"))
+        )
+        return state(F.concat(done["text"], written), depth + opens.cast("int") - closes.cast("int"))
+
+    def state(text: Column, depth: Column) -> Column:
+        return F.struct(text.alias("text"), depth.alias("depth"))
+
+    pieces = F.regexp_extract_all(line, F.lit(_BRACKET_OR_REST), 0)
+    return F.aggregate(pieces, state(F.lit(""), F.lit(0)), add)["text"]
 
 
 def parse_card(line: Column) -> Column:
     """The line's six card texts as a struct, or null unless it is exactly one JSON object.
 
+    A value that is not a string gives its JSON text as it was written.
+
     Spark's parser stops after the first value and ignores what follows, so two records glued
     together would pass as one. The line is therefore parsed as the first element of an array that
     must end with the line's own hash, which only happens if the parser consumed all of the line.
@@ -41,16 +61,16 @@ def parse_card(line: Column) -> Column:
     """
     field = CARD_TEXTS[0]
     seal = F.xxhash64(line).cast("string")
-    sealed = F.concat(
-        F.lit('{"cards":['), _quote_decimals(line), F.lit(f',{{"{field}":"'), seal, F.lit('"}]}')
-    )
+    sealed = F.concat(F.lit('{"cards":['), line, F.lit(f',{{"{field}":"'), seal, F.lit('"}]}'))
     options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "error"}
     parsed = F.from_json(sealed, f"cards array<struct<{CARD}>>, error string", options)
+    as_written = F.from_json(_with_quoted_values(line), CARD, {"allowUnquotedControlChars": "true"})
 
     def card_if_sealed(result: Column) -> Column:
         cards = result["cards"]
         is_sealed = (F.size(cards) == 2) & (F.get(cards, 1)[field] == seal)
-        return F.when(is_sealed & result["error"].isNull(), F.get(cards, 0))
+        card = F.when(line.rlike(_RESPELT_VALUE), as_written).otherwise(F.get(cards, 0))
+        return F.when(is_sealed & result["error"].isNull(), card)
 
     # A lambda variable holds the result, so that the line is parsed once, not once per use.
     return F.transform(F.array(parsed), card_if_sealed)[0]

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -16,6 +17,8 @@ WHOLE_LINES = [
     '{"price": 1250.50, "title": "a \\"b\\" \\u00e9", "size": null, "url": "x"}',
     '{"price":"1","price":-0.5e3,"tags":[1,{"size":2.0}],"bedrooms":3,"new":true}',
     '{"title": "\\"price\\": 1.5,", "bathrooms": false, "agent": {"title": "no"}}',
+    '{"price":{"price":2.5,"cur":"E\\"G]P"},"size":[120.50,\t1e3, [null]],"bedrooms":-0}',
+    '{"pr\\u0069ce": 12500000.50, "url": [], "ur\\u006C": null, "bedrooms": true}',
 ]
 JSON_TYPES = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null"}
 
@@ -32,6 +35,19 @@ def parsed(text: str) -> dict | None:
     return value if isinstance(value, dict) else None
 
 
+def as_written(text: str) -> dict[str, str | None]:
+    """The top-level values of a valid object: strings and null as such, others as their text."""
+    decoder, values = json.JSONDecoder(), {}
+    rest = text.strip()[1:].lstrip()
+    while rest != "}":
+        key, end = decoder.raw_decode(rest)
+        rest = re.sub(r"^\s*:\s*", "", rest[end:])
+        value, end = decoder.raw_decode(rest)
+        values[key] = value if value is None or isinstance(value, str) else rest[:end]
+        rest = rest[end:].lstrip(", \t")
+    return values
+
+
 @pytest.fixture(scope="module")
 def texts():
     chance, damaged = random.Random(8), []
@@ -53,10 +69,8 @@ def test_statuses_and_texts_agree_and_rejects_are_quarantined(spark, lines, text
         text = texts[row.line_id]
         record = parsed(text)
         assert row.status == ("malformed" if record is None else "ok"), text
-        for name in CARD_TEXTS:
-            value = (record or {}).get(name)
-            if value is None or isinstance(value, str):
-                assert row[name] == value, text
+        values = {} if record is None else as_written(text)
+        assert [row[name] for name in CARD_TEXTS] == list(map(values.get, CARD_TEXTS)), text
 
     quarantined = spark.read.parquet(Lake(root).quarantine("screened_lines")).collect()
     broken = [text for text in texts if parsed(text) is None]
