@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.functions import location
-from flatlake.operators.dedup import first_per_key, last_per_key
+from flatlake.operators.dedup import last_per_key
 from flatlake.operators.lookup import join_lookup
 from flatlake.sources.scratch import materialize
 
@@ -59,16 +59,27 @@ def _cuts(slugs: DataFrame) -> DataFrame:
 
 
 def _attested_cuts(cuts: DataFrame) -> DataFrame:
-    """Per slug its shortest prefix that is both a slug of its own and extended by others."""
+    """Per slug, the prefix that is its name, of those that are both a slug and extended by others.
+
+    Of several, a longer one is an area of its own, like 'palm-bay-heights' beside 'palm-bay',
+    unless it goes on with a word that also opens a detail of another area.
+    """
     ending = F.sum(F.when(F.col("area_name") == F.col("slug"), F.col("urls")))
     names = (
         cuts.groupBy("city", "area_name")
         .agg(((F.count("*") > 1) & (ending >= F.sum("urls") * MIN_ENDING_SHARE)).alias("is_name"))
         .where("is_name")
     )
-    candidates = join_lookup(cuts, names, ["city", "area_name"])
-    shortest = first_per_key(candidates.select(*_SLUG, "name_words"), _SLUG, ["name_words"])
-    return shortest.withColumnRenamed("name_words", "attested_words")
+    shortest = F.min(F.struct("name_words", "area_name", "next_word")).alias("shortest")
+    slugs = join_lookup(cuts, names, ["city", "area_name"]).groupBy(*_SLUG)
+    slugs = slugs.agg(shortest, F.max("name_words").alias("most_words"))
+    slugs = materialize(slugs.select(*_SLUG, "shortest.*", "most_words"), "attested")
+
+    follows_several = (F.count_distinct("area_name") > 1).alias("opens_details")
+    openers = slugs.groupBy("next_word").agg(follows_several)
+    is_detail = F.col("opens_details") | (location.is_compound(F.col("next_word")) == 1)
+    words = F.when(is_detail, F.col("name_words")).otherwise(F.col("most_words"))
+    return join_lookup(slugs, openers, ["next_word"]).select(*_SLUG, words.alias("attested_words"))
 
 
 def _clue_weights(clues: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ WATCHED_INPUTS = (
 
 # Added to both counts of a value, so that one that only a single period has stays finite.
 _SMOOTHING_ROWS = 0.5
+# Values with fewer rows say nothing on their own, and are compared as one.
+_LEAST_VALUE_ROWS = 20
 
 
 def fill_accuracy(rows: DataFrame) -> DataFrame:
@@ -51,8 +53,10 @@ def fill_accuracy(rows: DataFrame) -> DataFrame:
 def input_drift(model_rows: DataFrame, last_crawl: Column, days: int = RECENT_DAYS) -> DataFrame:
     """Per model input, the population stability index of the last ``days`` days against the rest.
 
-    By the usual reading, below 0.1 is stable and above 0.25 calls for a new fit. The index is null
-    while either period has no rows.
+    By the usual reading, below 0.1 is stable and above 0.25 calls for a new fit. Two samples of
+    one unchanged market differ too, the more so the more values an input has. Rare values are
+    therefore pooled, and the index is given less ``chance_index``, which is what such samples
+    score on average. Both are null while either period has no rows.
     """
     is_recent = F.col("scrape_date") > F.date_sub(last_crawl, days)
     texts = (F.col(name).cast("string") for name in WATCHED_INPUTS)
@@ -65,13 +69,22 @@ def input_drift(model_rows: DataFrame, last_crawl: Column, days: int = RECENT_DA
             F.count_if("is_recent").alias("recent"),
         )
     )
+    is_common = F.col("earlier") + F.col("recent") >= _LEAST_VALUE_ROWS
+    pooled = counts.groupBy("input", F.when(is_common, F.col("value"))).agg(
+        F.count_if(F.col("earlier") == 0).alias("new_values"),
+        F.sum("earlier").alias("earlier"),
+        F.sum("recent").alias("recent"),
+    )
     earlier, recent = F.col("earlier") + _SMOOTHING_ROWS, F.col("recent") + _SMOOTHING_ROWS
     # The periods' totals cancel inside the logarithm, so shares need no pass of their own.
     change = F.log(recent / earlier)
     index = F.sum(recent * change) / F.sum(recent) - F.sum(earlier * change) / F.sum(earlier)
-    return counts.groupBy("input").agg(
+    per_value = F.try_divide(F.lit(1), F.sum("earlier")) + F.try_divide(F.lit(1), F.sum("recent"))
+    chance = (F.count("*") - 1) * per_value
+    return pooled.groupBy("input").agg(
         F.sum("earlier").alias("earlier_rows"),
         F.sum("recent").alias("recent_rows"),
-        F.count_if(F.col("earlier") == 0).alias("new_values"),
-        F.when((F.sum("earlier") > 0) & (F.sum("recent") > 0), index).alias("stability_index"),
+        F.sum("new_values").alias("new_values"),
+        chance.alias("chance_index"),
+        F.when(chance.isNotNull(), F.greatest(index - chance, F.lit(0.0))).alias("stability_index"),
     )

@@ -70,7 +70,9 @@ def comparable_values(
     """Value each sale listing from all others in its area within ``size_tolerance`` of its size.
 
     No listing is paired with another. Listings are summed per area and size, and because a band of
-    relative width has a fixed width in logarithms, a range frame adds up the neighbouring sizes.
+    relative width has a fixed width in logarithms, range frames add up the neighbouring sizes.
+    Each size's largest value is kept out of its sum, so that no listing is ever subtracted from a
+    total that it dwarfs, which would leave nothing of the others.
     """
     homes = located(_per_m2(of_type(states, SALE))).where(F.col("price_numeric") > PRICE_FLOOR)
     homes = homes.select("listing_id", "area", "size_numeric", "price_numeric")
@@ -79,26 +81,28 @@ def comparable_values(
     def reach(ratio: float) -> int:
         return round(math.log(ratio) * _LOG_UNITS)
 
-    band = (
-        Window.partitionBy("area")
-        .orderBy((F.log("size_numeric") * _LOG_UNITS).cast("bigint"))
-        .rangeBetween(
-            reach(1 - size_tolerance) - _LOG_ROUNDING, reach(1 + size_tolerance) + _LOG_ROUNDING
-        )
+    by_size = Window.partitionBy("area").orderBy((F.log("size_numeric") * _LOG_UNITS).cast("bigint"))
+    smaller = by_size.rangeBetween(reach(1 - size_tolerance) - _LOG_ROUNDING, -1)
+    larger = by_size.rangeBetween(1, reach(1 + size_tolerance) + _LOG_ROUNDING)
+
+    def of_other_sizes(total: Column) -> Column:
+        return sum(F.coalesce(F.sum(total).over(side), F.lit(0)) for side in (smaller, larger))
+
+    value, same_size = price_per_m2(), ["area", "size_numeric"]
+    largest = F.col("largest")
+    sizes = join_lookup(homes, homes.groupBy(same_size).agg(F.max(value).alias("largest")), same_size)
+    below_largest = F.sum(F.when(value < largest, value).otherwise(0))
+    bands = sizes.groupBy(*same_size, largest).agg(
+        (of_other_sizes(F.count("*")) + F.count("*") - 1).alias("comparables"),
+        of_other_sizes(F.sum(value)).alias("other_sizes"),
+        (below_largest + (F.count_if(value == largest) - 1) * largest).alias("rest"),
     )
-
-    def in_band(total: Column) -> Column:
-        return F.sum(total).over(band)
-
-    bands = homes.groupBy("area", "size_numeric").agg(
-        (in_band(F.count("*")) - 1).alias("comparables"),
-        in_band(F.sum(price_per_m2())).alias("band_total"),
-    )
-    mean_of_others = (F.col("band_total") - price_per_m2()) / F.col("comparables")
+    of_own_size = F.col("rest") + (largest - value)
+    mean_of_others = (F.col("other_sizes") + of_own_size) / F.col("comparables")
     has_enough = F.col("comparables") >= min_comparables
     estimate = F.when(has_enough, mean_of_others * F.col("size_numeric"))
     return (
-        join_lookup(homes, bands, ["area", "size_numeric"])
+        join_lookup(homes, bands, same_size)
         .select(*homes.columns, "comparables", estimate.alias("estimate"))
         .withColumn("price_ratio", F.try_divide("price_numeric", "estimate"))
     )
