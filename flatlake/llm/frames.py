@@ -20,6 +20,8 @@ _LEAN_STORAGE = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Otherwise the shuffle files behind a stored table stay until some later garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both sides of the pipe to Python hold a batch or two, outside the heap that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 

@@ -22,9 +22,9 @@ from flatlake.llm.units import SPACE, Units, binary_array, text_portions, utf8_b
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # Looking segments up costs as much as the cache is large, so it is done for much text at once.
-ENCODED_BYTES_AT_ONCE = 4 * 1024 * 1024
+ENCODED_BYTES_AT_ONCE = 2_500_000
 
-_CACHED_SEGMENTS = 600_000
+_CACHED_SEGMENTS = 420_000
 _SEGMENTS_PER_STRING = 512
 # The first bytes in UTF-8 of the control characters and of all white space.
 _BLANK_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
