@@ -6,6 +6,7 @@ reads a text in lanes of ``LANE_BYTES``, many side by side, so long texts cost n
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,22 +41,24 @@ def _lanes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lanes.reshape(-1, LANE_BYTES), owners_of(counts)
 
 
+def pooled_probabilities(weights: gru.Weights, texts: pa.Array) -> pa.Array:
+    """Per text, each language's mean probability over its bytes; zeros for an empty text."""
+    (lanes, rows), languages = _lanes(texts), len(weights.bias)
+    sums = np.zeros((len(texts), languages))
+    for start in range(0, len(lanes) if languages else 0, _LANES_AT_ONCE):
+        some = slice(start, start + _LANES_AT_ONCE)
+        labelled = gru.label_positions(weights, lanes[some])
+        labelled *= (lanes[some].T != gru.PADDING)[:, None]
+        np.add.at(sums, rows[some], labelled.sum(axis=0).T)
+    sums /= np.maximum(sums.sum(axis=1, keepdims=True), 1e-9)
+    return list_array(np.full(len(texts), languages), sums.ravel())
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: tuple[str, ...]
     weights: gru.Weights
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """Per text and language, the mean probability of its bytes; zeros for an empty text."""
-        lanes, rows = _lanes(texts)
-        sums = np.zeros((len(texts), len(self.languages)))
-        for start in range(0, len(lanes) if self.languages else 0, _LANES_AT_ONCE):
-            some = slice(start, start + _LANES_AT_ONCE)
-            labelled = gru.label_positions(self.weights, lanes[some])
-            labelled *= (lanes[some].T != gru.PADDING)[:, None]
-            np.add.at(sums, rows[some], labelled.sum(axis=0).T)
-        return sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-9)
-
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, its probability ``score``, and ``lang_scores`` for all languages.
 
@@ -63,11 +66,7 @@ class LanguageModel:
         ``UNDETERMINED`` with score 0 and null ``lang_scores``, and so is every text if the model
         knows no language. Ties go to the language that sorts first.
         """
-
-        def pooled(texts: pa.Array) -> pa.Array:
-            counts = np.full(len(texts), len(self.languages))
-            return list_array(counts, self.probabilities(texts).ravel())
-
+        pooled = partial(pooled_probabilities, self.weights)
         is_known = has_letter() & F.lit(bool(self.languages))
         scores = per_text(pooled, "array<double>", text_of(), budget=2**20)
         docs = with_fields(spread(docs), F.struct(F.when(is_known, scores).alias("lang_scores")))

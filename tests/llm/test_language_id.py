@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatlake.llm import gru, queries
-from flatlake.llm.language_id import LanguageModel, fit_language_model
+from flatlake.llm.language_id import fit_language_model, pooled_probabilities
 from tests.llm.corpus import ODD_DOCS, by_place, documents
 from tests.support import table_rows
 
@@ -31,9 +31,8 @@ def test_a_position_sees_both_sides_and_a_text_none_of_its_neighbours():
     lanes = np.array([[1, 2, 3], [9, 2, 3], [1, 2, 9]])
     assert len(set(gru.label_positions(weights, lanes)[1, 0])) == 3
 
-    model = LanguageModel(("a", "b"), weights)
     unpadded = gru.label_positions(weights, np.array([list(b"word")])).mean(axis=0)[:, 0]
-    among_others = model.probabilities(pa.array(["x" * 300, "word", ""]))[1]
+    among_others = pooled_probabilities(weights, pa.array(["x" * 300, "word", ""]))[1].as_py()
     assert among_others == pytest.approx(unpadded, abs=1e-5)
 
 
