@@ -33,7 +33,8 @@ _FURNITURE_WORDS = frozenset(
 )
 _ARTICLE_WORDS = frozenset("article articlebody body content entry main post story text".split())
 # Class names such as ``has-sidebar`` or ``tag-social`` do not say what their element is.
-_ASIDE_REMARK = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+_REMARK = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A number of so many digits names no character, and Python refuses to read the longest ones.
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -54,11 +55,26 @@ class _Block(NamedTuple):
     link_length: int
 
 
-def _names(element: Element) -> set[str]:
-    if not element.attributes:
-        return set()
-    names = (element.attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
-    return set(map(str.lower, _WORD.findall(_ASIDE_REMARK.sub("", " ".join(names)))))
+class _Naming(NamedTuple):
+    """What an element's class, id and role say that it is."""
+
+    is_furniture: bool
+    is_article: bool
+    is_header: bool
+
+    @classmethod
+    def of(cls, element: Element) -> "_Naming":
+        if not element.attributes:
+            return cls(False, False, False)
+        given = " ".join(element.attributes.get(key, "") for key in _NAMING_ATTRIBUTES)
+        names = [set(map(str.lower, _WORD.findall(name))) for name in _REMARK.sub("", given).split()]
+        is_article = any(words and words <= _ARTICLE_WORDS for words in names)
+        # A whole name outweighs a word of another, as in 'post comments-open'.
+        is_furniture = any(
+            words & _FURNITURE_WORDS and (not is_article or words <= _FURNITURE_WORDS)
+            for words in names
+        )
+        return cls(is_furniture, is_article, any("header" in words for words in names))
 
 
 def _is_hidden(element: Element) -> bool:
@@ -73,7 +89,7 @@ def _is_hidden(element: Element) -> bool:
 class _ScoredPage:
     def __init__(self, page: Page):
         self._elements = page.elements
-        self._names = [_names(element) for element in page.elements]
+        self._namings = list(map(_Naming.of, page.elements))
         self._paragraphs = self._count_below("p")
         self._blocks = list(self._read_blocks(page, self._furniture()))
         self._lengths = self._subtree_sums((each.element, len(each.text)) for each in self._blocks)
@@ -105,15 +121,16 @@ class _ScoredPage:
 
     def _furniture(self) -> list[bool]:
         """Per element, whether it is or lies in something that is no part of an article."""
-        mains, titles = self._count_below("main"), self._count_below("h1")
+        mains, articles, titles = map(self._count_below, ("main", "article", "h1"))
         is_furniture, in_article, in_header = [False], [False], [False]
         for number, element in enumerate(self._elements[1:], start=1):
-            names, parent = self._names[number], element.parent
-            is_header = element.tag == "header" or "header" in names
+            naming, parent = self._namings[number], element.parent
+            is_header = element.tag == "header" or naming.is_header
             in_article.append(in_article[parent] or element.tag == "article")
             # A layout may wrap the whole article in a form, or in a box named after its sidebar.
-            wraps_article = mains[number] or (titles[number] and self._paragraphs[number] > 1)
-            is_named = element.tag == "form" or not names.isdisjoint(_FURNITURE_WORDS)
+            has_body = articles[number] or self._paragraphs[number] > 1
+            wraps_article = mains[number] or (titles[number] and has_body)
+            is_named = element.tag == "form" or naming.is_furniture
             is_furniture.append(
                 is_furniture[parent]
                 or element.tag in _FURNITURE_TAGS
@@ -155,7 +172,7 @@ class _ScoredPage:
 
     def _score(self, number: int) -> float:
         is_declared = self._elements[number].tag in ("article", "main")
-        is_named = not self._names[number].isdisjoint(_ARTICLE_WORDS)
+        is_named = self._namings[number].is_article
         points = self._points.get(number, 0)
         bonus = _ARTICLE_BONUS if is_declared else min(points, _ARTICLE_BONUS) * is_named
         return (points + bonus) * (1 - self._link_density(number))

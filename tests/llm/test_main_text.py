@@ -58,10 +58,11 @@ def test_the_article_comes_back(layout):
         ("<p>&#" + "9" * 5000 + ";", "�"),
         ("<nav>Home</nav><footer>Imprint</footer>", ""),
         ("bare text", "bare text"),
+        ('<p class="post comments-open">yes<p class="post comment">no<p id=post-nav>no', "yes"),
         ("<div>" * 20_000 + "deep" + "</i>" * 20_000, "deep"),
         ("<p>many</p>" * 20_000, "\n".join(["many"] * 20_000)),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_odd_markup(html, text):
     assert main_text(html) == text
