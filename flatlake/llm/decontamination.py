@@ -131,7 +131,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
     # A union, unlike a join on the key, also brings together the rows with a null id.
     parts = texts.drop("marks").unionByName(spans, allowMissingColumns=True)
-    parts = parts.unionByName(sources.groupBy(*DOCUMENT_KEY).agg(item_ids), allowMissingColumns=True)
+    sources = sources.groupBy(*DOCUMENT_KEY).agg(item_ids)
+    parts = parts.unionByName(sources, allowMissingColumns=True)
     found = (F.any_value(name, True).alias(name) for name in ("n_words", "spans", "item_ids"))
     return parts.groupBy(*DOCUMENT_KEY).agg(*found)
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import reduce, wraps
 from operator import and_
+from typing import ParamSpec
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from flatlake.llm.units import PORTION_BYTES, text_portions
 from flatlake.sources.scratch import scratch_path, scratch_scope, store
 
+P = ParamSpec("P")
+
 # Texts that share an id are told apart by ``variant``, a hash of the text.
 DOCUMENT_KEY = ["doc_id", "variant"]
 
@@ -70,7 +73,7 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return _store_lean(rows, scratch_path(rows.sparkSession, label))
 
 
-def stored_step[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+def stored_step(step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Store what a function of a DataFrame returns, and remove what it stored on the way."""
 
     @wraps(step)

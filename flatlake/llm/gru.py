@@ -1,6 +1,6 @@
 """A bidirectional gated recurrent network that gives every byte a probability per class.
 
-The cell is that of Cho et al. (2014), with x / sqrt(1 + x²) in the place of tanh, which has the same
+The cell is that of Cho et al. (2014), with x / sqrt(1 + x²) in place of tanh, which has the same
 shape and takes several times as long. Inputs are lanes: rows of bytes of one length, filled up with
 ``PADDING``. Both directions run in the same arrays, along an axis of length two.
 """

@@ -22,7 +22,9 @@ def registers_of(minima: np.ndarray) -> np.ndarray:
     return np.where(minima == MAX_HASH, 0, registers).astype("<u2")
 
 
-def expected_collisions(left_sizes: np.ndarray, right_sizes: np.ndarray, buckets: int) -> np.ndarray:
+def expected_collisions(
+    left_sizes: np.ndarray, right_sizes: np.ndarray, buckets: int
+) -> np.ndarray:
     """How many registers of two disjoint sets of these sizes agree by chance."""
     left, right = left_sizes[:, None] / buckets, right_sizes[:, None] / buckets
     # A bucket's minimum is exponentially distributed. Each place covers the values from ``low`` to

@@ -89,7 +89,7 @@ def candidate_pairs(
 
 
 def with_both_sides(pairs: DataFrame, items: DataFrame, name: str) -> DataFrame:
-    """``pairs`` with the column ``name`` of their item, and with the pivot's as ``pivot_<name>``."""
+    """``pairs`` with the column ``name`` of their item, and the pivot's as ``pivot_<name>``."""
     values = items.select("item", name).hint("merge")
     return pairs.join(values, "item").join(values.toDF("pivot", f"pivot_{name}"), "pivot")
 
@@ -129,7 +129,8 @@ def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity)
             for part in text_portions(batch["text"]):
                 rows, hashes = shingling.hashes(batch["text"][part])
                 order = np.argsort(hashes, kind="stable")
-                pivots, items = (each[rows[order]] for each in columns(batch[part], "pivot", "item"))
+                pivots, items = columns(batch[part], "pivot", "item")
+                pivots, items = pivots[rows[order]], items[rows[order]]
                 starts, _ = runs(hashes[order], pivots)
                 yield pa.record_batch(
                     {

@@ -67,7 +67,8 @@ class _Naming(NamedTuple):
         if not element.attributes:
             return cls(False, False, False)
         given = " ".join(element.attributes.get(key, "") for key in _NAMING_ATTRIBUTES)
-        names = [set(map(str.lower, _WORD.findall(name))) for name in _REMARK.sub("", given).split()]
+        given = _REMARK.sub("", given).split()
+        names = [set(map(str.lower, _WORD.findall(name))) for name in given]
         is_article = any(words and words <= _ARTICLE_WORDS for words in names)
         # A whole name outweighs a word of another, as in 'post comments-open'.
         is_furniture = any(
@@ -117,7 +118,7 @@ class _ScoredPage:
         return sums
 
     def _count_below(self, tag: str) -> list[int]:
-        return self._subtree_sums((n, 1) for n, each in enumerate(self._elements) if each.tag == tag)
+        return self._subtree_sums(enumerate(element.tag == tag for element in self._elements))
 
     def _furniture(self) -> list[bool]:
         """Per element, whether it is or lies in something that is no part of an article."""

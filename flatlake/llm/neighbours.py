@@ -86,7 +86,7 @@ def _build_shard(settings: GraphSettings, rows: pa.Table) -> pa.Table:
             "dimension": rows["dimension"][: len(nodes)],
             "shard": rows["shard"][: len(nodes)],
             "node": nodes,
-            "vec_ids": list_array(counts[order], ids[np.argsort(lots[kinds.ravel()], kind="stable")]),
+            "vec_ids": list_array(counts[order], ids[np.argsort(lots[kinds.ravel()], stable=True)]),
             "vector": list_array(np.full_like(nodes, vectors.shape[1]), vectors.ravel()),
             "edges": list_array(
                 np.full_like(nodes, settings.degree), graph.edges.ravel().astype(np.int32)

@@ -21,16 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.llm.arrays import (
-    changes,
-    columns,
-    mix,
-    offsets_of,
-    owners_of,
-    portions,
-    ranges,
-    runs,
-)
+from flatlake.llm.arrays import columns, mix, offsets_of, owners_of, portions, runs
 from flatlake.llm.frames import DOCUMENT_KEY, keyed_texts, stored, text_bytes
 from flatlake.llm.key_matching import is_among
 from flatlake.llm.parcels import Buckets
@@ -173,7 +164,7 @@ class _Wave:
         yield originals.filter(~is_frequent)
 
     def _separate_copies(self, records: pa.Table) -> tuple[pa.Table, pa.Table]:
-        """Set apart segments that a smaller id has too. These need no text and no certain bucket."""
+        """Set apart segments that a smaller id has too. Any bucket will do for those, textless."""
         doc_ids, starts = columns(records, "doc_id", "start")
         kinds = records["text"].combine_chunks().dictionary_encode().indices.to_numpy()
         first_ids = np.full(len(records), np.iinfo(np.int64).max)

@@ -17,7 +17,7 @@ _MATRIX_CELLS = 2**21
 
 @dataclass(frozen=True)
 class Shingling(ABC):
-    """A text's set holds every ``width`` consecutive units, or all of them as one if it has fewer."""
+    """A text's set holds every ``width`` consecutive units, or all as one if it has fewer."""
 
     width: int
 

@@ -35,7 +35,7 @@ def _leaves(segments: np.ndarray, per_leaf: int = SEGMENTS_PER_LEAF) -> np.ndarr
 
 
 class SegmentTree:
-    """Rows of characters and tokens. Row 1 is the root, and row n has the children 2n and 2n + 1."""
+    """Rows of characters and tokens. Row 1 is the root; row n has the children 2n and 2n + 1."""
 
     def __init__(self, nodes: np.ndarray):
         self.nodes = nodes
@@ -190,7 +190,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
 def apply_edits(counted: DataFrame, edits: Column, tokenizer_path: str | None = None) -> DataFrame:
     """Edit the ``text`` of counted rows, and bring ``n_tokens`` and ``token_tree`` up to date.
 
-    ``counted`` comes from ``count_tokens`` or from this function, with the same tokenizer. ``edits``
+    ``counted`` comes from ``count_tokens`` or this function, with the same tokenizer. ``edits``
     has the type ``EDITS``: each replaces the code points from ``start`` up to ``end`` of the text
     as it was before all of them. They apply by position, ties in their given order. A range is
     clipped to the text and to what earlier edits left. A null replacement deletes, a null list,
@@ -207,4 +207,5 @@ def apply_edits(counted: DataFrame, edits: Column, tokenizer_path: str | None =
                 yield _apply(encoder, *(array[part] for array in arrays))
 
     apply = F.arrow_udf(edit, f"text string, {_COUNTED}, n_reencoded_chars long")
-    return with_fields(counted, apply.asNondeterministic()(text_of(), "token_tree", edits.cast(EDITS)))
+    revised = apply.asNondeterministic()(text_of(), "token_tree", edits.cast(EDITS))
+    return with_fields(counted, revised)

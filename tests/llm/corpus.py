@@ -108,7 +108,7 @@ def covered_by_earlier(docs: Sequence[tuple[int | None, Sequence]], width: int)
         for _, window in windows(*doc):
             first[window] = min(first.get(window, doc[0]), doc[0])
     return [
-        {at + step for at, window in windows(*doc) if first[window] < doc[0] for step in range(width)}
+        {at + n for at, window in windows(*doc) if first[window] < doc[0] for n in range(width)}
         for doc in docs
     ]
 

@@ -24,7 +24,8 @@ def tagged(paragraphs: list[str] = PARAGRAPHS, form: str = "<p>{}</p>") -> str:
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>
         <header>{H1}<p>By a writer</p></header>{tagged()}<footer>Share</footer></article>
-        <section id=comments><article>{CHATTER}</article></section></main><aside>{CHATTER}</aside>""",
+        <section id=comments><article>{CHATTER}</article></section></main>
+        <aside>{CHATTER}</aside>""",
     "class names": f"""<div class="cookie-notice"><p>We use cookies, many, many cookies.</div>
         <div class="page has-sidebar"><div class=post>{H1}{tagged(PARAGRAPHS[:2])}
         <div class="ad">Buy, buy, buy</div><p style="display: none">Hidden</p>

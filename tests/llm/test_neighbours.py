@@ -75,7 +75,8 @@ def test_recall_and_exact_scores_over_shards_when_a_third_are_copies(spark):
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
-    usable = [(0, [1, 0]), (0, [1, 0]), (2, [2, 1]), (1, [2, -1]), (3, [-(2.0**100), 0]), (3, [5, 5])]
+    usable = [(0, [1, 0]), (0, [1, 0]), (2, [2, 1]), (1, [2, -1])]
+    usable += [(3, [-(2.0**100), 0]), (3, [5, 5])]
     odd = [None, [], [0, 0], [1, None], [math.nan, 1], [math.inf, 1], [1, 2, 3]]
     rows = embeddings(spark, [*usable, *enumerate(odd, 10), (None, [9, 9])])
     found = search_index(build_index(rows), rows.where("vec_id = 0 or vec_id >= 10"))

@@ -17,7 +17,8 @@ def test_query_matches_its_statement(spark, corpus_dir, query):
     connection = duckdb.connect()
     for name in ("documents", "benchmark"):
         connection.execute(f"CREATE VIEW {name} AS FROM '{corpus_dir}/{name}.parquet'")
-    result, expected = query(spark, corpus_dir), connection.sql(queries.reference_sql(query.__name__))
+    result = query(spark, corpus_dir)
+    expected = connection.sql(queries.reference_sql(query.__name__))
     assert result.columns == expected.columns
     assert same_rows(result.collect(), expected.fetchall())
 

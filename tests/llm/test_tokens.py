@@ -41,7 +41,7 @@ def with_edits(rows, edits: list):
 
 
 def test_counts_stay_exact_through_several_revisions(spark, ids_of):
-    chance = random.Random(2)
+    chance, lengths = random.Random(2), [3, 3, 900]
     docs = ODD_DOCS + [(n, tricky_text(chance, 600)) for n in range(300)]
     rows = count_tokens(documents(spark, docs, clashing=True))
     texts = [text or "" for _, text in docs]
@@ -51,7 +51,7 @@ def test_counts_stay_exact_through_several_revisions(spark, ids_of):
         for place, text in enumerate(texts):
             bounds = sorted(chance.choices(range(len(text) + 1), k=2 * chance.randrange(5)))
             own = [
-                (start, chance.choice([start, end]), tricky_text(chance, chance.choice([3, 3, 900])))
+                (start, chance.choice([start, end]), tricky_text(chance, chance.choice(lengths)))
                 for start, end in zip(bounds[::2], bounds[1::2])
             ]
             for start, end, replacement in reversed(own):
@@ -119,7 +119,8 @@ def test_sequences_hold_every_id_once_without_gaps(spark, ids_of):
         expected.update((doc_id, len(ids), *entry) for entry in enumerate(ids))
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         ids = np.frombuffer(piece.token_ids, "<u4").tolist()
-        found.update((piece.doc_id, piece.doc_tokens, *each) for each in enumerate(ids, piece.start))
+        placed = enumerate(ids, piece.start)
+        found.update((piece.doc_id, piece.doc_tokens, *entry) for entry in placed)
         assert (piece.offset, piece.length) == (filled[piece.sequence_id], len(ids))
         filled[piece.sequence_id] += piece.length
     assert found == expected
