@@ -45,7 +45,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
     kept = cut.where(is_unchanged | F.col("kept_text").rlike(r"\S"))
-    return kept.select(F.when(is_unchanged, F.col("row")).otherwise(row).alias("row")).select("row.*")
+    return kept.withColumn("row", F.when(is_unchanged, F.col("row")).otherwise(row)).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
