@@ -40,7 +40,8 @@ def _with_quoted_values(line: Column) -> Column:
             .when(depth == 1, F.regexp_replace(piece, _NEXT_BARE_VALUE, '$1"$2"'))
             .otherwise(F.regexp_replace(piece, r'["\\]', r"\\$0"))
         )
-        return state(F.concat(done["text"], written), depth + opens.cast("int") - closes.cast("int"))
+        step = opens.cast("int") - closes.cast("int")
+        return state(F.concat(done["text"], written), depth + step)
 
     def state(text: Column, depth: Column) -> Column:
         return F.struct(text.alias("text"), depth.alias("depth"))

@@ -15,10 +15,11 @@ from flatlake.schemas import (
     SILVER_PARTITIONS,
     column_names,
 )
+from flatlake.sources import files
 from flatlake.sources.csv_exports import read_csv, write_csv
 from flatlake.sources.lake import Lake
 from flatlake.sources.partitions import replace_partitions, replace_table
-from flatlake.sources.silver_store import between, read_silver
+from flatlake.sources.silver_store import Day, between, read_days, read_silver, stored_days
 
 SALE_TABLE = "sale_by_area"
 YIELD_TABLE = "rental_yield"
@@ -26,7 +27,7 @@ FAIR_VALUE_TABLE = "fair_value"
 LISTINGS_EXPORT = "listings"
 RECENT_DAYS = 7
 
-_EXPORT_SCHEMAS = {
+EXPORT_SCHEMAS = {
     SALE_TABLE: SALE_GOLD,
     YIELD_TABLE: RENTAL_YIELD,
     FAIR_VALUE_TABLE: FAIR_VALUE_EXPORT,
@@ -44,7 +45,7 @@ def publish_summary(summary: DataFrame, root: str, name: str) -> DataFrame:
 
 
 def read_export(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_csv(spark, Lake(root).export(name), _EXPORT_SCHEMAS[name])
+    return read_csv(spark, Lake(root).export(name), EXPORT_SCHEMAS[name])
 
 
 def build_sale_gold(spark: SparkSession, root: str) -> DataFrame:
@@ -52,17 +53,27 @@ def build_sale_gold(spark: SparkSession, root: str) -> DataFrame:
     return publish_summary(market.sale_market(read_silver(spark, root)), root, SALE_TABLE)
 
 
+def publish_markets(sale: DataFrame, rent: DataFrame, root: str) -> DataFrame:
+    """Replace both Gold tables, given the figures per area of both markets; return the yields."""
+    sale = publish_summary(sale, root, SALE_TABLE)
+    return publish_summary(market.rental_yield(sale, rent), root, YIELD_TABLE)
+
+
 def build_gold(spark: SparkSession, root: str) -> DataFrame:
     """Replace both the sale figures and the rental yield per area; return the yield table."""
-    sale = build_sale_gold(spark, root)
-    rent = market.rent_market(read_silver(spark, root))
-    return publish_summary(market.rental_yield(sale, rent), root, YIELD_TABLE)
+    silver = read_silver(spark, root)
+    return publish_markets(market.sale_market(silver), market.rent_market(silver), root)
+
+
+def read_gold(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The columns of a stored Gold table that its export has."""
+    return files.read_parquet_if_any(spark, Lake(root).gold(name), EXPORT_SCHEMAS[name])
 
 
 def check_sale_gold(spark: SparkSession, root: str) -> None:
     """Fail unless the stored sale Gold accounts for every Silver sale row."""
     silver_rows = of_type(read_silver(spark, root), SALE).count()
-    gold = spark.read.schema(SALE_GOLD).parquet(Lake(root).gold(SALE_TABLE))
+    gold = read_gold(spark, root, SALE_TABLE)
     gold_rows = gold.agg(F.sum("listing_count")).first()[0] or 0
     if gold_rows != silver_rows:
         raise RuntimeError(f"sale Gold counts {gold_rows} rows, but Silver holds {silver_rows}")
@@ -75,17 +86,18 @@ def sale_market_between(
 
     ``end`` defaults to the last stored day, and ``start`` to a week that ends with it.
     """
-    silver = read_silver(spark, root)
-    end = end or _last_stored_day(silver)
-    if start is None and end is not None:
-        start = end - timedelta(days=RECENT_DAYS - 1)
+    days = stored_days(spark, root)
+    end = end or _last_date_with_rows(spark, root, days) or date.max
+    start = start or end - timedelta(days=RECENT_DAYS - 1)
+    silver = read_days(spark, root, [day for day in days if start <= day[1] <= end])
     days_seen = F.count_distinct("scrape_date").alias("days_seen")
     return market.sale_market(between(silver, start, end), days_seen)
 
 
-def _last_stored_day(silver: DataFrame) -> date | None:
-    # The date is a partition value, so this reads no column of any file.
-    return silver.agg(F.max("scrape_date")).first()[0]
+def _last_date_with_rows(spark: SparkSession, root: str, days: list[Day]) -> date | None:
+    newest_first = sorted(days, key=lambda day: day[1], reverse=True)
+    with_rows = (day[1] for day in newest_first if not read_days(spark, root, [day]).isEmpty())
+    return next(with_rows, None)
 
 
 def daily_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +107,7 @@ def daily_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def export_listings(silver: DataFrame, root: str) -> DataFrame:
     """Replace the CSV export of cleaned listings, written in parallel; return it as read back."""
-    columns = column_names(_EXPORT_SCHEMAS[LISTINGS_EXPORT])
+    columns = column_names(EXPORT_SCHEMAS[LISTINGS_EXPORT])
     write_csv(silver.select(*columns), Lake(root).export(LISTINGS_EXPORT))
     return read_export(silver.sparkSession, root, LISTINGS_EXPORT)
 

@@ -12,15 +12,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatlake.jobs.rules_log import record_rules
 from flatlake.plans import bronze, crawl, silver
+from flatlake.plans.crawl import DEFAULT_CRAWL, CrawlSettings
 from flatlake.plans.silver import DEFAULT_RULES, CleaningRules
-from flatlake.schemas import BRONZE_COLUMNS, LISTING_TYPES, SILVER_PARTITIONS, require_columns
+from flatlake.schemas import BRONZE_COLUMNS, require_columns
 from flatlake.sources import bronze_files
 from flatlake.sources.lake import Lake
 from flatlake.sources.partitions import replace_partitions, replace_table
 from flatlake.sources.run_log import StageLog
-from flatlake.sources.scratch import materialize
-from flatlake.sources.silver_store import Day, between, days_of, write_silver
+from flatlake.sources.scratch import materialize, scratch_scope
+from flatlake.sources.silver_store import Day, between, days_of, stored_days, write_silver
 from flatlake.sources.tables import spread
 
 log = logging.getLogger(__name__)
@@ -43,7 +45,11 @@ def _dates(days: Collection[Day]) -> set[tuple[date]]:
 
 
 def extract_cards(
-    pages: DataFrame, searches: DataFrame, folder: str, dates: Collection[date] | None = None
+    pages: DataFrame,
+    searches: DataFrame,
+    folder: str,
+    dates: Collection[date] | None = None,
+    settings: CrawlSettings = DEFAULT_CRAWL,
 ) -> CrawlResult:
     """Write the cards of the planned pages of ``dates`` (default: all) as Bronze files.
 
@@ -51,18 +57,18 @@ def extract_cards(
     """
     if dates is not None:
         pages = pages.where(F.col("scrape_date").isin(list(dates)))
-    fetches = crawl.parse_fetches(spread(pages), crawl.search_lookup(searches))
+    fetches = crawl.parse_fetches(spread(pages), crawl.search_lookup(searches), landing_cards=False)
     fetches = materialize(fetches, "fetches")
     crawled = days_of(fetches)
-    plan = crawl.plan_pages(fetches)
+    plan = materialize(crawl.plan_pages(fetches, settings), "plan")
 
     failed = materialize(crawl.missing_pages(plan, fetches), "failed")
     replace_partitions(failed, f"{folder}/{FAILED_PAGES}", ["scrape_date"], _dates(crawled))
     log.info("%d planned pages failed; see %s/%s", failed.count(), folder, FAILED_PAGES)
 
-    cards = materialize(crawl.planned_cards(plan, fetches), "cards")
+    cards = crawl.planned_cards(plan, fetches)
     bronze_files.write_cards(cards, folder, owned=crawled)
-    counts = {row[:2]: row[2] for row in cards.groupBy(*SILVER_PARTITIONS).count().collect()}
+    counts = {row[:2]: row[2] for row in crawl.planned_card_counts(plan, fetches).collect()}
     saved = {day: counts.get(day, 0) for day in crawled}
     for (listing_type, day), count in saved.items():
         log.info("saved %d %s cards for %s", count, listing_type, day)
@@ -80,16 +86,16 @@ def clean_files(
     Malformed lines go to the quarantine table 'bronze_lines' and never fail the job. Files that are
     not named for a listing type and a day, such as unfinished uploads, are not read.
     """
-    lake = Lake(root)
-    found = bronze_files.find_files(spark, lake.bronze, dates)
-    scanned = bronze.split_scan(bronze_files.read_lines(spark, found))
-    days = set(found.values())
-
-    rejected = bronze.rejected_lines(scanned)
-    replace_partitions(rejected, lake.quarantine("bronze_lines"), ["scrape_date"], _dates(days))
-    write_silver(silver.clean(bronze.usable_records(scanned), rules), root, owned=days)
-
-    line_counts = dict(scanned.groupBy("status").count().collect())
+    found = bronze_files.find_files(spark, Lake(root).bronze, dates)
+    days, quarantine = set(found.values()), Lake(root).quarantine("bronze_lines")
+    record_rules(spark, root, rules)
+    with scratch_scope(spark):
+        scanned = bronze.split_scan(bronze_files.read_lines(spark, found))
+        rejected, records = bronze.rejected_lines(scanned), bronze.usable_records(scanned)
+        replace_partitions(rejected, quarantine, ["scrape_date"], _dates(days))
+        offers = bronze.with_unique_ids(silver.distinct_offers(records, rules))
+        write_silver(silver.describe_offers(offers, rules), root, owned=days)
+        line_counts = dict(scanned.groupBy("status").count().collect())
     log.info("cleaned %d files; lines by status: %s", len(found), line_counts)
     return line_counts
 
@@ -108,9 +114,20 @@ def build_silver(
     end: date | None = None,
     rules: CleaningRules = DEFAULT_RULES,
 ) -> None:
-    """Clean the rows of a Bronze table from ``start`` to ``end`` (default: all) into Silver."""
+    """Replace the days of Silver from ``start`` to ``end`` by the cleaned rows of a Bronze table.
+
+    An end that is not given is the table's own. A stored day of the range without rows is emptied.
+    """
     require_columns(bronze_rows, BRONZE_COLUMNS, "Bronze input")
-    write_silver(silver.clean(between(bronze_rows, start, end), rules), root)
+    spark, cards = bronze_rows.sparkSession, between(bronze_rows, start, end)
+    owned = set()
+    if stored := stored_days(spark, root):
+        owned = set(days_of(cards))
+        first = start or min((day for _, day in owned), default=date.max)
+        last = end or max((day for _, day in owned), default=date.min)
+        owned |= {day for day in stored if first <= day[1] <= last}
+    record_rules(spark, root, rules)
+    write_silver(silver.clean(cards, rules), root, owned)
 
 
 def rerun_day(
@@ -120,8 +137,7 @@ def rerun_day(
 
     The day is replaced for all listing types, so ``bronze_rows`` must hold all of its cards.
     """
-    cleaned = silver.clean(between(bronze_rows, day, day), rules)
-    write_silver(cleaned, root, owned=[(listing_type, day) for listing_type in LISTING_TYPES])
+    build_silver(bronze_rows, root, day, day, rules)
 
 
 def ingest_days(
@@ -131,6 +147,7 @@ def ingest_days(
     dates: Collection[date] | None = None,
     run_id: str | None = None,
     rules: CleaningRules = DEFAULT_RULES,
+    settings: CrawlSettings = DEFAULT_CRAWL,
 ) -> None:
     """The daily run: land the cards of ``dates`` (default: all) as Bronze files, then clean those.
 
@@ -139,5 +156,6 @@ def ingest_days(
     """
     spark, lake = pages.sparkSession, Lake(root)
     stages = StageLog(spark, lake.run("daily_ingest", run_id or uuid.uuid4().hex))
-    stages.run("bronze", lambda: extract_cards(pages, searches, lake.bronze, dates))
+    with scratch_scope(spark):
+        stages.run("bronze", lambda: extract_cards(pages, searches, lake.bronze, dates, settings))
     stages.run("silver", lambda: clean_files(spark, root, dates, rules))

@@ -1,18 +1,20 @@
 """Checks on raw input: which lines are usable, what shape they have, and when they arrived."""
 
-from pyspark.sql import Column, DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlake.functions.json_lines import field_types, is_blank, parse_card
 from flatlake.functions.measures import landing_delay_days, week_start
-from flatlake.schemas import CARD_TEXTS
+from flatlake.schemas import CARD_TEXTS, RENT, SILVER_PARTITIONS
 from flatlake.sources.bronze_files import day_in_name
 from flatlake.sources.scratch import materialize
 
 OK, BLANK, MALFORMED, STRAY = STATUSES = ("ok", "blank", "malformed", "stray")
 
-# Row ids of file records keep the day above this many bits of content hash.
-_HASH_BITS = 40
+# The id of a file record holds its day, a bit for its type, a lot and its number in that lot.
+_LOTS, _NUMBERS = 2**18, 2**22
 # With this many counters the sketch of frequent urls errs by under 0.2% of a group's rows.
 _TRACKED_URLS = 1500
 # The tasks' sketches of one week are merged in this many bundles, and then the bundles into one.
@@ -23,6 +25,12 @@ def _has_status(*statuses: str) -> Column:
     return F.col("status").isin(*statuses)
 
 
+@cache
+def _card_of_line() -> Column:
+    """Built once, since that takes many calls into the JVM and every batch of a stream needs it."""
+    return parse_card(F.col("line_text"))
+
+
 def scan_lines(lines: DataFrame) -> DataFrame:
     """Add to rows of file_name and line_text their status, listing_type, scrape_date and texts.
 
@@ -33,7 +41,7 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     named = lines.withColumns({"listing_type": listing_type, "scrape_date": scrape_date})
     is_stray = F.col("scrape_date").isNull()
     # Filters are not pushed through a generator, so none of them parses the line a second time.
-    card = F.explode(F.array(F.when(~is_stray, parse_card(F.col("line_text")))))
+    card = F.explode(F.array(F.when(~is_stray, _card_of_line())))
     status = (
         F.when(is_stray, STRAY)
         .when(F.col("card").isNotNull(), OK)
@@ -61,15 +69,31 @@ def rejected_lines(scanned: DataFrame) -> DataFrame:
 def usable_records(scanned: DataFrame) -> DataFrame:
     """The 'ok' lines as Bronze rows.
 
-    Files carry no load number, so row_id is made of the day and a hash of the record. Earlier days
-    get lower ids, and which of two repeats survives does not depend on how files are split.
+    Files carry no load number, so for now row_id is a hash of the record. Which of two repeats
+    survives then does not depend on how files are split. See ``with_unique_ids`` for the survivors.
     """
-    day_part = F.shiftleft(F.unix_date("scrape_date").cast("bigint"), _HASH_BITS)
-    record = F.to_json(F.struct("listing_type", *CARD_TEXTS))
-    row_id = day_part + F.pmod(F.xxhash64(record), F.lit(1 << _HASH_BITS))
-    return scanned.where(_has_status(OK)).select(
-        row_id.alias("row_id"), "listing_type", "scrape_date", *CARD_TEXTS
-    )
+    row_id = F.xxhash64(F.to_json(F.struct(*CARD_TEXTS))).alias("row_id")
+    return scanned.where(_has_status(OK)).select(row_id, *SILVER_PARTITIONS, *CARD_TEXTS)
+
+
+def with_unique_ids(offers: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Give distinct file records ids that no other has, also none of the ``stored`` of their days.
+
+    Earlier days get lower ids. A day's records are dealt into lots by their hash and counted off in
+    each, so no task sees more than a sliver of a day.
+    """
+    lot = F.pmod("row_id", F.lit(_LOTS))
+    in_lot = Window.partitionBy(*SILVER_PARTITIONS, lot).orderBy("row_id", "url", "price")
+    number, numbered = F.row_number().over(in_lot), offers
+    if stored is not None:
+        last = F.max(F.pmod("row_id", F.lit(_NUMBERS))).alias("last_number")
+        per_day = F.broadcast(stored.groupBy(*SILVER_PARTITIONS).agg(last))
+        numbered = offers.join(per_day, list(SILVER_PARTITIONS), "left")
+        number += F.coalesce("last_number", F.lit(0))
+    is_rent = (F.col("listing_type") == RENT).cast("int")
+    day = F.unix_date("scrape_date").cast("bigint") * 2 + is_rent
+    row_id = (day * _LOTS + lot) * _NUMBERS + number
+    return numbered.withColumn("row_id", row_id).select(*offers.columns)
 
 
 def file_audit(scanned: DataFrame) -> DataFrame:

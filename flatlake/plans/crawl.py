@@ -3,6 +3,8 @@
 Pages are parsed where they lie, before any join or de-duplication, so HTML is never shuffled.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,6 @@ from flatlake.operators.dedup import last_per_key
 from flatlake.operators.lookup import Lookup
 from flatlake.schemas import CARD_TEXTS
 
-CARDS_PER_PAGE = 20
-PAGE_LIMIT = 30
 PAGE_KEY = ("search_id", "scrape_date", "page_no")
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
@@ -21,6 +21,21 @@ _HTTP_OK = 200
 _MAX_COUNT_DIGITS = 18
 
 
+@dataclass(frozen=True)
+class CrawlSettings:
+    """How many result pages the crawler takes of a search at most, and how many cards fill one."""
+
+    page_limit: int = 30
+    cards_per_page: int = 20
+
+    def __post_init__(self):
+        if self.page_limit < 1 or self.cards_per_page < 1:
+            raise ValueError("the page limit and the cards per page must be at least 1")
+
+
+DEFAULT_CRAWL = CrawlSettings()
+
+
 def succeeded() -> Column:
     return F.col("status_code") == _HTTP_OK
 
@@ -29,14 +44,17 @@ def search_lookup(searches: DataFrame) -> Lookup:
     return Lookup(searches, ["search_id"])
 
 
-def parse_fetches(pages: DataFrame, searches: Lookup) -> DataFrame:
+def parse_fetches(pages: DataFrame, searches: Lookup, landing_cards: bool = True) -> DataFrame:
     """The fetches of known searches, with their settings and with what the html holds in its place.
 
     ``cards`` is an array of the six card texts, empty for a failed fetch. ``result_count`` is the
-    number of results that a landing page advertises.
+    number of results that a landing page advertises. Without ``landing_cards`` that is all
+    that a landing page is read for.
     """
     html, digits = F.when(succeeded(), F.col("html")), F.col("result_count")
     landing_html = F.when(F.col("page_no").isNull(), html)
+    if not landing_cards:
+        html = F.when(F.col("page_no").isNotNull(), html)
     read = {"cards": read_cards(html), "result_count": result_count_digits(landing_html)}
 
     def with_url(card: Column) -> Column:
@@ -62,10 +80,9 @@ def latest_successes(fetches: DataFrame) -> DataFrame:
     return last_per_key(fetches.where(succeeded()), PAGE_KEY, FETCH_ORDER)
 
 
-def plan_pages(
-    fetches: DataFrame, cards_per_page: int = CARDS_PER_PAGE, page_limit: int = PAGE_LIMIT
-) -> DataFrame:
+def plan_pages(fetches: DataFrame, settings: CrawlSettings = DEFAULT_CRAWL) -> DataFrame:
     """The result pages that each crawl should fetch, going by the count on its landing page."""
+    cards_per_page, page_limit = settings.cards_per_page, settings.page_limit
     total_pages = F.expr(f"(result_count + {cards_per_page - 1:d}) div {cards_per_page:d}")
     page_numbers = F.sequence(F.lit(1), F.least("total_pages", F.lit(page_limit)).cast("int"))
     page_url = F.concat("base_url", "search_path", F.lit("?page="), F.col("page_no").cast("string"))
@@ -91,11 +108,20 @@ def missing_pages(plan: DataFrame, fetches: DataFrame) -> DataFrame:
     )
 
 
+def _planned_fetches(plan: DataFrame, fetches: DataFrame) -> DataFrame:
+    chosen = latest_successes(fetches.where(F.col("page_no").isNotNull()))
+    return chosen.join(plan, list(PAGE_KEY), "left_semi")
+
+
+def planned_card_counts(plan: DataFrame, fetches: DataFrame) -> DataFrame:
+    """How many ``planned_cards`` each listing type and day has. Shuffles no card."""
+    sizes = _planned_fetches(plan, fetches.withColumn("cards", F.size("cards.price")))
+    return sizes.groupBy("listing_type", "scrape_date").agg(F.sum("cards").alias("cards"))
+
+
 def planned_cards(plan: DataFrame, fetches: DataFrame) -> DataFrame:
     """The cards of the planned pages, each page taken from the fetch that counts."""
-    chosen = latest_successes(fetches.where(F.col("page_no").isNotNull()))
-    planned = chosen.join(plan, list(PAGE_KEY), "left_semi")
-    cards = explode_cards(planned, *PAGE_KEY, "listing_type")
+    cards = explode_cards(_planned_fetches(plan, fetches), *PAGE_KEY, "listing_type")
     return cards.select(*PAGE_KEY, "card_no", "listing_type", *CARD_TEXTS)
 
 

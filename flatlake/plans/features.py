@@ -115,7 +115,9 @@ class Preparation:
         return cls.from_tables(price_floor, bin_means(priced), frequent)
 
     @classmethod
-    def from_tables(cls, price_floor: float, means: DataFrame, frequent: DataFrame) -> "Preparation":
+    def from_tables(
+        cls, price_floor: float, means: DataFrame, frequent: DataFrame
+    ) -> "Preparation":
         return cls(price_floor, means, Lookup(frequent, ["compound_raw"], rows_per_key="row_count"))
 
     def apply(self, priced: DataFrame) -> DataFrame:

@@ -60,6 +60,11 @@ def rental_yield(sale: DataFrame, rent: DataFrame) -> DataFrame:
     return with_yield(located(sale).join(rent, "area"))
 
 
+def with_any_yield(sale: DataFrame, yields: DataFrame) -> DataFrame:
+    """Every area's sale figures, with its rents and yield where it has them."""
+    return sale.join(yields.drop(*sale.drop("area").columns), "area", "left")
+
+
 def both_markets(listings: DataFrame, *group: str) -> DataFrame:
     """Sale figures, rent figures and yield per located area and ``group``, in one aggregation.
 
@@ -100,11 +105,11 @@ def city_rollup(listings: DataFrame, cities: Sequence[str] = location.ALL_CITIES
     return figures.where(F.col("listing_count") > 0).select(grain.alias("grain"), "*")
 
 
-def daily_sale_sums(listings: DataFrame) -> DataFrame:
-    """Per day and area, the sums and counts from which the sale figures of any days follow."""
+def daily_sums(listings: DataFrame) -> DataFrame:
+    """Per listing type, day and area, the sums and counts that the figures of any days need."""
     return (
-        with_named_area(of_type(listings, SALE))
-        .groupBy("scrape_date", "area")
+        with_named_area(listings)
+        .groupBy("listing_type", "scrape_date", "area")
         .agg(
             F.count("*").alias("listing_count"),
             F.sum("price_numeric").alias("price_sum"),
@@ -115,9 +120,21 @@ def daily_sale_sums(listings: DataFrame) -> DataFrame:
     )
 
 
-def sale_market_from_sums(daily_sums: DataFrame) -> DataFrame:
-    """What ``sale_market`` gives for the days behind ``daily_sums``."""
-    return daily_sums.groupBy("area").agg(
+def daily_sale_sums(listings: DataFrame) -> DataFrame:
+    return daily_sums(of_type(listings, SALE)).drop("listing_type")
+
+
+def rent_market_from_sums(sums: DataFrame) -> DataFrame:
+    """What ``rent_market`` gives for the located areas and the days behind ``sums``."""
+    return sums.groupBy("area").agg(
+        F.sum("listing_count").alias("rent_listing_count"),
+        F.try_divide(F.sum("price_sum"), F.sum("price_count")).alias("avg_monthly_rent"),
+    )
+
+
+def sale_market_from_sums(sums: DataFrame) -> DataFrame:
+    """What ``sale_market`` gives for the days behind ``sums``."""
+    return sums.groupBy("area").agg(
         F.sum("listing_count").alias("listing_count"),
         *(
             F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(f"avg_{name}")

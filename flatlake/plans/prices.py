@@ -81,7 +81,8 @@ def comparable_values(
     def reach(ratio: float) -> int:
         return round(math.log(ratio) * _LOG_UNITS)
 
-    by_size = Window.partitionBy("area").orderBy((F.log("size_numeric") * _LOG_UNITS).cast("bigint"))
+    log_size = (F.log("size_numeric") * _LOG_UNITS).cast("bigint")
+    by_size = Window.partitionBy("area").orderBy(log_size)
     smaller = by_size.rangeBetween(reach(1 - size_tolerance) - _LOG_ROUNDING, -1)
     larger = by_size.rangeBetween(1, reach(1 + size_tolerance) + _LOG_ROUNDING)
 
@@ -90,7 +91,8 @@ def comparable_values(
 
     value, same_size = price_per_m2(), ["area", "size_numeric"]
     largest = F.col("largest")
-    sizes = join_lookup(homes, homes.groupBy(same_size).agg(F.max(value).alias("largest")), same_size)
+    maxima = homes.groupBy(same_size).agg(F.max(value).alias("largest"))
+    sizes = join_lookup(homes, maxima, same_size)
     below_largest = F.sum(F.when(value < largest, value).otherwise(0))
     bands = sizes.groupBy(*same_size, largest).agg(
         (of_other_sizes(F.count("*")) + F.count("*") - 1).alias("comparables"),

@@ -17,6 +17,8 @@ from flatlake.sources.partitions import replace_partitions
 from flatlake.sources.silver_store import Day
 from flatlake.sources.tables import literal_table
 
+FILE_LISTING = "path string, modificationTime timestamp, length bigint, scrape_date date"
+
 _NAME_FORMAT = "listings_%s_%s.jsonl"
 _NAME = rf"listings_({'|'.join(LISTING_TYPES)})_((?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})\.jsonl"
 _FOLDER_PREFIX = "file_name="
@@ -57,17 +59,26 @@ def read_lines(spark: SparkSession, paths: Collection[str]) -> DataFrame:
     if not paths:
         return literal_table(spark, [], "file_name string, line_text string")
     lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-    name = F.regexp_extract("_metadata.file_path", rf"({_NAME})(?:/[^/]*)?\z", 1)
+    name = _name_in_path("_metadata.file_path")
     return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))
 
 
-def fingerprint(spark: SparkSession, paths: Collection[str]) -> str:
-    """A text that changes when a file is added, extended or replaced. Reads no content."""
+def _name_in_path(path: str) -> Column:
+    return F.regexp_extract(path, rf"({_NAME})(?:/[^/]*)?\z", 1)
+
+
+def list_files(spark: SparkSession, paths: Collection[str]) -> DataFrame:
+    """A ``FILE_LISTING`` of what ``find_files`` found. Reads no content."""
     if not paths:
-        return "empty"
-    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+        return literal_table(spark, [], FILE_LISTING)
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).drop("content")
+    return listing.withColumn("scrape_date", day_in_name(_name_in_path("path"))[1])
+
+
+def fingerprint(spark: SparkSession, paths: Collection[str]) -> str:
+    """A text that changes when a file is added, extended or replaced."""
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return listing.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
+    return list_files(spark, paths).agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
 
 
 def write_cards(cards: DataFrame, folder: str, owned: Collection[Day] = ()) -> None:

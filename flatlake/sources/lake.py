@@ -27,6 +27,11 @@ class Lake:
         """One Parquet table per listing type, in ``listing_type=<type>``, partitioned by day."""
         return self._path("silver")
 
+    @property
+    def dashboard(self) -> str:
+        """The published releases, each a folder of three CSV exports."""
+        return self._path("dashboard")
+
     def gold(self, name: str) -> str:
         return self._path("gold", name)
 

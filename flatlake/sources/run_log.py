@@ -1,6 +1,6 @@
 """What a job remembers between runs, so that a stopped run can be picked up again.
 
-Both logs are folders of small notes that are only ever added. One run at a time may write to each.
+The logs are folders of small notes that are only ever added. One run at a time may write to each.
 """
 
 import logging
@@ -16,6 +16,29 @@ from flatlake.sources import files
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class NoteLog:
+    """Numbered notes. Adding one is atomic, so the last can say which version of a thing counts."""
+
+    spark: SparkSession
+    folder: str
+
+    def __len__(self) -> int:
+        return len(files.list_names(self.spark, self.folder))
+
+    def read(self, number: int) -> dict:
+        return files.read_note(self.spark, f"{self.folder}/{number}")
+
+    def newest_first(self) -> Iterator[dict]:
+        return map(self.read, reversed(range(len(self))))
+
+    def last(self) -> dict | None:
+        return next(self.newest_first(), None)
+
+    def append(self, note: dict) -> None:
+        files.write_note(self.spark, f"{self.folder}/{len(self)}", note)
+
+
 @dataclass(frozen=True)
 class StageLog:
     """The finished stages of one run of a job with several stages."""

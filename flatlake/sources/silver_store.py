@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatlake.schemas import SILVER, SILVER_COLUMNS, SILVER_PARTITIONS
+from flatlake.schemas import LISTING_TYPES, SILVER, SILVER_COLUMNS, SILVER_PARTITIONS
 from flatlake.sources import files
 from flatlake.sources.lake import Lake
 from flatlake.sources.partitions import partitioned_writer, replace_partitions
+from flatlake.sources.tables import literal_table
 
 Day = tuple[str, date]
 
@@ -37,6 +38,25 @@ def read_silver(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SILVER).parquet(Lake(root).silver).select(*SILVER_COLUMNS)
 
 
+def stored_days(spark: SparkSession, root: str) -> list[Day]:
+    """The listing types and dates that have a folder, which may be empty. Opens no file."""
+    return [
+        (listing_type, date.fromisoformat(name.removeprefix("scrape_date=")))
+        for listing_type in LISTING_TYPES
+        for name in files.list_names(spark, f"{Lake(root).silver}/listing_type={listing_type}")
+    ]
+
+
+def read_days(spark: SparkSession, root: str, days: Collection[Day]) -> DataFrame:
+    """The rows of some of the ``stored_days``, without even listing the files of the others."""
+    if not days:
+        return literal_table(spark, [], SILVER).select(*SILVER_COLUMNS)
+    path = Lake(root).silver
+    folders = (f"{path}/listing_type={kind}/scrape_date={day}" for kind, day in days)
+    reader = spark.read.schema(SILVER).option("basePath", path)
+    return reader.parquet(*folders).select(*SILVER_COLUMNS)
+
+
 def read_silver_merged(spark: SparkSession, root: str) -> DataFrame:
     """All stored Silver rows with every column that any day has, also ones unknown to this code."""
     declared = read_silver(spark, root)

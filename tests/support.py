@@ -1,5 +1,6 @@
 """Building small tables, and comparing results whatever their order."""
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
@@ -15,6 +16,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from flatlake.schemas import CARD_TEXTS
+from flatlake.sources.lake import Lake
 
 SITE = "https://homes.example"
 FIRST_DAY = date(2026, 3, 9)
@@ -134,6 +136,17 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def record(listing: int, price: int) -> str:
+    return json.dumps({"url": url(listing), "price": str(price), "size": "100 m²"})
+
+
+def land(root: str, name: str, *lines: str) -> None:
+    """Upload a file into a lake's Bronze folder, as a crawler would."""
+    folder = Path(Lake(root).bronze)
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_text("".join(f"{line}\n" for line in lines), "utf-8")
+
+
 def table_rows(data_dir: str | Path, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -210,6 +223,19 @@ def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+@contextmanager
+def unreadable(folder: str) -> Iterator[None]:
+    """Damage the data files below ``folder`` for a while, so that any read of them fails."""
+    contents = {part: part.read_bytes() for part in data_files(folder)}
+    assert contents
+    for part in contents:
+        part.write_bytes(b"made-up damage")
+    yield
+    for part, content in contents.items():
+        assert part.exists()
+        part.write_bytes(content)
+
+
 class Stopped(Exception):
     """Stands for a run that dies."""
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from flatlake.jobs import ingest
+from flatlake.plans.crawl import parse_fetches, search_lookup
 from flatlake.queries import crawl, streams
 from flatlake.schemas import CARD_TEXTS
 from tests.brute_force import Crawl, cards_in
@@ -46,6 +47,14 @@ def test_page_cards(spark, data_dir, by_hand):
     assert_same_rows(crawl.page_cards(spark, data_dir), expected)
 
 
+def test_an_empty_comment_hides_no_card_and_landing_pages_can_go_unread(spark):
+    html = f"<!-->{result_page(1)}<!--->{result_page(2)}<!-- -->{landing_page(2)}"
+    pages = frame(spark, [fetch(1, None, html), fetch(2, 1, html)], "search_pages")
+    searches = search_lookup(frame(spark, [search(1)], "crawl_searches"))
+    parsed = parse_fetches(pages, searches, landing_cards=False).orderBy("fetch_id").collect()
+    assert [(page.result_count, len(page.cards)) for page in parsed] == [(2, 0), (None, 2)]
+
+
 def test_page_plan(spark, data_dir, by_hand):
     assert_same_rows(crawl.page_plan(spark, data_dir), by_hand.plan())
 

@@ -1,12 +1,12 @@
 """Every way into Silver: from a table, from files, from pages and from a stream."""
 
-import json
 import re
 from pathlib import Path
 
 import pytest
 
 from flatlake.jobs import gold, ingest, rebuild
+from flatlake.plans import bronze as bronze_plans
 from flatlake.plans import silver
 from flatlake.plans.word_votes import language_by_words
 from flatlake.queries import bronze, cleaning, crawl, sql, streams
@@ -23,8 +23,10 @@ from tests.support import (
     fetch,
     frame,
     grouped,
+    land,
     landing_page,
     only,
+    record,
     result_page,
     rows_of,
     search,
@@ -45,7 +47,7 @@ def usable_lines(duck):
 
 def over_records(statement: str, records: list[dict], folder: Path) -> list[dict]:
     """What a statement gives if ``records`` are the Bronze table."""
-    cards = [card(row_id) | record for row_id, record in enumerate(only(records, *RECORD))]
+    cards = [card(row_id) | texts for row_id, texts in enumerate(only(records, *RECORD))]
     return sql_session(write_tables(folder, bronze_listings=cards))(sql.statement(statement))
 
 
@@ -68,16 +70,6 @@ def assert_is_silver_of(result, records: list[dict], folder: Path) -> None:
     assert_languages_are_codes(rows)
 
 
-def land(root: str, name: str, *lines: str) -> None:
-    folder = Path(Lake(root).bronze)
-    folder.mkdir(parents=True, exist_ok=True)
-    (folder / name).write_text("".join(f"{line}\n" for line in lines), "utf-8")
-
-
-def record(listing: int, price: int) -> str:
-    return json.dumps({"url": url(listing), "price": str(price), "size": "100 m²"})
-
-
 def test_silver_from_the_bronze_table(spark, data_dir, duck):
     rows = rows_of(cleaning.silver_listings(spark, data_dir))
     expected = duck(sql.statement("silver_rows"))
@@ -109,15 +101,15 @@ def test_a_word_list_too_long_to_inline_gives_the_same_languages(spark, data_dir
     assert_same_rows(language_by_words(*tables, inline_words=10), expected)
 
 
-def test_cleaning_rules_choose_cities_sizes_and_columns(spark):
+def test_cleaning_rules_choose_cities_areas_and_sizes(spark):
     cards = frame(spark, [card(1, url=url(1, "west-bank-road", "giza"), size="120.5 m²")])
     plain = silver.clean(cards).first()
     assert (plain.area, plain.size_numeric, plain.title_language) == ("", 1205, "en")
 
-    rules = silver.CleaningRules(("giza",), area_words=2, decimal_sizes=True, keep_texts=False)
+    rules = silver.CleaningRules(("giza",), area_words=2, decimal_sizes=True)
     tuned = silver.clean(cards, rules).first()
     assert (tuned.area, tuned.location_detail, tuned.size_numeric) == ("west-bank", "road", 121)
-    assert "title" not in tuned
+    assert tuned.title_language == "en"
 
 
 def test_input_without_the_bronze_columns_is_refused(spark, root):
@@ -153,6 +145,34 @@ def test_rerunning_a_day_leaves_the_files_of_other_days(spark, root):
     assert data_files(first_day) == before
 
 
+def test_rerunning_a_range_empties_its_days_without_rows(spark, root):
+    cards = [card(n, on=n) for n in range(5)] + [card(9, on=2, listing_type="rent")]
+    ingest.build_silver(frame(spark, cards), root)
+    ingest.build_silver(frame(spark, cards[2:3]), root, day(1), day(3))
+    assert sorted(row.row_id for row in read_silver(spark, root).collect()) == [0, 2, 4]
+
+
+def test_the_recent_week_opens_no_older_file_and_skips_emptied_days(spark, root):
+    ingest.build_silver(frame(spark, [card(1), card(2, on=30), card(3, on=40)]), root)
+    ingest.rerun_day(frame(spark, []), root, day(40))
+    # A read of this day would fail on the made-up damage.
+    for part in data_files(f"{Lake(root).silver}/listing_type=sale/scrape_date={day(0)}"):
+        part.write_bytes(b"not a Parquet file")
+    assert gold.sale_market_between(spark, root).first().listing_count == 1
+
+
+def test_file_records_with_one_hash_get_ids_of_their_own(spark):
+    def with_ids(listings: range, stored=None):
+        kinds = [dict(on=on, listing_type=kind) for on in (0, 1) for kind in ("sale", "rent")]
+        offers = frame(spark, [card(7, url=url(n), **kind) for n in listings for kind in kinds])
+        return bronze_plans.with_unique_ids(offers, stored)
+
+    stored = with_ids(range(5))
+    rows = stored.union(with_ids(range(5, 8), stored)).orderBy("row_id").collect()
+    assert len({row.row_id for row in rows}) == 32
+    assert [row.scrape_date for row in rows] == [day(0)] * 16 + [day(1)] * 16
+
+
 def test_days_with_different_columns_read_as_one_table(spark, root):
     old, new = (silver.clean(frame(spark, [card(n, on=n)])) for n in (0, 1))
     write_silver(old.drop("area"), root)
