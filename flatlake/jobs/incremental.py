@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.jobs import gold
+from flatlake.jobs.rules_log import record_rules
 from flatlake.plans import history, market, silver
 from flatlake.plans.silver import DEFAULT_RULES, CleaningRules
-from flatlake.schemas import LISTING_KEY, SALE, SALE_GOLD
+from flatlake.schemas import SALE, SALE_GOLD
 from flatlake.sources import files
 from flatlake.sources.keyed_table import KeyedTable
 from flatlake.sources.lake import Lake
 from flatlake.sources.partitions import replace_partitions, replace_table
 from flatlake.sources.run_log import Load, LoadLog, StageLog
-from flatlake.sources.scratch import materialize
 from flatlake.sources.silver_store import create_silver, days_of, on_days, read_silver, write_silver
 
 log = logging.getLogger(__name__)
@@ -44,6 +44,7 @@ def catch_up_silver(
 ) -> None:
     """Merge newly landed rows of any day into Silver, rewriting only the days that got some."""
     create_silver(bronze.sparkSession, root)
+    record_rules(bronze.sparkSession, root, rules)
     loads = _silver_loads(bronze.sparkSession, root)
     for load in loads.due(until):
         _merge_load(load.select(bronze), root, loads, load, rules)
@@ -120,7 +121,7 @@ def read_sale_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def current_listings_table(spark: SparkSession, root: str) -> KeyedTable:
     path = Lake(root).gold("current_listings")
-    return KeyedTable(spark, path, history.LISTING_STATE, LISTING_KEY)
+    return KeyedTable(spark, path, history.LISTING_STATE, history.merge_states)
 
 
 def update_current_listings(
@@ -139,7 +140,5 @@ def update_current_listings(
         without_id = history.with_listing_id(landed).where(F.col("listing_id").isNull())
         replace_table(without_id, f"{lake.quarantine('cards_without_id')}/load={load.number}")
         if not table.has_version(load.number):
-            seen = materialize(history.listing_states(landed, rules), "states")
-            known = table.read(matching=seen.select(*LISTING_KEY))
-            table.upsert(load.number, history.merge_states(known, seen))
+            table.upsert(load.number, history.listing_states(landed, rules))
         loads.finish(load)

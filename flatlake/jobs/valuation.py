@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.jobs.gold import FAIR_VALUE_TABLE
+from flatlake.jobs.rules_log import rules_in_use
 from flatlake.models.evaluation import held_out_metrics
 from flatlake.models.price import PriceModel
-from flatlake.models.valuer import Valuer
+from flatlake.models.valuer import ModelStore, Valuer
 from flatlake.plans.features import PRICE_FLOOR, ModelInput, with_split
+from flatlake.plans.silver import DEFAULT_RULES, CleaningRules
 from flatlake.sources.csv_exports import write_csv
 from flatlake.sources.lake import Lake
 from flatlake.sources.partitions import replace_table
@@ -49,13 +51,21 @@ def publish_fair_values(
     """Fit the price model on all of sale Silver, score every listing and replace the export.
 
     The report is also kept as the Gold table 'price_model_report'. With ``save_model`` the fitted
-    model becomes the one that valuations and streams load.
+    model becomes the one that valuations and streams load, with the rules that made Silver.
     """
-    lake = Lake(root)
-    model_input, skipped = prepare_model_input(read_silver(spark, root), price_floor)
+    return publish_scores(read_silver(spark, root), root, save_model, price_floor)
+
+
+def publish_scores(
+    silver: DataFrame, root: str, save_model: bool = False, price_floor: float = PRICE_FLOOR
+) -> tuple[DataFrame, ModelReport]:
+    """Like ``publish_fair_values``, for the lake's Silver as the caller has read it."""
+    spark, lake = silver.sparkSession, Lake(root)
+    model_input, skipped = prepare_model_input(silver, price_floor)
     model = PriceModel.fit_on_split(model_input.rows)
     if save_model:
-        Valuer(model_input.preparation, model).save(spark, lake.model(PRICE_MODEL))
+        valuer = Valuer(model_input.preparation, model, rules_in_use(spark, root))
+        model_store(spark, root).save(valuer)
 
     scored = model.score(with_split(model_input.rows)).select(
         "row_id", "url", "area", "price", "is_train", "prediction", "fair_value_score"
@@ -71,15 +81,19 @@ def publish_fair_values(
     return scores, report
 
 
-def save_price_model(silver: DataFrame, root: str) -> int:
-    """Fit the price model on Silver rows and save it for later scoring; return its version."""
+def model_store(spark: SparkSession, root: str) -> ModelStore:
+    return ModelStore(spark, Lake(root).model(PRICE_MODEL))
+
+
+def save_price_model(silver: DataFrame, root: str, rules: CleaningRules = DEFAULT_RULES) -> int:
+    """Fit the price model on Silver rows made by ``rules`` and serve it; return its version."""
     model_input = ModelInput.from_silver(silver)
-    valuer = Valuer(model_input.preparation, PriceModel.fit_on_split(model_input.rows))
-    return valuer.save(silver.sparkSession, Lake(root).model(PRICE_MODEL))
+    valuer = Valuer(model_input.preparation, PriceModel.fit_on_split(model_input.rows), rules)
+    return model_store(silver.sparkSession, root).save(valuer)
 
 
 def load_price_model(spark: SparkSession, root: str) -> Valuer:
-    return Valuer.load(spark, Lake(root).model(PRICE_MODEL))
+    return model_store(spark, root).load()
 
 
 def value_requests(requests: DataFrame, root: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """A saved price model with all that it needs to value homes it has never seen."""
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,61 +12,19 @@ from flatlake.functions.location import or_unknown
 from flatlake.functions.numbers import empty_as_null
 from flatlake.models.encoding import FeatureEncoder
 from flatlake.models.price import PriceModel
-from flatlake.operators.lookup import Lookup
 from flatlake.plans import features
 from flatlake.plans.reports import is_deal
-from flatlake.plans.silver import DEFAULT_RULES, CleaningRules, parse_cards
-from flatlake.sources import files
+from flatlake.plans.silver import CleaningRules, parse_cards
+from flatlake.sources.run_log import NoteLog
 
 
 @dataclass(frozen=True)
 class Valuer:
-    """The forest, its dictionaries, the size classes' room means and the frequent compounds."""
+    """The forest and its dictionaries, what preparing learnt, and the rules that made its rows."""
 
     preparation: features.Preparation
     model: PriceModel
-
-    def save(self, spark: SparkSession, folder: str) -> int:
-        """Store a new version beside the older ones. It becomes loadable only once it is whole."""
-        version = len(files.list_names(spark, f"{folder}/_versions"))
-        path = f"{folder}/version={version}"
-        learnt = self.preparation
-        learnt.bin_means.write.parquet(f"{path}/bin_means", mode="overwrite")
-        learnt.frequent_compounds.table.write.parquet(f"{path}/compounds", mode="overwrite")
-        parts = {"encoder": self.model.encoder.stages, "forest": self.model.forest}
-        parts = {name: part for name, part in parts.items() if part is not None}
-        for name, part in parts.items():
-            part.write().overwrite().save(f"{path}/{name}")
-        note = {
-            "parts": list(parts),
-            "price_floor": learnt.price_floor,
-            "price_range": self.model.price_range,
-        }
-        files.write_note(spark, f"{folder}/_versions/{version}", note)
-        return version
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Valuer":
-        """The newest whole version in ``folder``."""
-        version = len(files.list_names(spark, f"{folder}/_versions")) - 1
-        if version < 0:
-            raise FileNotFoundError(f"no saved price model in {folder}")
-        note = files.read_note(spark, f"{folder}/_versions/{version}")
-        path = f"{folder}/version={version}"
-
-        def part(name: str) -> PipelineModel | None:
-            return PipelineModel.load(f"{path}/{name}") if name in note["parts"] else None
-
-        compounds = Lookup(spark.read.parquet(f"{path}/compounds"), ["compound_raw"])
-        bin_means = spark.read.parquet(f"{path}/bin_means")
-        return cls(
-            features.Preparation(note["price_floor"], bin_means, compounds),
-            PriceModel(
-                FeatureEncoder(part("encoder")),
-                part("forest"),
-                note["price_range"] and tuple(note["price_range"]),
-            ),
-        )
+    rules: CleaningRules
 
     def value_requests(self, requests: DataFrame) -> DataFrame:
         """Price each distinct request. Unknown names are priced too; a missing size gives null."""
@@ -92,14 +52,74 @@ class Valuer:
             "prediction",
         )
 
-    def score_cards(self, bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-        """Score every sale card that has a price above the floor and all inputs; flag the deals.
-
-        ``rules`` should be those that made the Silver rows on which the model was fitted.
-        """
-        priced = features.priced_sales(parse_cards(bronze, rules), self.preparation.price_floor)
+    def score_cards(self, bronze: DataFrame) -> DataFrame:
+        """Score every sale card that has a price above the floor and all inputs; flag the deals."""
+        cards = parse_cards(bronze, self.rules)
+        priced = features.priced_sales(cards, self.preparation.price_floor)
         prepared = self.preparation.apply(priced)
         scored = self.model.score(prepared.where(features.has_all_inputs())).select(
             "row_id", "area", "price", "prediction", "fair_value_score", is_deal().alias("is_deal")
         )
         return scored.where(F.lit(self.model.forest is not None))
+
+
+@dataclass(frozen=True)
+class ModelStore:
+    """Every saved version of the price model, and which of them serves.
+
+    A version exists, and takes over if it should, by one note that is written when it is whole.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    @property
+    def _versions(self) -> NoteLog:
+        return NoteLog(self.spark, f"{self.folder}/_versions")
+
+    def serving_version(self) -> int | None:
+        return (self._versions.last() or {}).get("serving")
+
+    def facts(self) -> Iterator[dict]:
+        """What was noted with each version, newest first."""
+        return (note["facts"] for note in self._versions.newest_first())
+
+    def save(self, valuer: Valuer, serve: bool = True, **facts: object) -> int:
+        """Store a new version beside the older ones, and return its number."""
+        version, learnt, model = len(self._versions), valuer.preparation, valuer.model
+        path = f"{self.folder}/version={version}"
+        learnt.bin_means.write.parquet(f"{path}/bin_means", mode="overwrite")
+        learnt.frequent_compounds.table.write.parquet(f"{path}/compounds", mode="overwrite")
+        parts = {"encoder": model.encoder.stages, "forest": model.forest}
+        parts = {name: part for name, part in parts.items() if part is not None}
+        for name, part in parts.items():
+            part.write().overwrite().save(f"{path}/{name}")
+        self._versions.append(
+            {
+                "parts": list(parts),
+                "price_floor": learnt.price_floor,
+                "price_range": model.price_range,
+                "rules": asdict(valuer.rules),
+                "facts": facts,
+                "serving": version if serve else self.serving_version(),
+            }
+        )
+        return version
+
+    def load(self) -> Valuer:
+        """The version that serves."""
+        version = self.serving_version()
+        if version is None:
+            raise FileNotFoundError(f"no saved price model in {self.folder}")
+        note, path = self._versions.read(version), f"{self.folder}/version={version}"
+        encoder, forest = (
+            kind.load(f"{path}/{name}") if name in note["parts"] else None
+            for name, kind in (("encoder", PipelineModel), ("forest", RandomForestRegressionModel))
+        )
+        tables = (self.spark.read.parquet(f"{path}/{name}") for name in ("bin_means", "compounds"))
+        price_range = note["price_range"] and tuple(note["price_range"])
+        return Valuer(
+            features.Preparation.from_tables(note["price_floor"], *tables),
+            PriceModel(FeatureEncoder(encoder), forest, price_range),
+            CleaningRules.from_note(note["rules"]),
+        )

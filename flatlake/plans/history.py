@@ -4,18 +4,22 @@ Sightings are reduced to one row per listing, or per listing and day, before any
 gathers them. The calendar then bounds what one listing can hold, however often it was promoted.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flatlake.functions import location
-from flatlake.operators.dedup import last_per_key
-from flatlake.plans.market import with_named_area
-from flatlake.plans.silver import DEFAULT_RULES, CleaningRules, parse_cards
-from flatlake.schemas import LISTING_KEY, column_names
+from flatlake.operators.dedup import first_per_key, last_per_key
+from flatlake.plans.market import located, with_named_area
+from flatlake.plans.reports import is_deal
+from flatlake.plans.silver import DEFAULT_RULES, CleaningRules, of_type, parse_cards
+from flatlake.schemas import LISTING_KEY, SALE, column_names
 
 # A listing that stays unseen for longer than this many days has left the market.
 DELISTED_AFTER_DAYS = 7
 MIN_CUT_PERCENT = 5
+OUTCOME_HORIZONS = (1, 3, 7, 14, 28)
 
 LISTING_STATE = """
     listing_type string, listing_id string, url string, area string, is_compound int,
@@ -37,7 +41,9 @@ def has_id() -> Column:
     return F.col("listing_id") != ""
 
 
-def listing_states(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def listing_states(
+    bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES, kept: Sequence[str] = ()
+) -> DataFrame:
     """Each listing as its latest card describes it, with when and how often it was seen."""
     cards = bronze.withColumn("listing_id", location.listing_id(F.col("url"))).where(has_id())
     latest = last_per_key(
@@ -48,13 +54,13 @@ def listing_states(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> D
         last_seen=F.max("scrape_date"),
         sightings=F.count("*"),
     )
-    return parse_cards(latest, rules).select(*column_names(LISTING_STATE))
+    return parse_cards(latest, rules).select(*column_names(LISTING_STATE), *kept)
 
 
-def merge_states(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The states that the cards behind both inputs give together, in whichever order they came."""
+def merge_states(states: DataFrame) -> DataFrame:
+    """What the cards behind a listing's states give together, in whichever order they came."""
     return last_per_key(
-        stored.unionByName(new),
+        states,
         LISTING_KEY,
         ["last_seen", "row_id"],
         first_seen=F.min("first_seen"),
@@ -62,15 +68,12 @@ def merge_states(stored: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def last_price_of_day(prices: DataFrame) -> DataFrame:
-    return last_per_key(prices, [*LISTING_KEY, "scrape_date"], ["row_id"])
-
-
 def daily_prices(bronze: DataFrame, *kept: str) -> DataFrame:
     """Each listing's price on each day: that of the day's last card with a price above zero."""
     priced = parse_cards(bronze).where(has_id() & (F.col("price_numeric") > 0))
     price = F.col("price_numeric").alias("price")
-    return last_price_of_day(priced.select(*LISTING_KEY, "scrape_date", "row_id", price, *kept))
+    prices = priced.select(*LISTING_KEY, "scrape_date", "row_id", price, *kept)
+    return last_per_key(prices, [*LISTING_KEY, "scrape_date"], ["row_id"])
 
 
 def with_previous_price(prices: DataFrame) -> DataFrame:
@@ -96,18 +99,37 @@ def price_versions(prices: DataFrame) -> DataFrame:
     )
 
 
-def _cut_percent() -> Column:
+def cut_percent(price: Column, previous: Column) -> Column:
     """By how many percent a step lowers the price; null unless that is 5% or more."""
-    price, previous = F.col("price"), F.col("previous_price")
     # Compared through small whole factors, so that a cut of exactly 5% is not lost to rounding.
     parts = 100 // MIN_CUT_PERCENT
     return F.when(price * parts <= previous * (parts - 1), (previous - price) / previous * 100)
 
 
-def price_cuts(steps: DataFrame) -> DataFrame:
-    """Of the rows of ``with_previous_price``, those on which the price fell by 5% or more."""
-    prices = steps.select(*LISTING_KEY, "scrape_date", "price", "previous_date", "previous_price")
-    return prices.withColumn("cut_percent", _cut_percent()).where(F.col("cut_percent").isNotNull())
+def price_cuts(prices: Column) -> Column:
+    """The falls of 5% or more in one listing's sorted array of scrape_date, row_id and price.
+
+    Of several prices on one day the last counts.
+    """
+
+    def is_last_of_day(price: Column, at: Column) -> Column:
+        return ~F.get(prices, at + 1)["scrape_date"].eqNullSafe(price["scrape_date"])
+
+    def cuts(days: Column) -> Column:
+        def step(day: Column, at: Column) -> Column:
+            previous = F.get(days, at - 1)
+            return F.struct(
+                day["scrape_date"].alias("scrape_date"),
+                day["price"].alias("price"),
+                previous["scrape_date"].alias("previous_date"),
+                previous["price"].alias("previous_price"),
+                cut_percent(day["price"], previous["price"]).alias("cut_percent"),
+            )
+
+        return F.filter(F.transform(days, step), lambda found: found["cut_percent"].isNotNull())
+
+    # A lambda variable holds the days, so that they are picked once, not once per day.
+    return F.transform(F.array(F.filter(prices, is_last_of_day)), cuts)[0]
 
 
 def cuts_by_market(bronze: DataFrame) -> DataFrame:
@@ -115,7 +137,8 @@ def cuts_by_market(bronze: DataFrame) -> DataFrame:
 
     A listing counts in the area of its latest priced card.
     """
-    steps = with_previous_price(daily_prices(bronze, "area")).withColumn("cut", _cut_percent())
+    steps = with_previous_price(daily_prices(bronze, "area"))
+    steps = steps.withColumn("cut", cut_percent(F.col("price"), F.col("previous_price")))
     cut_date = F.when(F.col("cut").isNotNull(), F.col("scrape_date"))
     listings = steps.groupBy(*LISTING_KEY).agg(
         F.max_by("area", "scrape_date").alias("area"),
@@ -216,11 +239,15 @@ def survival_curves(states: DataFrame, last_crawl: Column) -> DataFrame:
     """Per market and number of days, the Kaplan-Meier share of listings that stay up for longer.
 
     A mean over closed listings flatters a market, because the slow ones are still open. Here an
-    open listing counts as ``at_risk`` for the days that it has been up, and never as closed.
+    open listing counts as ``at_risk`` for the days that it has been up, and never as closed. An
+    exit takes a week to confirm, so the days of that last week count for no listing.
     """
-    days = (F.datediff("last_seen", "first_seen") + 1).alias("days")
+    last_judged = F.date_sub(last_crawl, DELISTED_AFTER_DAYS + 1)
+    days = (F.datediff("followed_until", "first_seen") + 1).alias("days")
     endings = (
         with_named_area(states)
+        .withColumn("followed_until", F.least("last_seen", last_judged))
+        .where(F.col("first_seen") <= F.col("followed_until"))
         .withColumn("is_closed", is_delisted(last_crawl))
         .groupBy("listing_type", "area", days)
         .agg(F.count("*").alias("at_risk"), F.count_if("is_closed").alias("closed_listings"))
@@ -231,6 +258,45 @@ def survival_curves(states: DataFrame, last_crawl: Column) -> DataFrame:
     return curves.withColumn("still_listed_share", F.product(stays).over(market.orderBy("days")))
 
 
+def deal_outcomes(
+    scores: DataFrame,
+    states: DataFrame,
+    last_crawl: Column,
+    horizons: Sequence[int] = OUTCOME_HORIZONS,
+) -> DataFrame:
+    """Per horizon, how many listings that began as deals, and how many others, were gone by then.
+
+    A listing counts only if it began early enough for an exit within the horizon to be confirmed.
+    """
+    scores = scores.where(has_id()).select(
+        "listing_id", "scrape_date", "row_id", "area", is_deal().alias("is_deal")
+    )
+    starts = located(first_per_key(scores, ["listing_id"], ["scrape_date", "row_id"]))
+    listings = starts.join(of_type(states, SALE).select("listing_id", "last_seen"), "listing_id")
+    listings = listings.withColumn("followed_days", F.datediff(last_crawl, "scrape_date"))
+
+    def counts(horizon: int) -> Column:
+        is_judged = F.col("followed_days") >= horizon + DELISTED_AFTER_DAYS
+        is_gone = is_judged & (F.datediff("last_seen", "scrape_date") < horizon)
+        groups = {"": F.lit(True), "deal_": F.col("is_deal"), "other_": ~F.col("is_deal")}
+        return F.struct(
+            F.lit(horizon).alias("horizon_days"),
+            *(
+                F.count_if(in_group & condition).alias(prefix + name)
+                for prefix, in_group in groups.items()
+                for name, condition in (("listings", is_judged), ("gone", is_gone))
+            ),
+        )
+
+    outcomes = listings.agg(F.array(*map(counts, horizons)).alias("rows")).select(F.inline("rows"))
+    return outcomes.withColumns(
+        {
+            f"{group}_gone_share": F.try_divide(f"{group}_gone", f"{group}_listings")
+            for group in ("deal", "other")
+        }
+    )
+
+
 def last_crawl_date(bronze: DataFrame) -> Column:
     """The greatest scrape_date, as a scalar subquery."""
     return bronze.agg(F.max("scrape_date")).scalar()

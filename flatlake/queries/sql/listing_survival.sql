@@ -1,8 +1,9 @@
 WITH spans AS (
     SELECT listing_type, coalesce(nullif(area, ''), 'unknown') AS named_area,
-           (last_seen - first_seen + 1)::INTEGER AS span,
-           (SELECT max(scrape_date) FROM bronze_listings) - last_seen > 7 AS is_closed
-    FROM current_listings
+           (least(last_seen, last_judged) - first_seen + 1)::INTEGER AS span,
+           last_seen <= last_judged AS is_closed
+    FROM current_listings, (SELECT max(scrape_date) - 8 AS last_judged FROM bronze_listings)
+    WHERE first_seen <= last_judged
 ), steps AS (
     SELECT listing_type, named_area, days, count(*) AS at_risk,
            count(*) FILTER (is_closed AND span = days) AS closed_listings

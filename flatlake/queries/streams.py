@@ -1,9 +1,11 @@
 """Queries that replay a raw table through a streaming job and return the table that it leaves."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatlake.jobs.valuation import save_price_model
 from flatlake.queries.inputs import silver_rows
+from flatlake.schemas import RENT, SALE
 from flatlake.sources.lake import scratch_root
 from flatlake.sources.silver_store import read_silver
 from flatlake.sources.tables import read_table, table_path
@@ -47,7 +49,8 @@ def stream_daily_area_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rental_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yield per area and day, from separate sale and rent feeds."""
-    sales, rents = _untitled_feed(spark, data_dir), _untitled_feed(spark, data_dir)
+    path, kind = table_path(data_dir, "bronze_listings"), F.col("listing_type")
+    sales, rents = (replay(spark, path, "landed_at", only=kind == each) for each in (SALE, RENT))
     return daily_figures.track_daily_yield(sales, rents, scratch_root(spark))
 
 

@@ -1,7 +1,10 @@
 """Upserts on plain Parquet, for tables that have no date by which to replace partitions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,63 +12,80 @@ from pyspark.sql import functions as F
 from flatlake.operators.dedup import last_per_key
 from flatlake.schemas import column_names
 from flatlake.sources import files
+from flatlake.sources.run_log import NoteLog
 from flatlake.sources.tables import literal_table
 
 
+class _Layer(NamedTuple):
+    slot: int
+    size: int
+
+
+def newest_per(*key: str) -> Callable[[DataFrame], DataFrame]:
+    """The rule for a table in which an upserted row replaces the stored one."""
+    return lambda rows: last_per_key(rows, key, ["layer"])
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, in which each upsert adds a folder of the rows it changed.
+    """A table with one row per key, in which each upsert adds a layer of its own rows.
 
     The rows of a day's listings are scattered over any layout by key, so rewriting the files that
-    hold them would rewrite the whole table every day. Instead readers take each key from the newest
-    folder that has it, and every ``compact_every`` upserts one folder holds the whole table again.
-    A folder counts once its note exists, so a stopped upsert is invisible and can be repeated.
+    hold them would rewrite the whole table every day. Instead an upsert reads nothing, and readers
+    ``combine`` the rows of each key, which carry the number of their ``layer``.
+
+    A layer is merged with the newer ones only when these have outgrown it, so old history is left
+    alone. The folders of merged layers are the next to be overwritten, which bounds the storage. A
+    layer counts once a note lists it, so a stopped upsert is invisible and can be repeated.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    key: Sequence[str]
-    compact_every: int = 16
+    combine: Callable[[DataFrame], DataFrame]
+    fewest_merged: int = 4
 
     @property
     def columns(self) -> list[str]:
         return column_names(self.schema)
 
-    def _note(self, version: int) -> str:
-        return f"{self.path}/_versions/{version}"
+    @property
+    def _log(self) -> NoteLog:
+        return NoteLog(self.spark, f"{self.path}/_layers")
 
-    def _live_versions(self) -> list[int]:
-        """The versions since the last one that holds the whole table."""
-        versions = sorted(map(int, files.list_names(self.spark, f"{self.path}/_versions")))
-        return versions[(len(versions) - 1) // self.compact_every * self.compact_every :]
+    def _layers(self) -> list[_Layer]:
+        return [_Layer(*layer) for layer in (self._log.last() or {}).get("layers", ())]
 
     def has_version(self, version: int) -> bool:
-        return files.exists(self.spark, self._note(version))
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching`` in its columns."""
-        folders = [f"{self.path}/version={version}" for version in self._live_versions()]
-        if not folders:
-            return literal_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, version bigint")
-        rows = reader.option("basePath", self.path).parquet(*folders)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(folders) > 1:
-            rows = last_per_key(rows, self.key, ["version"])
-        return rows.select(*self.columns)
+        return (self._log.last() or {}).get("version", -1) >= version
+
+    def read(self) -> DataFrame:
+        return self._combined(self._layers())
 
     def upsert(self, version: int, changed: DataFrame) -> None:
         """Store ``changed``, one row per key, as a new version; versions must rise."""
         if self.has_version(version):
             raise ValueError(f"{self.path} already has version {version}")
-        rows = changed.select(*self.columns)
-        if len(self._live_versions()) == self.compact_every:
-            is_new = "is_new_version"
-            both = rows.withColumn(is_new, F.lit(True)).unionByName(
-                self.read().withColumn(is_new, F.lit(False))
-            )
-            rows = last_per_key(both, self.key, [is_new]).select(*self.columns)
-        rows.write.parquet(f"{self.path}/version={version}", mode="overwrite")
-        files.write_note(self.spark, self._note(version), {})
+        layers = self._layers()
+        layers.append(self._write(changed, layers))
+        sizes = [layer.size for layer in layers]
+        for oldest in range(len(layers) - self.fewest_merged + 1):
+            if sizes[oldest] <= sum(sizes[oldest + 1 :]):
+                layers[oldest:] = [self._write(self._combined(layers[oldest:]), layers)]
+                break
+        self._log.append({"version": version, "layers": layers})
+
+    def _combined(self, layers: Sequence[_Layer]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        parts = [reader.parquet(f"{self.path}/slot={layer.slot}") for layer in layers]
+        if len(parts) < 2:
+            return parts[0] if parts else literal_table(self.spark, [], self.schema)
+        numbered = (part.withColumn("layer", F.lit(number)) for number, part in enumerate(parts))
+        return self.combine(reduce(DataFrame.union, numbered)).select(*self.columns)
+
+    def _write(self, rows: DataFrame, live: Sequence[_Layer]) -> _Layer:
+        taken = {layer.slot for layer in live}
+        slot = next(slot for slot in count() if slot not in taken)
+        folder = f"{self.path}/slot={slot}"
+        rows.select(*self.columns).write.parquet(folder, mode="overwrite")
+        return _Layer(slot, files.stored_bytes(self.spark, folder))

@@ -1,30 +1,37 @@
 """Figures per area and day, kept up to date from streams of Bronze rows.
 
-A card can repeat, or be displaced by an earlier-loaded twin, in any later batch, so figures cannot
-simply be added up. Each batch's offers are filed by day, and the days that it touched are computed
-again from what is filed for them. No job keeps state beyond those files.
+Spark's state remembers the offers that were seen. Only those that are new, or that displace a twin,
+reach the stored sums per area and day, from which the figures of the touched days are published.
+A batch therefore costs what it changes, however many offers its days already have.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.functions.measures import landing_delay_days
-from flatlake.operators.dedup import first_per_key
-from flatlake.plans import market, silver, trends
+from flatlake.functions.measures import landing_delay_days, price_per_m2
+from flatlake.plans import market, silver
 from flatlake.plans.silver import DEFAULT_RULES, CleaningRules
-from flatlake.schemas import OFFER_KEY, RENT, SALE, column_names
+from flatlake.schemas import OFFER_KEY, RENT, SALE
 from flatlake.sources import files
+from flatlake.sources.keyed_table import KeyedTable
 from flatlake.sources.lake import Lake
 from flatlake.sources.partitions import replace_partitions, replace_table
+from flatlake.sources.scratch import materialize
 from flatlake.streaming.runner import for_each_batch
+from flatlake.streaming.thinning import without_nearby_repeats
 
 ALLOWED_DELAY_DAYS = 3
 
-_FILED = """
-    row_id bigint, listing_type string, url string, price string, area string, price_numeric double,
-    size_numeric int, scrape_date date
+# Prices per square metre are summed apart by their order of magnitude. Taking a displaced absurd
+# value back out of its sum then cannot wipe out the ordinary ones.
+_MAGNITUDE_BASE = 1024.0
+_CELL = ("listing_type", "area", "scrape_date", "magnitude")
+_AMOUNTS = ("listing_count", "price_sum", "price_count", "per_m2_sum", "per_m2_count")
+_SUMS = """
+    listing_type string, area string, scrape_date date, magnitude bigint, listing_count bigint,
+    price_sum double, price_count bigint, per_m2_sum double, per_m2_count bigint
 """
 _TREND = """
     area string, listing_count bigint, avg_price double, avg_price_per_m2 double, scrape_date date
@@ -35,26 +42,44 @@ _YIELD = """
 """
 
 
-def _refresh_days(
-    cards: DataFrame,
-    batch_id: int,
-    lake: Lake,
-    job: str,
-    figures: Callable[[DataFrame], DataFrame],
-    rules: CleaningRules,
-) -> None:
-    spark, filed_path = cards.sparkSession, lake.state(job, "offers")
-    offers = first_per_key(silver.with_measures(cards, rules), OFFER_KEY, ["row_id"])
-    offers = silver.with_location(silver.with_prices(offers), rules)
-    offers = offers.select(*column_names(_FILED), F.lit(batch_id).alias("batch"))
-    replace_partitions(offers, filed_path, ["scrape_date", "batch"])
+def _added_up(amounts: DataFrame) -> DataFrame:
+    return amounts.groupBy(*_CELL).agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
+
+
+def _sums(changes: DataFrame, rules: CleaningRules) -> DataFrame:
+    """What offers add: themselves if ``is_new``, and ``sign`` times their price per m²."""
+    new_price, per_m2 = F.when(F.col("is_new"), F.col("price_numeric")), price_per_m2()
+    amounts = {
+        "magnitude": F.floor(F.log(_MAGNITUDE_BASE, F.abs(per_m2))),
+        "listing_count": F.col("is_new").cast("int"),
+        "price_sum": new_price,
+        "price_count": new_price.isNotNull().cast("int"),
+        "per_m2_sum": F.col("sign") * per_m2,
+        "per_m2_count": F.col("sign") * per_m2.isNotNull().cast("int"),
+    }
+    return _added_up(silver.with_location(silver.with_prices(changes), rules).withColumns(amounts))
+
+
+def _count(listing_type: str) -> Column:
+    return F.sum(F.when(F.col("listing_type") == listing_type, F.col("listing_count")))
+
+
+def _mean(listing_type: str, name: str) -> Column:
+    counts = (F.col("listing_type") == listing_type) & (F.col(f"{name}_count") > 0)
+    total, count = (F.sum(F.when(counts, F.col(f"{name}_{part}"))) for part in ("sum", "count"))
+    return F.try_divide(total, count)
+
 
-    days = [day for (day,) in cards.select("scrape_date").distinct().collect()]
-    if days:
-        folders = (f"{filed_path}/scrape_date={day}" for day in days)
-        filed = spark.read.schema(offers.schema).option("basePath", filed_path).parquet(*folders)
-        distinct = first_per_key(filed, [*OFFER_KEY, "area"], ["row_id"])
-        replace_partitions(figures(distinct), lake.gold(job), ["scrape_date"])
+def _apply(
+    sums: DataFrame, batch_id: int, lake: Lake, job: str, figures: Callable[[DataFrame], DataFrame]
+) -> None:
+    table = KeyedTable(sums.sparkSession, lake.state(job, "sums"), _SUMS, _added_up)
+    sums = materialize(sums, "sums")
+    if not table.has_version(batch_id):
+        table.upsert(batch_id, sums)
+    days = [day for (day,) in sums.select("scrape_date").distinct().collect()]
+    touched = table.read().where(F.col("scrape_date").isin(days))
+    replace_partitions(figures(touched), lake.gold(job), ["scrape_date"])
 
 
 def _stored_figures(stream: DataFrame, lake: Lake, job: str, schema: str) -> DataFrame:
@@ -62,6 +87,24 @@ def _stored_figures(stream: DataFrame, lake: Lake, job: str, schema: str) -> Dat
     return stored.select("area", "scrape_date", *stored.columns[1:-1])
 
 
+def _size_changes(offers: DataFrame) -> DataFrame:
+    """For each offer whose first-loaded card is new or has another size, that size coming in and
+    the displaced one going out."""
+    cards, first, displaced = F.col("cards"), F.col("first"), F.col("displaced")
+    offers = offers.withColumn("now", F.array_max(cards["batch_time"]))
+    known = F.filter(cards, lambda card: card["batch_time"] < F.col("now"))
+    offers = offers.withColumns({"first": F.array_min(cards), "displaced": F.array_min(known)})
+    is_new = displaced.isNull()
+
+    def change(card: Column, sign: int, is_new: Column) -> Column:
+        size = card["size_numeric"].alias("size_numeric")
+        return F.struct(size, F.lit(sign).alias("sign"), is_new.alias("is_new"))
+
+    changes = F.array(change(first, 1, is_new), change(displaced, -1, F.lit(False)))
+    is_changed = is_new | ~first["size_numeric"].eqNullSafe(displaced["size_numeric"])
+    return offers.where(is_changed).select(*OFFER_KEY, F.inline(changes))
+
+
 def track_daily_trend(
     bronze: DataFrame,
     root: str,
@@ -75,14 +118,37 @@ def track_daily_trend(
     """
     lake, job = Lake(root), "daily_trend"
     too_late = landing_delay_days() > allowed_delay_days
+    # A row that is too late passes through as a group of its own, so the feed is read only once.
+    key = [*OFFER_KEY, "late_id"]
+    cards = silver.with_measures(bronze.where(too_late | (F.col("listing_type") == SALE)), rules)
+    cards = cards.select(
+        *OFFER_KEY,
+        "row_id",
+        "size_numeric",
+        F.when(too_late, F.col("row_id")).alias("late_id"),
+        F.when(too_late, F.struct(*bronze.columns)).alias("late_card"),
+    )
+    # In a stream this is the time of the batch, which a repeated batch gets again.
+    cards = without_nearby_repeats(cards, key, "row_id").withColumn("batch_time", F.now())
+    offers = cards.groupBy(*key).agg(
+        F.collect_list(F.struct("row_id", "size_numeric", "batch_time")).alias("cards"),
+        F.first("late_card").alias("late_card"),
+    )
+
+    def trend(sums: DataFrame) -> DataFrame:
+        return sums.groupBy("area", "scrape_date").agg(
+            _count(SALE).alias("listing_count"),
+            _mean(SALE, "price").alias("avg_price"),
+            _mean(SALE, "per_m2").alias("avg_price_per_m2"),
+        )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch, is_late = materialize(batch, "offers"), F.col("late_id").isNotNull()
         side_table = f"{lake.quarantine('too_late_cards')}/batch={batch_id}"
-        replace_table(batch.where(too_late), side_table)
-        sales = silver.of_type(batch.where(~too_late), SALE)
-        _refresh_days(sales, batch_id, lake, job, trends.daily_sale_trend, rules)
+        replace_table(batch.where(is_late).select("late_card.*"), side_table)
+        _apply(_sums(_size_changes(batch.where(~is_late)), rules), batch_id, lake, job, trend)
 
-    for_each_batch(bronze, root, job, handle)
+    for_each_batch(offers, root, job, handle, "update")
     return _stored_figures(bronze, lake, job, _TREND)
 
 
@@ -96,13 +162,21 @@ def track_daily_yield(
     """
     lake, job = Lake(root), "daily_yield"
 
-    def yields(offers: DataFrame) -> DataFrame:
-        markets = market.both_markets(offers, "scrape_date")
-        return markets.where(market.has_both_sides()).drop("avg_price_per_m2")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _refresh_days(batch, batch_id, lake, job, yields, rules)
-
-    both = silver.of_type(sales, SALE).unionByName(silver.of_type(rents, RENT))
-    for_each_batch(both, root, job, handle)
+    def yields(sums: DataFrame) -> DataFrame:
+        markets = market.located(sums).groupBy("area", "scrape_date").agg(
+            _count(SALE).alias("listing_count"),
+            _mean(SALE, "price").alias("avg_price"),
+            _count(RENT).alias("rent_listing_count"),
+            _mean(RENT, "price").alias("avg_monthly_rent"),
+        )
+        return market.with_yield(markets).where(market.has_both_sides())
+
+    def handle(new_offers: DataFrame, batch_id: int) -> None:
+        no_size = F.lit(None).cast("int")
+        sizeless = {"is_new": F.lit(True), "sign": F.lit(1), "size_numeric": no_size}
+        _apply(_sums(new_offers.withColumns(sizeless), rules), batch_id, lake, job, yields)
+
+    both = silver.of_type(sales, SALE).select(*OFFER_KEY)
+    both = both.union(silver.of_type(rents, RENT).select(*OFFER_KEY))
+    for_each_batch(without_nearby_repeats(both, OFFER_KEY).dropDuplicates(), root, job, handle)
     return _stored_figures(sales, lake, job, _YIELD)

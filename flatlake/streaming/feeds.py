@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flatlake.sources.scratch import scratch_path
@@ -21,16 +21,21 @@ def watch_folder(
 
 
 def replay(
-    spark: SparkSession, path: str, *arrival_order: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    path: str,
+    *arrival_order: str,
+    batches: int = REPLAY_BATCHES,
+    only: Column | str = "true",
 ) -> DataFrame:
-    """All rows of a Parquet table as a stream of about ``batches`` batches, to backfill a job.
+    """The rows of a Parquet table as a stream of about ``batches`` batches, to backfill a job.
 
     The table's own files are streamed where they lie, in no set order. Only a table with fewer
     files than batches is first copied, into files that each hold a stretch of ``arrival_order``.
+    The filter ``only`` applies before that copy.
     """
     table = spark.read.parquet(path)
     file_count = len(table.inputFiles())
     if file_count < batches:
         path, file_count = scratch_path(spark, "feed"), max(batches, table.rdd.getNumPartitions())
-        table.repartitionByRange(file_count, *arrival_order).write.parquet(path)
-    return watch_folder(spark, path, table.schema, math.ceil(file_count / batches))
+        table.where(only).repartitionByRange(file_count, *arrival_order).write.parquet(path)
+    return watch_folder(spark, path, table.schema, math.ceil(file_count / batches)).where(only)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatlake.jobs.rules_log import record_rules
 from flatlake.operators.dedup import last_per_key, without_keys_of
 from flatlake.plans import bronze, crawl, silver
 from flatlake.plans.silver import DEFAULT_RULES, CleaningRules
@@ -11,7 +12,6 @@ from flatlake.sources import silver_store
 from flatlake.sources.keyed_table import KeyedTable
 from flatlake.sources.lake import Lake
 from flatlake.sources.partitions import replace_table
-from flatlake.sources.scratch import materialize
 from flatlake.sources.tables import spread
 from flatlake.streaming.runner import for_each_batch, upsert_each_batch
 
@@ -30,6 +30,7 @@ def clean_lines(lines: DataFrame, root: str, rules: CleaningRules = DEFAULT_RULE
     """
     lake = Lake(root)
     silver_store.create_silver(lines.sparkSession, root)
+    record_rules(lines.sparkSession, root, rules)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         scanned = bronze.split_scan(batch)
@@ -40,13 +41,18 @@ def clean_lines(lines: DataFrame, root: str, rules: CleaningRules = DEFAULT_RULE
         days = silver_store.days_of(records)
         stored = silver_store.on_days(silver_store.read_silver(batch.sparkSession, root), days)
         offers = without_keys_of(silver.distinct_offers(records, rules), stored, OFFER_KEY)
+        offers = bronze.with_unique_ids(offers, stored)
         silver_store.append_silver(silver.describe_offers(offers, rules), root, days)
 
     for_each_batch(lines, root, "silver_stream", handle)
 
 
+def _latest_fetches(fetches: DataFrame) -> DataFrame:
+    return last_per_key(fetches, crawl.PAGE_KEY, crawl.FETCH_ORDER)
+
+
 def _pages_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, Lake(root).gold("page_cards"), _PAGE, crawl.PAGE_KEY)
+    return KeyedTable(spark, Lake(root).gold("page_cards"), _PAGE, _latest_fetches)
 
 
 def read_page_cards(spark: SparkSession, root: str) -> DataFrame:
@@ -66,13 +72,7 @@ def collect_cards(pages: DataFrame, searches: DataFrame, root: str) -> DataFrame
     known_searches = crawl.search_lookup(searches)
 
     def changes(batch: DataFrame) -> DataFrame:
-        fetched = crawl.latest_successes(crawl.parse_fetches(spread(batch), known_searches))
-        fetched = materialize(fetched.select(*table.columns), "pages")
-        # The bound lets Parquet skip the pages of all earlier crawls.
-        first_day = fetched.agg(F.min("scrape_date")).first()[0]
-        stored = table.read(matching=fetched.select(*crawl.PAGE_KEY))
-        stored = silver_store.between(stored, first_day, None)
-        return last_per_key(stored.unionByName(fetched), crawl.PAGE_KEY, crawl.FETCH_ORDER)
+        return _latest_fetches(crawl.parse_fetches(spread(batch), known_searches))
 
     result_pages = pages.where(crawl.succeeded() & F.col("page_no").isNotNull())
     upsert_each_batch(result_pages, root, "page_cards", table, changes)

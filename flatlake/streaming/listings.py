@@ -1,35 +1,32 @@
 """News about listings, from a stream of Bronze rows: offers, spells, price cuts and deals."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatlake.functions.shipping import ship_with_tasks
 from flatlake.jobs.valuation import load_price_model
 from flatlake.plans import history, silver
 from flatlake.schemas import LISTING_KEY
-from flatlake.sources.keyed_table import KeyedTable
+from flatlake.sources import files
+from flatlake.sources.keyed_table import KeyedTable, newest_per
 from flatlake.sources.lake import Lake
-from flatlake.sources.scratch import materialize
-from flatlake.streaming.runner import append_to_table, upsert_each_batch
-
-ship_with_tasks(__name__)
+from flatlake.streaming.feeds import watch_folder
+from flatlake.streaming.runner import append_to_table, for_each_batch, upsert_each_batch
+from flatlake.streaming.thinning import without_nearby_repeats
 
 _SPELLS = """
     listing_type string, listing_id string,
     spells array<struct<first_seen date, last_seen date, days_seen bigint>>
 """
-_PRICE_STEPS = """
-    listing_type string, listing_id string, scrape_date date, row_id bigint, price double,
-    previous_date date, previous_price double
+_DAILY_PRICES = """
+    listing_type string, listing_id string, scrape_date date, row_id bigint, price double
+"""
+_PRICE_CUTS = """
+    listing_type string, listing_id string,
+    cuts array<struct<
+        scrape_date date, price double, previous_date date, previous_price double,
+        cut_percent double
+    >>
 """
-
-
-def _without_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
 
 
 def announce_offers(bronze: DataFrame, root: str) -> DataFrame:
@@ -39,13 +36,12 @@ def announce_offers(bronze: DataFrame, root: str) -> DataFrame:
         .select(*LISTING_KEY, F.col("price_stripped").alias("price"))
         .where(history.has_id() & F.col("price").isNotNull())
     )
-    # Streaming de-duplication has no map-side step, so a promoted card would flood one task.
-    thinned = offers.mapInArrow(_without_nearby_repeats, offers.schema)
+    thinned = without_nearby_repeats(offers, offers.columns)
     return append_to_table(thinned.dropDuplicates(), root, "new_offers")
 
 
 def _spells_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, Lake(root).gold("listing_spells"), _SPELLS, LISTING_KEY)
+    return KeyedTable(spark, Lake(root).gold("listing_spells"), _SPELLS, newest_per(*LISTING_KEY))
 
 
 def read_spells(spark: SparkSession, root: str) -> DataFrame:
@@ -70,39 +66,43 @@ def track_spells(bronze: DataFrame, root: str) -> DataFrame:
     return read_spells(bronze.sparkSession, root)
 
 
-def _steps_table(spark: SparkSession, root: str) -> KeyedTable:
-    day_key = (*LISTING_KEY, "scrape_date")
-    return KeyedTable(spark, Lake(root).gold("price_steps"), _PRICE_STEPS, day_key)
+def _cuts_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, Lake(root).gold("price_cuts"), _PRICE_CUTS, newest_per(*LISTING_KEY))
 
 
 def read_price_cuts(spark: SparkSession, root: str) -> DataFrame:
-    """The alerts as they stand: the stored steps on which a price fell by 5% or more."""
-    return history.price_cuts(_steps_table(spark, root).read())
+    """The alerts as they stand: one row for each day on which a price fell by 5% or more."""
+    return _cuts_table(spark, root).read().select(*LISTING_KEY, F.inline("cuts"))
 
 
 def track_price_cuts(bronze: DataFrame, root: str) -> DataFrame:
-    """Keep each listing's step in price from day to day; return the steps that are price cuts.
+    """Keep each listing's price cuts, and return them.
 
-    A batch recomputes the listings that it priced and stores the steps that came out differently.
-    A late row thus adds, changes or withdraws the alerts on its own day and the next.
+    A first stream thins each batch to one price per listing and day, so that the state of the
+    second, a listing's prices, stays small however often it is promoted. That one stores the alerts
+    of the listings that it touched. A late row thus adds, changes or withdraws alerts.
     """
-    table = _steps_table(bronze.sparkSession, root)
+    spark, prices_path = bronze.sparkSession, Lake(root).state("daily_prices", "feed")
+    files.make_folder(spark, prices_path)
+
+    def hand_on(batch: DataFrame, _: int) -> None:
+        # A repeated batch appends the same prices again, which the sets below absorb.
+        history.daily_prices(batch).write.parquet(prices_path, mode="append")
 
-    def changes(batch: DataFrame) -> DataFrame:
-        priced = materialize(history.daily_prices(batch), "prices")
-        stored = table.read(matching=priced.select(*LISTING_KEY))
-        stored = stored.select(*priced.columns, F.struct(*table.columns).alias("stored"))
-        days = history.last_price_of_day(stored.unionByName(priced, allowMissingColumns=True))
-        steps = history.with_previous_price(days)
-        return steps.where(~F.col("stored").eqNullSafe(F.struct(*table.columns)))
+    def alerts(listings: DataFrame) -> DataFrame:
+        # Prices are never forgotten, so a listing whose prices are close has no alert to withdraw.
+        widest_cut = history.cut_percent(F.array_min("prices.price"), F.array_max("prices.price"))
+        cuts = history.price_cuts(F.col("prices"))
+        return listings.where(widest_cut.isNotNull()).withColumn("cuts", cuts)
 
-    upsert_each_batch(bronze, root, "price_steps", table, changes)
-    return read_price_cuts(bronze.sparkSession, root)
+    for_each_batch(bronze, root, "daily_prices", hand_on)
+    prices = F.sort_array(F.collect_set(F.struct("scrape_date", "row_id", "price"))).alias("prices")
+    listings = watch_folder(spark, prices_path, _DAILY_PRICES).groupBy(*LISTING_KEY).agg(prices)
+    upsert_each_batch(listings, root, "price_cuts", _cuts_table(spark, root), alerts, "update")
+    return read_price_cuts(spark, root)
 
 
-def score_arrivals(
-    bronze: DataFrame, root: str, rules: silver.CleaningRules = silver.DEFAULT_RULES
-) -> DataFrame:
-    """Score sale cards with the saved price model as they arrive; return all scored so far."""
+def score_arrivals(bronze: DataFrame, root: str) -> DataFrame:
+    """Score sale cards with the serving price model as they arrive; return all scored so far."""
     valuer = load_price_model(bronze.sparkSession, root)
-    return append_to_table(valuer.score_cards(bronze, rules), root, "scored_cards")
+    return append_to_table(valuer.score_cards(bronze), root, "scored_cards")

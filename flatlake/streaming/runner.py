@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from flatlake.sources.keyed_table import KeyedTable
 from flatlake.sources.lake import Lake
+from flatlake.sources.scratch import scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
@@ -52,8 +53,16 @@ def for_each_batch(
     handle: Callable[[DataFrame, int], None],
     output_mode: str = "append",
 ) -> None:
-    """Call ``handle`` with each batch and its number; after a stop the last may come again."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    """Call ``handle`` with each batch and its number; after a stop the last may come again.
+
+    The scratch tables that it makes are removed when it returns.
+    """
+
+    def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_in_scope)
     _catch_up(stream.sparkSession, writer, root, job)
 
 

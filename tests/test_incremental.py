@@ -1,14 +1,27 @@
 """Incremental jobs that are stopped at their weakest moments count no row twice."""
 
+from pathlib import Path
+
 import pytest
 
 from flatlake.jobs import gold, incremental
 from flatlake.plans import history, market, silver
-from flatlake.sources.keyed_table import KeyedTable
+from flatlake.sources.keyed_table import KeyedTable, newest_per
 from flatlake.sources.lake import Lake
 from flatlake.sources.run_log import LoadLog
 from flatlake.sources.silver_store import read_silver
-from tests.support import assert_same_rows, card, data_files, day, frame, noon, stopped_at, url
+from flatlake.sources.tables import literal_table
+from tests.support import (
+    assert_same_rows,
+    card,
+    data_files,
+    day,
+    frame,
+    noon,
+    stopped_at,
+    unreadable,
+    url,
+)
 
 CARDS = [
     card(5, url=url(1)),
@@ -70,14 +83,26 @@ def test_current_listings_survive_a_stop_and_ignore_late_older_cards(spark, bron
     assert [row.row_id for row in set_aside.collect()] == [8]
 
 
-def test_a_keyed_table_keeps_the_newest_rows_across_compactions(spark, root):
-    schema = "key int, value int"
-    table, expected = KeyedTable(spark, root, schema, ["key"], compact_every=2), {}
+def test_current_listings_take_a_load_without_reading_their_history(spark, bronze, root):
+    incremental.update_current_listings(bronze, root, noon(10))
+    with unreadable(Lake(root).gold("current_listings")):
+        incremental.update_current_listings(bronze, root, noon(30))
+    stored = incremental.current_listings_table(spark, root).read()
+    assert_same_rows(stored, history.listing_states(bronze))
+
+
+def test_a_keyed_table_merges_small_layers_in_a_few_folders_and_leaves_a_large_one(spark, root):
+    schema = "key long, value long"
+    table = KeyedTable(spark, root, schema, newest_per("key"), fewest_merged=3)
     assert table.read().count() == 0
-    for version in range(5):
-        changes = {version + 10: version, version % 2: version}
-        table.upsert(version, spark.createDataFrame(list(changes.items()), schema))
-        expected |= changes
-        assert sorted(table.read().collect()) == sorted(expected.items())
+    table.upsert(0, spark.range(10_000).selectExpr("id AS key", "0L AS value"))
+    expected = dict.fromkeys(range(10_000), 0)
+    with unreadable(root):
+        for version in range(1, 10):
+            changes = {-version: version, version % 2: version}
+            table.upsert(version, literal_table(spark, list(changes.items()), schema))
+            expected |= changes
+    assert dict(table.read().collect()) == expected
+    assert len(list(Path(root).glob("slot=*"))) <= 5
     with pytest.raises(ValueError, match="already has version 4"):
         table.upsert(4, table.read())

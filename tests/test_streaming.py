@@ -7,13 +7,30 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from flatlake.jobs import valuation
+from flatlake.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
+from flatlake.plans import silver
 from flatlake.sources.lake import Lake
+from flatlake.sources.scratch import materialize
 from flatlake.sources.silver_store import read_silver
 from flatlake.streaming import daily_figures, ingest, listings
 from flatlake.streaming.feeds import replay, watch_folder
-from flatlake.streaming.runner import for_each_batch
-from tests.support import TABLES, card, day, fetch, frame, line, noon, result_page, search, url
+from flatlake.streaming.runner import append_to_table, for_each_batch
+from tests.support import (
+    TABLES,
+    card,
+    day,
+    fetch,
+    frame,
+    line,
+    noon,
+    result_page,
+    search,
+    unreadable,
+    url,
+)
 
 
 @pytest.fixture
@@ -33,10 +50,12 @@ def deliver(spark, tmp_path):
 
 def lose_last_commit(root: str) -> None:
     """Leave the checkpoint as a stop between a batch's writes and its commit would."""
-    (commits,) = Path(root).glob("state/*/checkpoint/commits")
-    last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
-    for name in (f"{last}", f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
+    checkpoints = list(Path(root).glob("state/*/checkpoint/commits"))
+    assert checkpoints
+    for commits in checkpoints:
+        last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
+        for name in (f"{last}", f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
 
 
 def values(result, *names: str) -> list[tuple]:
@@ -70,12 +89,15 @@ def test_a_late_day_joins_two_spells(deliver, root):
     assert values(listings.track_spells(feed, root), *columns) == [(day(0), day(14), 3, True)]
 
 
-def test_a_late_price_moves_an_alert(deliver, root):
+def test_late_prices_move_and_withdraw_an_alert_without_reading_stored_history(deliver, root):
     feed = deliver(card(1, price="100"), card(2, on=5, url=url(1), price="90"))
     assert values(listings.track_price_cuts(feed, root), "scrape_date", "price") == [(day(5), 90)]
     lose_last_commit(root)
     feed = deliver(card(3, on=2, url=url(1), price="92"))
     assert values(listings.track_price_cuts(feed, root), "scrape_date", "price") == [(day(2), 92)]
+    with unreadable(root):
+        listings.track_price_cuts(deliver(card(4, url=url(1), price="93")), root)
+    assert listings.read_price_cuts(feed.sparkSession, root).count() == 0
 
 
 def test_the_trend_takes_late_twins_and_sets_too_late_rows_aside(spark, deliver, root):
@@ -87,6 +109,13 @@ def test_the_trend_takes_late_twins_and_sets_too_late_rows_aside(spark, deliver,
     assert values(spark.read.parquet(Lake(root).quarantine("too_late_cards")), "row_id") == [(9,)]
 
 
+def test_a_displaced_absurd_value_leaves_the_trend_exact(deliver, root):
+    daily_figures.track_daily_trend(deliver(card(1), card(5, price="1e25")), root)
+    twins = card(4, url=url(5), price="1e25", size=None), card(6, url=url(1), size="7")
+    trend = daily_figures.track_daily_trend(deliver(*twins, card(7, size="50")), root)
+    assert values(trend, "listing_count", "avg_price_per_m2") == [(3, 15_000)]
+
+
 def test_a_yield_appears_once_the_slower_feed_has_rows(deliver, root):
     sales, rents = deliver(card(1, price="1200000"), feed="sale"), deliver(feed="rent")
     assert daily_figures.track_daily_yield(sales, rents, root).count() == 0
@@ -105,6 +134,9 @@ def test_a_newer_fetch_replaces_all_cards_and_an_older_one_none(spark, deliver,
     lose_last_commit(root)
     cards = collect(fetch(3, 1, None), fetch(4, 2, result_page(4, 5), fetched_at=noon(-1)))
     assert values(cards, "page_no", "fetch_id", "url") == [(2, 2, url(3))]
+    with unreadable(root):
+        collect(fetch(5, 2, result_page(6)))
+    assert values(ingest.read_page_cards(spark, root), "url") == [(url(6),)]
 
 
 def test_lines_reach_silver_once_across_deliveries(spark, deliver, root):
@@ -116,6 +148,43 @@ def test_lines_reach_silver_once_across_deliveries(spark, deliver, root):
     ingest.clean_lines(deliver(*second, table="bronze_lines"), root)
 
     stored = read_silver(spark, root).fillna("", ["url"])
+    assert stored.select("row_id").distinct().count() == 3
     assert values(stored, "scrape_date", "url") == [(day(0), ""), (day(0), url(1)), (day(1), "")]
     rejects = spark.read.parquet(Lake(root).quarantine("streamed_lines"))
     assert values(rejects, "reason", "line_text") == [("malformed", "{"), ("stray", "{}")]
+
+
+def test_the_scratch_tables_of_a_batch_end_with_it(deliver, root):
+    stored = []
+
+    def handle(batch, _):
+        names = materialize(batch, "probe").inputFiles()
+        stored.extend(Path(name.removeprefix("file:")) for name in names)
+
+    for_each_batch(deliver(card(1)), root, "probe", handle)
+    assert stored and not any(map(Path.exists, stored))
+
+
+def test_cards_are_scored_once_and_by_the_rules_of_the_saved_model(spark, deliver, root):
+    def in_giza(row_id: int, price: str = "1000000") -> dict:
+        return card(row_id, url=url(row_id, "west-bank-road", "giza"), price=price)
+
+    rules = silver.CleaningRules(cities=("giza",), area_words=2)
+    valuation.save_price_model(silver.clean(frame(spark, [in_giza(1)]), rules), root, rules)
+    listings.score_arrivals(deliver(in_giza(2)), root)
+    lose_last_commit(root)
+    scored = listings.score_arrivals(deliver(in_giza(3, "700000")), root)
+    expected = [(2, "west-bank", False), (3, "west-bank", True)]
+    assert values(scored, "row_id", "area", "is_deal") == expected
+
+
+def test_a_large_lookup_spreads_the_null_and_hot_keys_of_a_stream(spark, deliver, root, settings):
+    settings(BROADCAST_LIMIT_SETTING, "0")
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    counts = spark.createDataFrame([("hot", 5000), ("rare", 1)], "title string, rows long")
+    feed = deliver(*(card(n, title=[None, "hot", "rare"][n % 3]) for n in range(300)))
+    joined = Lookup(counts, ["title"], rows_per_key="rows").join(feed, "left")
+    stored = append_to_table(joined.withColumn("task", F.spark_partition_id()), root, "probe")
+    spread = stored.groupBy("title", "rows").agg(F.count("*"), F.count_distinct("task")).collect()
+    assert set(spread) == {(None, None, 100, 4), ("hot", 5000, 100, 4), ("rare", 1, 100, 1)}
