@@ -7,18 +7,29 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatlake.jobs import gold, incremental, ingest, rebuild, valuation
+from flatlake.jobs import (
+    dashboard,
+    gold,
+    incremental,
+    ingest,
+    rebuild,
+    repair,
+    retraining,
+    valuation,
+)
 from flatlake.plans import reports
+from flatlake.plans.crawl import DEFAULT_CRAWL, CrawlSettings
 from flatlake.plans.features import PRICE_FLOOR
 from flatlake.plans.market import MIN_LISTINGS
 from flatlake.plans.silver import DEFAULT_RULES, CleaningRules
 from flatlake.queries.catalog import all_queries
 from flatlake.session import cluster_session
-from flatlake.streaming import daily_figures, feeds
+from flatlake.streaming import daily_figures, feeds, landed_files
 from flatlake.streaming import ingest as stream_ingest
 from flatlake.streaming import listings as stream_listings
 
-_STREAMS = ("silver", "cards", "offers", "trend", "yield", "cuts", "spells", "deals")
+_STREAMS = ("silver", "gold", "cards", "offers", "trend", "yield", "cuts", "spells", "deals")
+_FILE_STREAMS = {"silver": landed_files.keep_silver_current, "gold": landed_files.keep_gold_current}
 
 _OPTIONS = {
     "--root": dict(required=True, help="the lake's storage root, as a path or URI"),
@@ -32,11 +43,14 @@ _OPTIONS = {
     "--until": dict(required=True, type=datetime.fromisoformat, help="load what landed before"),
     "--run-id": dict(help="a restart under the same id skips the finished stages"),
     "--cities": dict(nargs="+", default=DEFAULT_RULES.cities, help="city names to find in urls"),
+    "--area-words": dict(type=int, default=DEFAULT_RULES.area_words, help="words of an area name"),
+    "--page-limit": dict(type=int, default=DEFAULT_CRAWL.page_limit, help="most pages of a search"),
+    "--cards-per-page": dict(type=int, default=DEFAULT_CRAWL.cards_per_page, help="on a full page"),
     "--decimal-sizes": dict(action="store_true", help="read '120.5' as 121 rather than 1205"),
     "--price-floor": dict(type=float, default=PRICE_FLOOR, help="ignore prices up to this"),
     "--min-listings": dict(type=int, default=MIN_LISTINGS, help="hide areas with fewer listings"),
     "--min-discount": dict(type=int, default=reports.MIN_DISCOUNT, help="percent below estimate"),
-    "--feed": dict(required=True, help="folder in which Parquet files land"),
+    "--feed": dict(help="folder in which Parquet files land (default: the lake's Bronze files)"),
     "--with": dict(dest="second", help="for cards the searches table; for yield a rent feed"),
     "--files-per-batch": dict(type=int, help="bound on a batch (default: all that has landed)"),
     "--data-dir": dict(required=True, help="folder of the raw tables"),
@@ -46,12 +60,17 @@ _OPTIONS = {
     "job": dict(choices=_STREAMS),
     "name": dict(choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s"),
 }
-_RULE_OPTIONS = ("--cities", "--decimal-sizes")
+_RULE_OPTIONS = ("--cities", "--area-words", "--decimal-sizes")
+_CRAWL_OPTIONS = ("--pages", "--searches", "--page-limit", "--cards-per-page", "--run-id")
 _RESULT_OPTIONS = ("--output", "--rows")
 
 
 def _rules(args: Namespace) -> CleaningRules:
-    return CleaningRules(cities=tuple(args.cities), decimal_sizes=args.decimal_sizes)
+    return CleaningRules(tuple(args.cities), args.area_words, args.decimal_sizes)
+
+
+def _crawl(args: Namespace) -> CrawlSettings:
+    return CrawlSettings(args.page_limit, args.cards_per_page)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -63,8 +82,14 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """The daily run: stored pages to Bronze files to Silver."""
-    pages, searches = spark.read.parquet(args.pages), spark.read.parquet(args.searches)
-    ingest.ingest_days(pages, searches, args.root, args.dates, args.run_id, _rules(args))
+    tables = map(spark.read.parquet, (args.pages, args.searches))
+    ingest.ingest_days(*tables, args.root, args.dates, args.run_id, _rules(args), _crawl(args))
+
+
+def _dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Everything in one run: stored pages to the dashboard's three published files."""
+    tables = map(spark.read.parquet, (args.pages, args.searches))
+    dashboard.build_dashboard(*tables, args.root, _crawl(args), _rules(args), args.run_id)
 
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
@@ -95,11 +120,22 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
     rebuild.rebuild_lake(spark, args.root, args.run_id, _rules(args))
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Fill in the columns that old days of Silver lack, and remove doubled rows."""
+    repair.repair_silver(spark, args.root, _rules(args))
+
+
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Fit and save the price model, and export every listing's fair value."""
     valuation.publish_fair_values(spark, args.root, save_model=True, price_floor=args.price_floor)
 
 
+def _retrain(spark: SparkSession, args: Namespace) -> None:
+    """Fit a new version of the price model, and serve it if it beats the serving one."""
+    store = valuation.model_store(spark, args.root)
+    retraining.retrain(spark.read.parquet(args.bronze), store, args.until, _rules(args))
+
+
 def _value(spark: SparkSession, args: Namespace) -> None:
     """Price users' homes with the saved model."""
     valuation.value_requests(spark.read.parquet(args.requests), args.root)
@@ -117,6 +153,8 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over the files that have landed since its last run."""
+    if not args.feed:
+        return _FILE_STREAMS[args.job](spark, args.root, _rules(args))
 
     def watch(folder: str) -> DataFrame:
         schema = spark.read.parquet(folder).schema
@@ -140,7 +178,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         case "spells":
             stream_listings.track_spells(feed, root)
         case "deals":
-            stream_listings.score_arrivals(feed, root, _rules(args))
+            stream_listings.score_arrivals(feed, root)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -149,13 +187,16 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS = {
-    "ingest": (_ingest, "--root", "--pages", "--searches", "--dates", "--run-id", *_RULE_OPTIONS),
+    "ingest": (_ingest, "--root", "--dates", *_CRAWL_OPTIONS, *_RULE_OPTIONS),
+    "dashboard": (_dashboard, "--root", *_CRAWL_OPTIONS, *_RULE_OPTIONS),
     "clean": (_clean, "--root", "--dates", *_RULE_OPTIONS),
     "silver": (_silver, "--root", "--bronze", "--start", "--end", *_RULE_OPTIONS),
     "catch-up": (_catch_up, "--root", "--bronze", "--until", *_RULE_OPTIONS),
     "gold": (_gold, "--root"),
     "rebuild": (_rebuild, "--root", "--run-id", *_RULE_OPTIONS),
+    "repair": (_repair, "--root", *_RULE_OPTIONS),
     "train": (_train, "--root", "--price-floor"),
+    "retrain": (_retrain, "--root", "--bronze", "--until", *_RULE_OPTIONS),
     "value": (_value, "--root", "--requests"),
     "report": (_report, "page", "--root", "--min-listings", "--min-discount", *_RESULT_OPTIONS),
     "stream": (_stream, "job", "--root", "--feed", "--with", "--files-per-batch", *_RULE_OPTIONS),
@@ -172,8 +213,13 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(argv)
-    if args.run is _stream and args.job == "cards" and not args.second:
-        parser.error("the cards stream needs the searches table, given as --with")
+    if args.run is _stream:
+        if args.job == "cards" and not args.second:
+            parser.error("the cards stream needs the searches table, given as --with")
+        if args.job == "gold" and args.feed:
+            parser.error("the gold stream watches the lake's Bronze files and takes no --feed")
+        if args.job not in _FILE_STREAMS and not args.feed:
+            parser.error(f"the {args.job} stream needs a --feed")
     return args
 
 

@@ -9,7 +9,8 @@ from flatlake.operators.lookup import join_lookup
 INLINE_WORDS = 2_000
 
 
-def _title_words() -> Column:
+def title_words() -> Column:
+    """The longest runs of letters in the lower-cased title."""
     return F.regexp_extract_all(F.lower("title"), F.lit(r"\p{L}+"), 0)
 
 
@@ -23,7 +24,7 @@ def _vote_in_place(listings: DataFrame, entries: list[Row]) -> DataFrame:
         F.size(_among(F.col("listed"), {entry.word for entry in entries if entry.lang == lang}))
         for lang in langs
     ]
-    listed = _among(_title_words(), {entry.word for entry in entries})
+    listed = _among(title_words(), {entry.word for entry in entries})
     tallied = listings.withColumn("listed", listed).withColumn("points", F.array(*points))
     hits = F.greatest(F.array_max("points"), F.lit(0))
     winner = F.element_at(F.lit(langs), F.array_position("points", hits).cast("int"))
@@ -36,7 +37,7 @@ def _vote_in_place(listings: DataFrame, entries: list[Row]) -> DataFrame:
 
 def _vote_by_join(listings: DataFrame, language_words: DataFrame) -> DataFrame:
     dictionary = language_words.groupBy("word").agg(F.collect_set("lang").alias("langs"))
-    occurrences = listings.select("row_id", F.explode_outer(_title_words()).alias("word"))
+    occurrences = listings.select("row_id", F.explode_outer(title_words()).alias("word"))
     # Unlisted words stay as votes for no language, which keeps every row without a join back.
     votes = (
         join_lookup(occurrences, dictionary, ["word"], "left")

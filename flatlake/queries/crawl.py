@@ -1,15 +1,23 @@
 """Queries over the crawler's stored search pages."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatlake.jobs import ingest
-from flatlake.plans import crawl
+from flatlake.jobs import dashboard, gold, ingest
+from flatlake.plans import crawl, market, reports
+from flatlake.plans.silver import CleaningRules
 from flatlake.sources.lake import Lake, scratch_root
 from flatlake.sources.scratch import materialize
 from flatlake.sources.silver_store import read_silver
 from flatlake.sources.tables import read_table, spread
 
+DASHBOARD_SETTINGS = {
+    "default": (crawl.CrawlSettings(), CleaningRules()),
+    "custom": (crawl.CrawlSettings(page_limit=50, cards_per_page=25), CleaningRules(area_words=2)),
+}
+
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     pages = read_table(spark, data_dir, "search_pages")
@@ -61,3 +69,20 @@ def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_root(spark)
     ingest.ingest_days(*_tables(spark, data_dir), root)
     return read_silver(spark, root).drop("row_id", "copies")
+
+
+def crawl_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, what the dashboard's files say after a whole run under each of two settings."""
+
+    def published(name: str) -> DataFrame:
+        root = scratch_root(spark)
+        dashboard.build_dashboard(*_tables(spark, data_dir), root, *DASHBOARD_SETTINGS[name])
+        current = dashboard.read_current(spark, root)
+        areas = market.with_any_yield(current[gold.SALE_TABLE], current[gold.YIELD_TABLE])
+        scored = current[gold.FAIR_VALUE_TABLE].groupBy("area").agg(
+            F.count("*").alias("scored_rows"), F.count_if(reports.is_deal()).alias("deals")
+        )
+        both = areas.join(scored, "area", "left").fillna(0, ["scored_rows", "deals"])
+        return both.select(F.lit(name).alias("settings"), "*")
+
+    return reduce(DataFrame.union, map(published, DASHBOARD_SETTINGS))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flatlake.jobs import gold, incremental
-from flatlake.plans import history, matching, prices
+from flatlake.plans import history, matching, prices, title_signals
 from flatlake.queries.inputs import bronze_rows, listing_states, silver_rows
 from flatlake.sources.lake import scratch_root
 
@@ -56,3 +56,9 @@ def comparable_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
 def reposted_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing with its group of ids under which the same home was posted."""
     return matching.repost_groups(silver_rows(spark, data_dir))
+
+
+def title_price_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title words and word pairs that go with dearer or cheaper homes than their area's."""
+    states = history.listing_states(bronze_rows(spark, data_dir), kept=["title"])
+    return title_signals.price_signals(states)

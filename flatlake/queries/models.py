@@ -1,15 +1,17 @@
 """Queries that fit, evaluate and apply the models."""
 
 import logging
+from dataclasses import astuple
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatlake.jobs import valuation
-from flatlake.models import evaluation, rent, segments, title_language
+from flatlake.jobs import incremental, retraining, valuation
+from flatlake.models import evaluation, ranges, rent, segments, title_language
 from flatlake.models.price import PriceModel, fair_values
+from flatlake.plans import history
 from flatlake.plans.features import with_split
-from flatlake.plans.history import last_crawl_date
 from flatlake.queries.inputs import (
     bronze_rows,
     lake_with_silver,
@@ -20,7 +22,7 @@ from flatlake.queries.inputs import (
 )
 from flatlake.sources.lake import scratch_root
 from flatlake.sources.scratch import materialize
-from flatlake.sources.tables import read_table, spread
+from flatlake.sources.tables import literal_table, read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -74,10 +76,39 @@ def price_error_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of the last two weeks, how a forest fitted before them does on new listings."""
-    last_crawl = last_crawl_date(bronze_rows(spark, data_dir))
+    last_crawl = history.last_crawl_date(bronze_rows(spark, data_dir))
     return evaluation.backtest(prepared_rows(spark, data_dir), last_crawl)
 
 
+def price_model_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month of landings, how a model refitted at its end did against the serving one."""
+    bronze, store = bronze_rows(spark, data_dir), valuation.model_store(spark, scratch_root(spark))
+    runs, serving_month = [], None
+    for until in incremental.month_ends(bronze):
+        month = (until.date() - timedelta(days=1)).replace(day=1)
+        contest = retraining.retrain(bronze, store, until)
+        serving_month = month if contest.promoted else serving_month
+        runs.append((month, *astuple(contest), serving_month))
+    schema = """run_month date, train_rows bigint, test_rows bigint, baseline_rmse double,
+        candidate_rmse double, incumbent_rmse double, promoted boolean, serving_month date"""
+    return literal_table(spark, runs, schema)
+
+
+def fair_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's range of likely prices, and whether it is a deal beyond the model's noise."""
+    return ranges.calibrate_ranges(fair_values(prepared_rows(spark, data_dir))).rows.select(
+        *("row_id", "url", "area", "price", "role", "prediction", "fair_value_score"),
+        *("price_low", "price_high", "position", "is_clear_deal"),
+    )
+
+
+def deal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether listings that began as deals left the market sooner than the others."""
+    scores, states = fair_values(prepared_rows(spark, data_dir)), listing_states(spark, data_dir)
+    last_crawl = history.last_crawl_date(bronze_rows(spark, data_dir))
+    return history.deal_outcomes(scores, states, last_crawl)
+
+
 def valuation_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the price model, then load it to price the homes that users asked about."""
     root = scratch_root(spark)

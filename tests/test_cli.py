@@ -54,7 +54,7 @@ def test_from_cards_to_reports_and_valuations(spark, tables, root, tmp_path, cap
     for row_id in (8, 9):
         bargain = CARDS[0] | {"row_id": row_id, "price": "600000"}
         frame(spark, [bargain]).write.parquet(str(tmp_path / "feed"), mode="append")
-        run(f"stream deals --root {root} --feed {tmp_path}/feed --cities giza")
+        run(f"stream deals --root {root} --feed {tmp_path}/feed")
     scored = spark.read.parquet(Lake(root).gold("scored_cards"))
     assert sorted(scored.select("row_id", "is_deal").collect()) == [(8, True), (9, True)]
 
@@ -79,7 +79,15 @@ def test_a_query_writes_its_result(spark, tables, root):
 
 @pytest.mark.parametrize(
     "command",
-    ["", "gold", "clean --root r --dates today", "stream cards --root r --feed f", "query nothing"],
+    [
+        "",
+        "gold",
+        "clean --root r --dates today",
+        "stream cards --root r --feed f",
+        "stream cuts --root r",
+        "stream gold --root r --feed f",
+        "query nothing",
+    ],
 )
 def test_bad_arguments_end_the_run_before_spark_starts(command):
     with pytest.raises(SystemExit):

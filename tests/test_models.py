@@ -10,9 +10,8 @@ from pyspark.ml.regression import RandomForestRegressor
 
 from flatlake.jobs import valuation
 from flatlake.models import encoding
-from flatlake.models import price as price_model
-from flatlake.models.price import PriceModel, TrainingSet
-from flatlake.plans.features import ModelInput, with_split
+from flatlake.models.price import PriceModel
+from flatlake.plans.features import INPUTS, ModelInput, with_slots, with_split
 from flatlake.queries import cleaning, inputs, models, reports, sql, streams
 from tests import odd_rows
 from tests.support import (
@@ -35,7 +34,6 @@ COMPOUND_PREMIUM = 1.3
 MONTHLY_RENT_SHARE = 0.005
 LAST_DAY = 39
 MARKET_IDS = range(1000, 3400)
-INPUTS = encoding.INPUTS
 
 
 def made_up_cards() -> list[dict]:
@@ -88,6 +86,8 @@ def result_of(spark, market_dir):
         reports.investor_shortlist,
         streams.stream_fair_value,
         models.listing_segments,
+        models.fair_value_ranges,
+        models.deal_outcomes,
     )
     with side_by_side(spark, market_dir, queries) as getter:
         # All must have finished before a test patches a setting that they read.
@@ -155,33 +155,48 @@ def test_predictions_follow_from_the_inputs_and_scores_from_the_predictions(scor
             assert row["fair_value_score"] == pytest.approx(exact, abs=0.005)
 
 
-def test_condensing_keeps_every_price_and_test_prices_never_reach_the_forest(
-    spark, market_dir, scores
-):
-    rows = with_split(inputs.prepared_rows(spark, market_dir))
-    examples = TrainingSet.of(rows).examples.collect()
-    assert sum(example.weight for example in examples) == len(scores)
-    total = sum(example.weight * example.price for example in examples)
-    assert total == pytest.approx(sum(row["price"] for row in scores))
-
+def test_test_prices_and_the_partitioning_never_reach_the_forest(spark, market_dir, scores):
+    rows = with_split(inputs.prepared_rows(spark, market_dir)).repartition(5)
     tampered = rows.withColumn("price", rows.price * (100 - 99 * rows.is_train.cast("int")))
     predicted = PriceModel.fit_on_split(tampered).predict(rows).select("row_id", "prediction")
     assert_same_rows(predicted, only(scores, "row_id", "prediction"))
 
 
-def test_the_forest_is_as_good_as_a_plain_one_however_it_is_spread(spark, sample_dir, monkeypatch):
-    # On the made-up market, the seed alone moves a forest's error by a tenth; here by about 2%.
-    rows = with_split(inputs.prepared_rows(spark, str(sample_dir / "sf0.01")))
+def test_the_forest_is_the_plain_one_on_the_training_rows(spark, market_dir, scores):
+    rows = with_split(inputs.prepared_rows(spark, market_dir))
     vectors = encoding.FeatureEncoder.fit(rows).encode(rows)
     learner = RandomForestRegressor(labelCol="price", numTrees=50, maxDepth=15, seed=42)
-    plain = learner.fit(vectors.where("is_train")).transform(vectors)
-    expected = pytest.approx(rmse(held_out(rows_of(plain))), rel=0.05)
+    plain = learner.fit(vectors.where("is_train").repartition(1).sortWithinPartitions("row_id"))
+    predicted = plain.transform(vectors).select("row_id", "prediction")
+    assert_same_rows(predicted, only(scores, "row_id", "prediction"))
+
+
+def test_small_dear_areas_keep_their_price_among_many_distinct_homes(spark):
+    rows = spark.range(60_000).selectExpr(
+        "id AS row_id",
+        "string(id) AS listing_id",
+        "if(id < 120, 'dear-' || id % 10, 'plain-' || id % 3) AS area",
+        "if(id < 120, 2e7, 1e6) AS price",
+        "int(50 + pmod(hash(id), 2000)) AS size_numeric",
+        "double(pmod(hash(id, 1), 6)) AS bedrooms_numeric",
+        "double(pmod(hash(id, 2), 6)) AS bathrooms_numeric",
+        "0 AS is_compound",
+        "'no_compound' AS compound_final",
+    )
+    dear = PriceModel.fit_on_split(rows).predict(rows.where("row_id < 120"))
+    assert min(price for _, price in dear.groupBy("area").avg("prediction").collect()) > 12e6
 
-    for examples_per_task, groves in ((300, 1), (10_000, 5)):
-        monkeypatch.setattr(price_model, "_EXAMPLES_PER_TASK", examples_per_task)
-        model = PriceModel.fit_on_split(rows)
-        assert [len(grove.trees) for grove in model.forest.stages] == [50 // groves] * groves
-        assert rmse(held_out(rows_of(model.predict(rows)))) == expected
+
+def test_joined_slots_are_the_vectors_that_the_forest_reads(spark, market_dir, monkeypatch):
+    rows = inputs.prepared_rows(spark, market_dir)
+    encoder = encoding.FeatureEncoder.fit(rows)
+    monkeypatch.setattr(encoding, "MAX_LABELS", 1)
+    both = encoder.encode(with_slots(rows)).collect()
+    assert len(both) == rows.count()
+    for row in both:
+        vector = row.features.toArray()
+        assert (row.vector_size, row.slots) == (len(vector), np.flatnonzero(vector).tolist())
+        assert row.slot_values == vector[row.slots].tolist()
 
 
 def test_the_floor_and_the_compound_threshold_are_parameters(spark, market_dir, stated):
@@ -272,6 +287,27 @@ def test_the_backtest_scores_only_later_unseen_listings(result_of, model_rows):
     assert mean(days, "rmse") < mean(days, "naive_rmse") / 2
 
 
+def test_ranges_hold_nine_in_ten_unseen_prices(result_of, scores):
+    ranged = result_of(models.fair_value_ranges)
+    assert_same_rows(only(ranged, "row_id", "prediction"), only(scores, "row_id", "prediction"))
+    checked = [row["position"] == "within" for row in ranged if row["role"] == "check"]
+    assert len(checked) == sum(row["split_number"] % 10 == 9 for row in scores)
+    assert np.mean(checked) == pytest.approx(0.9, abs=0.08)
+
+
+def test_deal_outcomes_count_the_first_score_of_each_listing(result_of, scores):
+    listings = grouped(scores, "listing_id")
+    firsts = [
+        min(rows, key=lambda row: (row["scrape_date"], row["row_id"]))
+        for (listing_id,), rows in listings.items()
+        if listing_id
+    ]
+    for outcome in result_of(models.deal_outcomes):
+        latest = day(LAST_DAY - 7 - outcome["horizon_days"])
+        judged = [r for r in firsts if r["scrape_date"] <= latest and r["area"] != "unknown"]
+        assert (outcome["listings"], outcome["deal_listings"]) == (len(judged), len(deals(judged)))
+
+
 def test_the_deal_table_lists_all_deals_in_order(result_of, scores):
     table = result_of(reports.deal_finder_report)
     shown = [

@@ -22,6 +22,10 @@ TRAINING_CARD = card(1)
         "fair_value_scores": 0,
         "price_model_tuning": 0,
         "stream_price_cuts": 0,
+        "feature_vectors": 0,
+        "fair_value_ranges": 0,
+        "price_model_retraining": 0,
+        "deal_outcomes": 5,
         "market_overview_kpis": 50,
         "price_feature_importance": 6,
     }.items(),
