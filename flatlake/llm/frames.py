@@ -124,5 +124,7 @@ def with_findings(
     name = _unused_name()
     found = F.col(name)
     same_key = (value.eqNullSafe(found[part]) for part, value in (key or document_key()).items())
-    joined = docs.join(findings.select(F.struct("*").alias(name)), reduce(and_, same_key), "left")
+    # Findings grow with the corpus, and the planner underrates their arrays, so never broadcast.
+    findings = findings.select(F.struct("*").alias(name)).hint("merge")
+    joined = docs.join(findings, reduce(and_, same_key), "left")
     return with_fields(joined, result(found)).drop(name)
