@@ -19,7 +19,8 @@ from flatlake.sources.scratch import ScratchRelay
 
 LINKS = "node long, root long"
 
-_BUFFER_BYTES = 16 * 1024 * 1024
+_LINK_BYTES = 16
+_LINKS_AT_ONCE = 2**20
 
 
 def spanning_links(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
@@ -38,7 +39,7 @@ def spanning_links(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
 
 
 def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for links in buffered(batches, _BUFFER_BYTES):
+    for links in buffered(batches, _LINKS_AT_ONCE * _LINK_BYTES):
         yield spanning_links(*columns(links, "node", "root"))
 
 
@@ -47,12 +48,13 @@ def _local_forests(links: DataFrame) -> DataFrame:
     return links.sortWithinPartitions("node", "root").mapInArrow(_unite, LINKS)
 
 
-def find_roots(links: DataFrame) -> DataFrame:
+def find_roots(links: DataFrame, links_per_task: int = _LINKS_AT_ONCE) -> DataFrame:
     """Each ``node`` that is linked to another, with the least node of its component as ``root``.
 
-    ``links`` has two long columns without nulls, in any direction and with any repeats.
+    ``links`` is a stored table of two long columns without nulls, in any direction and with any
+    repeats. The more of them a task starts with, the fewer steps are left.
     """
-    links = links.toDF("node", "root")
+    links = links.toDF("node", "root").coalesce(links.count() // links_per_task + 1)
     relay = ScratchRelay(links.sparkSession)
     while True:
         with relay.step():

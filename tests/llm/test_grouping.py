@@ -46,7 +46,7 @@ def test_union_find_follows_a_chain_and_a_hub_across_partitions(spark):
     table = spark.createDataFrame(pa.table(list(zip(*links)), names=["a", "b"])).repartition(4)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        roots = dict(find_roots(table).collect())
+        roots = dict(find_roots(table, links_per_task=100).collect())
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert roots == dict.fromkeys(chain, 0) | dict.fromkeys([*range(1000, 3000), 5000], 1000)
