@@ -125,7 +125,8 @@ def _repeated_passages(docs: DataFrame, window: int, waves: int) -> DataFrame:
     anchors = BlockAnchors(window, index)
     hits = index.matches(texts, anchors.probes).groupBy(F.col("owner").alias("doc_id"))
     hits = stored(hits.agg(F.collect_list("key").alias("hits")), "hits")
-    return repeated_spans(docs, stored(texts.join(hits, "doc_id"), "hit-texts"), anchors, waves)
+    texts = stored(texts.join(hits.hint("merge"), "doc_id"), "hit-texts")
+    return repeated_spans(docs, texts, anchors, waves)
 
 
 def _without_passages(texts: pa.Array, spans: pa.Array) -> pa.Array:
