@@ -97,14 +97,20 @@ def columns(table: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
 def buffered(parts: Iterable[pa.Table | pa.RecordBatch], budget: int) -> Iterator[pa.Table]:
     """The rows of ``parts`` in tables of about ``budget`` bytes, none of them empty."""
     held, size = [], 0
+
+    def emptied() -> pa.Table:
+        table = pa.concat_tables(held).combine_chunks()
+        held.clear()
+        return table
+
     for part in filter(len, parts):
         held.append(pa.table(part))
         size += part.nbytes
         if size >= budget:
-            full, held, size = pa.concat_tables(held).combine_chunks(), [], 0
-            yield full
+            size = 0
+            yield emptied()
     if held:
-        yield pa.concat_tables(held).combine_chunks()
+        yield emptied()
 
 
 def grouped(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[pa.Table]:

@@ -9,6 +9,7 @@ always fits a task.
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from flatlake.llm.arrays import buffered, grouped, runs
 
 BUCKET_BYTES = 16 * 1024 * 1024
 
+_COMBINED_BYTES = BUCKET_BYTES // 4
 _MAX_TASKS = 2**17
 _PARCELS = "bucket long, parcel binary"
 
@@ -84,11 +86,11 @@ class Buckets:
         """
 
         def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-            records = (table for batch in batches for table in produce(batch))
-            return (table for full in buffered(records, BUCKET_BYTES) for table in combine(full))
+            records = chain.from_iterable(map(produce, batches))
+            return chain.from_iterable(map(combine, buffered(records, _COMBINED_BYTES)))
 
         def passed_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-            return (table for batch in batches for table in _unpack(batch))
+            return chain.from_iterable(map(_unpack, batches))
 
         def consumed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for parcels in grouped(batches, "bucket"):
@@ -106,14 +108,16 @@ class Buckets:
     def _send(self, rows: DataFrame, records_of: Callable, span: int) -> DataFrame:
         """Shuffle a parcel for every ``span`` neighbouring buckets to that of its first record."""
 
+        def addressed(records: pa.Table) -> pa.RecordBatch:
+            buckets = (records["key"].to_numpy() % self.count).view(np.int64)
+            addresses = (buckets // span).astype(np.min_scalar_type(self.count))
+            order = np.argsort(addresses, kind="stable")
+            starts, _ = runs(addresses[order])
+            parcels = [_pack(records.take(part)) for part in np.split(order, starts[1:])]
+            return pa.record_batch({"bucket": buckets[order[starts]], "parcel": parcels})
+
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for records in buffered(records_of(batches), BUCKET_BYTES // 2):
-                buckets = (records["key"].to_numpy() % self.count).astype(np.int64)
-                addresses = (buckets // span).astype(np.min_scalar_type(self.count))
-                order = np.argsort(addresses, kind="stable")
-                starts, _ = runs(addresses[order])
-                parcels = [_pack(records.take(part)) for part in np.split(order, starts[1:])]
-                yield pa.record_batch({"bucket": buckets[order[starts]], "parcel": parcels})
+            return map(addressed, buffered(records_of(batches), BUCKET_BYTES - _COMBINED_BYTES))
 
         tasks = min(self.count, _MAX_TASKS)
         task = F.floor(F.col("bucket") * tasks / self.count).cast("int")
