@@ -4,9 +4,10 @@ Each window has an anchor inside it that depends on nothing but the window's con
 windows mostly have the same anchor, and travel to its bucket as one segment of text. Equal windows
 therefore meet, with their own bytes, at a few times the size of the text instead of fifty times.
 
-Two steps keep a passage that countless documents share from filling a bucket. Equal segments are
-thinned out before they leave a task. And if an anchor is frequent in the whole corpus, each of its
-windows travels alone, to a bucket that the whole window chooses.
+Two steps keep a passage that countless documents share from filling a bucket. Of a task's equal
+segments only the first goes there. The others are repeats if their id is greater, and twins that
+share its fate if they are in the same document. And if an anchor is frequent in the whole corpus,
+each of its windows travels alone, to a bucket that the whole window chooses.
 """
 
 from abc import ABC, abstractmethod
@@ -25,7 +26,7 @@ from flatlake.llm.arrays import columns, mix, offsets_of, owners_of, portions, r
 from flatlake.llm.frames import DOCUMENT_KEY, keyed_texts, stored, text_bytes
 from flatlake.llm.key_matching import is_among
 from flatlake.llm.parcels import Buckets
-from flatlake.llm.spans import maximal_spans, merge_spans
+from flatlake.llm.spans import SPANS, Spans, flatten_spans, merge_spans, mirror_spans, nest_spans
 from flatlake.llm.units import PORTION_BYTES, Units, text_portions
 from flatlake.sources.tables import spread
 
@@ -35,7 +36,9 @@ _SPARE_BITS = 24
 _SEGMENTS_AT_ONCE = 4096
 _MOST_FREQUENT_ANCHORS = 2**20
 _FEWEST_FREQUENT = 1000
-_SPAN_ROWS = "doc_id long, variant long, start long, end long"
+# The windows that start from ``start`` up to ``end`` are repeats, or with a ``shift``, twins of the
+# windows that far back.
+_WINDOW_RUNS = "doc_id long, variant long, start long, end long, shift long"
 
 
 class Segments(NamedTuple):
@@ -131,8 +134,8 @@ class _Wave:
     waves: int
     number: int
 
-    def spans(self, texts: DataFrame) -> DataFrame:
-        return self.buckets.exchange(texts, self._cut, self._thin_out, self._compare, _SPAN_ROWS)
+    def window_runs(self, texts: DataFrame) -> DataFrame:
+        return self.buckets.exchange(texts, self._cut, self._thin_out, self._compare, _WINDOW_RUNS)
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
         return self.buckets.keys(mix(hashes), _SPARE_BITS)
@@ -150,6 +153,7 @@ class _Wave:
                         "start": (positions - units.offsets[rows]).astype(np.int32),
                         "width": widths.astype(np.int32),
                         "anchor": offsets.astype(np.int32),
+                        "shift": np.zeros(len(rows), np.int32),
                         "text": units.cut(positions, widths),
                     }
                 )
@@ -164,29 +168,34 @@ class _Wave:
         yield originals.filter(~is_frequent)
 
     def _separate_copies(self, records: pa.Table) -> tuple[pa.Table, pa.Table]:
-        """Set apart segments that a smaller id has too. Any bucket will do for those, textless."""
-        doc_ids, starts = columns(records, "doc_id", "start")
+        """Set apart the repeats and twins, which need no text and may go to any bucket."""
+        doc_ids, variants, starts = columns(records, *DOCUMENT_KEY, "start")
         kinds = records["text"].combine_chunks().dictionary_encode().indices.to_numpy()
-        first_ids = np.full(len(records), np.iinfo(np.int64).max)
-        np.minimum.at(first_ids, kinds, doc_ids)
-        is_copy = doc_ids > first_ids[kinds]
-        anywhere = self._keys(mix(doc_ids[is_copy]) ^ mix(starts[is_copy]))
-        no_text = pa.nulls(len(anywhere), pa.large_binary())
-        copies = _replace(records.filter(is_copy), key=anywhere, text=no_text)
+        by_id = np.argsort(doc_ids, kind="stable")
+        firsts = by_id[np.unique(kinds[by_id], return_index=True)[1]][kinds]
+        is_own = (doc_ids == doc_ids[firsts]) & (variants == variants[firsts])
+        shifts = np.where(is_own, starts - starts[firsts], 0)
+        is_copy = (doc_ids > doc_ids[firsts]) | (shifts != 0)
+        copies = _replace(
+            records.filter(is_copy),
+            key=self._keys(mix(doc_ids[is_copy]) ^ mix(starts[is_copy])),
+            shift=shifts[is_copy],
+            text=pa.nulls(is_copy.sum(), pa.large_binary()),
+        )
         return records.filter(~is_copy), copies
 
     def _single_windows(self, records: pa.Table) -> pa.Table:
         width = self.finder.window
         units = self.finder.units(records["text"].combine_chunks())
         rows, positions = units.windows(width)
-        shifts = (positions - units.offsets[rows]).astype(np.int32)
+        offsets = (positions - units.offsets[rows]).astype(np.int32)
         starts, anchors = columns(records, "start", "anchor")
         return _replace(
             records.drop_columns("text").take(rows),
             key=self._keys(units.hashes(positions, width)),
-            start=starts[rows] + shifts,
-            width=np.full_like(shifts, width),
-            anchor=anchors[rows] - shifts,
+            start=starts[rows] + offsets,
+            width=np.full_like(offsets, width),
+            anchor=anchors[rows] - offsets,
             text=units.cut(positions, width),
         )
 
@@ -197,7 +206,7 @@ class _Wave:
         texts = records["text"].combine_chunks()
         is_copy = texts.is_null().to_numpy(zero_copy_only=False)
         copies, order = np.flatnonzero(is_copy), np.flatnonzero(~is_copy)
-        found = [(copies, starts[copies], starts[copies] + widths[copies])]
+        found = [(copies, starts[copies], starts[copies] + widths[copies] - self.finder.window + 1)]
 
         order = order[np.argsort(keys[order])]
         is_shared, sizes = groups_of_several_documents(keys[order], doc_ids[order])
@@ -207,11 +216,23 @@ class _Wave:
             units, groups = self.finder.units(texts.take(met)), owners_of(sizes[part])
             rows, offsets = self.finder.repeated_windows(units, groups, doc_ids[met], anchors[met])
             offsets = offsets + starts[met[rows]]
-            found.append(merge_spans(met[rows], offsets, offsets + self.finder.window))
+            found.append(merge_spans(met[rows], offsets, offsets + 1))
 
         rows, starts, ends = (np.concatenate(each, dtype=np.int64) for each in zip(*found))
-        spans = _replace(records.select(DOCUMENT_KEY).take(rows), start=starts, end=ends)
-        return pa.record_batch([column.combine_chunks() for column in spans], schema=spans.schema)
+        owners = {name: records[name].take(rows).combine_chunks() for name in DOCUMENT_KEY}
+        shifts = records["shift"].to_numpy()[rows].astype(np.int64)
+        return pa.record_batch(owners | {"start": starts, "end": ends, "shift": shifts})
+
+
+def _covered_spans(window: int, window_runs: pa.Array) -> pa.Array:
+    found, shifts = flatten_spans(window_runs), window_runs.flatten().field("shift").to_numpy()
+    repeats = merge_spans(*(each[shifts == 0] for each in found))
+    twins = Spans(*(each[shifts != 0] for each in found))
+    # A segment can be the twin of one whose single windows are twins in turn.
+    for _ in range(2):
+        repeats = mirror_spans(repeats, twins, shifts[shifts != 0])
+    covered = merge_spans(repeats.rows, repeats.starts, repeats.ends + window - 1)
+    return nest_spans(covered, len(window_runs))
 
 
 def _replace(table: pa.Table, **replaced: np.ndarray | pa.Array) -> pa.Table:
@@ -239,8 +260,9 @@ def repeated_spans(
     buckets = Buckets.holding(spark, text_bytes(texts) * _RECORD_BYTES_PER_BYTE / waves)
     frequent = spark.sparkContext.broadcast(_frequent_anchors(texts, finder, buckets.count * waves))
     wave = partial(_Wave, finder, buckets, frequent, waves)
-    found = [stored(wave(number).spans(texts), "wave") for number in range(waves)]
+    found = [stored(wave(number).window_runs(texts), "wave") for number in range(waves)]
     spans = reduce(DataFrame.union, found).groupBy("doc_id", F.col("variant").alias("short"))
-    spans = spans.agg(maximal_spans().alias("spans"))
+    covered = F.arrow_udf(lambda window_runs: _covered_spans(finder.window, window_runs), SPANS)
+    spans = spans.agg(covered(F.collect_list(F.struct("start", "end", "shift"))).alias("spans"))
     keys = keyed_texts(docs).select(*DOCUMENT_KEY).distinct()
     return spans.join(keys, "doc_id").where("short in (0, variant)").drop("short")

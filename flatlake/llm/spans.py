@@ -1,11 +1,13 @@
 """Spans of a text's words or bytes, each from ``start`` up to but not including ``end``."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flatlake.llm.arrays import list_array, list_lengths, owners_of, struct_array
+from flatlake.llm.arrays import list_array, list_lengths, owners_of, ranges, struct_array
 
 SPANS = "array<struct<start: long, end: long>>"
 
@@ -13,25 +15,46 @@ SPANS = "array<struct<start: long, end: long>>"
 _APART = 2**32
 
 
-def flatten_spans(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, start and end of every span."""
-    starts, ends = spans.flatten().flatten()
-    return owners_of(list_lengths(spans)), starts.to_numpy(), ends.to_numpy()
+class Spans(NamedTuple):
+    rows: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+def flatten_spans(spans: pa.ListArray) -> Spans:
+    bounds = (spans.flatten().field(name).to_numpy() for name in ("start", "end"))
+    return Spans(owners_of(list_lengths(spans)), *bounds)
+
 
+def nest_spans(spans: Spans, rows: int) -> pa.ListArray:
+    counts = np.bincount(spans.rows, minlength=rows)
+    return list_array(counts, struct_array(start=spans.starts, end=spans.ends))
 
-def merge_spans(
-    rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+def merge_spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Spans:
     """Unite the spans of a row that overlap or touch, and put all of them in order."""
     starts, ends = np.sort(rows * _APART + starts), np.sort(rows * _APART + ends)
     is_gap = starts[1:] > ends[:-1]
     rows, starts = np.divmod(np.append(starts[:1], starts[1:][is_gap]), _APART)
-    return rows, starts, np.append(ends[:-1][is_gap], ends[-1:]) % _APART
+    return Spans(rows, starts, np.append(ends[:-1][is_gap], ends[-1:]) % _APART)
+
+
+def mirror_spans(merged: Spans, mirrors: Spans, shifts: np.ndarray) -> Spans:
+    """Add to ``merged``, inside each of the ``mirrors``, what it holds ``shifts`` further back."""
+    origins = mirrors.rows * _APART - shifts
+    firsts = np.searchsorted(merged.rows * _APART + merged.ends, origins + mirrors.starts, "right")
+    counts = np.searchsorted(merged.rows * _APART + merged.starts, origins + mirrors.ends) - firsts
+    seen, into = ranges(firsts, counts), owners_of(counts)
+    images = Spans(
+        mirrors.rows[into],
+        np.maximum(merged.starts[seen] + shifts[into], mirrors.starts[into]),
+        np.minimum(merged.ends[seen] + shifts[into], mirrors.ends[into]),
+    )
+    return merge_spans(*map(np.append, merged, images))
 
 
 def _merged(spans: pa.Array) -> pa.Array:
-    rows, starts, ends = merge_spans(*flatten_spans(spans))
-    return list_array(np.bincount(rows, minlength=len(spans)), struct_array(start=starts, end=ends))
+    return nest_spans(merge_spans(*flatten_spans(spans)), len(spans))
 
 
 def maximal_spans() -> Column:

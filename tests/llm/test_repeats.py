@@ -75,5 +75,8 @@ def test_a_passage_that_most_documents_hold_a_part_of(spark, assert_agrees, monk
         part = words[chance.randrange(15) : -chance.randrange(1, 15)]
         return " ".join([prose(seed, chance.randrange(30)), *part, chance.choice("xyz")])
 
-    assert_agrees(spark, [(doc_id, text(doc_id + 100)) for doc_id in range(400)])
+    docs = [(doc_id, text(doc_id + 100)) for doc_id in range(400)]
+    # These repeat themselves, and only a part of what they repeat is known before.
+    docs += [(500, f"{text(1)} {PASSAGE} " * 30), (501, "ha hi ho " * 17), (502, "ha hi ho " * 900)]
+    assert_agrees(spark, [*docs, (503, "la " * 20_000), (504, "la " * 20_000)])
     assert len(found[0]) > 0
