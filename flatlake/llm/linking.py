@@ -218,7 +218,7 @@ def similar_components(
     """
     paired = pairs.select(F.explode(F.array("item", "pivot")).alias("item")).distinct()
     texts = items.select("item", "text", F.octet_length("text").alias("bytes"))
-    texts = stored(texts.join(paired, "item", "semi"), "paired-texts")
+    texts = stored(texts.join(paired.hint("merge"), "item", "semi"), "paired-texts")
 
     is_link = similarity.links(F.col("text"), F.col("pivot_text"))
     links = with_both_sides(promising, texts, "text").where(is_link)
