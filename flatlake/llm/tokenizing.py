@@ -55,6 +55,8 @@ class SegmentEncoder:
     """A task's tokenizer, with a bounded cache of the segments that it has encoded."""
 
     def __init__(self, definition: str):
+        # A task has one core, and every further thread would keep a cache and a heap of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -101,6 +103,8 @@ class SegmentEncoder:
             self._ids = self._ids[: self._id_offsets[-1]]
         known = len(self._known)
         numbered = pa.concat_arrays([self._known, segments.values()]).dictionary_encode()
+        # Arrow would hold on to the memory of every size that its hash table has grown through.
+        pa.default_memory_pool().release_unused()
         self._known = numbered.dictionary
         self._learn(self._known[known:])
         return numbered.indices.to_numpy()[known:]
