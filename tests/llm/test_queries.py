@@ -18,7 +18,7 @@ def test_query_matches_its_statement(spark, corpus_dir, query):
     for name in ("documents", "benchmark"):
         connection.execute(f"CREATE VIEW {name} AS FROM '{corpus_dir}/{name}.parquet'")
     result = query(spark, corpus_dir)
-    expected = connection.sql(queries.reference_sql(query.__name__))
+    expected = connection.sql(queries.statement(query.__name__))
     assert result.columns == expected.columns
     assert same_rows(result.collect(), expected.fetchall())
 
