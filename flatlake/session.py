@@ -23,6 +23,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     """A session on this machine, for development and tests."""
     local = {
         "spark.sql.shuffle.partitions": str(cores),
+        # Only if this is set does a forest choose its splits on more cores than it has partitions.
+        "spark.default.parallelism": str(cores),
         "spark.driver.memory": "8g",
         # Listing a local folder is cheaper than scheduling a job to list it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
