@@ -152,7 +152,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     if window < 1:
         raise ValueError("window must be at least 1")
 
-    def verdict(found: Column) -> Column:
+    def marking(found: Column) -> Column:
         return F.struct(
             found["n_words"].alias("n_words"),
             or_no_spans(found["spans"]).alias("hit_spans"),
@@ -160,4 +160,4 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
             found["spans"].isNotNull().alias("contaminated"),
         )
 
-    return with_findings(docs, _overlaps(docs, benchmark, window), verdict)
+    return with_findings(docs, _overlaps(docs, benchmark, window), marking)
