@@ -24,7 +24,7 @@ from flatlake.llm.units import text_portions
 from flatlake.sources.tables import spread
 
 _ID_BYTES = 4
-_TASKS_PER_MERGE = 256
+_TASKS_PER_MERGE = 8
 _SEQUENCES_PER_PACKER = 2**32
 _PIECES = pa.schema(
     [
@@ -142,7 +142,7 @@ def pack_sequences(
 
     A document is cut at multiples of ``capacity``, and otherwise only to keep a sequence from
     ending with more than ``max_padding`` free places. Just the last sequence of each merge, one for
-    256 tasks, may have more. With ``max_padding`` at ``capacity`` nothing is cut that fits.
+    eight tasks, may have more. With ``max_padding`` at ``capacity`` nothing is cut that fits.
 
     A null or empty text is ``end_id`` alone. Every row is packed, whether its id is null or
     repeated, and other columns are ignored. Of equally full windows the oldest is chosen.
