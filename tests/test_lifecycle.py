@@ -79,6 +79,12 @@ def test_gold_follows_files_that_land_or_are_uploaded_again(spark, root):
     assert data_files(Lake(root).silver) == silver_files
 
 
+def test_silver_alone_can_follow_the_landed_files(spark, root):
+    land(root, f"listings_sale_{day(0)}.jsonl", record(1, 5), record(1, 5))
+    main(f"stream silver --root {root} --area-words 1".split())
+    assert read_silver(spark, root).select("area", "copies").collect() == [("old", 2)]
+
+
 def test_a_repair_rewrites_only_damaged_days_and_survives_a_stop(spark, root):
     cards = [card(n, on=n) for n in range(4)] + [card(9, on=3, url=None)]
     sound = silver.clean(frame(spark, cards)).withColumn("floor", F.col("row_id") + 1)
