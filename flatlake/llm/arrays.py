@@ -94,23 +94,24 @@ def columns(table: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [table[name].to_numpy(zero_copy_only=False) for name in names]
 
 
+def drained(held: list[pa.Table]) -> pa.Table:
+    """The tables as one. The list is emptied, so that no row stays in memory twice."""
+    table = pa.concat_tables(held).combine_chunks()
+    held.clear()
+    return table
+
+
 def buffered(parts: Iterable[pa.Table | pa.RecordBatch], budget: int) -> Iterator[pa.Table]:
     """The rows of ``parts`` in tables of about ``budget`` bytes, none of them empty."""
     held, size = [], 0
-
-    def emptied() -> pa.Table:
-        table = pa.concat_tables(held).combine_chunks()
-        held.clear()
-        return table
-
     for part in filter(len, parts):
         held.append(pa.table(part))
         size += part.nbytes
         if size >= budget:
             size = 0
-            yield emptied()
+            yield drained(held)
     if held:
-        yield emptied()
+        yield drained(held)
 
 
 def grouped(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[pa.Table]:

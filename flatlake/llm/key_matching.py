@@ -44,11 +44,20 @@ def _held_at_least(times: int, keys: np.ndarray) -> np.ndarray:
     return distinct(later[later == ordered[: len(later)]])
 
 
+def _records(keys: np.ndarray, owners: np.ndarray, role: np.int8) -> pa.Table:
+    return pa.table({"key": keys, "owner": owners, "role": np.full(len(keys), role)})
+
+
+def _witnesses(keys: np.ndarray) -> pa.Table:
+    return _records(keys, np.zeros(len(keys), np.int64), _WITNESS)
+
+
 class KeyMatcher:
     """A key matches if one owner has it indexed and an owner with a greater id holds it.
 
     No match is missed. A few other keys are reported too: keys are shortened hashes, and one that
-    a task sees many times matches unasked, so that its holders need not meet in one bucket.
+    a task or an overfull bucket sees many times matches unasked, so that its holders are never
+    gathered.
     """
 
     def __init__(self, spark: SparkSession, expected_holdings: float):
@@ -68,7 +77,7 @@ class KeyMatcher:
                 yield pa.table({"key": self.keys(hashes), "owner": owners, "role": roles})
 
         return self._buckets.exchange(
-            rows, records, self._scatter_crowds, self._match, "key long, owner long"
+            rows, records, self._scatter_crowds, self._settle, self._match, "key long, owner long"
         )
 
     def _toggle_salt(self, keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -79,13 +88,21 @@ class KeyMatcher:
         crowded = _held_at_least(_CROWD, keys)
         in_crowd = is_among(keys, crowded)
         salted = self._toggle_salt(keys[in_crowd], owners[in_crowd])
-        for key, owner, role in (
-            (crowded, np.zeros(len(crowded), np.int64), _WITNESS),
-            (salted, owners[in_crowd], _SETTLED),
-        ):
-            yield pa.table({"key": key, "owner": owner, "role": np.full(len(key), role)})
+        yield _witnesses(crowded)
+        yield _records(salted, owners[in_crowd], _SETTLED)
         yield records.filter(~in_crowd)
 
+    def _settle(self, records: pa.Table) -> tuple[pa.RecordBatch, pa.Table]:
+        """Report the crowds that have formed in a bucket, and leave a witness of each behind."""
+        keys, roles = columns(records, "key", "role")
+        crowded = _held_at_least(_CROWD, keys[roles != _SETTLED])
+        is_done = (roles == _SETTLED) | is_among(keys, crowded)
+        done, needed = (
+            pa.concat_tables([_witnesses(crowded), records.filter(some)])
+            for some in (is_done, ~is_done)
+        )
+        return self._match(done), needed
+
     def _match(self, records: pa.Table) -> pa.RecordBatch:
         keys, owners, roles = columns(records, "key", "owner", "role")
         settled, undecided = np.flatnonzero(roles == _SETTLED), np.flatnonzero(roles != _SETTLED)

@@ -2,14 +2,16 @@
 
 There is a record for nearly every word or byte of a corpus, and as Spark rows they would take many
 times the room of the text. Tasks therefore pack the records of each hash bucket into a compressed
-parcel, and Spark shuffles the parcels. The number of buckets grows with the input, so that a bucket
-always fits a task.
+parcel, and Spark shuffles the parcels. The number of buckets grows with the input, so that the
+different records of a bucket always fit a task. Copies of one record can still arrive from every
+task there is, so an overfull bucket answers for them as they come and lets them go.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +19,18 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatlake.llm.arrays import buffered, grouped, runs
+from flatlake.llm.arrays import buffered, drained, runs
 
 BUCKET_BYTES = 16 * 1024 * 1024
 
 _COMBINED_BYTES = BUCKET_BYTES // 4
+_OVERFULL_BYTES = 2 * BUCKET_BYTES
 _MAX_TASKS = 2**17
 _PARCELS = "bucket long, parcel binary"
 
 Produce = Callable[[pa.RecordBatch], Iterable[pa.Table]]
 Combine = Callable[[pa.Table], Iterable[pa.Table]]
+Settle = Callable[[pa.Table], tuple[pa.RecordBatch, pa.Table]]
 Consume = Callable[[pa.Table], pa.RecordBatch]
 
 
@@ -50,9 +54,27 @@ def _pack(records: pa.Table) -> bytes:
     return parcel.getvalue().to_pybytes()
 
 
-def _unpack(parcels: pa.Table | pa.RecordBatch) -> Iterator[pa.Table]:
-    for parcel in parcels["parcel"]:
-        yield pq.ParquetFile(parcel.as_buffer()).read(use_threads=False)
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """The bucket and the records of each parcel."""
+    for batch in batches:
+        for bucket, parcel in zip(batch["bucket"].to_pylist(), batch["parcel"]):
+            yield bucket, pq.ParquetFile(parcel.as_buffer()).read(use_threads=False)
+
+
+def fold_bucket(
+    arrivals: Iterable[pa.Table], settle: Settle, consume: Consume
+) -> Iterator[pa.RecordBatch]:
+    """The results for one bucket. Whenever it is overfull, ``settle`` gives the results that are
+    already certain and the records that are still needed; ``consume`` gets the last of those."""
+    held, size, limit = [], 0, _OVERFULL_BYTES
+    for records in arrivals:
+        if size > limit:
+            results, needed = settle(drained(held))
+            held, size, limit = [needed], needed.nbytes, max(limit, 2 * needed.nbytes)
+            yield results
+        held.append(records)
+        size += records.nbytes
+    yield consume(drained(held))
 
 
 @dataclass(frozen=True)
@@ -76,13 +98,19 @@ class Buckets:
         return hashes >> max(0, 64 - self.count.bit_length() - spare_bits)
 
     def exchange(
-        self, rows: DataFrame, produce: Produce, combine: Combine, consume: Consume, schema: str
+        self,
+        rows: DataFrame,
+        produce: Produce,
+        combine: Combine,
+        settle: Settle,
+        consume: Consume,
+        schema: str,
     ) -> DataFrame:
         """``produce`` records from ``rows`` and ``consume`` those of each bucket together.
 
         ``combine`` rewrites the records of a task before they leave it, a buffer at a time. A
         repeated task must fill the same buffers, so ``rows`` must come in a repeatable order, as
-        those of a stored table or of sorted partitions do.
+        those of a stored table or of sorted partitions do. For ``settle`` see ``fold_bucket``.
         """
 
         def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -90,11 +118,11 @@ class Buckets:
             return chain.from_iterable(map(combine, buffered(records, _COMBINED_BYTES)))
 
         def passed_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-            return chain.from_iterable(map(_unpack, batches))
+            return (records for _, records in _unpack(batches))
 
         def consumed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for parcels in grouped(batches, "bucket"):
-                yield consume(pa.concat_tables(_unpack(parcels)).combine_chunks())
+            for _, parcels in groupby(_unpack(batches), itemgetter(0)):
+                yield from fold_bucket((records for _, records in parcels), settle, consume)
 
         span = 1
         while span * self.fan_out < self.count:

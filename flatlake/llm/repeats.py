@@ -4,10 +4,11 @@ Each window has an anchor inside it that depends on nothing but the window's con
 windows mostly have the same anchor, and travel to its bucket as one segment of text. Equal windows
 therefore meet, with their own bytes, at a few times the size of the text instead of fifty times.
 
-Two steps keep a passage that countless documents share from filling a bucket. Of a task's equal
+Three steps keep a passage that countless documents share from filling a bucket. Of a task's equal
 segments only the first goes there. The others are repeats if their id is greater, and twins that
-share its fate if they are in the same document. And if an anchor is frequent in the whole corpus,
-each of its windows travels alone, to a bucket that the whole window chooses.
+share its fate if they are in the same document. If an anchor is frequent in the whole corpus, each
+of its windows travels alone, to a bucket that the whole window chooses. And a bucket that many
+tasks send the same segment to holds on only to that of the least id.
 """
 
 from abc import ABC, abstractmethod
@@ -36,6 +37,7 @@ _SPARE_BITS = 24
 _SEGMENTS_AT_ONCE = 4096
 _MOST_FREQUENT_ANCHORS = 2**20
 _FEWEST_FREQUENT = 1000
+_COUNT_STEP = 64
 # The windows that start from ``start`` up to ``end`` are repeats, or with a ``shift``, twins of the
 # windows that far back.
 _WINDOW_RUNS = "doc_id long, variant long, start long, end long, shift long"
@@ -103,7 +105,9 @@ def _segments(
 def _frequent_anchors(texts: DataFrame, finder: RepeatFinder, buckets: int) -> np.ndarray:
     """The hashes of the anchors that have more segments than an average bucket.
 
-    They only change the way by which windows meet, so their number can be bounded.
+    They only change the way by which windows meet, so their number can be bounded. A batch rounds
+    each count to a multiple of ``_COUNT_STEP``, up or down by lot. Most become zero and are not
+    sent, yet their sums have no bias, however thinly an anchor is spread.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,10 +115,12 @@ def _frequent_anchors(texts: DataFrame, finder: RepeatFinder, buckets: int) -> n
             found = [segments.anchor_hashes for _, _, segments in _segments(finder, batch)]
             hashes = np.sort(np.concatenate(found)).view(np.int64)
             starts, counts = runs(hashes)
-            recurs = counts > 2
+            lots = mix(hashes[starts] ^ batch["doc_id"][0].as_py()) % _COUNT_STEP
+            counts = (counts + lots.view(np.int64)) // _COUNT_STEP * _COUNT_STEP
+            sent = counts > 0
             # The count of all segments goes under the null hash.
-            anchors = pa.concat_arrays([pa.array(hashes[starts[recurs]]), pa.nulls(1, pa.int64())])
-            yield pa.record_batch({"hash": anchors, "n": np.append(counts[recurs], len(hashes))})
+            anchors = pa.concat_arrays([pa.array(hashes[starts[sent]]), pa.nulls(1, pa.int64())])
+            yield pa.record_batch({"hash": anchors, "n": np.append(counts[sent], len(hashes))})
 
     counts = texts.mapInArrow(counted, "hash long, n long").groupBy("hash")
     counts = stored(counts.agg(F.sum("n").alias("n")).where(f"n >= {_FEWEST_FREQUENT}"), "anchors")
@@ -135,7 +141,8 @@ class _Wave:
     number: int
 
     def window_runs(self, texts: DataFrame) -> DataFrame:
-        return self.buckets.exchange(texts, self._cut, self._thin_out, self._compare, _WINDOW_RUNS)
+        steps = self._cut, self._thin_out, self._settle, self._compare
+        return self.buckets.exchange(texts, *steps, _WINDOW_RUNS)
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
         return self.buckets.keys(mix(hashes), _SPARE_BITS)
@@ -170,9 +177,7 @@ class _Wave:
     def _separate_copies(self, records: pa.Table) -> tuple[pa.Table, pa.Table]:
         """Set apart the repeats and twins, which need no text and may go to any bucket."""
         doc_ids, variants, starts = columns(records, *DOCUMENT_KEY, "start")
-        kinds = records["text"].combine_chunks().dictionary_encode().indices.to_numpy()
-        by_id = np.argsort(doc_ids, kind="stable")
-        firsts = by_id[np.unique(kinds[by_id], return_index=True)[1]][kinds]
+        firsts = _first_with_same_text(records)
         is_own = (doc_ids == doc_ids[firsts]) & (variants == variants[firsts])
         shifts = np.where(is_own, starts - starts[firsts], 0)
         is_copy = (doc_ids > doc_ids[firsts]) | (shifts != 0)
@@ -199,6 +204,14 @@ class _Wave:
             text=units.cut(positions, width),
         )
 
+    def _settle(self, records: pa.Table) -> tuple[pa.RecordBatch, pa.Table]:
+        """Answer for the copies in a bucket, and keep each text only for the least id so far."""
+        doc_ids, has_text = records["doc_id"].to_numpy(), records["text"].is_valid().to_numpy()
+        is_needed = has_text & (doc_ids == doc_ids[_first_with_same_text(records)])
+        copies = records.filter(~is_needed)
+        copies = _replace(copies, text=pa.nulls(len(copies), pa.binary()))
+        return self._compare(copies), records.filter(is_needed)
+
     def _compare(self, records: pa.Table) -> pa.RecordBatch:
         keys, doc_ids, starts, widths, anchors = columns(
             records, "key", "doc_id", "start", "width", "anchor"
@@ -224,6 +237,14 @@ class _Wave:
         return pa.record_batch(owners | {"start": starts, "end": ends, "shift": shifts})
 
 
+def _first_with_same_text(records: pa.Table) -> np.ndarray:
+    """For each record, the first of those with its text that have the least id."""
+    texts = records["text"].combine_chunks()
+    kinds = texts.dictionary_encode(null_encoding="encode").indices.to_numpy()
+    by_id = np.argsort(records["doc_id"].to_numpy(), kind="stable")
+    return by_id[np.unique(kinds[by_id], return_index=True)[1]][kinds]
+
+
 def _covered_spans(window: int, window_runs: pa.Array) -> pa.Array:
     found, shifts = flatten_spans(window_runs), window_runs.flatten().field("shift").to_numpy()
     repeats = merge_spans(*(each[shifts == 0] for each in found))

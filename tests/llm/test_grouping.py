@@ -19,9 +19,13 @@ def test_records_reach_their_bucket_once_through_several_shuffles(spark):
         keys = records["key"].to_numpy().astype(np.int64)
         return pa.record_batch({"buckets": [np.unique(keys % 20)], "total": [keys.sum()]})
 
+    def settle(records):
+        raise AssertionError("no bucket is overfull")
+
     schema = "buckets array<long>, total long"
     rows = spark.range(5000, numPartitions=3)
-    found = Buckets(20, fan_out=3).exchange(rows, produce, lambda some: [some], consume, schema)
+    steps = produce, lambda some: [some], settle, consume
+    found = Buckets(20, fan_out=3).exchange(rows, *steps, schema)
     assert sorted(found.collect()) == [([n], sum(range(n, 5000, 20))) for n in range(20)]
 
 
