@@ -49,7 +49,7 @@ class Page:
     """``elements`` in page order from a root at 0, which refer to each other by their number.
 
     ``runs`` holds each text, still encoded, with its element, and None where a block starts or
-    ends. Comments, scripts, styles and the title are left out.
+    ends. Comments, scripts, styles, the title and empty elements but ``input`` are left out.
     """
 
     def __init__(self, html: str):
@@ -85,7 +85,8 @@ class Page:
             self._close_through(still_open[-1])
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag in _VOID or (tag not in BLOCKS and tag != "a" and attributes.endswith("/")):
+        is_empty = tag in _VOID or (tag not in BLOCKS and tag != "a" and attributes.endswith("/"))
+        if is_empty and tag != "input":
             return
         if tag in BLOCKS:
             ended = _ENDED_BY.get(tag, ())
@@ -97,5 +98,6 @@ class Page:
         block = number if tag in BLOCKS else parent.block
         in_link = parent.in_link or (tag == "a" and "href" in named)
         self.elements.append(Element(tag, named, self._open[-1], block, in_link))
-        self._open.append(number)
-        self._open_by_tag[tag].append(number)
+        if not is_empty:
+            self._open.append(number)
+            self._open_by_tag[tag].append(number)

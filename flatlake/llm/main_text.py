@@ -3,10 +3,12 @@
 Each paragraph earns points for its length and commas, and passes them up to its ancestors, fewer
 with every level. A container's points are discounted by the share of its text that lies in links.
 The best container is kept, with those of its siblings that belong to it. Elements that declare
-themselves as menus, adverts, comments and the like earn nothing and are never kept.
+themselves as menus, adverts, comments and the like earn nothing and are never kept. Link lists,
+sign-up boxes and threads of comments that do not declare themselves are known by their shape.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -32,6 +34,7 @@ _FURNITURE_WORDS = frozenset(
     signup social sponsor sponsored subscribe toolbar topbar widget widgets""".split()
 )
 _ARTICLE_WORDS = frozenset("article articlebody body content entry main post story text".split())
+_FRAME_WORDS = frozenset("layout page site".split())
 # Class names such as ``has-sidebar`` or ``tag-social`` do not say what their element is.
 _REMARK = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
@@ -43,6 +46,10 @@ _COMMA = re.compile("[,،、，]")
 
 _PARAGRAPHS = HEADINGS | {"p", "pre", "li", "dt", "dd", "blockquote", "figcaption"}
 _LINK_LISTS = frozenset(["ul", "ol", "dl", "div", "section", "table"])
+_BOXES = frozenset(["div", "section", "fieldset"])
+_POSTS = frozenset(["div", "section", "article", "li"])
+_LONGEST_PROMPT, _LONGEST_SIGNATURE = 200, 60
+_THREAD_SHARE = 0.8
 _SHARE_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH = 25
 _ARTICLE_BONUS = 25
@@ -71,8 +78,9 @@ class _Naming(NamedTuple):
         names = [set(map(str.lower, _WORD.findall(name))) for name in given]
         is_article = any(words and words <= _ARTICLE_WORDS for words in names)
         # A whole name outweighs a word of another, as in 'post comments-open'.
+        is_other = is_article or any(words and words <= _FRAME_WORDS for words in names)
         is_furniture = any(
-            words & _FURNITURE_WORDS and (not is_article or words <= _FURNITURE_WORDS)
+            words & _FURNITURE_WORDS and (not is_other or words <= _FURNITURE_WORDS)
             for words in names
         )
         return cls(is_furniture, is_article, any("header" in words for words in names))
@@ -91,13 +99,17 @@ class _ScoredPage:
     def __init__(self, page: Page):
         self._elements = page.elements
         self._namings = list(map(_Naming.of, page.elements))
-        self._paragraphs = self._count_below("p")
+        self._tags = {element.tag for element in page.elements}
+        self._paragraphs, self._titles = self._count_below("p"), self._count_below("h1")
+        self._inputs, self._times = self._count_below("input"), self._count_below("time")
         self._blocks = list(self._read_blocks(page, self._furniture()))
         self._lengths = self._subtree_sums((each.element, len(each.text)) for each in self._blocks)
         self._links = self._subtree_sums((each.element, each.link_length) for each in self._blocks)
+        self._in_thread = self._within(self._threads())
         self._points: dict[int, float] = {}
         for block in self._blocks:
-            self._pass_points_up(block)
+            if not self._in_thread[block.element]:
+                self._pass_points_up(block)
 
     def main_text(self) -> str:
         if not self._blocks:
@@ -105,9 +117,32 @@ class _ScoredPage:
         chosen = self._with_siblings(self._whole_article(max(self._points, key=self._score)))
         is_kept = [0 in chosen]
         for number, element in enumerate(self._elements[1:], start=1):
-            is_link_list = element.tag in _LINK_LISTS and self._link_density(number) > 0.5
-            is_kept.append(number in chosen or (is_kept[element.parent] and not is_link_list))
-        return "\n".join(block.text for block in self._blocks if is_kept[block.element])
+            is_part = is_kept[element.parent] and not self._is_insert(number)
+            is_kept.append(number in chosen or is_part)
+        kept = [block for block in self._blocks if is_kept[block.element]]
+        while kept and self._in_thread[kept[-1].element]:
+            kept.pop()
+        if len(kept) > 1 and self._introduces_more(kept[-1].element):
+            kept.pop()
+        return "\n".join(block.text for block in kept)
+
+    def _is_insert(self, number: int) -> bool:
+        """Whether an element is a list of links, or a box that asks the reader for something."""
+        tag = self._elements[number].tag
+        if tag in _BOXES and self._inputs[number] and self._lengths[number] <= _LONGEST_PROMPT:
+            return True
+        return tag in _LINK_LISTS and self._link_density(number) > 0.5
+
+    def _introduces_more(self, number: int) -> bool:
+        """Whether an element is a subheading that something follows in its box."""
+        own, later = self._elements[number], self._elements[number + 1 :]
+        return own.tag in HEADINGS - {"h1"} and any(each.parent == own.parent for each in later)
+
+    def _within(self, roots: set[int]) -> list[bool]:
+        is_inside = [False]
+        for number, element in enumerate(self._elements[1:], start=1):
+            is_inside.append(number in roots or is_inside[element.parent])
+        return is_inside
 
     def _subtree_sums(self, amounts: Iterator[tuple[int, int]]) -> list[int]:
         sums = [0] * len(self._elements)
@@ -118,19 +153,24 @@ class _ScoredPage:
         return sums
 
     def _count_below(self, tag: str) -> list[int]:
+        if tag not in self._tags:
+            return [0] * len(self._elements)
         return self._subtree_sums(enumerate(element.tag == tag for element in self._elements))
 
+    def _claims_article(self, number: int) -> bool:
+        return self._elements[number].tag in ("article", "main") or self._namings[number].is_article
+
     def _furniture(self) -> list[bool]:
         """Per element, whether it is or lies in something that is no part of an article."""
-        mains, articles, titles = map(self._count_below, ("main", "article", "h1"))
+        mains, articles = self._count_below("main"), self._count_below("article")
         is_furniture, in_article, in_header = [False], [False], [False]
         for number, element in enumerate(self._elements[1:], start=1):
             naming, parent = self._namings[number], element.parent
             is_header = element.tag == "header" or naming.is_header
-            in_article.append(in_article[parent] or element.tag == "article")
+            in_article.append(in_article[parent] or self._claims_article(number))
             # A layout may wrap the whole article in a form, or in a box named after its sidebar.
             has_body = articles[number] or self._paragraphs[number] > 1
-            wraps_article = mains[number] or (titles[number] and has_body)
+            wraps_article = mains[number] or (self._titles[number] and has_body)
             is_named = element.tag == "form" or naming.is_furniture
             is_furniture.append(
                 is_furniture[parent]
@@ -157,6 +197,49 @@ class _ScoredPage:
                     yield _Block(block, text, min(link_length, len(text)))
                 pieces, link_length = [], 0
 
+    def _threads(self) -> set[int]:
+        """The boxes, after the start of the article, that are mostly signed posts of one kind."""
+        firsts, lasts = self._block_bounds()
+        tags = [self._elements[block.element].tag for block in self._blocks]
+        prose = (
+            at
+            for at in range(tags.index("h1") if "h1" in tags else 0, len(tags))
+            if tags[at] not in HEADINGS and self._link_density(self._blocks[at].element) < 0.5
+        )
+        opening, posts = next(prose, len(tags)), defaultdict(list)
+        for number, first in firsts.items():
+            post, ends = self._elements[number], (self._blocks[first], self._blocks[lasts[number]])
+            if post.tag in _POSTS and firsts[post.parent] > opening and self._is_signed(*ends):
+                posts[post.parent, post.tag, tags[first]].append(self._lengths[number])
+        return {
+            box
+            for (box, *_), lengths in posts.items()
+            if len(lengths) > 1
+            and sum(lengths) >= _THREAD_SHARE * self._lengths[box] - _LONGEST_SIGNATURE
+            and not (self._titles[box] or self._claims_article(box))
+        }
+
+    def _block_bounds(self) -> tuple[dict[int, int], dict[int, int]]:
+        """The places of the first and of the last block below each element that has any."""
+        firsts, lasts, places = {}, {}, range(len(self._blocks))
+        for bounds, order in (firsts, places), (lasts, reversed(places)):
+            for place in order:
+                number = self._blocks[place].element
+                while number not in bounds:
+                    bounds[number], number = place, self._elements[number].parent
+        return firsts, lasts
+
+    def _is_signed(self, first: _Block, last: _Block) -> bool:
+        """Whether a box starts or ends with a time, or with a name or link that is set off."""
+        ends = [(block, self._elements[block.element]) for block in (first, last)]
+        is_set_off = len({(end.tag, end.attributes.get("class")) for _, end in ends}) > 1
+        return any(
+            self._times[block.element]
+            or (is_set_off and (block.link_length or end.tag in _POSTS - _PARAGRAPHS))
+            for block, end in ends
+            if len(block.text) <= _LONGEST_SIGNATURE and end.tag not in HEADINGS
+        )
+
     def _pass_points_up(self, block: _Block) -> None:
         length, element = len(block.text), self._elements[block.element]
         points = 1 + len(_COMMA.findall(block.text)) + min(length / 100, 3)
@@ -192,15 +275,19 @@ class _ScoredPage:
     def _with_siblings(self, best: int) -> set[int]:
         own = self._elements[best]
         enough = max(_LEAST_SIBLING_SCORE, _SIBLING_SHARE * max(self._points.values()))
+        body = (each for each in self._blocks if self._elements[each.element].tag not in HEADINGS)
+        body_lengths = self._subtree_sums((each.element, len(each.text)) for each in body)
 
         def belongs(number: int, sibling: Element) -> bool:
-            if self._link_density(number) > 0.25:
+            if self._link_density(number) > 0.25 or self._in_thread[number]:
                 return False
             style = sibling.attributes.get("class")
             is_alike = sibling.tag == own.tag and style == own.attributes.get("class")
             is_weighty = self._points.get(number, 0) * (1 - self._link_density(number)) >= enough
             if sibling.tag in HEADINGS:
                 return number < best and (sibling.tag == "h1" or own.tag != "article")
+            if self._titles[number] and not body_lengths[number]:
+                return number < best and not self._titles[best]
             if own.tag in ("article", "main"):
                 return is_alike and is_weighty
             are_boxed_paragraphs = self._paragraphs[best] == self._paragraphs[number] == 1

@@ -21,6 +21,15 @@ def tagged(paragraphs: list[str] = PARAGRAPHS, form: str = "<p>{}</p>") -> str:
     return "\n".join(map(form.format, paragraphs))
 
 
+def thread(form: str, posts: int = 5) -> str:
+    texts = (f"{prose(n + 80, 30)}, {prose(n + 120, 20)}, so there." for n in range(posts))
+    return "".join(form.format(name=prose(n, 1), text=text) for n, text in enumerate(texts))
+
+
+def framed(content: str) -> str:
+    return f"<div><ul>{LINKS}</ul></div>{content}<div class=z>All rights reserved by us</div>"
+
+
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>
         <header>{H1}<p>By a writer</p></header>{tagged()}<footer>Share</footer></article>
@@ -41,6 +50,23 @@ LAYOUTS = {
     "table with breaks": f"""<TABLE><TR><TD><ul>{LINKS}</ul><TD>{H1}{tagged(form="{}<BR><BR>")}
         <TR><TD>Imprint</TABLE>""",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div>{H1}{tagged(form='<p><b>{}')}</div></form>",
+    "comments under names": framed(f"""<div><div>{H1}{tagged()}</div>
+        <div><h3>Five voices</h3>{thread("<div><b>{name}</b><p>{text}</p></div>")}</div></div>"""),
+    "far more comments than article": framed(f"""<div class=a>{H1}{tagged()}</div><div class=b>
+        {thread("<div><div class=c><a href=u>{name}</a></div><div>{text}</div></div>", 30)}
+        </div>"""),
+    "comments to reply to": framed(f"""<div><div>{H1}{tagged()}</div>
+        <ol>{thread("<li><p>{text}</p><a href=r>Reply</a>", 12)}</ol></div>"""),
+    "comments in the article": framed(f"""<article>{H1}{tagged()}<h2>Voices</h2><section>
+        {thread("<article><p>{name} <time>2 May</time><p>{text}</article>")}</section></article>"""),
+    "title in a box": framed(f"""<div class=post><header>{H1}<p>By a writer</header>
+        <div class=entry-content>{tagged()}</div></div>"""),
+    "header of main": f"<header><h1>Site</h1></header><main><header>{H1}</header>{tagged()}</main>",
+    "sign-up box": framed(f"""<div>{H1}{tagged(PARAGRAPHS[:2])}
+        <div><p>Get our letter, daily.</p><input></div>{tagged(PARAGRAPHS[2:])}</div>"""),
+    "heading of links": framed(f"<div>{H1}{tagged()}<h3>Read on</h3><ul>{LINKS}</ul></div>"),
+    "frame named after its sidebar": framed(f"""{H1}<div class="layout sidebar-right">
+        <div>{tagged()}</div><aside>{CHATTER}</aside></div>"""),
 }
 
 
@@ -50,6 +76,25 @@ def test_the_article_comes_back(layout):
     assert main_text(head + LAYOUTS[layout]) == "\n".join([TITLE, *PARAGRAPHS])
 
 
+@pytest.mark.parametrize(
+    "parts",
+    [
+        f"<div>{thread('<section><h2><a href=#n>{name}</a></h2><p>{text}</section>')}</div>",
+        f"<ul>{thread('<li><b>{name}</b><p>{text}</li>')}</ul>",
+        f"<table>{thread('<tr><td>{name}<td><p>{text}')}</table>",
+        f"<div>{thread('<div><div>{name}</div><div>{text}</div></div>')}</div>",
+        f"<div>{thread('<div><b>{name}</b><p>{text}</div>')}</div><p>The interview ends here.",
+        thread("<div><b>{name}</b><p>{text}</div>"),
+        "<h2>A last word</h2>",
+    ],
+    ids=["sections", "list", "table", "lines", "interview", "tips", "heading"],
+)
+def test_parts_of_an_article_that_resemble_comments_stay(parts):
+    blocks = [block for block in re.split("<[^>]*>", parts) if block]
+    page = framed(f"<article>{H1}{tagged()}{parts}</article>")
+    assert main_text(page) == "\n".join([TITLE, *PARAGRAPHS, *blocks])
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
