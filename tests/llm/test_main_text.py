@@ -58,7 +58,8 @@ LAYOUTS = {
     "comments to reply to": framed(f"""<div><div>{H1}{tagged()}</div>
         <ol>{thread("<li><p>{text}</p><a href=r>Reply</a>", 12)}</ol></div>"""),
     "comments in the article": framed(f"""<article>{H1}{tagged()}<h2>Voices</h2><section>
-        {thread("<article><p>{name} <time>2 May</time><p>{text}</article>")}</section></article>"""),
+        {thread("<article><p>{name} <time>2 May</time><p>{text}</article>")}
+        </section></article>"""),
     "title in a box": framed(f"""<div class=post><header>{H1}<p>By a writer</header>
         <div class=entry-content>{tagged()}</div></div>"""),
     "header of main": f"<header><h1>Site</h1></header><main><header>{H1}</header>{tagged()}</main>",
