@@ -57,6 +57,19 @@ class FeatureEncoder:
         """Add the feature vector. Reading it fails for a row with a null numeric input."""
         return self.stages.transform(rows).select(*rows.columns, FEATURES)
 
+    @property
+    def indexed_inputs(self) -> dict[str, int | None]:
+        """The inputs among the columns of ``index``, each with its number of labels or None."""
+        indexes = dict(zip(CATEGORIES, _INDEXES))
+        return {
+            indexes.get(name, name): slots if name in indexes else None
+            for name, slots in self.slot_counts.items()
+        }
+
+    def index(self, rows: DataFrame) -> DataFrame:
+        """Add each label's index: which of its input's slots it sets, or their number if none."""
+        return self.stages.stages[0].transform(rows)
+
     def with_known_flags(self, rows: DataFrame) -> DataFrame:
         """Add area_known and compound_final_known: whether the dictionaries have those labels."""
         if self.stages is None:
@@ -65,4 +78,4 @@ class FeatureEncoder:
             (F.col(index) < self.slot_counts[name]).alias(f"{name}_known")
             for name, index in zip(CATEGORIES, _INDEXES)
         )
-        return self.stages.stages[0].transform(rows).select(*rows.columns, *flags)
+        return self.index(rows).select(*rows.columns, *flags)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flatlake.functions.measures import fair_value_score
 from flatlake.models.encoding import FEATURES, FeatureEncoder
+from flatlake.models.forest import SparseForest, SparseForestLearner
 from flatlake.plans.features import INPUTS, has_all_inputs, with_split
 from flatlake.sources.scratch import materialize
 from flatlake.sources.tables import literal_table
@@ -19,18 +20,20 @@ TREES = 50
 MAX_DEPTH = 15
 SEED = 42
 
+# MLlib holds and scans a number for each row and slot, set or not. Beyond this many, a learner that
+# visits only the slots that are set grows the forest, with the same method and settings.
+MAX_DENSE_VALUES = 2**25
+
 # Every task ships statistics for every open node, which costs about as much as this many rows.
 _TASK_COST_IN_ROWS = 2_000
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Model rows in a layout that follows from the rows alone.
-
-    The bootstrap is seeded per partition, so only that makes a fit the same on every cluster.
-    """
+    """The model rows that a forest learns from, with their number and their range of prices."""
 
     rows: DataFrame
+    count: int
     price_range: tuple[float, float] | None
 
     @classmethod
@@ -39,12 +42,14 @@ class TrainingSet:
         if count == 1:
             # MLlib needs as many rows as a category has values. Twice the row predicts the same.
             rows = rows.union(rows)
-        examples = in_fixed_layout(rows.select("row_id", "price", *INPUTS), count)
-        return cls(examples, (low, high) if count else None)
+        return cls(rows.select("row_id", "price", *INPUTS), count, (low, high) if count else None)
 
 
 def in_fixed_layout(rows: DataFrame, count: int) -> DataFrame:
-    """``count`` rows by row_id, in the number of tasks that balances their rows and their cost."""
+    """``count`` rows by row_id, in the number of tasks that balances their rows and their cost.
+
+    MLlib seeds its bootstrap per partition, so only that makes a fit the same on every cluster.
+    """
     tasks = math.isqrt(count // _TASK_COST_IN_ROWS) + 1
     return rows.repartition(tasks, "row_id").sortWithinPartitions("row_id")
 
@@ -54,7 +59,7 @@ class PriceModel:
     """A fitted forest with its encoder. Without training rows there is no forest."""
 
     encoder: FeatureEncoder
-    forest: RandomForestRegressionModel | None
+    forest: RandomForestRegressionModel | SparseForest | None
     price_range: tuple[float, float] | None
 
     @classmethod
@@ -63,6 +68,11 @@ class PriceModel:
     ) -> "PriceModel":
         if training.price_range is None:
             return cls(encoder, None, None)
+        if training.count * sum(encoder.slot_counts.values()) > MAX_DENSE_VALUES:
+            forest = SparseForestLearner(TREES, max_depth, SEED).fit(
+                encoder.index(training.rows), encoder.indexed_inputs, "price"
+            )
+            return cls(encoder, forest, training.price_range)
         learner = RandomForestRegressor(
             featuresCol=FEATURES,
             labelCol="price",
@@ -73,7 +83,8 @@ class PriceModel:
             # Rows remember their node, so the growing trees are not sent out again for each level.
             cacheNodeIds=True,
         )
-        return cls(encoder, learner.fit(encoder.encode(training.rows)), training.price_range)
+        examples = encoder.encode(in_fixed_layout(training.rows, training.count))
+        return cls(encoder, learner.fit(examples), training.price_range)
 
     @classmethod
     def fit_on_split(cls, model_rows: DataFrame) -> "PriceModel":
@@ -93,10 +104,16 @@ class PriceModel:
         low, high = self.price_range
         # A mean of leaf values can leave the training range by a rounding error.
         within_range = F.least(F.greatest("estimate", F.lit(low)), F.lit(high))
-        return self.forest.transform(self.encoder.encode(inputs)).select(
+        return self._with_estimate(inputs).select(
             "original.*", F.when(F.col("is_complete"), within_range).alias("prediction")
         )
 
+    def _with_estimate(self, rows: DataFrame) -> DataFrame:
+        if isinstance(self.forest, SparseForest):
+            estimate = self.forest.estimate(rows.sparkSession)
+            return self.encoder.index(rows).withColumn("estimate", estimate)
+        return self.forest.transform(self.encoder.encode(rows))
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` and ``fair_value_score`` to rows that have a price."""
         return self.predict(rows).withColumn("fair_value_score", fair_value_score())
@@ -105,7 +122,9 @@ class PriceModel:
         """Each input's slots and its share of the trees' reduction in squared error, ranked."""
         slot_counts = self.encoder.slot_counts
         by_slot = np.zeros(sum(slot_counts.values()))
-        if self.forest:
+        if isinstance(self.forest, SparseForest):
+            by_slot = self.forest.importances()
+        elif self.forest:
             by_slot = self.forest.featureImportances.toArray()
         shares = [
             (name, slots, math.fsum(by_slot[end - slots : end]))

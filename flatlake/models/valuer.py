@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flatlake.functions.location import or_unknown
 from flatlake.functions.numbers import empty_as_null
 from flatlake.models.encoding import FeatureEncoder
+from flatlake.models.forest import SparseForest
 from flatlake.models.price import PriceModel
 from flatlake.plans import features
 from flatlake.plans.reports import is_deal
@@ -90,10 +91,14 @@ class ModelStore:
         path = f"{self.folder}/version={version}"
         learnt.bin_means.write.parquet(f"{path}/bin_means", mode="overwrite")
         learnt.frequent_compounds.table.write.parquet(f"{path}/compounds", mode="overwrite")
-        parts = {"encoder": model.encoder.stages, "forest": model.forest}
+        kind = "sparse_forest" if isinstance(model.forest, SparseForest) else "forest"
+        parts = {"encoder": model.encoder.stages, kind: model.forest}
         parts = {name: part for name, part in parts.items() if part is not None}
         for name, part in parts.items():
-            part.write().overwrite().save(f"{path}/{name}")
+            if isinstance(part, SparseForest):
+                part.save(self.spark, f"{path}/{name}")
+            else:
+                part.write().overwrite().save(f"{path}/{name}")
         self._versions.append(
             {
                 "parts": list(parts),
@@ -116,6 +121,8 @@ class ModelStore:
             kind.load(f"{path}/{name}") if name in note["parts"] else None
             for name, kind in (("encoder", PipelineModel), ("forest", RandomForestRegressionModel))
         )
+        if "sparse_forest" in note["parts"]:
+            forest = SparseForest.load(self.spark, f"{path}/sparse_forest")
         tables = (self.spark.read.parquet(f"{path}/{name}") for name in ("bin_means", "compounds"))
         price_range = note["price_range"] and tuple(note["price_range"])
         return Valuer(
