@@ -3,9 +3,10 @@
 Pages are parsed where they lie, before any join or de-duplication, so HTML is never shuffled.
 """
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.functions.html_cards import read_cards, result_count_digits
@@ -13,6 +14,8 @@ from flatlake.functions.urls import resolve_link
 from flatlake.operators.dedup import last_per_key
 from flatlake.operators.lookup import Lookup
 from flatlake.schemas import CARD_TEXTS
+from flatlake.session import session_setting
+from flatlake.sources.scratch import materialize
 
 PAGE_KEY = ("search_id", "scrape_date", "page_no")
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -68,6 +71,20 @@ def parse_fetches(pages: DataFrame, searches: Lookup, landing_cards: bool = True
     return searches.join(pages.withColumns(read).drop("html")).withColumns(contents)
 
 
+def few_pages_at_once(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Python gets pages in batches of a few megabytes.
+
+    A worker holds a batch and its cards several times over, outside the memory that Spark manages.
+    """
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "2m")
+
+
+def store_parsed(rows: DataFrame, label: str) -> DataFrame:
+    """Compute and store ``rows`` that derive from ``parse_fetches``, a few pages at a time."""
+    with few_pages_at_once(rows.sparkSession):
+        return materialize(rows, label)
+
+
 def explode_cards(fetches: DataFrame, *kept: str) -> DataFrame:
     """One row per card: the ``kept`` columns of its fetch, card_no from 1, and the six texts."""
     cards = fetches.select(*kept, F.posexplode("cards").alias("position", "card"))

@@ -9,7 +9,6 @@ from flatlake.jobs import dashboard, gold, ingest
 from flatlake.plans import crawl, market, reports
 from flatlake.plans.silver import CleaningRules
 from flatlake.sources.lake import Lake, scratch_root
-from flatlake.sources.scratch import materialize
 from flatlake.sources.silver_store import read_silver
 from flatlake.sources.tables import read_table, spread
 
@@ -31,14 +30,15 @@ def _parsed(pages: DataFrame, searches: DataFrame) -> DataFrame:
 def page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing card of every successful fetch, with its six raw texts."""
     pages, searches = _tables(spark, data_dir)
-    return crawl.explode_cards(_parsed(pages.where(crawl.succeeded()), searches), "fetch_id")
+    cards = crawl.explode_cards(_parsed(pages.where(crawl.succeeded()), searches), "fetch_id")
+    return crawl.store_parsed(cards, "cards")
 
 
 def page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result pages that each crawl should fetch, from the count on its landing page."""
     pages, searches = _tables(spark, data_dir)
     landing_pages = pages.where(crawl.succeeded() & F.col("page_no").isNull())
-    return crawl.plan_pages(_parsed(landing_pages, searches))
+    return crawl.store_parsed(crawl.plan_pages(_parsed(landing_pages, searches)), "plan")
 
 
 def crawl_missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +49,12 @@ def crawl_missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed fetches and missing card texts per day, to notice blocking or a new page layout."""
-    return crawl.daily_health(_parsed(*_tables(spark, data_dir)))
+    return crawl.store_parsed(crawl.daily_health(_parsed(*_tables(spark, data_dir))), "health")
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of its advertised results each crawl saved, and whether the page limit cut it."""
-    fetches = materialize(_parsed(*_tables(spark, data_dir)), "fetches")
+    fetches = crawl.store_parsed(_parsed(*_tables(spark, data_dir)), "fetches")
     plan = crawl.plan_pages(fetches)
     return crawl.coverage(plan, crawl.planned_cards(plan, fetches))
 

@@ -1,6 +1,7 @@
 """Spark sessions with the settings that suit the lake's jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +32,17 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     }
     builder = SparkSession.builder.appName("flatlake").master(f"local[{cores}]")
     return builder.config(map={**_EVERYWHERE, **local, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the length of the block. Of overlapping blocks the first restores it."""
+    before = spark.conf.get(name)
+    if before == value:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -75,5 +75,6 @@ def collect_cards(pages: DataFrame, searches: DataFrame, root: str) -> DataFrame
         return _latest_fetches(crawl.parse_fetches(spread(batch), known_searches))
 
     result_pages = pages.where(crawl.succeeded() & F.col("page_no").isNotNull())
-    upsert_each_batch(result_pages, root, "page_cards", table, changes)
+    with crawl.few_pages_at_once(pages.sparkSession):
+        upsert_each_batch(result_pages, root, "page_cards", table, changes)
     return read_page_cards(pages.sparkSession, root)
