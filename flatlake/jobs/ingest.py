@@ -58,7 +58,7 @@ def extract_cards(
     if dates is not None:
         pages = pages.where(F.col("scrape_date").isin(list(dates)))
     fetches = crawl.parse_fetches(spread(pages), crawl.search_lookup(searches), landing_cards=False)
-    fetches = materialize(fetches, "fetches")
+    fetches = crawl.store_parsed(fetches, "fetches")
     crawled = days_of(fetches)
     plan = materialize(crawl.plan_pages(fetches, settings), "plan")
 

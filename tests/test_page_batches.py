@@ -39,3 +39,7 @@ def test_health_counts_every_page_and_leaves_the_session_as_it_was(spark, long_p
 @pytest.mark.parametrize("query", [crawl.page_cards, streams.stream_page_cards])
 def test_cards_come_from_every_page(spark, long_pages_dir, query):
     assert query(spark, long_pages_dir).count() == PAGES
+
+
+def test_the_daily_run_lands_every_page(spark, long_pages_dir):
+    assert crawl.daily_ingest(spark, long_pages_dir).count() == PAGES
