@@ -15,7 +15,7 @@ from flatlake.jobs import gold
 from flatlake.jobs.rules_log import record_rules
 from flatlake.plans import history, market, silver
 from flatlake.plans.silver import DEFAULT_RULES, CleaningRules
-from flatlake.schemas import SALE, SALE_GOLD
+from flatlake.schemas import SALE, SALE_GOLD, SILVER
 from flatlake.sources import files
 from flatlake.sources.keyed_table import KeyedTable
 from flatlake.sources.lake import Lake
@@ -60,16 +60,16 @@ def _merge_load(
     """
     spark = landed.sparkSession
     days = days_of(landed)
-    merged = silver.merge_into(on_days(read_silver(spark, root), days), landed, rules)
     note = Lake(root).state("silver_catch_up", f"staged/{load.number}")
     own_copy = None
     if not files.exists(spark, note):
+        merged = silver.merge_into(on_days(read_silver(spark, root), days), landed, rules)
         own_copy = files.OwnFolder.create(spark, note)
         merged.write.parquet(own_copy.path, mode="append")
         files.write_note(spark, note, {"path": own_copy.path})
 
-    staged = spark.read.schema(merged.schema).parquet(files.read_note(spark, note)["path"])
-    write_silver(staged, root, owned=days)
+    staged = spark.read.schema(SILVER).parquet(files.read_note(spark, note)["path"])
+    write_silver(staged, root, owned=days, gathered=True)
     loads.finish(load, days=[(listing_type, day.isoformat()) for listing_type, day in days])
     log.info("load %d rewrote %d days of Silver", load.number, len(days))
     if own_copy:

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from flatlake.functions import location, numbers
 from flatlake.functions.language import detect_language
 from flatlake.operators.dedup import first_per_key
-from flatlake.schemas import BRONZE_COLUMNS, OFFER_KEY, SILVER_COLUMNS, require_columns
+from flatlake.operators.gathering import first_per_key_gathered
+from flatlake.schemas import (
+    BRONZE_COLUMNS,
+    OFFER_KEY,
+    SILVER_COLUMNS,
+    SILVER_PARTITIONS,
+    require_columns,
+)
 
 
 @dataclass(frozen=True)
@@ -119,13 +126,17 @@ def _single_offers(bronze: DataFrame, rules: CleaningRules) -> DataFrame:
     )
 
 
-def _first_loaded(offers: DataFrame) -> DataFrame:
+def _first_loaded(offers: DataFrame, gathered: bool) -> DataFrame:
+    if gathered:
+        return first_per_key_gathered(offers, OFFER_KEY, "row_id", SILVER_PARTITIONS, ["copies"])
     return first_per_key(offers, OFFER_KEY, ["row_id"], copies=F.sum("copies"))
 
 
-def distinct_offers(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def distinct_offers(
+    bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES, gathered: bool = False
+) -> DataFrame:
     """Of the cards with one type, day, url and price the first loaded; ``copies`` counts them."""
-    return _first_loaded(_single_offers(bronze, rules))
+    return _first_loaded(_single_offers(bronze, rules), gathered)
 
 
 def describe_offers(offers: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -136,17 +147,23 @@ def describe_offers(offers: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
     return described.withColumn("title_language", F.coalesce(known, detected))
 
 
-def clean(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Bronze rows to Silver rows."""
-    return describe_offers(distinct_offers(bronze, rules), rules)
+def clean(
+    bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES, gathered: bool = False
+) -> DataFrame:
+    """Bronze rows to Silver rows. If ``gathered``, each day lies in as few tasks as it needs."""
+    return describe_offers(distinct_offers(bronze, rules, gathered), rules)
 
 
 def merge_into(
     stored: DataFrame, bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The Silver rows that cleaning ``bronze`` with the cards behind ``stored`` would give."""
+    """The Silver rows that cleaning ``bronze`` with the cards behind ``stored`` would give.
+
+    They come gathered by day.
+    """
     new = _single_offers(bronze, rules)
-    return describe_offers(_first_loaded(new.unionByName(stored.select(*new.columns))), rules)
+    offers = _first_loaded(new.unionByName(stored.select(*new.columns)), gathered=True)
+    return describe_offers(offers, rules)
 
 
 def of_type(rows: DataFrame, listing_type: str) -> DataFrame:

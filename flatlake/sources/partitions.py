@@ -12,15 +12,18 @@ _PARTITIONS_PER_TASK = 4
 
 
 def partitioned_writer(
-    rows: DataFrame, columns: Sequence[str], partitions: Collection[tuple] = ()
+    rows: DataFrame,
+    columns: Sequence[str],
+    partitions: Collection[tuple] = (),
+    gathered: bool = False,
 ) -> DataFrameWriter:
     """A writer that makes few, evenly sized files for the ``partitions`` (default: not known).
 
     A daily run has so few partitions that its rows are written where they are. Any other is
     rebalanced, which gathers each partition's rows but, unlike a repartition by the same columns,
-    splits an oversized day over as many tasks as it needs.
+    splits an oversized day over as many tasks as it needs. Rows that are ``gathered`` already stay.
     """
-    if not partitions or len(partitions) > _PARTITIONS_PER_TASK:
+    if not gathered and (not partitions or len(partitions) > _PARTITIONS_PER_TASK):
         rows = rows.hint("rebalance", *columns)
     return rows.write.partitionBy(*columns)
 
@@ -37,6 +40,7 @@ def replace_partitions(
     columns: Sequence[str],
     owned: Collection[tuple] = (),
     file_format: str = "parquet",
+    gathered: bool = False,
     **options: str,
 ) -> None:
     """Replace the partitions that ``rows`` has values for.
@@ -49,8 +53,8 @@ def replace_partitions(
     folders = (_partition_folder(path, columns, values) for values in stored)
     files_before = {folder: files.list_names(spark, folder) for folder in folders}
 
-    writer = partitioned_writer(rows, columns, owned).option("partitionOverwriteMode", "dynamic")
-    writer.save(path, file_format, "overwrite", **options)
+    writer = partitioned_writer(rows, columns, owned, gathered)
+    writer.save(path, file_format, "overwrite", partitionOverwriteMode="dynamic", **options)
 
     for folder, names in files_before.items():
         if names and files.list_names(spark, folder) == names:

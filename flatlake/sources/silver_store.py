@@ -1,12 +1,14 @@
 """The stored Silver tables."""
 
 from collections.abc import Collection
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.schemas import LISTING_TYPES, SILVER, SILVER_COLUMNS, SILVER_PARTITIONS
+from flatlake.session import session_setting
 from flatlake.sources import files
 from flatlake.sources.lake import Lake
 from flatlake.sources.partitions import partitioned_writer, replace_partitions
@@ -20,13 +22,28 @@ def create_silver(spark: SparkSession, root: str) -> None:
     files.make_folder(spark, Lake(root).silver)
 
 
-def write_silver(silver: DataFrame, root: str, owned: Collection[Day] = ()) -> None:
-    """Replace the days that ``silver`` holds; ``owned`` days that it lacks become empty."""
-    replace_partitions(silver, Lake(root).silver, SILVER_PARTITIONS, owned)
+def _in_small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """A task sorts what it writes by day, and a whole split of Parquet unpacks beyond memory."""
+    return session_setting(spark, "spark.sql.files.maxPartitionBytes", "24m")
 
 
-def append_silver(silver: DataFrame, root: str, days: Collection[Day] = ()) -> None:
-    partitioned_writer(silver, SILVER_PARTITIONS, days).parquet(Lake(root).silver, mode="append")
+def write_silver(
+    silver: DataFrame, root: str, owned: Collection[Day] = (), gathered: bool = False
+) -> None:
+    """Replace the days that ``silver`` holds; ``owned`` days that it lacks become empty.
+
+    A table that was stored ``gathered`` by day is copied without a shuffle.
+    """
+    with _in_small_splits(silver.sparkSession) if gathered else nullcontext():
+        replace_partitions(silver, Lake(root).silver, SILVER_PARTITIONS, owned, gathered=gathered)
+
+
+def append_silver(
+    silver: DataFrame, root: str, days: Collection[Day] = (), gathered: bool = False
+) -> None:
+    with _in_small_splits(silver.sparkSession) if gathered else nullcontext():
+        writer = partitioned_writer(silver, SILVER_PARTITIONS, days, gathered)
+        writer.parquet(Lake(root).silver, mode="append")
 
 
 def read_silver(spark: SparkSession, root: str) -> DataFrame:

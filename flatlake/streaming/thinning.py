@@ -1,4 +1,4 @@
-"""A map-side step for streams, whose de-duplication has none of its own."""
+"""A map-side step for de-duplication that has none of its own, such as that of streams."""
 
 from collections.abc import Iterator, Sequence
 
@@ -11,19 +11,25 @@ ship_with_tasks(__name__)
 
 
 def without_nearby_repeats(
-    rows: DataFrame, key: Sequence[str], order: str | None = None
+    rows: DataFrame, key: Sequence[str], order: str | None = None, summed: Sequence[str] = ()
 ) -> DataFrame:
     """Of the rows of one Arrow batch that are equal in ``key``, only the first by ``order``.
 
-    Without this a promoted card would flood the task that holds its state.
+    Without this a promoted card would flood the task that holds its key. In the columns ``summed``
+    the survivor gets the total of the rows that it stands for.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.sort_by(order) if order else batch
-            places = pa.table(batch.select(key)).append_column("place", [range(len(batch))])
-            firsts = places.group_by(key, use_threads=False).aggregate([("place", "min")])
-            yield batch.take(firsts["place_min"].combine_chunks())
-
-    key = list(key)
+            places = pa.table(batch.select([*key, *summed]))
+            places = places.append_column("place", [range(len(batch))])
+            firsts = places.group_by(key, use_threads=False).aggregate(wanted)
+            batch = batch.take(firsts["place_min"].combine_chunks())
+            for name in summed:
+                at, totals = batch.schema.get_field_index(name), firsts[f"{name}_sum"]
+                batch = batch.set_column(at, batch.field(at), totals.combine_chunks())
+            yield batch
+
+    key, wanted = list(key), [("place", "min"), *((name, "sum") for name in summed)]
     return rows.mapInArrow(thin, rows.schema)
