@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from flatlake.operators.dedup import first_per_key
+from flatlake.operators.gathering import first_per_key_gathered
 from flatlake.plans.silver import DEFAULT_RULES, CleaningRules, with_location
 from flatlake.schemas import OFFER_KEY, SILVER_PARTITIONS
 from flatlake.sources import files
@@ -57,7 +57,7 @@ def _diagnose(silver: DataFrame) -> DataFrame:
 
 
 def _mended(silver: DataFrame, rules: CleaningRules) -> DataFrame:
-    offers = first_per_key(silver, OFFER_KEY, ["row_id"])
+    offers = first_per_key_gathered(silver, OFFER_KEY, "row_id", SILVER_PARTITIONS)
     derived = with_location(offers.withColumn("stored", F.struct(*URL_COLUMNS)), rules)
     filled = {
         name: F.when(_lacks(f"stored.{name}"), F.col(name)).otherwise(F.col(f"stored.{name}"))
@@ -89,7 +89,7 @@ def repair_silver(
 
     note = staged.last()
     if damaged := [(listing_type, date.fromisoformat(day)) for listing_type, day in note["days"]]:
-        write_silver(spark.read.parquet(note["path"]), root, owned=damaged)
+        write_silver(spark.read.parquet(note["path"]), root, owned=damaged, gathered=True)
     finished.append({})
     log.info("repair %d rewrote %d days of Silver", number, len(damaged))
     if own_copy:

@@ -4,12 +4,12 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from flatlake.jobs import incremental
+from flatlake.jobs import incremental, repair
 from flatlake.operators import gathering
 from flatlake.plans import silver
 from flatlake.sources import partitions
 from flatlake.sources.lake import Lake
-from flatlake.sources.silver_store import read_silver
+from flatlake.sources.silver_store import append_silver, read_silver
 from tests.support import assert_same_rows, card, data_files, day, frame, noon, url
 
 DAYS = 8
@@ -43,3 +43,12 @@ def test_merged_days_reach_silver_without_another_shuffle(spark, root, monkeypat
     incremental.catch_up_silver(frame(spark, CARDS), root, noon(DAYS))
     assert_same_rows(read_silver(spark, root), silver.clean(frame(spark, CARDS)))
     assert len(data_files(Lake(root).silver)) == DAYS
+
+
+def test_mended_days_reach_silver_without_another_shuffle(spark, root, monkeypatch):
+    sound = silver.clean(frame(spark, CARDS))
+    append_silver(sound.union(sound), root)
+    refuse_rebalancing(monkeypatch)
+    repair.repair_silver(spark, root)
+    assert_same_rows(read_silver(spark, root), sound)
+    assert len(data_files(Lake(root).silver)) == DAYS
