@@ -42,11 +42,11 @@ _YIELD = """
 """
 
 
-def _added_up(amounts: DataFrame) -> DataFrame:
-    return amounts.groupBy(*_CELL).agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
+def _added_up(amounts: DataFrame, *apart: str) -> DataFrame:
+    return amounts.groupBy(*_CELL, *apart).agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
 
 
-def _sums(changes: DataFrame, rules: CleaningRules) -> DataFrame:
+def _sums(changes: DataFrame, rules: CleaningRules, *apart: str) -> DataFrame:
     """What offers add: themselves if ``is_new``, and ``sign`` times their price per m²."""
     new_price, per_m2 = F.when(F.col("is_new"), F.col("price_numeric")), price_per_m2()
     amounts = {
@@ -57,7 +57,8 @@ def _sums(changes: DataFrame, rules: CleaningRules) -> DataFrame:
         "per_m2_sum": F.col("sign") * per_m2,
         "per_m2_count": F.col("sign") * per_m2.isNotNull().cast("int"),
     }
-    return _added_up(silver.with_location(silver.with_prices(changes), rules).withColumns(amounts))
+    located = silver.with_location(silver.with_prices(changes), rules)
+    return _added_up(located.withColumns(amounts), *apart)
 
 
 def _count(listing_type: str) -> Column:
@@ -73,8 +74,8 @@ def _mean(listing_type: str, name: str) -> Column:
 def _apply(
     sums: DataFrame, batch_id: int, lake: Lake, job: str, figures: Callable[[DataFrame], DataFrame]
 ) -> None:
+    """Add a batch's stored ``sums``, and publish the figures of the days that they touch."""
     table = KeyedTable(sums.sparkSession, lake.state(job, "sums"), _SUMS, _added_up)
-    sums = materialize(sums, "sums")
     if not table.has_version(batch_id):
         table.upsert(batch_id, sums)
     days = [day for (day,) in sums.select("scrape_date").distinct().collect()]
@@ -102,7 +103,8 @@ def _size_changes(offers: DataFrame) -> DataFrame:
 
     changes = F.array(change(first, 1, is_new), change(displaced, -1, F.lit(False)))
     is_changed = is_new | ~first["size_numeric"].eqNullSafe(displaced["size_numeric"])
-    return offers.where(is_changed).select(*OFFER_KEY, F.inline(changes))
+    is_late = F.col("late_id").isNotNull()
+    return offers.where(is_changed | is_late).select(*OFFER_KEY, "late_card", F.inline(changes))
 
 
 def track_daily_trend(
@@ -143,10 +145,12 @@ def track_daily_trend(
         )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch, is_late = materialize(batch, "offers"), F.col("late_id").isNotNull()
+        # Only sums and late cards are stored, not the batch's offers.
+        sums = materialize(_sums(_size_changes(batch), rules, "late_card"), "sums")
+        is_late = F.col("late_card").isNotNull()
         side_table = f"{lake.quarantine('too_late_cards')}/batch={batch_id}"
-        replace_table(batch.where(is_late).select("late_card.*"), side_table)
-        _apply(_sums(_size_changes(batch.where(~is_late)), rules), batch_id, lake, job, trend)
+        replace_table(sums.where(is_late).select("late_card.*").distinct(), side_table)
+        _apply(sums.where(~is_late), batch_id, lake, job, trend)
 
     for_each_batch(offers, root, job, handle, "update")
     return _stored_figures(bronze, lake, job, _TREND)
@@ -174,7 +178,8 @@ def track_daily_yield(
     def handle(new_offers: DataFrame, batch_id: int) -> None:
         no_size = F.lit(None).cast("int")
         sizeless = {"is_new": F.lit(True), "sign": F.lit(1), "size_numeric": no_size}
-        _apply(_sums(new_offers.withColumns(sizeless), rules), batch_id, lake, job, yields)
+        sums = materialize(_sums(new_offers.withColumns(sizeless), rules), "sums")
+        _apply(sums, batch_id, lake, job, yields)
 
     both = silver.of_type(sales, SALE).select(*OFFER_KEY)
     both = both.union(silver.of_type(rents, RENT).select(*OFFER_KEY))

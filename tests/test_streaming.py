@@ -188,3 +188,17 @@ def test_a_large_lookup_spreads_the_null_and_hot_keys_of_a_stream(spark, deliver
     stored = append_to_table(joined.withColumn("task", F.spark_partition_id()), root, "probe")
     spread = stored.groupBy("title", "rows").agg(F.count("*"), F.count_distinct("task")).collect()
     assert set(spread) == {(None, None, 100, 4), ("hot", 5000, 100, 4), ("rare", 1, 100, 1)}
+
+
+def test_a_trend_batch_stores_its_sums_and_not_its_offers(deliver, root, monkeypatch):
+    stored = []
+
+    def counted(rows, label):
+        rows = materialize(rows, label)
+        stored.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(daily_figures, "materialize", counted)
+    trend = daily_figures.track_daily_trend(deliver(*map(card, range(50))), root)
+    assert values(trend, "listing_count") == [(50,)]
+    assert max(stored) <= 2
