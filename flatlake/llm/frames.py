@@ -121,10 +121,12 @@ def with_findings(
 
     ``key`` gives the value of each key column of ``findings`` for a row of ``docs``.
     """
-    name = _unused_name()
+    name, key = _unused_name(), key or document_key()
     found = F.col(name)
-    same_key = (value.eqNullSafe(found[part]) for part, value in (key or document_key()).items())
+    # As columns the keys are computed once, not anew for the shuffle, the sort and the join.
+    own_key = {f"{name}_{part}": value for part, value in key.items()}
+    same_key = (F.col(own).eqNullSafe(found[part]) for own, part in zip(own_key, key))
     # Findings grow with the corpus, and the planner underrates their arrays, so never broadcast.
     findings = findings.select(F.struct("*").alias(name)).hint("merge")
-    joined = docs.join(findings, reduce(and_, same_key), "left")
-    return with_fields(joined, result(found)).drop(name)
+    joined = docs.withColumns(own_key).join(findings, reduce(and_, same_key), "left")
+    return with_fields(joined.drop(*own_key), result(found)).drop(name)

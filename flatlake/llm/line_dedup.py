@@ -5,7 +5,7 @@ distinct lines, their exact Jaccard similarity confirms links, and union-find ma
 those. Of each component only the first line in the corpus stays.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ from flatlake.llm.frames import (
     text_of,
     with_findings,
 )
-from flatlake.llm.linking import Similarity, candidate_pairs, similar_components
+from flatlake.llm.linking import Similarity, among_items, candidate_pairs, similar_components
 from flatlake.llm.shingles import Banding, CharacterShingling, Shingling
 from flatlake.llm.units import text_portions
 
@@ -50,16 +50,29 @@ def _first_lines(docs: DataFrame, similarity: Similarity, banding: Banding) -> D
     texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
     lines = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("number", "text"))
     place = F.struct(*DOCUMENT_KEY, "number")
-    items = lines.where(F.col("text").rlike(r"\S")).groupBy("text").agg(F.min(place).alias("place"))
+    # The first byte shows that most lines are not blank. A leading hash sorts faster than text.
+    lines = lines.where((F.col("text") >= "!") | F.col("text").rlike(r"\S"))
+    items = lines.groupBy(F.xxhash64("text"), "text").agg(F.min(place).alias("place"))
+    items = items.select("text", "place")
     items = stored(items.withColumn("item", F.monotonically_increasing_id()), "distinct-lines")
 
     band_hashes = partial(_band_hashes, similarity.shingling, banding)
     pairs = candidate_pairs(items.select("item", "text"), banding.bands, band_hashes)
     roots = similar_components(items, pairs, pairs, similarity)
 
-    components = items.join(roots, "item", "left").groupBy(F.coalesce("root", "item"))
-    firsts = components.agg(F.min("place").alias("place")).select("place.*")
-    return firsts.groupBy(*DOCUMENT_KEY).agg(F.collect_list("number").alias("numbers"))
+    # Most lines are linked with none, so only the others are grouped by their component.
+    linked = among_items(items.select("item", "place"), roots.select("item")).join(roots, "item")
+    linked = stored(linked, "linked-lines")
+    firsts = linked.groupBy("root").agg(F.min("place").alias("place"))
+    sources = {"distinct": items, "linked": linked, "first": firsts}
+    places = (rows.select("place.*", F.lit(name).alias("kind")) for name, rows in sources.items())
+    every, joined, leading = (
+        F.collect_list(F.when(F.col("kind") == name, F.col("number"))) for name in sources
+    )
+    numbers = F.concat(F.array_except(every, joined), leading).alias("numbers")
+    # A document's lines lie scattered, so grouping them before the shuffle would gain nothing.
+    places = reduce(DataFrame.union, places).repartition(*DOCUMENT_KEY)
+    return places.groupBy(*DOCUMENT_KEY).agg(numbers)
 
 
 def _keep_lines(texts: pa.Array, numbers: pa.Array, is_exempt: pa.Array) -> pa.Array:

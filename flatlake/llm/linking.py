@@ -29,6 +29,7 @@ from flatlake.llm.union_find import LINKS, find_roots, spanning_links
 from flatlake.llm.units import PORTION_BYTES, text_portions
 
 _BLOCK_BYTES = 512 * 1024
+_SIEVE_WORDS = 2**17
 
 
 @dataclass(frozen=True)
@@ -94,6 +95,17 @@ def with_both_sides(pairs: DataFrame, items: DataFrame, name: str) -> DataFrame:
     return pairs.join(values, "item").join(values.toDF("pivot", f"pivot_{name}"), "pivot")
 
 
+def among_items(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``rows`` of the given items. A bit set of bounded size keeps others out of the join."""
+    word = F.pmod(F.xxhash64(F.shiftright("item", 6)), F.lit(_SIEVE_WORDS))
+    bit = F.expr("shiftleft(1L, int(item & 63))")
+    sieve = items.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    sifted = rows.withColumn("word", word).join(F.broadcast(sieve), "word")
+    sifted = sifted.where(F.col("bits").bitwiseAND(bit) != 0).select(*rows.columns)
+    # The optimiser would move a semi join ahead of the sieve.
+    return sifted.join(items.distinct().hint("merge"), "item")
+
+
 def _with_component(rows: DataFrame, roots: DataFrame, node: str, component: str) -> DataFrame:
     joined = rows.join(roots.toDF(node, component), node, "left")
     return joined.withColumn(component, F.coalesce(component, node))
@@ -216,9 +228,9 @@ def similar_components(
     ``items`` has ``item`` and ``text``, ``pairs`` comes from ``candidate_pairs``, and ``promising``
     are those of the pairs that are worth verifying.
     """
-    paired = pairs.select(F.explode(F.array("item", "pivot")).alias("item")).distinct()
+    paired = pairs.select(F.explode(F.array("item", "pivot")).alias("item"))
     texts = items.select("item", "text", F.octet_length("text").alias("bytes"))
-    texts = stored(texts.join(paired.hint("merge"), "item", "semi"), "paired-texts")
+    texts = stored(among_items(texts, paired), "paired-texts")
 
     is_link = similarity.links(F.col("text"), F.col("pivot_text"))
     links = with_both_sides(promising, texts, "text").where(is_link)

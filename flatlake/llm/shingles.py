@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from flatlake.llm.units import WHITE_SPACE, Units, utf8_buffer, word_alphabet
 _ALPHABET = word_alphabet(WHITE_SPACE, lower_case=True)
 _HASH_BASE = 0xD6E8FEB86659FD93
 _MATRIX_CELLS = 2**21
+_TRIES_AT_ONCE = 24
 
 
 @dataclass(frozen=True)
@@ -32,8 +34,8 @@ class Shingling(ABC):
     def hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The text and the hash of every shingle, repeats included."""
         rows, places, is_shingle = self._shingles(*self._unit_hashes(texts))
-        hashes = np.zeros(len(is_shingle), np.uint64)
-        for units in places:
+        hashes = places[0] * np.uint64(_HASH_BASE)
+        for units in places[1:]:
             hashes += units
             hashes *= _HASH_BASE
         return rows, mix(hashes[is_shingle])
@@ -72,7 +74,11 @@ class Shingling(ABC):
     def minima(self, texts: pa.Array, buckets: int) -> np.ndarray:
         """One-permutation MinHash: per text and bucket the least hash, or else ``MAX_HASH``."""
         rows, hashes = self.hashes(texts)
-        cells = rows * buckets + ((hashes & 0xFFFFFF) * buckets >> 24).view(np.int64)
+        cells = (hashes & 0xFFFFFF).view(np.int64)
+        cells *= buckets
+        cells >>= 24
+        rows *= buckets
+        cells += rows
         minima = np.full(len(texts) * buckets, MAX_HASH)
         np.minimum.at(minima, cells, hashes)
         return minima.reshape(-1, buckets)
@@ -160,18 +166,29 @@ class Banding:
             hashes = mix(hashes + cells[:, row])
         return hashes
 
+    @cached_property
+    def _lenders(self) -> np.ndarray:
+        """Per try and bucket, the bucket that it asks for a value. The first try is itself."""
+        lots = mix(np.arange(1, self.buckets**2 + 1)).reshape(self.buckets, self.buckets)
+        return np.vstack([np.arange(self.buckets), np.argsort(lots, axis=0)])
+
     def _densified(self, signatures: np.ndarray, is_filled: np.ndarray) -> np.ndarray:
         """Let each empty bucket borrow from the first filled one in an order of its own, so that
         short texts agree in a bucket as often as long ones (Shrivastava, 2017)."""
-        lots = mix(np.arange(1, self.buckets**2 + 1)).reshape(self.buckets, self.buckets)
-        dense, filled = signatures.flatten(), is_filled.ravel()
-        empty = np.flatnonzero(~filled)
-        buckets = empty % self.buckets
-        for distances in np.argsort(lots, axis=0) - np.arange(self.buckets):
-            if not len(empty):
+        kind = np.min_scalar_type(self.buckets + 1)
+        never = np.iinfo(kind).max
+        # With a row per bucket and a byte per text, a try is a few passes over whole rows.
+        refusals = np.ascontiguousarray(~is_filled.T) * kind.type(never)
+        tries = refusals.copy()
+        for start in range(1, self.buckets + 1, _TRIES_AT_ONCE):
+            texts = np.flatnonzero(tries.max(axis=0) == never)
+            if not len(texts):
                 break
-            lenders = empty + distances[buckets]
-            dense[empty] = dense[lenders]
-            is_still_empty = ~filled[lenders]
-            empty, buckets = empty[is_still_empty], buckets[is_still_empty]
-        return dense
+            refused, first = refusals.take(texts, axis=1), tries.take(texts, axis=1)
+            for number, asked in enumerate(self._lenders[start : start + _TRIES_AT_ONCE], start):
+                np.minimum(first, refused[asked] | kind.type(number), out=first)
+            tries[:, texts] = first
+        places = tries.T.astype(np.intp, order="C") * self.buckets + np.arange(self.buckets)
+        lenders = self._lenders.take(places, mode="wrap")
+        lenders += np.arange(len(signatures))[:, None] * self.buckets
+        return signatures.take(lenders)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from flatlake.llm import hyperminhash
+from flatlake.llm import hyperminhash, linking
 from flatlake.llm.arrays import MAX_HASH
 from flatlake.llm.line_dedup import remove_repeated_lines
 from flatlake.llm.linking import Similarity, similar_components
@@ -120,3 +120,18 @@ def test_the_collisions_of_disjoint_sets_are_as_expected():
     sizes = np.array([size * buckets])
     (expected,) = hyperminhash.expected_collisions(sizes, sizes, buckets)
     assert (left == right).sum() == pytest.approx(expected, rel=0.15)
+
+
+@pytest.mark.parametrize("words", [1, 1024])
+def test_sifting_keeps_exactly_the_given_items_however_full_the_bit_set(spark, monkeypatch, words):
+    monkeypatch.setattr(linking, "_SIEVE_WORDS", words)
+    rows = spark.range(-200, 200).toDF("item")
+    given = rows.where("item % 21 = 0")
+    found = linking.among_items(rows, given.union(given)).collect()
+    assert sorted(item for (item,) in found) == list(range(-189, 200, 21))
+
+
+def test_rows_are_sifted_before_they_are_shuffled(spark, capsys):
+    linking.among_items(spark.range(99).toDF("item"), spark.range(9).toDF("item")).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("SortMergeJoin") < plan.index("Exchange") < plan.index("BroadcastHashJoin")
