@@ -22,6 +22,7 @@ FETCH_ORDER = ("fetched_at", "fetch_id")
 
 _HTTP_OK = 200
 _MAX_COUNT_DIGITS = 18
+_PAGE_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,18 @@ def few_pages_at_once(spark: SparkSession) -> AbstractContextManager[None]:
 
     A worker holds a batch and its cards several times over, outside the memory that Spark manages.
     """
-    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "2m")
+    return session_setting(spark, *_PAGE_BATCHES)
+
+
+def page_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session that always sends few pages at once, for results computed later."""
+    session = spark.newSession()
+    # Making a session also makes it the active one, which the caller's should remain.
+    SparkSession(spark.sparkContext, spark._jsparkSession)
+    for name, value in [*spark.conf.getAll.items(), _PAGE_BATCHES]:
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
 
 
 def store_parsed(rows: DataFrame, label: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.jobs import dashboard, gold, ingest
@@ -23,22 +23,24 @@ def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return pages, read_table(spark, data_dir, "crawl_searches")
 
 
+def _lazily_parsed(spark: SparkSession, data_dir: str, wanted: Column | str = "true") -> DataFrame:
+    pages = read_table(crawl.page_session(spark), data_dir, "search_pages")
+    return _parsed(pages.where(wanted), read_table(spark, data_dir, "crawl_searches"))
+
+
 def _parsed(pages: DataFrame, searches: DataFrame) -> DataFrame:
     return crawl.parse_fetches(spread(pages), crawl.search_lookup(searches))
 
 
 def page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing card of every successful fetch, with its six raw texts."""
-    pages, searches = _tables(spark, data_dir)
-    cards = crawl.explode_cards(_parsed(pages.where(crawl.succeeded()), searches), "fetch_id")
-    return crawl.store_parsed(cards, "cards")
+    return crawl.explode_cards(_lazily_parsed(spark, data_dir, crawl.succeeded()), "fetch_id")
 
 
 def page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result pages that each crawl should fetch, from the count on its landing page."""
-    pages, searches = _tables(spark, data_dir)
-    landing_pages = pages.where(crawl.succeeded() & F.col("page_no").isNull())
-    return crawl.store_parsed(crawl.plan_pages(_parsed(landing_pages, searches)), "plan")
+    is_landing_page = crawl.succeeded() & F.col("page_no").isNull()
+    return crawl.plan_pages(_lazily_parsed(spark, data_dir, is_landing_page))
 
 
 def crawl_missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,7 @@ def crawl_missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed fetches and missing card texts per day, to notice blocking or a new page layout."""
-    return crawl.store_parsed(crawl.daily_health(_parsed(*_tables(spark, data_dir))), "health")
+    return crawl.daily_health(_lazily_parsed(spark, data_dir))
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
