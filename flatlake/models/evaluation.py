@@ -3,7 +3,6 @@
 import logging
 from dataclasses import dataclass
 from functools import reduce
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -110,17 +109,16 @@ def tune_depth(model_rows: DataFrame, depths: tuple[int, ...] = TUNING_DEPTHS) -
         return Tuning(literal_table(spark, [], schema), None, None)
 
     encoder = FeatureEncoder.fit(model_rows)
-    others = [TrainingSet.of(training.where(F.col("fold") != fold)) for fold in range(FOLDS)]
 
-    def validate(setting: tuple[int, int]) -> float:
-        depth, fold = setting
-        model = PriceModel.fit(encoder, others[fold], depth)
-        predicted = model.predict(training.where(F.col("fold") == fold))
-        return predicted.agg(_rmse(F.col("price") - F.col("prediction"))).first()[0]
+    def validate(fold: int) -> list[float]:
+        others = TrainingSet.of(training.where(F.col("fold") != fold))
+        held_out = training.where(F.col("fold") == fold)
+        return [
+            model.predict(held_out).agg(_rmse(F.col("price") - F.col("prediction"))).first()[0]
+            for model in PriceModel.fit_depths(encoder, others, depths)
+        ]
 
-    settings = list(product(depths, range(FOLDS)))
-    rmse = dict(zip(settings, fit_each(spark, validate, settings)))
-    errors = {depth: [rmse[depth, fold] for fold in range(FOLDS)] for depth in depths}
+    errors = dict(zip(depths, zip(*fit_each(spark, validate, range(FOLDS)))))
     best = min(depths, key=lambda depth: (sum(errors[depth]) / FOLDS, depth))
     results = [
         (depth, sum(fold_rows.values()), sum(found) / FOLDS, min(found), max(found), depth == best)

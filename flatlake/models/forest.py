@@ -124,6 +124,14 @@ class SparseForest:
 
         return F.arrow_udf(estimates, "double")(_cell(self.inputs))
 
+    def up_to(self, depth: int) -> "SparseForest":
+        """The forest that a fit to ``depth`` gives, as no level's draws depend on later ones."""
+        depth, first, end = min(depth, self.depth), 0, self.trees
+        for _ in range(depth):
+            first, end = end, end + 2 * np.count_nonzero(self.nodes["gain"][first:end])
+        nodes = np.append(self.nodes[:first], _leaves(self.nodes["mean"][first:end], first))
+        return SparseForest(self.inputs, self.trees, depth, nodes)
+
     def importances(self) -> np.ndarray:
         """Per slot, its share of a tree's reduction in error, averaged over trees that split."""
         firsts = np.cumsum([0, *(each.slots for each in self.inputs)])

@@ -1,7 +1,8 @@
 """The price model: a random forest over size, rooms, area and compound."""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import numpy as np
@@ -86,6 +87,20 @@ class PriceModel:
         examples = encoder.encode(in_fixed_layout(training.rows, training.count))
         return cls(encoder, learner.fit(examples), training.price_range)
 
+    @classmethod
+    def fit_depths(
+        cls, encoder: FeatureEncoder, training: TrainingSet, depths: Sequence[int]
+    ) -> list["PriceModel"]:
+        """What ``fit`` gives for each depth. Levels that the forests share are grown once."""
+        deepest = cls.fit(encoder, training, max(depths))
+        if isinstance(deepest.forest, SparseForest):
+            return [replace(deepest, forest=deepest.forest.up_to(depth)) for depth in depths]
+        # MLlib's draws for a node can change with the depth, so its forests share no levels.
+        return [
+            deepest if depth == max(depths) else cls.fit(encoder, training, depth)
+            for depth in depths
+        ]
+
     @classmethod
     def fit_on_split(cls, model_rows: DataFrame) -> "PriceModel":
         """Learn the dictionaries from all rows and the forest from the training side only."""

@@ -6,7 +6,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from flatlake.jobs import valuation
-from flatlake.models import price
+from flatlake.models import evaluation, price
 from flatlake.models.encoding import FeatureEncoder
 from flatlake.models.forest import SparseForest, SparseForestLearner
 from flatlake.queries import inputs, streams
@@ -83,3 +83,29 @@ def test_a_saved_sparse_forest_scores_a_stream_like_a_table(spark, tmp_path, roo
     expected = rows_of(valuer.score_cards(inputs.bronze_rows(spark, data_dir)))
     assert len(expected) == len(cards)
     assert_same_rows(streams.stream_fair_value(spark, data_dir), expected)
+
+
+def test_the_first_levels_of_a_forest_are_the_forest_of_that_depth(spark):
+    rows = homes(spark, 300, areas=40)
+    encoder = FeatureEncoder.fit(rows)
+    shallow, deep = (
+        SparseForestLearner(12, depth, 42).fit(encoder.index(rows), encoder.indexed_inputs, "price")
+        for depth in (3, 5)
+    )
+    assert np.array_equal(deep.up_to(3).nodes, shallow.nodes)
+    assert np.array_equal(deep.up_to(9).nodes, deep.nodes)
+    assert (deep.up_to(3).depth, deep.up_to(9).depth) == (3, 5)
+
+
+def test_tuning_grows_the_levels_of_each_fold_once(spark, monkeypatch):
+    grown, fit = [], price.PriceModel.fit
+
+    def counted(encoder, training, depth):
+        grown.append(depth)
+        return fit(encoder, training, depth)
+
+    monkeypatch.setattr(price, "MAX_DENSE_VALUES", 0)
+    monkeypatch.setattr(price.PriceModel, "fit", counted)
+    results = evaluation.tune_depth(homes(spark, 600, areas=5), depths=(1, 2)).results.collect()
+    assert [(row.max_depth, row.is_best) for row in results] == [(1, False), (2, True)]
+    assert grown == [2, 2, 2, 2]
