@@ -13,7 +13,8 @@ from flatlake.models.concurrent import fit_each
 from flatlake.models.encoding import FeatureEncoder
 from flatlake.models.price import PriceModel, TrainingSet
 from flatlake.operators.lookup import join_lookup
-from flatlake.plans.features import with_split
+from flatlake.plans.features import INPUTS, with_split
+from flatlake.sources.scratch import materialize
 from flatlake.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
@@ -77,12 +78,18 @@ def errors_by_area(scores: DataFrame) -> DataFrame:
     return errors.where(F.col("test_rows") > 0)
 
 
+def _stored_examples(rows: DataFrame) -> DataFrame:
+    """What forests read of split rows. Stored, so that their many passes hash no id again."""
+    return materialize(rows.select("row_id", "price", *INPUTS, "is_train", "fold"), "examples")
+
+
 def out_of_fold_scores(model_rows: DataFrame) -> DataFrame:
     """Every row scored by a forest fitted on the other folds, so a bargain cannot hide itself."""
     rows, encoder = with_split(model_rows), FeatureEncoder.fit(model_rows)
+    examples = _stored_examples(rows)
 
     def score_fold(fold: int) -> DataFrame:
-        model = PriceModel.fit(encoder, TrainingSet.of(rows.where(F.col("fold") != fold)))
+        model = PriceModel.fit(encoder, TrainingSet.of(examples.where(F.col("fold") != fold)))
         return model.score(rows.where(F.col("fold") == fold))
 
     return reduce(DataFrame.unionByName, fit_each(rows.sparkSession, score_fold, range(FOLDS)))
@@ -100,7 +107,7 @@ class Tuning:
 def tune_depth(model_rows: DataFrame, depths: tuple[int, ...] = TUNING_DEPTHS) -> Tuning:
     """Cross-validate the depths on the training side; the test side only measures the winner."""
     spark = model_rows.sparkSession
-    rows = with_split(model_rows)
+    rows = _stored_examples(with_split(model_rows))
     training = rows.where("is_train")
     schema = """max_depth int, validated_rows bigint, mean_rmse double, min_rmse double,
         max_rmse double, is_best boolean"""

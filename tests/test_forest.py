@@ -109,3 +109,17 @@ def test_tuning_grows_the_levels_of_each_fold_once(spark, monkeypatch):
     results = evaluation.tune_depth(homes(spark, 600, areas=5), depths=(1, 2)).results.collect()
     assert [(row.max_depth, row.is_best) for row in results] == [(1, False), (2, True)]
     assert grown == [2, 2, 2, 2]
+
+
+def test_the_fits_of_the_folds_read_their_rows_without_hashing_ids(spark, monkeypatch):
+    given = []
+
+    def noted(encoder, training):
+        given.append(training)
+        return price.PriceModel(encoder, None, None)
+
+    monkeypatch.setattr(price.PriceModel, "fit", noted)
+    assert evaluation.out_of_fold_scores(homes(spark, 90, areas=3)).count() == 90
+    assert sum(training.count for training in given) == 2 * 90
+    for training in given:
+        assert "md5(" not in training.rows._jdf.queryExecution().optimizedPlan().toString()
