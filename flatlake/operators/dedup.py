@@ -1,15 +1,16 @@
 """One row per key, with a defined survivor.
 
-These are aggregations rather than windows: every task first reduces its own rows, so a key that
-holds a third of the input still sends at most one row per task through the shuffle.
+Every task first reduces its own rows, so a key that holds a third of the input still sends at most
+one row per task through the shuffle.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
+_PLACE = "_place"
 
 
 def _one_per_key(
@@ -37,6 +38,18 @@ def first_per_key(
     return _one_per_key(rows, key, order, F.min_by, totals)
 
 
+def first_whole_rows(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """Like ``first_per_key``, and cheaper for rows with texts whose columns are all kept.
+
+    A row moves as it is, rather than as one aggregate per column, each with a copy of ``order``.
+    Spark applies the limit of one row per key before the shuffle as well as after it.
+    """
+    window = Window.partitionBy(_KEY_HASH, *key).orderBy(F.asc_nulls_last(order))
+    hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*key))
+    placed = hashed.withColumn(_PLACE, F.row_number().over(window))
+    return placed.where(F.col(_PLACE) == 1).drop(_KEY_HASH, _PLACE)
+
+
 def last_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column
 ) -> DataFrame:

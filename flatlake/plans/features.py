@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flatlake.functions import numbers, splits
 from flatlake.functions.measures import size_bin
-from flatlake.operators.dedup import first_per_key
+from flatlake.operators.dedup import first_per_key, first_whole_rows
 from flatlake.operators.lookup import Lookup, join_lookup
 from flatlake.operators.ranking import number_rows
 from flatlake.plans.market import with_named_area
@@ -146,7 +146,7 @@ class ModelInput:
     ) -> "ModelInput":
         priced = materialize(priced_sales(silver, price_floor), "priced")
         preparation = Preparation.learn(priced, price_floor, min_compound_rows)
-        offers = preparation.apply(first_per_key(priced, ["listing_id", "price"], ["row_id"]))
+        offers = preparation.apply(first_whole_rows(priced, ["listing_id", "price"], "row_id"))
         return cls(preparation, materialize(offers, "offers"))
 
     @property
