@@ -54,10 +54,18 @@ class Input(NamedTuple):
         return self.labels or 1
 
     def bin(self) -> Column:
-        value = F.col(self.name)
+        """The label's index, or how many borders lie below the number: none if it is null."""
         if self.labels:
-            return value.cast("int")
-        return sum(((value > border).cast("int") for border in self.borders), F.lit(0))
+            return F.col(self.name).cast("int")
+
+        def search(low: int, high: int) -> str:
+            if low == high:
+                return str(low)
+            middle = (low + high) // 2
+            is_above = f"`{self.name}` > double('{self.borders[middle]}')"
+            return f"if({is_above}, {search(middle + 1, high)}, {search(low, middle)})"
+
+        return F.expr(search(0, len(self.borders)))
 
 
 def _cell(inputs: Sequence[Input]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flatlake.jobs import valuation
 from flatlake.models import evaluation, price
 from flatlake.models.encoding import FeatureEncoder
-from flatlake.models.forest import SparseForest, SparseForestLearner
+from flatlake.models.forest import Input, SparseForest, SparseForestLearner
 from flatlake.queries import inputs, streams
 from tests.support import assert_same_rows, card, rows_of, url, write_tables
 
@@ -123,3 +123,11 @@ def test_the_fits_of_the_folds_read_their_rows_without_hashing_ids(spark, monkey
     assert sum(training.count for training in given) == 2 * 90
     for training in given:
         assert "md5(" not in training.rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("count", [0, 1, 6, 31])
+def test_every_number_gets_the_bin_above_the_borders_below_it(spark, count):
+    borders = [(n - 3) / 3 for n in range(count)]
+    values = spark.range(-12, 70).selectExpr("nullif(id, 69) / 6 AS size")
+    for size, found in values.select("size", Input("size", None, borders).bin()).collect():
+        assert found == sum(size is not None and size > border for border in borders)
