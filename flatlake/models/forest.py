@@ -121,7 +121,7 @@ class SparseForest:
     nodes: np.ndarray
 
     def estimate(self, spark: SparkSession) -> Column:
-        """The mean of all trees, for rows without a null input. An unknown index sets no slot."""
+        """The mean of all trees. A null number counts as low; an unknown index sets no slot."""
         shared = spark.sparkContext.broadcast((_routes(self.nodes), self.nodes["mean"].copy()))
         trees, depth, width = self.trees, self.depth, len(self.inputs)
 

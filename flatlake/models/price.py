@@ -111,24 +111,24 @@ class PriceModel:
         """Add ``prediction``: null for a row that lacks an input, and for all without a forest."""
         if self.forest is None:
             return rows.withColumn("prediction", F.lit(None).cast("double"))
+        low, high = self.price_range
+        # A mean of leaf values can leave the training range by a rounding error.
+        within_range = F.least(F.greatest("estimate", F.lit(low)), F.lit(high))
+        if isinstance(self.forest, SparseForest):
+            # The columns stay apart, so those that a query does not use are never read or queued.
+            estimate = self.forest.estimate(rows.sparkSession)
+            estimated = self.encoder.index(rows).withColumn("estimate", estimate)
+            prediction = F.when(has_all_inputs(), within_range)
+            return estimated.select(*rows.columns, prediction.alias("prediction"))
         numeric = ("size_numeric", "bedrooms_numeric", "bathrooms_numeric")
         # The assembler rejects nulls, so incomplete rows are scored as zeros and then blanked.
         inputs = rows.withColumns(
             {"original": F.struct(*rows.columns), "is_complete": has_all_inputs()}
         ).fillna(0, numeric)
-        low, high = self.price_range
-        # A mean of leaf values can leave the training range by a rounding error.
-        within_range = F.least(F.greatest("estimate", F.lit(low)), F.lit(high))
-        return self._with_estimate(inputs).select(
+        return self.forest.transform(self.encoder.encode(inputs)).select(
             "original.*", F.when(F.col("is_complete"), within_range).alias("prediction")
         )
 
-    def _with_estimate(self, rows: DataFrame) -> DataFrame:
-        if isinstance(self.forest, SparseForest):
-            estimate = self.forest.estimate(rows.sparkSession)
-            return self.encoder.index(rows).withColumn("estimate", estimate)
-        return self.forest.transform(self.encoder.encode(rows))
-
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` and ``fair_value_score`` to rows that have a price."""
         return self.predict(rows).withColumn("fair_value_score", fair_value_score())

@@ -131,3 +131,14 @@ def test_every_number_gets_the_bin_above_the_borders_below_it(spark, count):
     values = spark.range(-12, 70).selectExpr("nullif(id, 69) / 6 AS size")
     for size, found in values.select("size", Input("size", None, borders).bin()).collect():
         assert found == sum(size is not None and size > border for border in borders)
+
+
+def test_predicting_computes_no_unused_column_and_blanks_incomplete_rows(spark, monkeypatch):
+    monkeypatch.setattr(price, "MAX_DENSE_VALUES", 0)
+    rows = homes(spark, 200, areas=3)
+    model = price.PriceModel.fit(FeatureEncoder.fit(rows), price.TrainingSet.of(rows), 1)
+    size = F.when(F.col("row_id") >= 5, F.col("size_numeric"))
+    asked = rows.withColumns({"size_numeric": size, "unused": F.raise_error(F.col("area"))})
+    predicted = model.predict(asked)
+    assert predicted.columns == [*asked.columns, "prediction"]
+    assert predicted.agg(F.count("size_numeric"), F.count("prediction")).first() == (195, 195)
