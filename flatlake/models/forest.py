@@ -6,8 +6,9 @@ Poisson bootstrap of single rows, numbers in at most 32 bins, a random third of
 node, and among those the split that reduces the squared error most.
 
 Rows that agree in every bin and label form a cell, which no split can part. So after the bootstrap
-only each cell's weight and sum per tree are needed. The cells lie in blocks across the cluster, and
-each level of the trees is one shuffle of their sums per node. The driver sees only chosen splits.
+only each cell's weight and sum per tree are needed. The cells lie in blocks, and each block in
+pieces of a few trees across the cluster. Each level of the trees is one shuffle of their sums per
+node. Only the chosen splits are collected.
 """
 
 import math
@@ -32,6 +33,10 @@ MAX_BINS = 32
 _VALUE_STEP = 1 / 4096
 _ROWS_PER_DRAW = 100_000
 _BLOCKS_PER_SHARD = 16
+_TREES_PER_PIECE = 10
+_PIECES_PER_TASK = 10
+# A place for every possible key beats hashing while there are at most this many for each cell.
+_PLACES_PER_CELL = 4
 _NODES_PER_RECORD = 32_768
 
 # A cell goes to ``child + 1`` if its ``input`` lies from ``low`` to ``low + span``, else to
@@ -72,6 +77,10 @@ def _cell(inputs: Sequence[Input]) -> Column:
     return F.array(*(each.bin() for each in inputs))
 
 
+def _cell_type(width: int, trees: int) -> np.dtype:
+    return np.dtype([("cell", "<i4", (width,)), ("totals", "<f8", (2, trees))])
+
+
 def _matrix(cells: pa.Array, width: int) -> np.ndarray:
     return cells.flatten().to_numpy().reshape(-1, width)
 
@@ -208,6 +217,20 @@ def _totals(keys: np.ndarray, weights: np.ndarray, sums: np.ndarray) -> np.ndarr
     return totals
 
 
+def _input_totals(
+    nodes: np.ndarray, values: np.ndarray, width: int, weights: np.ndarray, sums: np.ndarray
+) -> np.ndarray:
+    """The totals of cells of positive weight, under the keys ``nodes * width + values``."""
+    keys = nodes * width + values
+    if keys.max() > _PLACES_PER_CELL * len(keys):
+        return _totals(keys, weights, sums)
+    weights, sums = np.bincount(keys, weights), np.bincount(keys, sums)
+    found = np.flatnonzero(weights > 0)
+    totals = np.empty(len(found), _TOTAL)
+    totals["key"], totals["weight"], totals["sum"] = found, weights[found], sums[found]
+    return totals
+
+
 def _rated(weights: np.ndarray, sums: np.ndarray) -> np.ndarray:
     """Splits with their gain and means, from the totals of both sides along the last axis."""
     splits = np.zeros(weights.shape[:-1], _SPLIT)
@@ -296,8 +319,8 @@ class SparseForestLearner:
         block_count = cells // self.block_cells + 1
         blocks = self._blocks(rows, len(inputs), count, block_count).persist(StorageLevel.DISK_ONLY)
         try:
-            roots = blocks.select("block", "roots").toArrow().sort_by("block")["roots"]
-            weights, sums = _records(roots, np.dtype(("<f8", (2, self.trees)))).sum(axis=0)
+            roots = blocks.drop("cells").toArrow().sort_by("piece")["roots"]
+            weights, sums = _records(roots, np.dtype(("<f8", (self.trees, 2)))).sum(axis=0).T
             nodes, first_open, depth = _leaves(sums / np.maximum(weights, 1), 0), 0, 0
             shards = math.ceil(block_count / _BLOCKS_PER_SHARD)
             while depth < self.max_depth and first_open < len(nodes):
@@ -311,25 +334,34 @@ class SparseForestLearner:
             blocks.unpersist()
         return SparseForest(inputs, self.trees, depth, nodes)
 
-    def _cell_type(self, width: int) -> np.dtype:
-        return np.dtype([("cell", "<i4", (width,)), ("totals", "<f8", (2, self.trees))])
+    @property
+    def _groves(self) -> list[range]:
+        """The trees of each piece of a block. Pieces are numbered block by block."""
+        trees = range(self.trees)
+        return [trees[first : first + _TREES_PER_PIECE] for first in trees[::_TREES_PER_PIECE]]
 
     def _blocks(self, rows: DataFrame, width: int, count: int, blocks: int) -> DataFrame:
-        """Per block its ``cells``, each with every tree's weight and sum, and their ``roots``."""
-        cell_type = self._cell_type(width)
+        """Per piece its ``cells``, each with its trees' weights and sums, and their ``roots``."""
+        groves, cores = self._groves, rows.sparkSession.sparkContext.defaultParallelism
 
         def drawn(key: tuple, rows: pa.Table) -> pa.Table:
             (block, part), rows = (each.as_py() for each in key), rows.sort_by("row_id")
             distinct, numbers = _distinct_rows(_matrix(rows["cell"].combine_chunks(), width))
-            cells, targets = np.empty(len(distinct), cell_type), rows["target"].to_numpy()
-            cells["cell"], chance = distinct, np.random.default_rng([self.seed, 0, block, part])
-            for tree in range(self.trees):
-                weights = chance.poisson(size=len(rows)) if self.bootstrap else np.ones(len(rows))
-                cells["totals"][:, 0, tree] = np.bincount(numbers, weights)
-                cells["totals"][:, 1, tree] = np.bincount(numbers, weights * targets)
-            return pa.table({"block": [block], "part": [part], "cells": [cells.tobytes()]})
+            targets, size, packed = rows["target"].to_numpy(), len(rows), []
+            chance = np.random.default_rng([self.seed, 0, block, part])
+            for grove in groves:
+                cells = np.empty(len(distinct), _cell_type(width, len(grove)))
+                cells["cell"] = distinct
+                for totals in cells["totals"].T:
+                    weights = chance.poisson(size=size) if self.bootstrap else np.ones(size)
+                    totals[0] = np.bincount(numbers, weights)
+                    totals[1] = np.bincount(numbers, weights * targets)
+                packed.append(cells.tobytes())
+            pieces = block * len(groves) + np.arange(len(groves), dtype=np.int32)
+            return pa.table({"piece": pieces, "part": [part] * len(groves), "cells": packed})
 
         def merged(parts: pa.Table) -> pa.Table:
+            cell_type = _cell_type(width, len(groves[parts["piece"][0].as_py() % len(groves)]))
             ordered = (parts["cells"][at] for at in np.argsort(parts["part"].to_numpy()))
             found = [np.frombuffer(each.as_buffer(), cell_type) for each in ordered]
             distinct, numbers = _distinct_rows(np.concatenate([each["cell"] for each in found]))
@@ -337,18 +369,22 @@ class SparseForestLearner:
             cells["cell"] = distinct
             for each, own in zip(found, np.split(numbers, np.cumsum(list(map(len, found))))):
                 cells["totals"][own] += each["totals"]
-            packed = {"cells": [cells.tobytes()], "roots": [cells["totals"].sum(axis=0).tobytes()]}
-            return pa.table({"block": parts["block"][:1], **packed})
+            roots = cells["totals"].sum(axis=0).T
+            packed = {"cells": [cells.tobytes()], "roots": [roots.tobytes()]}
+            return pa.table({"piece": parts["piece"][:1], **packed})
 
         # The rows of a block are drawn in several parts, so a crowded cell is no task's alone.
         parts = math.isqrt(count // _ROWS_PER_DRAW) + 1
-        tasks = min(blocks * parts, 4 * rows.sparkSession.sparkContext.defaultParallelism)
         part = F.pmod(F.xxhash64("row_id"), F.lit(parts))
         rows = rows.withColumns({"block": F.pmod("place", F.lit(blocks)), "part": part})
-        draws = rows.drop("place").repartition(tasks, "block", "part").groupBy("block", "part")
-        draws = draws.applyInArrow(drawn, "block long, part long, cells binary")
-        draws = draws.withColumn("task", F.col("block").cast("int")).repartitionById(blocks, "task")
-        return draws.groupBy("task").applyInArrow(merged, "block long, cells binary, roots binary")
+        draws = rows.drop("place").repartition(min(blocks * parts, 4 * cores), "block", "part")
+        draws = draws.groupBy("block", "part")
+        draws = draws.applyInArrow(drawn, "piece int, part long, cells binary")
+        # Every level reads all pieces, so they are dealt out to fill whole waves of tasks.
+        pieces = blocks * len(groves)
+        tasks = min(pieces, cores * math.ceil(pieces / (cores * _PIECES_PER_TASK)))
+        dealt = draws.repartitionById(tasks, "piece").groupBy("piece")
+        return dealt.applyInArrow(merged, "piece int, cells binary, roots binary")
 
     def _splits(
         self,
@@ -360,29 +396,42 @@ class SparseForestLearner:
         shards: int,
     ) -> np.ndarray:
         """The splits of the nodes from ``first_open`` on, which are those of level ``depth``."""
-        context, cell_type = blocks.sparkSession.sparkContext, self._cell_type(len(inputs))
+        context, groves = blocks.sparkSession.sparkContext, self._groves
         routes, slots = context.broadcast(_routes(nodes)), sum(each.slots for each in inputs)
         # Each node has a key for every bin or label of every input.
         *firsts, node_keys = np.cumsum([0, *(each.labels or MAX_BINS for each in inputs)]).tolist()
 
-        def block_totals(block: int, found: np.ndarray) -> Iterator[pa.RecordBatch]:
-            for tree in range(self.trees):
-                weights, sums = found["totals"][:, :, tree].T.copy()
-                in_bag = np.flatnonzero(weights)
-                at = _descend(routes.value, found["cell"][in_bag], tree, depth)
-                shard_of = np.where(at >= first_open, at % shards, -1)
-                for shard in np.unique(shard_of[shard_of >= 0]).tolist():
-                    some, own = in_bag[shard_of == shard], at[shard_of == shard]
-                    keys = (found["cell"][some] + firsts + own[:, None] * node_keys).ravel()
-                    amounts = (each[some].repeat(len(inputs)) for each in (weights, sums))
-                    group = pa.array([tree * shards + shard], pa.int32())
-                    totals = _totals(keys, *amounts).tobytes()
-                    yield pa.record_batch({"group": group, "block": [block], "totals": [totals]})
+        def tree_totals(grove: range, found: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+            cells = found["cell"].copy()
+            columns = [np.unique(values, return_inverse=True) for values in cells.T]
+            for tree, amounts in zip(grove, found["totals"].T.copy()):
+                at = _descend(routes.value, cells, tree, depth)
+                some = np.flatnonzero((amounts[0] > 0) & (at >= first_open))
+                if not len(some):
+                    continue
+                least, totals = at.take(some).min(), []
+                at, amounts = at.take(some) - least, amounts.take(some, axis=1)
+                for first, (values, numbers) in zip(firsts, columns):
+                    totals.append(_input_totals(at, numbers.take(some), len(values), *amounts))
+                    node, number = np.divmod(totals[-1]["key"], len(values))
+                    totals[-1]["key"] = (least + node) * node_keys + first + values.take(number)
+                yield tree, np.frombuffer(b"".join(totals), _TOTAL)
+
+        def piece_totals(piece: int, cells: pa.Buffer) -> Iterator[dict]:
+            block, grove = piece // len(groves), groves[piece % len(groves)]
+            found = np.frombuffer(cells, _cell_type(len(inputs), len(grove)))
+            for tree, totals in tree_totals(grove, found):
+                shard_of = totals["key"] // node_keys % shards
+                for shard in np.flatnonzero(np.bincount(shard_of)).tolist():
+                    own = totals.compress(shard_of == shard).tobytes()
+                    yield {"group": tree * shards + shard, "block": block, "totals": own}
 
         def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            schema = pa.schema({"group": pa.int32(), "block": pa.int64(), "totals": pa.binary()})
             for batch in batches:
-                for block, cells in zip(batch["block"].to_pylist(), batch["cells"]):
-                    yield from block_totals(block, np.frombuffer(cells.as_buffer(), cell_type))
+                for piece, cells in zip(batch["piece"].to_pylist(), batch["cells"]):
+                    if totals := list(piece_totals(piece, cells.as_buffer())):
+                        yield pa.RecordBatch.from_pylist(totals, schema)
 
         def chosen(key: tuple, parts: pa.Table) -> pa.Table:
             totals = _records(parts.sort_by("block")["totals"], _TOTAL)

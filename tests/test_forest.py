@@ -142,3 +142,25 @@ def test_predicting_computes_no_unused_column_and_blanks_incomplete_rows(spark,
     predicted = model.predict(asked)
     assert predicted.columns == [*asked.columns, "prediction"]
     assert predicted.agg(F.count("size_numeric"), F.count("prediction")).first() == (195, 195)
+
+
+def test_a_single_block_of_cells_is_summed_on_several_cores(spark, monkeypatch):
+    tasks, splits = [], SparseForestLearner._splits
+
+    def counted(learner, blocks, *others):
+        tasks.append(blocks.rdd.getNumPartitions())
+        monkeypatch.undo()
+        return splits(learner, blocks, *others)
+
+    rows = homes(spark, 500, areas=3)
+    encoder = FeatureEncoder.fit(rows)
+    monkeypatch.setattr(SparseForestLearner, "_splits", counted)
+    many, one = (
+        SparseForestLearner(trees, 2, seed=0, slot_share=1, bootstrap=False).fit(
+            encoder.index(rows), encoder.indexed_inputs, "price"
+        )
+        for trees in (25, 1)
+    )
+    assert tasks == [3]
+    indexed = encoder.index(rows)
+    assert_same_rows(estimates(many, indexed), rows_of(estimates(one, indexed)))
