@@ -33,11 +33,13 @@ MAX_BINS = 32
 _VALUE_STEP = 1 / 4096
 _ROWS_PER_DRAW = 100_000
 _BLOCKS_PER_SHARD = 16
+_NODES_PER_RECORD = 32_768
 _TREES_PER_PIECE = 10
 _PIECES_PER_TASK = 10
 # A place for every possible key beats hashing while there are at most this many for each cell.
 _PLACES_PER_CELL = 4
-_NODES_PER_RECORD = 32_768
+# A task that scores rows keeps the estimates of about this many cells, and then starts afresh.
+_REMEMBERED_CELLS = 150_000
 
 # A cell goes to ``child + 1`` if its ``input`` lies from ``low`` to ``low + span``, else to
 # ``child``. A leaf is its own child, with a range that holds nothing.
@@ -134,10 +136,17 @@ class SparseForest:
         shared = spark.sparkContext.broadcast((_routes(self.nodes), self.nodes["mean"].copy()))
         trees, depth, width = self.trees, self.depth, len(self.inputs)
 
-        def estimates(rows: pa.Array) -> pa.Array:
-            (routes, means), (cells, numbers) = shared.value, _distinct_rows(_matrix(rows, width))
-            total = sum(means.take(_descend(routes, cells, tree, depth)) for tree in range(trees))
-            return pa.array(total[numbers] / trees)
+        def estimates(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            (routes, means), known = shared.value, {}
+            for rows in batches:
+                if len(known) > _REMEMBERED_CELLS:
+                    known.clear()
+                keys = _matrix(rows, width).view(f"V{4 * width}").ravel().tolist()
+                if new := list(set(keys).difference(known)):
+                    cells = np.frombuffer(b"".join(new), np.int32).reshape(-1, width)
+                    leaves = (_descend(routes, cells, tree, depth) for tree in range(trees))
+                    known.update(zip(new, (sum(map(means.take, leaves)) / trees).tolist()))
+                yield pa.array(np.fromiter(map(known.get, keys), float, len(keys)))
 
         return F.arrow_udf(estimates, "double")(_cell(self.inputs))
 

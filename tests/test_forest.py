@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flatlake.jobs import valuation
 from flatlake.models import evaluation, price
 from flatlake.models.encoding import FeatureEncoder
-from flatlake.models.forest import Input, SparseForest, SparseForestLearner
+from flatlake.models.forest import Input, SparseForest, SparseForestLearner, _descend
 from flatlake.queries import inputs, streams
 from tests.support import assert_same_rows, card, rows_of, url, write_tables
 
@@ -164,3 +164,24 @@ def test_a_single_block_of_cells_is_summed_on_several_cores(spark, monkeypatch):
     assert tasks == [3]
     indexed = encoder.index(rows)
     assert_same_rows(estimates(many, indexed), rows_of(estimates(one, indexed)))
+
+
+def test_a_task_walks_the_trees_once_for_a_cell_that_it_remembers(spark, settings, monkeypatch):
+    rows = homes(spark, 400, areas=3)
+    encoder, walked = FeatureEncoder.fit(rows), set()
+    forest = SparseForestLearner(2, 3, 42).fit(encoder.index(rows), encoder.indexed_inputs, "price")
+    twice = encoder.index(rows.union(rows).coalesce(1))
+    expected = rows_of(estimates(forest, twice))
+
+    def only_once(routes, cells, tree, depth):
+        walks = {(tree, *cell) for cell in cells.tolist()}
+        if walks & walked:
+            raise RuntimeError("a cell was walked twice")
+        walked.update(walks)
+        return _descend(routes, cells, tree, depth)
+
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    for name, value in (("_descend", only_once), ("_REMEMBERED_CELLS", 60)):
+        with monkeypatch.context() as patch:
+            patch.setattr(f"flatlake.models.forest.{name}", value)
+            assert rows_of(estimates(forest, twice)) == expected
