@@ -1,11 +1,15 @@
 """Refitting the price model as scrapes accumulate, and serving a new one only if it is better."""
 
 import logging
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
+from flatlake.models.concurrent import PARALLEL_FITS
 from flatlake.models.evaluation import held_out_metrics, with_baseline
 from flatlake.models.price import PriceModel
 from flatlake.models.valuer import ModelStore, Valuer
@@ -31,16 +35,25 @@ class Contest:
 
 
 def retrain(
-    bronze: DataFrame, store: ModelStore, until: datetime, rules: CleaningRules = DEFAULT_RULES
+    bronze: DataFrame,
+    store: ModelStore,
+    until: datetime,
+    rules: CleaningRules = DEFAULT_RULES,
+    after: Future | None = None,
 ) -> Contest:
     """Fit a candidate on the cards that landed before ``until``, and save it as a new version.
 
     It takes over if no model serves yet, or if it errs less on the test rows than the serving one,
     which is loaded as it was saved. A run for an ``until`` that already has a version only returns
     that version's contest.
+
+    ``after`` is an earlier run that may still be going on. The candidate is fitted meanwhile, but
+    it is judged and saved only once that run has succeeded.
     """
     for facts in store.facts():
         if facts.get("until") == until.isoformat():
+            if after:
+                after.result()
             return Contest(**facts["contest"])
 
     with scratch_scope(bronze.sparkSession):
@@ -53,8 +66,11 @@ def retrain(
             return held_out_metrics(model.predict(rows.where("not is_train"))).first().rmse
 
         candidate = PriceModel.fit_on_split(rows)
+        candidate_rmse = rmse(candidate)
+        if after:
+            after.result()
         has_incumbent = store.serving_version() is not None
-        errors = rmse(candidate), rmse(store.load().model) if has_incumbent else None
+        errors = candidate_rmse, rmse(store.load().model) if has_incumbent else None
         is_better = not has_incumbent or (None not in errors and errors[0] < errors[1])
         promoted = candidate.forest is not None and is_better
         contest = Contest(baseline.train_rows, baseline.test_rows, baseline.rmse, *errors, promoted)
@@ -63,3 +79,21 @@ def retrain(
             store.save(valuer, serve=promoted, until=until.isoformat(), contest=asdict(contest))
     log.info("%s", contest)
     return contest
+
+
+def retrain_each(
+    bronze: DataFrame,
+    store: ModelStore,
+    untils: Iterable[datetime],
+    rules: CleaningRules = DEFAULT_RULES,
+) -> list[Contest]:
+    """``retrain`` up to each time in turn, with a few runs' candidates fitted side by side."""
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        runs = []
+        for until in untils:
+            run = inheritable_thread_target(bronze.sparkSession)(retrain)
+            runs.append(pool.submit(run, bronze, store, until, rules, runs[-1] if runs else None))
+        try:
+            return [run.result() for run in runs]
+        finally:
+            pool.shutdown(cancel_futures=True)

@@ -83,10 +83,9 @@ def price_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_model_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each month of landings, how a model refitted at its end did against the serving one."""
     bronze, store = bronze_rows(spark, data_dir), valuation.model_store(spark, scratch_root(spark))
-    runs, serving_month = [], None
-    for until in incremental.month_ends(bronze):
+    runs, serving_month, untils = [], None, incremental.month_ends(bronze)
+    for until, contest in zip(untils, retraining.retrain_each(bronze, store, untils)):
         month = (until.date() - timedelta(days=1)).replace(day=1)
-        contest = retraining.retrain(bronze, store, until)
         serving_month = month if contest.promoted else serving_month
         runs.append((month, *astuple(contest), serving_month))
     schema = """run_month date, train_rows bigint, test_rows bigint, baseline_rmse double,

@@ -1,6 +1,7 @@
 """Jobs that keep a lake going: publishing, watching files, repairing and retraining."""
 
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,3 +132,25 @@ def test_a_refitted_model_serves_only_if_it_errs_less(spark, root):
     assert (worse.incumbent_rmse, worse.promoted) == (pytest.approx(200_000), False)
     assert retraining.retrain(bronze, store, noon(15)) == worse
     assert (len(list(store.facts())), store.serving_version()) == (2, 0)
+
+
+def test_candidates_are_judged_in_order_although_a_later_one_is_fitted_first(
+    spark, root, monkeypatch
+):
+    cards = [card(16), card(1, price="1200000"), card(2, landed=10, price="9000000")]
+    bronze, store = frame(spark, cards), valuation.model_store(spark, root)
+    fit, later_is_fitted = retraining.PriceModel.fit_on_split, Event()
+
+    def later_first(rows):
+        model = fit(rows)
+        if rows.count() == len(cards):
+            later_is_fitted.set()
+        assert later_is_fitted.wait(120)
+        return model
+
+    monkeypatch.setattr(retraining.PriceModel, "fit_on_split", later_first)
+    first, worse = retraining.retrain_each(bronze, store, [noon(5), noon(15)])
+    assert first == retraining.Contest(1, 1, 200_000, 200_000, None, True)
+    assert (worse.incumbent_rmse, worse.promoted) == (pytest.approx(200_000), False)
+    assert retraining.retrain_each(bronze, store, [noon(5), noon(15)]) == [first, worse]
+    assert (len(list(store.facts())), store.serving_version()) == (2, 0)
