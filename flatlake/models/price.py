@@ -153,8 +153,13 @@ class PriceModel:
         )
 
 
-def fair_values(model_rows: DataFrame) -> DataFrame:
-    """Fit the price model and score every row, as a stored table; empty without training rows."""
+def fair_values(model_rows: DataFrame, *kept: str) -> DataFrame:
+    """Fit the price model and score every row, as a stored table; empty without training rows.
+
+    Beside prediction and fair_value_score it has the ``kept`` columns (default: all).
+    """
     model = PriceModel.fit_on_split(model_rows)
     scores = model.score(with_split(model_rows))
+    if kept:
+        scores = scores.select(*kept, "prediction", "fair_value_score")
     return materialize(scores if model.forest else scores.limit(0), "scores")

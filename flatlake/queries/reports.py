@@ -23,8 +23,8 @@ def _yields(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.both_markets(silver_rows(spark, data_dir)).where(market.has_both_sides())
 
 
-def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fair_values(prepared_rows(spark, data_dir))
+def _scores(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
+    return fair_values(prepared_rows(spark, data_dir), *kept)
 
 
 def market_overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def deal_finder_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deal_finder_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deal page's headline figures for each minimum discount."""
-    return reports.deal_headlines(_scores(spark, data_dir))
+    return reports.deal_headlines(_scores(spark, data_dir, "area"))
 
 
 def best_deals(spark: SparkSession, data_dir: str) -> DataFrame:
