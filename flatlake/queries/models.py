@@ -103,7 +103,8 @@ def fair_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether listings that began as deals left the market sooner than the others."""
-    scores, states = fair_values(prepared_rows(spark, data_dir)), listing_states(spark, data_dir)
+    rows, states = prepared_rows(spark, data_dir), listing_states(spark, data_dir)
+    scores = fair_values(rows, "row_id", "listing_id", "scrape_date", "area")
     last_crawl = history.last_crawl_date(bronze_rows(spark, data_dir))
     return history.deal_outcomes(scores, states, last_crawl)
 
