@@ -71,7 +71,8 @@ def price_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_error_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's test errors in each area beside the baseline's: where it can be trusted."""
-    return evaluation.errors_by_area(fair_values(prepared_rows(spark, data_dir)))
+    scores = fair_values(prepared_rows(spark, data_dir), "area", "price", "size_bin", "is_train")
+    return evaluation.errors_by_area(scores)
 
 
 def price_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

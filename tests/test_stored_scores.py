@@ -10,6 +10,7 @@ from tests.support import card, write_tables
 STORED_COLUMNS = [
     (reports.deal_finder_kpis, 3),
     (models.deal_outcomes, 6),
+    (models.price_error_by_area, 6),
 ]
 
 
