@@ -96,7 +96,8 @@ def price_model_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fair_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's range of likely prices, and whether it is a deal beyond the model's noise."""
-    return ranges.calibrate_ranges(fair_values(prepared_rows(spark, data_dir))).rows.select(
+    kept = ("row_id", "listing_id", "url", "area", "price", "is_train")
+    return ranges.calibrate_ranges(fair_values(prepared_rows(spark, data_dir), *kept)).rows.select(
         *("row_id", "url", "area", "price", "role", "prediction", "fair_value_score"),
         *("price_low", "price_high", "position", "is_clear_deal"),
     )

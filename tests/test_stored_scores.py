@@ -11,6 +11,7 @@ STORED_COLUMNS = [
     (reports.deal_finder_kpis, 3),
     (models.deal_outcomes, 6),
     (models.price_error_by_area, 6),
+    (models.fair_value_ranges, 8),
 ]
 
 
