@@ -86,4 +86,5 @@ def best_deals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def investor_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best deals in each of the 15 areas with the best yield."""
-    return reports.shortlist(_scores(spark, data_dir), _yields(spark, data_dir))
+    scores = _scores(spark, data_dir, "row_id", "url", "area", "price")
+    return reports.shortlist(scores, _yields(spark, data_dir))

@@ -12,6 +12,7 @@ STORED_COLUMNS = [
     (models.deal_outcomes, 6),
     (models.price_error_by_area, 6),
     (models.fair_value_ranges, 8),
+    (reports.investor_shortlist, 6),
 ]
 
 
