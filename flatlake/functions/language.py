@@ -27,6 +27,7 @@ _LONGEST_RUN = 4
 _UNSEEN_FREQUENCY = 5e-4
 _CACHED_WORDS = 100_000
 _BETWEEN_WORDS = r"[^\pL\pM]+"
+_WORDS_AT_ONCE = 4096
 
 
 @cache
@@ -40,6 +41,34 @@ def _words(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern_regex(pc.utf8_lower(texts), _BETWEEN_WORDS)
 
 
+def _numbered_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The different words, the numbers of all texts' words among them, and each text's count.
+
+    Cutting at spaces is far cheaper than the pattern, which then reads each different piece once.
+    """
+    spaced = pc.ascii_split_whitespace(texts)
+    pieces = spaced.flatten().dictionary_encode()
+    words = _words(pieces.dictionary)
+    vocabulary = words.flatten().dictionary_encode()
+    numbers = pa.ListArray.from_arrays(words.offsets, vocabulary.indices).take(pieces.indices)
+    counts = np.diff(numbers.offsets.take(spaced.offsets).to_numpy())
+    return vocabulary.dictionary.to_pylist(), numbers.flatten().to_numpy(), counts
+
+
+def _text_scores(table: np.ndarray, numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Per text, the sum of its words' rows in ``table``. Equally long texts are summed together."""
+    scores = np.zeros((len(counts), table.shape[1]), table.dtype)
+    starts = np.cumsum(counts) - counts
+    for count in np.unique(counts).tolist():
+        alike, step = np.flatnonzero(counts == count), math.ceil(_WORDS_AT_ONCE / count)
+        for texts in np.split(alike, range(step, len(alike), step)):
+            for first in range(0, count, _WORDS_AT_ONCE):
+                places = np.arange(first, min(first + _WORDS_AT_ONCE, count))
+                words = numbers[places[:, None] + starts[texts]]
+                scores[texts] += table.take(words, axis=0).sum(axis=0)
+    return scores
+
+
 def _features(word: str) -> list[str]:
     """The script of each letter, and every short run of letters with the word's edges marked."""
     scripts = [unicodedata.name(c, "").partition(" ")[0] for c in word if c.isalpha()]
@@ -76,12 +105,9 @@ def _label_batches(batches: Iterator[pa.Array], samples: dict[str, str]) -> Iter
 
     for batch in batches:
         titles = batch.fill_null("").dictionary_encode()
-        words = _words(titles.dictionary)
-        vocabulary = words.flatten().dictionary_encode()
-        table = np.stack([word_scores(word) for word in vocabulary.dictionary.to_pylist()], axis=1)
-        occurrences, starts = vocabulary.indices.to_numpy(), words.offsets.to_numpy()[:-1]
-        scores = np.stack([np.add.reduceat(row[occurrences], starts) for row in table])
-        best = pa.array(scores.argmax(axis=0), mask=scores.max(axis=0) <= 0)
+        vocabulary, numbers, counts = _numbered_words(titles.dictionary)
+        scores = _text_scores(np.array(list(map(word_scores, vocabulary))), numbers, counts)
+        best = pa.array(scores.argmax(axis=1), mask=scores.max(axis=1) <= 0)
         yield codes.take(best).take(titles.indices)
 
 

@@ -127,7 +127,7 @@ def build_silver(
         last = end or max((day for _, day in owned), default=date.min)
         owned |= {day for day in stored if first <= day[1] <= last}
     record_rules(spark, root, rules)
-    write_silver(silver.clean(cards, rules), root, owned)
+    write_silver(silver.clean(cards, rules, gathered=True), root, owned, gathered=True)
 
 
 def rerun_day(

@@ -38,15 +38,22 @@ def first_per_key(
     return _one_per_key(rows, key, order, F.min_by, totals)
 
 
-def first_whole_rows(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+def first_whole_rows(
+    rows: DataFrame, key: Sequence[str], order: str, summed: Sequence[str] = ()
+) -> DataFrame:
     """Like ``first_per_key``, and cheaper for rows with texts whose columns are all kept.
 
     A row moves as it is, rather than as one aggregate per column, each with a copy of ``order``.
     Spark applies the limit of one row per key before the shuffle as well as after it.
+
+    In the columns ``summed`` the survivor has the total of its key. Totals need every row, so with
+    them Spark applies no such limit, and the caller has to thin out frequent keys.
     """
     window = Window.partitionBy(_KEY_HASH, *key).orderBy(F.asc_nulls_last(order))
+    whole_key = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {name: F.sum(name).over(whole_key) for name in summed}
     hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*key))
-    placed = hashed.withColumn(_PLACE, F.row_number().over(window))
+    placed = hashed.withColumns({_PLACE: F.row_number().over(window), **totals})
     return placed.where(F.col(_PLACE) == 1).drop(_KEY_HASH, _PLACE)
 
 

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.operators.dedup import first_per_key
+from flatlake.operators.dedup import first_whole_rows
 from flatlake.sources.tables import literal_table
 from flatlake.streaming.thinning import without_nearby_repeats
 
-# The rows planned for a task. It can get twice as many, which it still sorts in memory.
+# The rows planned for a task. It can get twice as many, or thrice with a very frequent key.
 FEWEST_TASK_ROWS = 10_000
 MOST_TASK_ROWS = 250_000
 
@@ -40,9 +40,11 @@ def first_per_key_gathered(
     schema = f"{rows.select(*partitions).schema.toDDL()}, {_TASK} int, {_TASKS} int"
     places = F.broadcast(literal_table(spark, places, schema))
 
+    # Thinning takes every row through Python. It pays only where one key could flood its task,
+    # and no key has more rows than its partition.
+    if any(count > 2 * MOST_TASK_ROWS for *_, count in counts):
+        rows = without_nearby_repeats(rows, key, order, summed)
     task = F.coalesce(F.col(_TASK) + F.pmod(F.hash(*key), _TASKS), F.lit(0))
-    placed = without_nearby_repeats(rows, key, order, summed).join(places, list(partitions), "left")
-    placed = placed.withColumn(_TASK, task).drop(_TASKS)
+    placed = rows.join(places, list(partitions), "left").withColumn(_TASK, task).drop(_TASKS)
     gathered = placed.repartitionById(planned // task_rows + 1, _TASK)
-    totals = {name: F.sum(name) for name in summed}
-    return first_per_key(gathered, [_TASK, *key], [order], **totals).select(*rows.columns)
+    return first_whole_rows(gathered, [_TASK, *key], order, summed).select(*rows.columns)

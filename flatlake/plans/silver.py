@@ -114,16 +114,14 @@ def parse_cards(cards: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
     return with_location(with_prices(with_measures(cards, rules)), rules)
 
 
-def _single_offers(bronze: DataFrame, rules: CleaningRules) -> DataFrame:
-    """Each card as an offer with one copy and no language yet.
-
-    Sizes and rooms are read before repeats are dropped. A query that needs no text of the survivor
-    then keeps only numbers per offer, which Spark aggregates in a hash table without sorting.
-    """
+def _single_cards(bronze: DataFrame) -> DataFrame:
     require_columns(bronze, BRONZE_COLUMNS, "Bronze input")
-    return with_measures(bronze.select(*BRONZE_COLUMNS), rules).withColumns(
-        {"title_language": F.lit(None).cast("string"), "copies": F.lit(1).cast("bigint")}
-    )
+    return bronze.select(*BRONZE_COLUMNS, F.lit(1).cast("bigint").alias("copies"))
+
+
+def _as_offers(cards: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Counted cards with their sizes and rooms, and no language yet."""
+    return with_measures(cards, rules).withColumn("title_language", F.lit(None).cast("string"))
 
 
 def _first_loaded(offers: DataFrame, gathered: bool) -> DataFrame:
@@ -136,7 +134,12 @@ def distinct_offers(
     bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES, gathered: bool = False
 ) -> DataFrame:
     """Of the cards with one type, day, url and price the first loaded; ``copies`` counts them."""
-    return _first_loaded(_single_offers(bronze, rules), gathered)
+    cards = _single_cards(bronze)
+    if gathered:
+        return _as_offers(_first_loaded(cards, gathered), rules)
+    # Sizes and rooms are read before repeats are dropped. A query that needs no text of the
+    # survivor then keeps only numbers per offer, which Spark aggregates without sorting.
+    return _first_loaded(_as_offers(cards, rules), gathered)
 
 
 def describe_offers(offers: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -161,7 +164,7 @@ def merge_into(
 
     They come gathered by day.
     """
-    new = _single_offers(bronze, rules)
+    new = _as_offers(_single_cards(bronze), rules)
     offers = _first_loaded(new.unionByName(stored.select(*new.columns)), gathered=True)
     return describe_offers(offers, rules)
 

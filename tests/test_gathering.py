@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from flatlake.jobs import incremental, repair
+from flatlake.jobs import incremental, ingest, repair
 from flatlake.operators import gathering
 from flatlake.plans import silver
 from flatlake.sources import partitions
@@ -52,3 +52,21 @@ def test_mended_days_reach_silver_without_another_shuffle(spark, root, monkeypat
     repair.repair_silver(spark, root)
     assert_same_rows(read_silver(spark, root), sound)
     assert len(data_files(Lake(root).silver)) == DAYS
+
+
+def test_built_days_reach_silver_without_another_shuffle(spark, root, monkeypatch):
+    refuse_rebalancing(monkeypatch)
+    ingest.build_silver(frame(spark, CARDS + CARDS[:9]), root)
+    assert_same_rows(read_silver(spark, root), silver.clean(frame(spark, CARDS + CARDS[:9])))
+    assert len(data_files(Lake(root).silver)) == DAYS
+
+
+def test_rows_are_thinned_in_python_only_if_a_key_could_flood_a_task(spark, monkeypatch, capsys):
+    monkeypatch.setattr(gathering, "MOST_TASK_ROWS", 50)
+    promoted = [card(n, on=3, url=url(7)) for n in range(100, 300)]
+    for cards, is_thinned in ((CARDS, False), (CARDS + promoted, True)):
+        bronze = frame(spark, cards)
+        offers = silver.distinct_offers(bronze, gathered=True)
+        offers.explain()
+        assert ("MapInArrow" in capsys.readouterr().out) == is_thinned
+        assert_same_rows(offers, silver.distinct_offers(bronze).select(*offers.columns))
