@@ -11,7 +11,7 @@ from flatlake.jobs.rules_log import rules_in_use
 from flatlake.models.evaluation import held_out_metrics
 from flatlake.models.price import PriceModel
 from flatlake.models.valuer import ModelStore, Valuer
-from flatlake.plans.features import PRICE_FLOOR, ModelInput, with_split
+from flatlake.plans.features import PRICE_FLOOR, ModelInput
 from flatlake.plans.silver import DEFAULT_RULES, CleaningRules
 from flatlake.sources.csv_exports import write_csv
 from flatlake.sources.lake import Lake
@@ -36,10 +36,14 @@ class ModelReport:
 
 
 def prepare_model_input(
-    silver: DataFrame, price_floor: float = PRICE_FLOOR
+    silver: DataFrame, price_floor: float = PRICE_FLOOR, stored: bool = False
 ) -> tuple[ModelInput, int]:
-    """The model's input, and how many offers were skipped for a missing size or room count."""
-    model_input = ModelInput.from_silver(silver, price_floor)
+    """The model's input, and how many offers were skipped for a missing size or room count.
+
+    Silver that is ``stored`` is read where it lies rather than copied.
+    """
+    prepare = ModelInput.from_stored_silver if stored else ModelInput.from_silver
+    model_input = prepare(silver, price_floor)
     skipped = model_input.skipped_rows()
     log.info("skipped %d rows for a missing input", skipped)
     return model_input, skipped
@@ -61,13 +65,13 @@ def publish_scores(
 ) -> tuple[DataFrame, ModelReport]:
     """Like ``publish_fair_values``, for the lake's Silver as the caller has read it."""
     spark, lake = silver.sparkSession, Lake(root)
-    model_input, skipped = prepare_model_input(silver, price_floor)
+    model_input, skipped = prepare_model_input(silver, price_floor, stored=True)
     model = PriceModel.fit_on_split(model_input.rows)
     if save_model:
         valuer = Valuer(model_input.preparation, model, rules_in_use(spark, root))
         model_store(spark, root).save(valuer)
 
-    scored = model.score(with_split(model_input.rows)).select(
+    scored = model.score(model_input.rows).select(
         "row_id", "url", "area", "price", "is_train", "prediction", "fair_value_score"
     )
     scores = replace_table(scored if model.forest else scored.limit(0), lake.gold(FAIR_VALUE_TABLE))

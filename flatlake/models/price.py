@@ -104,7 +104,8 @@ class PriceModel:
     @classmethod
     def fit_on_split(cls, model_rows: DataFrame) -> "PriceModel":
         """Learn the dictionaries from all rows and the forest from the training side only."""
-        training = TrainingSet.of(with_split(model_rows).where("is_train"))
+        split = model_rows if "is_train" in model_rows.columns else with_split(model_rows)
+        training = TrainingSet.of(split.where("is_train"))
         return cls.fit(FeatureEncoder.fit(model_rows), training)
 
     def predict(self, rows: DataFrame) -> DataFrame:

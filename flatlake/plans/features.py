@@ -54,10 +54,18 @@ def with_size_bin(rows: DataFrame) -> DataFrame:
     return rows.withColumn("size_bin", size_bin(F.col("size_numeric")))
 
 
-def bin_means(rows: DataFrame) -> DataFrame:
-    """Per size class, its rows and their mean numbers of bedrooms and bathrooms."""
-    means = (F.avg(f"{room}_numeric").alias(f"avg_{room}_for_bin") for room in ROOMS)
-    return rows.groupBy("size_bin").agg(F.count("*").alias("row_count"), *means)
+def bin_means(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """Per size class, its rows and their mean numbers of bedrooms and bathrooms.
+
+    The column ``weight``, if one is named, says how many rows each stands for.
+    """
+    copies = F.col(weight) if weight else F.lit(1)
+
+    def mean(count: Column) -> Column:
+        return F.sum(count.cast("double") * copies) / F.sum(F.when(count.isNotNull(), copies))
+
+    means = (mean(F.col(f"{room}_numeric")).alias(f"avg_{room}_for_bin") for room in ROOMS)
+    return rows.groupBy("size_bin").agg(F.sum(copies).alias("row_count"), *means)
 
 
 def fill_rooms(rows: DataFrame, means: DataFrame) -> DataFrame:
@@ -73,11 +81,19 @@ def fill_rooms(rows: DataFrame, means: DataFrame) -> DataFrame:
     return joined.drop(*(f"avg_{room}_for_bin" for room in ROOMS))
 
 
+def _above_floor(listings: DataFrame, price_floor: float) -> DataFrame:
+    sales = of_type(listings, SALE).withColumn("price", numbers.stripped_number(F.col("price")))
+    return sales.where(F.col("price") > price_floor)
+
+
+def _classified(sales: DataFrame) -> DataFrame:
+    priced = with_compound(with_size_bin(with_named_area(sales)))
+    return priced.select(*MODEL_ROW_COLUMNS[:-1], "compound_raw")
+
+
 def priced_sales(listings: DataFrame, price_floor: float = PRICE_FLOOR) -> DataFrame:
     """The sale rows above the price floor, with a numeric price, size class and compound."""
-    sales = of_type(listings, SALE).withColumn("price", numbers.stripped_number(F.col("price")))
-    priced = with_size_bin(with_named_area(sales.where(F.col("price") > price_floor)))
-    return with_compound(priced).select(*MODEL_ROW_COLUMNS[:-1], "compound_raw")
+    return _classified(_above_floor(listings, price_floor))
 
 
 def compound_class(keeps_name: Column) -> Column:
@@ -110,9 +126,12 @@ class Preparation:
 
     @classmethod
     def learn(cls, priced: DataFrame, price_floor: float, min_compound_rows: int) -> "Preparation":
-        counts = priced.groupBy("compound_raw").agg(F.count("*").alias("row_count"))
+        """Reads ``priced`` once, to count the rows that agree in all that is learnt from."""
+        alike = priced.groupBy("size_bin", "compound_raw", *(f"{room}_numeric" for room in ROOMS))
+        kinds = materialize(alike.count(), "kinds")
+        counts = kinds.groupBy("compound_raw").agg(F.sum("count").alias("row_count"))
         frequent = counts.where(F.col("row_count") >= min_compound_rows).dropna()
-        return cls.from_tables(price_floor, bin_means(priced), frequent)
+        return cls.from_tables(price_floor, bin_means(kinds, "count"), frequent)
 
     @classmethod
     def from_tables(
@@ -127,6 +146,10 @@ class Preparation:
         return counted.withColumn("compound_final", compound_final).select(*MODEL_ROW_COLUMNS)
 
 
+def _first_offers(sales: DataFrame) -> DataFrame:
+    return first_whole_rows(sales, ["listing_id", "price"], "row_id")
+
+
 @dataclass(frozen=True)
 class ModelInput:
     """The price model's input, as learnt and derived from Silver rows.
@@ -146,8 +169,23 @@ class ModelInput:
     ) -> "ModelInput":
         priced = materialize(priced_sales(silver, price_floor), "priced")
         preparation = Preparation.learn(priced, price_floor, min_compound_rows)
-        offers = preparation.apply(first_whole_rows(priced, ["listing_id", "price"], "row_id"))
-        return cls(preparation, materialize(offers, "offers"))
+        return cls(preparation, materialize(preparation.apply(_first_offers(priced)), "offers"))
+
+    @classmethod
+    def from_stored_silver(
+        cls,
+        silver: DataFrame,
+        price_floor: float = PRICE_FLOOR,
+        min_compound_rows: int = MIN_COMPOUND_ROWS,
+    ) -> "ModelInput":
+        """Like ``from_silver``, for Silver in files, which is cheaper to read twice than to copy.
+
+        The offers are stored with is_train, so the passes of a fit do not hash their keys anew.
+        """
+        sales = _above_floor(silver, price_floor)
+        preparation = Preparation.learn(_classified(sales), price_floor, min_compound_rows)
+        offers = preparation.apply(_classified(_first_offers(sales)))
+        return cls(preparation, materialize(with_split(offers).drop("fold"), "offers"))
 
     @property
     def rows(self) -> DataFrame:
