@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.functions.shipping import ship_with_tasks
+from flatlake.session import session_setting
 
 ship_with_tasks(__name__)
 
@@ -36,6 +37,8 @@ _BLOCKS_PER_SHARD = 16
 _NODES_PER_RECORD = 32_768
 _TREES_PER_PIECE = 10
 _PIECES_PER_TASK = 10
+# A worker holds its batch outside the memory that Spark manages, so it gets about one piece.
+_PIECE_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
 # A place for every possible key beats hashing while there are at most this many for each cell.
 _PLACES_PER_CELL = 4
 # A task that scores rows keeps the estimates of about this many cells, and then starts afresh.
@@ -96,6 +99,23 @@ def _distinct_rows(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return cells[order[is_new]], numbers
 
 
+def _added(cells: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """Two tables of distinct cells as one, with the totals of shared cells added up."""
+    distinct, numbers = _distinct_rows(np.concatenate([cells["cell"], more["cell"]]))
+    both = np.zeros(len(distinct), cells.dtype)
+    both["cell"] = distinct
+    both["totals"][numbers[: len(cells)]] = cells["totals"]
+    both["totals"][numbers[len(cells) :]] += more["totals"]
+    return both
+
+
+def _packed(records: np.ndarray) -> pa.Array:
+    """A column of one binary value, which shares the memory of contiguous ``records``."""
+    data = pa.py_buffer(records.ravel().view(np.uint8))
+    ends = pa.py_buffer(np.array([0, data.size], np.int32))
+    return pa.Array.from_buffers(pa.binary(), 1, [None, ends, data])
+
+
 def _records(packed: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(packed.to_pylist()), kind)
 
@@ -107,8 +127,9 @@ def _leaves(means: np.ndarray, first: int) -> np.ndarray:
 
 
 def _routes(nodes: np.ndarray) -> tuple[np.ndarray, ...]:
-    places = (nodes[name].astype(np.intp) for name in ("input", "child"))
-    return *places, nodes["low"].copy(), nodes["span"].copy()
+    """What a walk needs of the nodes, in few bytes, since every worker holds a copy."""
+    inputs = nodes["input"].astype(np.min_scalar_type(nodes["input"].max()))
+    return inputs, nodes["child"].copy(), nodes["low"].copy(), nodes["span"].astype(np.uint8)
 
 
 def _descend(routes: Sequence[np.ndarray], cells: np.ndarray, tree: int, depth: int) -> np.ndarray:
@@ -118,7 +139,7 @@ def _descend(routes: Sequence[np.ndarray], cells: np.ndarray, tree: int, depth:
     at = np.full(len(cells), tree)
     for _ in range(depth):
         above_low = (values.take(starts + inputs.take(at)) - lows.take(at)).view(np.uint32)
-        at = children.take(at) + (above_low <= spans.take(at))
+        at = np.add(children.take(at), above_low <= spans.take(at), dtype=np.intp)
     return at
 
 
@@ -315,7 +336,10 @@ class SparseForestLearner:
 
         ``labels`` names the input columns, each with its number of labels, or None for a number.
         """
-        inputs = _binned_inputs(rows, labels)
+        with session_setting(rows.sparkSession, *_PIECE_BATCHES):
+            return self._grow(rows, _binned_inputs(rows, labels), target)
+
+    def _grow(self, rows: DataFrame, inputs: list[Input], target: str) -> SparseForest:
         # A block holds few labels, so few blocks send sums for any one of them.
         place = F.xxhash64(F.lit(0), *(each.name for each in inputs if each.labels))
         rows = rows.select(
@@ -352,35 +376,35 @@ class SparseForestLearner:
     def _blocks(self, rows: DataFrame, width: int, count: int, blocks: int) -> DataFrame:
         """Per piece its ``cells``, each with its trees' weights and sums, and their ``roots``."""
         groves, cores = self._groves, rows.sparkSession.sparkContext.defaultParallelism
+        seed, bootstrap = self.seed, self.bootstrap
 
-        def drawn(key: tuple, rows: pa.Table) -> pa.Table:
-            (block, part), rows = (each.as_py() for each in key), rows.sort_by("row_id")
+        def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = pa.Table.from_batches(batches).sort_by("row_id")
+            block, part = rows["block"][0].as_py(), rows["part"][0].as_py()
             distinct, numbers = _distinct_rows(_matrix(rows["cell"].combine_chunks(), width))
-            targets, size, packed = rows["target"].to_numpy(), len(rows), []
-            chance = np.random.default_rng([self.seed, 0, block, part])
-            for grove in groves:
+            targets, size = rows["target"].to_numpy(), len(rows)
+            chance = np.random.default_rng([seed, 0, block, part])
+            schema = pa.schema({"piece": pa.int32(), "part": pa.int64(), "cells": pa.binary()})
+            for piece, grove in enumerate(groves, block * len(groves)):
                 cells = np.empty(len(distinct), _cell_type(width, len(grove)))
                 cells["cell"] = distinct
                 for totals in cells["totals"].T:
-                    weights = chance.poisson(size=size) if self.bootstrap else np.ones(size)
+                    weights = chance.poisson(size=size) if bootstrap else np.ones(size)
                     totals[0] = np.bincount(numbers, weights)
                     totals[1] = np.bincount(numbers, weights * targets)
-                packed.append(cells.tobytes())
-            pieces = block * len(groves) + np.arange(len(groves), dtype=np.int32)
-            return pa.table({"piece": pieces, "part": [part] * len(groves), "cells": packed})
-
-        def merged(parts: pa.Table) -> pa.Table:
-            cell_type = _cell_type(width, len(groves[parts["piece"][0].as_py() % len(groves)]))
-            ordered = (parts["cells"][at] for at in np.argsort(parts["part"].to_numpy()))
-            found = [np.frombuffer(each.as_buffer(), cell_type) for each in ordered]
-            distinct, numbers = _distinct_rows(np.concatenate([each["cell"] for each in found]))
-            cells = np.zeros(len(distinct), cell_type)
-            cells["cell"] = distinct
-            for each, own in zip(found, np.split(numbers, np.cumsum(list(map(len, found))))):
-                cells["totals"][own] += each["totals"]
+                yield pa.record_batch([[piece], [part], _packed(cells)], schema=schema)
+
+        def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            cells = None
+            for batch in batches:
+                piece = batch["piece"][0].as_py()
+                cell_type = _cell_type(width, len(groves[piece % len(groves)]))
+                for packed in batch["cells"]:
+                    found = np.frombuffer(packed.as_buffer(), cell_type)
+                    cells = _added(found[:0] if cells is None else cells, found)
             roots = cells["totals"].sum(axis=0).T
-            packed = {"cells": [cells.tobytes()], "roots": [roots.tobytes()]}
-            return pa.table({"piece": parts["piece"][:1], **packed})
+            columns = [pa.array([piece], pa.int32()), _packed(cells), _packed(roots)]
+            yield pa.record_batch(columns, ["piece", "cells", "roots"])
 
         # The rows of a block are drawn in several parts, so a crowded cell is no task's alone.
         parts = math.isqrt(count // _ROWS_PER_DRAW) + 1
@@ -392,8 +416,9 @@ class SparseForestLearner:
         # Every level reads all pieces, so they are dealt out to fill whole waves of tasks.
         pieces = blocks * len(groves)
         tasks = min(pieces, cores * math.ceil(pieces / (cores * _PIECES_PER_TASK)))
-        dealt = draws.repartitionById(tasks, "piece").groupBy("piece")
-        return dealt.applyInArrow(merged, "piece int, cells binary, roots binary")
+        # Parts are added as they arrive, and only a fixed order rounds their sums the same way.
+        dealt = draws.repartitionById(tasks, "piece").sortWithinPartitions("piece", "part")
+        return dealt.groupBy("piece").applyInArrow(merged, "piece int, cells binary, roots binary")
 
     def _splits(
         self,
@@ -407,6 +432,7 @@ class SparseForestLearner:
         """The splits of the nodes from ``first_open`` on, which are those of level ``depth``."""
         context, groves = blocks.sparkSession.sparkContext, self._groves
         routes, slots = context.broadcast(_routes(nodes)), sum(each.slots for each in inputs)
+        seed, drawn = self.seed, math.ceil(slots * self.slot_share)
         # Each node has a key for every bin or label of every input.
         *firsts, node_keys = np.cumsum([0, *(each.labels or MAX_BINS for each in inputs)]).tolist()
 
@@ -452,8 +478,7 @@ class SparseForestLearner:
                 find = _label_splits if inputs[number].labels else _number_splits
                 splits.append(find(at[own], places[own] - first, totals[own]))
                 splits[-1]["input"] = number
-            chance = np.random.default_rng([self.seed, depth + 1, key[0].as_py()])
-            drawn = math.ceil(slots * self.slot_share)
+            chance = np.random.default_rng([seed, depth + 1, key[0].as_py()])
             best = _best_of_drawn(np.concatenate(splits), slots, drawn, chance)
             return pa.table({"splits": [best.tobytes()]})
 
