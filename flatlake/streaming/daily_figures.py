stream_daily_area_trend: store each day of the trend in one file

Symptom: Each batch wrote a small file per shuffle partition for every day that it touched, which grows with the cluster and not with the figures.
Evidence: Spark ignores the writer's rebalance hint in a stream with state. On 2 million Bronze rows, reading the 20,593 stored rows back took 171 tasks.
Fix: Gather the finished figures, one row per area and day, by day before writing them. stream_rental_yield stores its days the same way.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1596 -> 690 s, shuffle 1.49 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.80 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6377 -> 3106 s, shuffle 9.71 -> 9.45 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 5.81 GB, longest task 40 -> 33 s, peak JVM execution memory of a task 75 -> 68 MB; with hot keys, at 1 GB of input CPU 2273 -> 623 s, shuffle 1.38 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.73 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -80,7 +80,9 @@ def _apply(
         table.upsert(batch_id, sums)
     days = [day for (day,) in sums.select("scrape_date").distinct().collect()]
     touched = table.read().where(F.col("scrape_date").isin(days))
-    replace_partitions(figures(touched), lake.gold(job), ["scrape_date"])
+    # Spark ignores rebalancing in a stream with state, so every task would write a file for every
+    # day. A day has only one row per area.
+    replace_partitions(figures(touched).repartition("scrape_date"), lake.gold(job), ["scrape_date"])
 
 
 def _stored_figures(stream: DataFrame, lake: Lake, job: str, schema: str) -> DataFrame:

@@ -21,6 +21,7 @@ from flatlake.streaming.runner import append_to_table, for_each_batch
 from tests.support import (
     TABLES,
     card,
+    data_files,
     day,
     fetch,
     frame,
@@ -241,3 +242,9 @@ def test_the_trend_counts_null_keys_and_repeated_rows_once(spark, deliver, root)
     assert trend.collect() == [(None, day(0), 2, 1_000_000, 20_000)]
     set_aside = spark.read.parquet(Lake(root).quarantine("too_late_cards"))
     assert values(set_aside, "batch", *late) == [(batch, *late.values()) for batch in (0, 1)]
+
+
+def test_the_trend_is_stored_in_one_file_per_day(deliver, root):
+    cards = [card(n, on=n % 2, url=url(n, f"area-{n}")) for n in range(40)]
+    assert daily_figures.track_daily_trend(deliver(*cards), root).count() == 40
+    assert len(data_files(Lake(root).gold("daily_trend"))) == 2
