@@ -15,13 +15,20 @@ from flatlake.jobs import gold
 from flatlake.jobs.rules_log import record_rules
 from flatlake.plans import history, market, silver
 from flatlake.plans.silver import DEFAULT_RULES, CleaningRules
-from flatlake.schemas import SALE, SALE_GOLD, SILVER
+from flatlake.schemas import SALE, SALE_GOLD, SILVER, SILVER_PARTITIONS
 from flatlake.sources import files
 from flatlake.sources.keyed_table import KeyedTable
 from flatlake.sources.lake import Lake
 from flatlake.sources.partitions import replace_partitions, replace_table
 from flatlake.sources.run_log import Load, LoadLog, StageLog
-from flatlake.sources.silver_store import create_silver, days_of, on_days, read_silver, write_silver
+from flatlake.sources.silver_store import (
+    create_silver,
+    days_of,
+    on_days,
+    read_silver,
+    rows_per_day,
+    write_silver,
+)
 
 log = logging.getLogger(__name__)
 
@@ -59,11 +66,15 @@ def _merge_load(
     first stored whole; a resumed run finds them there and only repeats the replacing.
     """
     spark = landed.sparkSession
-    days = days_of(landed)
+    arrivals = rows_per_day(landed)
+    days = days_of(arrivals)
     note = Lake(root).state("silver_catch_up", f"staged/{load.number}")
     own_copy = None
     if not files.exists(spark, note):
-        merged = silver.merge_into(on_days(read_silver(spark, root), days), landed, rules)
+        stored = on_days(read_silver(spark, root), days)
+        counts = arrivals.union(stored.select(*SILVER_PARTITIONS, F.lit(1)))
+        sizes = counts.groupBy(*SILVER_PARTITIONS).sum("count")
+        merged = silver.merge_into(stored, landed, rules, sizes)
         own_copy = files.OwnFolder.create(spark, note)
         merged.write.parquet(own_copy.path, mode="append")
         files.write_note(spark, note, {"path": own_copy.path})

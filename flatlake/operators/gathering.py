@@ -23,14 +23,20 @@ def first_per_key_gathered(
     order: str,
     partitions: Sequence[str],
     summed: Sequence[str] = (),
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Like ``first_per_key``, laid out so that it is written by ``partitions`` without a shuffle.
 
     ``partitions`` are some of the key's columns, with few enough values for a folder each. A small
     partition lies in one task, and a large one in as many as its rows need. In the bigint columns
     ``summed``, the survivor has the total of its key.
+
+    A caller that has counted the rows saves a pass over them by giving their ``sizes``: the values
+    of each partition and, last, its number of rows. These decide only in which task a row lands.
     """
-    spark, counts = rows.sparkSession, rows.groupBy(*partitions).count().collect()
+    if sizes is None:
+        sizes = rows.groupBy(*partitions).count()
+    spark, counts = rows.sparkSession, sizes.collect()
     share = sum(row[-1] for row in counts) // spark.sparkContext.defaultParallelism
     task_rows = min(max(share, FEWEST_TASK_ROWS), MOST_TASK_ROWS)
     places, planned = [], 0

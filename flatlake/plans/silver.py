@@ -124,9 +124,11 @@ def _as_offers(cards: DataFrame, rules: CleaningRules) -> DataFrame:
     return with_measures(cards, rules).withColumn("title_language", F.lit(None).cast("string"))
 
 
-def _first_loaded(offers: DataFrame, gathered: bool) -> DataFrame:
+def _first_loaded(offers: DataFrame, gathered: bool, sizes: DataFrame | None = None) -> DataFrame:
     if gathered:
-        return first_per_key_gathered(offers, OFFER_KEY, "row_id", SILVER_PARTITIONS, ["copies"])
+        return first_per_key_gathered(
+            offers, OFFER_KEY, "row_id", SILVER_PARTITIONS, ["copies"], sizes
+        )
     return first_per_key(offers, OFFER_KEY, ["row_id"], copies=F.sum("copies"))
 
 
@@ -158,14 +160,17 @@ def clean(
 
 
 def merge_into(
-    stored: DataFrame, bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES
+    stored: DataFrame,
+    bronze: DataFrame,
+    rules: CleaningRules = DEFAULT_RULES,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """The Silver rows that cleaning ``bronze`` with the cards behind ``stored`` would give.
 
-    They come gathered by day.
+    They come gathered by day. ``sizes`` are the rows per day of both together, if already counted.
     """
     new = _as_offers(_single_cards(bronze), rules)
-    offers = _first_loaded(new.unionByName(stored.select(*new.columns)), gathered=True)
+    offers = _first_loaded(new.unionByName(stored.select(*new.columns)), gathered=True, sizes=sizes)
     return describe_offers(offers, rules)
 
 

@@ -88,6 +88,12 @@ def days_of(rows: DataFrame) -> list[Day]:
     return sorted(map(tuple, rows.select(*SILVER_PARTITIONS).distinct().collect()))
 
 
+def rows_per_day(rows: DataFrame) -> DataFrame:
+    """The ``count`` per listing type and date, taken now so that its uses do not read ``rows``."""
+    counts = rows.groupBy(*SILVER_PARTITIONS).count()
+    return literal_table(rows.sparkSession, counts.collect(), counts.schema.toDDL()).coalesce(1)
+
+
 def on_days(rows: DataFrame, days: Collection[Day]) -> DataFrame:
     """The rows of the given listing types and dates, as a filter that prunes partitions."""
     wanted = F.lit(False)

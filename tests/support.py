@@ -13,7 +13,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatlake.schemas import CARD_TEXTS
 from flatlake.sources.lake import Lake
@@ -236,6 +238,17 @@ def unreadable(folder: str) -> Iterator[None]:
         part.write_bytes(content)
 
 
+def with_read_count(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a running count of how many of them all jobs have read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def note_read(_):
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(note_read, "boolean")("row_id")), reads
+
+
 class Stopped(Exception):
     """Stands for a run that dies."""
 

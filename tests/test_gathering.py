@@ -45,6 +45,15 @@ def test_merged_days_reach_silver_without_another_shuffle(spark, root, monkeypat
     assert len(data_files(Lake(root).silver)) == DAYS
 
 
+def test_a_large_stored_day_stays_split_when_one_late_row_joins_it(spark, root, monkeypatch):
+    monkeypatch.setattr(gathering, "MOST_TASK_ROWS", 50)
+    bronze = frame(spark, [*map(card, range(120)), card(120, landed=5)])
+    for until in (1, 6):
+        incremental.catch_up_silver(bronze, root, noon(until))
+        assert len(data_files(Lake(root).silver)) == 3
+    assert read_silver(spark, root).count() == 121
+
+
 def test_mended_days_reach_silver_without_another_shuffle(spark, root, monkeypatch):
     sound = silver.clean(frame(spark, CARDS))
     append_silver(sound.union(sound), root)

@@ -21,6 +21,7 @@ from tests.support import (
     stopped_at,
     unreadable,
     url,
+    with_read_count,
 )
 
 CARDS = [
@@ -53,6 +54,21 @@ def test_silver_catches_up_after_a_stop_and_rewrites_only_days_with_rows(spark,
     assert data_files(quiet_day) == before
 
 
+def test_a_load_is_read_once_to_count_it_and_once_to_merge_it(bronze, root):
+    watched, reads = with_read_count(bronze)
+    incremental.catch_up_silver(watched, root, noon(30))
+    assert reads.value == 2 * len(CARDS)
+
+
+def test_silver_catches_up_over_empty_loads_null_texts_and_repeated_ids(spark, root):
+    blank = dict.fromkeys(("price", "title", "size", "url"))
+    cards = [card(4, on=1, **blank)] * 2 + [card(3, on=1, landed=9, **blank), card(5, on=1, url="")]
+    for until in (0, 5, 7, 10):
+        incremental.catch_up_silver(frame(spark, cards), root, noon(until))
+    stored = read_silver(spark, root).select("row_id", "url", "copies")
+    assert sorted(stored.collect()) == [(3, None, 3), (5, "", 1)]
+
+
 def test_gold_refreshes_after_a_stop_without_reading_quiet_days(spark, bronze, root):
     incremental.refresh_sale_gold(bronze, root, noon(10))
     # A refresh that read this day would fail on the made-up damage.
