@@ -56,8 +56,8 @@ def _diagnose(silver: DataFrame) -> DataFrame:
     )
 
 
-def _mended(silver: DataFrame, rules: CleaningRules) -> DataFrame:
-    offers = first_per_key_gathered(silver, OFFER_KEY, "row_id", SILVER_PARTITIONS)
+def _mended(silver: DataFrame, sizes: DataFrame, rules: CleaningRules) -> DataFrame:
+    offers = first_per_key_gathered(silver, OFFER_KEY, "row_id", SILVER_PARTITIONS, sizes=sizes)
     derived = with_location(offers.withColumn("stored", F.struct(*URL_COLUMNS)), rules)
     filled = {
         name: F.when(_lacks(f"stored.{name}"), F.col(name)).otherwise(F.col(f"stored.{name}"))
@@ -81,9 +81,10 @@ def repair_silver(
     if len(staged) == number:
         silver = _read_marking_absent(spark, root)
         findings = replace_table(_diagnose(silver), f"{lake.gold(LOG_TABLE)}/repair_no={number}")
-        damaged = days_of(findings.where("action != 'none'"))
+        sizes = findings.where("action != 'none'").select(*SILVER_PARTITIONS, "rows_before")
+        damaged = days_of(sizes)
         own_copy = files.OwnFolder.create(spark, lake.state(_JOB, "mended"))
-        _mended(on_days(silver, damaged), rules).write.parquet(own_copy.path, mode="append")
+        _mended(on_days(silver, damaged), sizes, rules).write.parquet(own_copy.path, mode="append")
         days = [(listing_type, day.isoformat()) for listing_type, day in damaged]
         staged.append({"path": own_copy.path, "days": days})
 

@@ -9,8 +9,8 @@ from flatlake.operators import gathering
 from flatlake.plans import silver
 from flatlake.sources import partitions
 from flatlake.sources.lake import Lake
-from flatlake.sources.silver_store import append_silver, read_silver
-from tests.support import assert_same_rows, card, data_files, day, frame, noon, url
+from flatlake.sources.silver_store import append_silver, create_silver, read_silver
+from tests.support import assert_same_rows, card, data_files, day, frame, noon, url, with_read_count
 
 DAYS = 8
 CARDS = [card(n, on=n % DAYS, url=url(n % 24)) for n in range(80)]
@@ -63,6 +63,30 @@ def test_mended_days_reach_silver_without_another_shuffle(spark, root, monkeypat
     assert len(data_files(Lake(root).silver)) == DAYS
 
 
+def test_damaged_days_are_read_once_after_their_diagnosis(spark, root, monkeypatch):
+    counts, on_days = [], repair.on_days
+
+    def watched(rows, days):
+        rows, reads = with_read_count(on_days(rows, days))
+        counts.append(reads)
+        return rows
+
+    monkeypatch.setattr(repair, "on_days", watched)
+    monkeypatch.setattr(gathering, "MOST_TASK_ROWS", 50)
+    blank = card(40, price=None, title=None, url=None)
+    sound = silver.clean(frame(spark, [*map(card, range(40)), blank, card(41, on=1)]))
+    append_silver(sound.union(sound.where("row_id <= 40")), root)
+    repair.repair_silver(spark, root)
+    assert [reads.value for reads in counts] == [82]
+    assert_same_rows(read_silver(spark, root), sound)
+
+
+def test_an_empty_silver_needs_no_repair(spark, root):
+    create_silver(spark, root)
+    assert repair.repair_silver(spark, root).count() == 0
+    assert not data_files(Lake(root).silver)
+
+
 def test_built_days_reach_silver_without_another_shuffle(spark, root, monkeypatch):
     refuse_rebalancing(monkeypatch)
     ingest.build_silver(frame(spark, CARDS + CARDS[:9]), root)
