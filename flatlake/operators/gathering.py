@@ -41,6 +41,9 @@ def first_per_key_gathered(
     task_rows = min(max(share, FEWEST_TASK_ROWS), MOST_TASK_ROWS)
     places, planned = [], 0
     for *values, count in counts:
+        # A partition that would overfill the current task begins in the next.
+        if planned % task_rows + count > task_rows:
+            planned = math.ceil(planned / task_rows) * task_rows
         places.append((*values, planned // task_rows, math.ceil(count / task_rows)))
         planned += count
     schema = f"{rows.select(*partitions).schema.toDDL()}, {_TASK} int, {_TASKS} int"
